@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
-WHOLE = "decimal(38,0)"
+CENTS = "decimal(28,0)"
 
 
 def is_finite(value: Column) -> Column:
@@ -21,18 +21,27 @@ def fits_integer(value: Column, bits: int) -> Column:
     return (value < limit) & ((value > -limit - 1) | (value == -limit))
 
 
-def money(name: str) -> Column:
-    """An amount to the cent, halves away from zero; 0 if it is null or not finite.
+def cents(name: str) -> Column:
+    """An amount in whole cents, halves away from zero; 0 if it is null or not finite.
 
-    Decimals add up exactly, so totals do not depend on the order in which tasks finish.
+    Decimals add up exactly, so totals do not depend on the order in which tasks finish. Spark casts a double to a
+    decimal by way of its text, which an amount that is a whole number of cents already is spared.
     """
-    amount = F.col(name)
-    return F.when(is_finite(amount), amount).otherwise(0.0).cast(MONEY)
+    return F.expr(
+        f"""CASE WHEN abs({name}) < 1e13 AND rint({name} * 100) / 100 = {name} THEN CAST(bigint(rint({name} * 100)) AS {CENTS})
+                 WHEN abs({name}) < double('inf') THEN CAST(CAST({name} AS {MONEY}) * 100 AS {CENTS})
+                 ELSE 0 END"""
+    )
+
+
+def as_money(total_cents: Column) -> Column:
+    """A number of cents as money, with 0 for the total of no rows."""
+    return money_or_zero(total_cents * F.expr("0.01"))
 
 
 def money_total(name: str) -> Column:
-    """The aggregate sum of ``money(name)``."""
-    return money_or_zero(F.sum(money(name)))
+    """The aggregate sum of an amount column, each value taken to the cent first."""
+    return as_money(F.sum(cents(name)))
 
 
 def money_or_zero(total: Column | str) -> Column:
@@ -40,6 +49,7 @@ def money_or_zero(total: Column | str) -> Column:
     return F.coalesce(total, F.lit(0)).cast(MONEY)
 
 
-def floor_divide(dividend: Column, divisor: Column) -> Column:
-    """The exact floor of a quotient of whole numbers, for a positive divisor."""
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
+def floor_share(amount: Column, part: Column, whole: Column) -> Column:
+    """Exactly floor(amount * part / whole), for decimals without a fraction and a positive ``whole``."""
+    product = amount * part
+    return F.call_function("div", product - F.pmod(product, whole), whole)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.errors import DataError
@@ -20,8 +23,9 @@ from starloom.sources.shop import PRODUCT_LISTING_SIZES, PRODUCT_MEASURES
 CATEGORY = "product_category_name"
 WEIGHT, *SIZES = PRODUCT_MEASURES
 # Every task scores against the whole model, which holds one row per category.
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 10_000
 MIN_VARIANCE = 1e-3
+SUGGESTION = "struct<predicted_category: string, confidence: double>"
 # Keeps exp() of a predicted log weight finite and above zero.
 MAX_LOG_WEIGHT = 700.0
 
@@ -41,37 +45,34 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     inputs = [*PRODUCT_MEASURES, *PRODUCT_LISTING_SIZES]
     rows = products.select("product_id", CATEGORY, *(F.log(_positive(name)).alias(name) for name in inputs))
     rows = with_holdout(rows, "product_id", CATEGORY)
-    moments = [F.expr(f"struct(count({name}) AS n, avg({name}) AS mean, var_pop({name}) AS var) AS {name}") for name in inputs]
-    classes = materialize(training_rows(rows, CATEGORY).groupBy(CATEGORY).agg(F.expr("ln(count(*)) AS prior"), *moments))
-    pooled = classes.agg(
-        F.expr("count(*) AS categories"),
-        *(
-            F.expr(f"coalesce(try_divide(sum({name}.n * {name}.{moment}), sum({name}.n)), 0) AS {name}_{moment}")
-            for name in inputs
-            for moment in ("mean", "var")
-        ),
-    ).first()
-    if pooled.categories > MAX_CATEGORIES:
-        raise DataError(f"cannot choose among {pooled.categories} categories; the limit is {MAX_CATEGORIES}")
-
-    centres = [F.coalesce(f"{name}.mean", F.lit(pooled[f"{name}_mean"])).alias(name) for name in inputs]
-    model = classes.agg(F.sort_array(F.collect_list(F.struct(CATEGORY, "prior", *centres)))).scalar()
-
-    def evidence(category: Column) -> Column:
-        distances = (
-            F.coalesce((F.col(name) - category[name]) ** 2 / (2 * max(pooled[f"{name}_var"], MIN_VARIANCE)), F.lit(0.0))
-            for name in inputs
-        )
-        return F.struct((category["prior"] - reduce(add, distances)).alias("score"), category[CATEGORY].alias("name"))
-
-    scored = rows.withColumn("model", model).withColumn("scores", F.transform("model", evidence))
-    return scored.withColumn("best", F.array_max("scores")).selectExpr(
-        "product_id",
-        CATEGORY,
-        "held_out",
-        "best.name AS predicted_category",
-        "try_divide(1, aggregate(scores, 0D, (total, other) -> total + exp(other.score - best.score))) AS confidence",
+    moments = [F.array(*map(moment, inputs)).alias(moment.__name__) for moment in (F.count, F.sum, F.var_pop)]
+    classes = training_rows(rows, CATEGORY).groupBy(CATEGORY).agg(F.count("*").alias("products"), *moments)
+    fitted = classes.orderBy(CATEGORY).take(MAX_CATEGORIES + 1)
+    if len(fitted) > MAX_CATEGORIES:
+        raise DataError(f"cannot choose among more than {MAX_CATEGORIES} categories")
+    suggestion = _classifier(fitted)(F.struct(*inputs)) if fitted else F.lit(None).cast(SUGGESTION)
+    return rows.withColumn("suggestion", suggestion).select("product_id", CATEGORY, "held_out", "suggestion.*")
+
+
+def _classifier(fitted: Sequence[Row]) -> Callable[[Column], Column]:
+    """The scoring function for categories with their own means and a shared variance per input."""
+    names = np.array([row[CATEGORY] for row in fitted], dtype=object)
+    priors = np.log([row["products"] for row in fitted])
+    counts, sums, variances = (
+        np.nan_to_num(np.array([row[moment] for row in fitted], dtype=float)) for moment in ("count", "sum", "var_pop")
     )
+    seen = np.maximum(counts.sum(axis=0), 1)
+    means = np.where(counts > 0, sums / np.maximum(counts, 1), sums.sum(axis=0) / seen)
+    variance = np.maximum((counts * variances).sum(axis=0) / seen, MIN_VARIANCE)
+
+    @F.pandas_udf(SUGGESTION)
+    def classify(inputs: pd.DataFrame) -> pd.DataFrame:
+        values = inputs.to_numpy(dtype=float)
+        scores = priors + np.nan_to_num(values) @ (means / variance).T - ~np.isnan(values) @ (means**2 / variance).T / 2
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pd.DataFrame({"predicted_category": names[scores.argmax(axis=1)], "confidence": 1 / odds})
+
+    return classify
 
 
 def estimate_weights(products: DataFrame) -> DataFrame:

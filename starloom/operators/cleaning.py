@@ -23,6 +23,19 @@ class Split(NamedTuple):
     quarantined: DataFrame
 
 
+class Routing(NamedTuple):
+    """Rows that are ``routed`` to several tables, with the name of each row's table in the ``label`` column."""
+
+    routed: DataFrame
+    label: str
+    table_names: tuple[str, ...]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """Each table by name, empty if no row goes there. To write all in one pass, partition ``routed`` instead."""
+        return {name: self.routed.where(named(self.label) == name).drop(self.label) for name in self.table_names}
+
+
 def select_columns(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """Keep the listed columns, in the listed order."""
     return df.select(*map(named, require_columns(df, columns)))
@@ -56,21 +69,16 @@ def quarantine_split(df: DataFrame, required: str, drop: str | Sequence[str] = (
     return Split(drop_missing_rows(kept, required), missing_rows(kept, required))
 
 
-def destination(df: DataFrame, rules: Mapping[str, str], clean: str = CLEAN) -> Column:
-    """The name of the table that each row belongs in.
+def quarantine_cascade(
+    df: DataFrame, rules: Mapping[str, str], clean: str = CLEAN, label: str = "destination"
+) -> Routing:
+    """Send each row to the table of the first rule that it fails, or to ``clean`` if it fails none.
 
-    ``rules`` maps required columns to the quarantine table for rows that lack them. The first rule
-    that a row fails decides, and a row that fails none belongs in ``clean``.
+    ``rules`` maps each required column to the name of the quarantine table for rows that lack it.
     """
     require_columns(df, rules)
     failures = [F.when(is_missing(df, column), table) for column, table in rules.items()]
-    return F.coalesce(*failures, F.lit(clean))
-
-
-def quarantine_cascade(df: DataFrame, rules: Mapping[str, str], clean: str = CLEAN) -> dict[str, DataFrame]:
-    """The clean table and each rule's quarantine table, by name; see ``destination``."""
-    target = destination(df, rules, clean)
-    return {table: df.where(target == table) for table in (clean, *rules.values())}
+    return Routing(df.withColumn(label, F.coalesce(*failures, F.lit(clean))), label, (clean, *rules.values()))
 
 
 def fill_and_cast(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:

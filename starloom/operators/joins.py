@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,68 +12,46 @@ from starloom.errors import SchemaError
 from starloom.execution import fits_broadcast
 from starloom.functions.columns import named, require_columns
 from starloom.operators.cleaning import select_columns
-from starloom.operators.skew import HotKeys, hot_keys, occurring, salt
+from starloom.operators.skew import Side, confirmed, hot_keys, salt
 
 JOIN_TYPES = ("inner", "left", "right", "outer")
 SUFFIXES = ("_x", "_y")
 
 
-def _join(left: DataFrame, right: DataFrame, key: str, how: str, null_safe: bool, salts: Sequence[str]) -> DataFrame:
-    twins = {name: f"_right_{position}" for position, name in enumerate((key, *salts))}
-    left_key, right_key = named(key), F.col(twins[key])
-    conditions = [left_key.eqNullSafe(right_key) if null_safe else left_key == right_key]
-    conditions += [F.col(name) == F.col(twins[name]) for name in salts]
-    joined = left.join(right.withColumnsRenamed(twins), conditions, how)
+def _join(left: DataFrame, right: DataFrame, key: str, how: str, null_safe: bool, salted: bool = False) -> DataFrame:
+    left_key, right_key = named(key), F.col("_right_key")
+    matches = left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
+    if salted:
+        matches &= F.expr("_cell = _right_cell")
+    joined = left.join(right.withColumnsRenamed({key: "_right_key", "_cell": "_right_cell"}), matches, how)
     if how in ("right", "outer"):
         joined = joined.withColumn(key, F.coalesce(left_key, right_key))
-    return joined.drop(*salts, *twins.values())
+    return joined.drop("_right_key", "_right_cell")
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    hot_left: HotKeys,
-    hot_right: HotKeys,
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join on ``key``, cutting each hot value into a grid of left slices by right slices.
+def salted_join(sides: Sequence[Side], key: str, how: str, null_safe: bool = False) -> DataFrame:
+    """Join the first side to each of the others on ``key``, spreading hot values over many tasks.
 
-    Adaptive execution cannot split the optional side of an outer join, nor any join in a chain that
-    reuses one partitioning; this can. Without hot values it is a plain join. The rows are the same
-    for any ``hot_left`` and ``hot_right``. The key appears once, and no other name may be shared.
+    All of the joins share one shuffle. Adaptive execution can split neither such a chain nor the optional side of
+    an outer join; this can. Without hot values these are plain joins, and the rows are the same whichever values
+    are called hot. The key appears once, and no other name may be shared. Only ``inner`` and ``left`` joins may have
+    more than two sides, and the right side of a semi or anti join is never spread.
     """
-    keeps_left, keeps_right = how in ("left", "outer"), how in ("right", "outer")
     if how not in JOIN_TYPES:
-        hot_right = {}
-    # A row that is copied to every slice misses in some. Those misses can be discarded only if its
-    # key is known to exist on the other side.
-    if keeps_left:
-        hot_right = occurring(hot_right, right, key)
-    if keeps_right:
-        hot_left = occurring(hot_left, left, key)
-    if not hot_left and not hot_right:
-        return _join(left, right, key, how, null_safe, ())
-
-    def matchable(hot: HotKeys) -> HotKeys:
-        return {value: slices for value, slices in hot.items() if null_safe or value is not None}
-
-    left = salt(left, key, hot_left, "_left_slice", matchable(hot_right), "_right_slice")
-    right = salt(right, key, hot_right, "_right_slice", matchable(hot_left), "_left_slice")
-    joined = _join(
-        left.withColumnRenamed("_is_copy", "_left_copy"),
-        right.withColumnRenamed("_is_copy", "_right_copy"),
-        key,
-        how,
-        null_safe,
-        ("_left_slice", "_right_slice"),
-    )
-    if keeps_left:
-        joined = joined.where("_right_copy IS NOT NULL OR NOT _left_copy")
-    if keeps_right:
-        joined = joined.where("_left_copy IS NOT NULL OR NOT _right_copy")
-    return joined.drop("_left_copy", "_right_copy")
+        sides = [sides[0], Side(sides[1].rows)]
+    optional = {"left": range(1, len(sides)), "right": [0], "outer": [0, 1]}.get(how, [])
+    # Some slices of a spread side may be empty, and the other sides' copies find no match there. Such a miss can
+    # be discarded only if the value is known to match in another slice.
+    sides = [confirmed(side, key) if n in optional else side for n, side in enumerate(sides)]
+    if not any(side.hot for side in sides):
+        return reduce(partial(_join, key=key, how=how, null_safe=null_safe), (side.rows for side in sides))
+
+    marks = [f"_spread_{n}" for n in range(len(sides))]
+    cells = (salt(sides, n, key, null_safe).withColumnRenamed("_spread", mark) for n, mark in enumerate(marks))
+    joined = reduce(partial(_join, key=key, how=how, null_safe=null_safe, salted=True), cells)
+    for n in optional:
+        joined = joined.where(f"{marks[n]} IS NOT NULL OR getbit(coalesce({', '.join(marks)}), {n}) = 0")
+    return joined.drop("_cell", *marks)
 
 
 def lookup(
@@ -91,7 +70,7 @@ def lookup(
     and that is searched for hot keys instead.
     """
     hot = {} if fits_broadcast(table) else hot_keys(rows if origin is None else origin, key)
-    return salted_join(rows, table, key, how, hot, {}, null_safe)
+    return salted_join([Side(rows, hot), Side(table)], key, how, null_safe)
 
 
 def equi_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -112,7 +91,7 @@ def equi_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") ->
     names = left.columns + [name for name in right.columns if name != key]
     if len(set(names)) < len(names):
         raise SchemaError(f"the suffixes leave repeated column names: {', '.join(names)}")
-    return salted_join(left, right, key, how, hot_keys(left, key), hot_keys(right, key), null_safe=True)
+    return salted_join([Side(rows, hot_keys(rows, key)) for rows in (left, right)], key, how, null_safe=True)
 
 
 def projected_join(
@@ -129,4 +108,4 @@ def expand_details(parents: DataFrame, details: DataFrame, key: str) -> DataFram
 
     ``parents`` has one row per key. Details without a parent are left out.
     """
-    return salted_join(parents, details, key, "left", {}, hot_keys(details, key), null_safe=True)
+    return salted_join([Side(parents), Side(details, hot_keys(details, key))], key, "left", null_safe=True)

@@ -98,11 +98,12 @@ def _running(
             F.col("_slice").alias("_carried_slice"),
             aggregate(F.col("_total")).over(_earlier_rows(["_group"], ["_slice"])).alias("_carried"),
         )
-        within = aggregate(value).over(_earlier_rows(["_group", "_slice"], keys))
         return (
-            slices.join(carried, F.expr("_group <=> _carried_group AND _slice = _carried_slice"))
-            .withColumn(name, merge(F.col("_carried"), within))
-            .drop("_group", "_slice", *carried.columns)
+            slices.repartitionById(len(slices.inputFiles()), "_slice")
+            .withColumn("_within", aggregate(value).over(_earlier_rows(["_slice", "_group"], keys)))
+            .join(carried, F.expr("_group <=> _carried_group AND _slice = _carried_slice"))
+            .withColumn(name, merge(F.col("_carried"), F.col("_within")))
+            .drop("_group", "_slice", "_within", *carried.columns)
         )
 
     if key is None:

@@ -11,12 +11,12 @@ Two session settings tune the search:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Collection, Mapping, Sequence
+from types import MappingProxyType
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.execution import estimated_bytes, side_table
 from starloom.functions.columns import named
@@ -33,6 +33,13 @@ HotKeys = Mapping[Any, int]
 """Key values, null included, each with the number of slices to cut its rows into."""
 
 
+class Side(NamedTuple):
+    """The rows that one side brings to a join, and its hot key values."""
+
+    rows: DataFrame
+    hot: HotKeys = MappingProxyType({})
+
+
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Find the values of ``key`` whose rows fill more than one slice.
 
@@ -58,36 +65,48 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     return {value: min(most_slices, math.ceil(count / sampled_per_slice)) for value, count in frequent}
 
 
-def split_by_keys(df: DataFrame, key: str, values: Iterable[Any]) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(df: DataFrame, key: str, values: Collection[Any]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among a few ``values``, which may include null, and all other rows."""
-    schema = StructType().add("_value", df.schema[key].dataType)
-    listed = side_table(df.sparkSession, [(value,) for value in values], schema)
-    same = named(key).eqNullSafe(F.col("_value"))
-    return df.join(listed, same, "left_semi"), df.join(listed, same, "left_anti")
+    column = named(key)
+    listed = column.isin([value for value in values if value is not None])
+    among = column.isNull() | listed if None in values else column.isNotNull() & listed
+    return df.where(among), df.where(~among)
 
 
-def occurring(hot: HotKeys, df: DataFrame, key: str) -> HotKeys:
-    """The part of ``hot`` whose values really occur in ``df``."""
-    if not hot:
-        return hot
-    found, _ = split_by_keys(df, key, hot)
-    return {value: hot.get(value, 1) for (value,) in found.select(named(key)).distinct().collect()}
+def confirmed(side: Side, key: str) -> Side:
+    """The side with only those hot values that really occur in its rows."""
+    if not side.hot:
+        return side
+    found = split_by_keys(side.rows, key, side.hot)[0].select(named(key)).distinct().collect()
+    return Side(side.rows, {value: side.hot.get(value, 1) for (value,) in found})
 
 
-def salt(df: DataFrame, key: str, spread: HotKeys, spread_as: str, copied: HotKeys, copied_as: str) -> DataFrame:
-    """Add two salt columns, which are 0 for ordinary keys.
+def salt(sides: Sequence[Side], index: int, key: str, null_safe: bool) -> DataFrame:
+    """The rows of one side of a join, each in every ``_cell`` where it has to meet the other sides.
 
-    A row whose key is in ``spread`` goes to one slice, chosen by a hash of the row so that a retried
-    task chooses alike. A row whose key is in ``copied`` is repeated once for each slice, and
-    marked in ``_is_copy``.
+    A hot value gets a grid with one axis per side, as long as that side's slices. A row takes one place on its own
+    axis, by a hash of the row so that a retried task chooses alike, and is copied along the others. Any choice of one
+    row per side then meets in exactly one cell. Other values have the single cell 0. ``_spread`` has a bit set for
+    each side that is cut into several slices.
     """
-    schema = StructType().add("_value", df.schema[key].dataType).add("_slices", "integer").add("_copies", "integer")
-    plan = [(value, spread.get(value, 1), copied.get(value, 1)) for value in {**spread, **copied}]
+    plan = []
+    for value in {value for side in sides for value in side.hot}:
+        meets_others = null_safe or value is not None
+        axes = [side.hot.get(value, 1) if meets_others or n == index else 1 for n, side in enumerate(sides)]
+        spread = sum(1 << n for n, slices in enumerate(axes) if slices > 1)
+        plan.append((value, axes[index], math.prod(axes[:index]), math.prod(axes) // axes[index], spread))
+
+    df = sides[index].rows
+    schema = f"_value {df.schema[key].dataType.simpleString()}, _slices bigint, _stride bigint, _copies bigint, _spread int"
     own_columns = [named(name) for name in df.columns]
-    planned = df.join(side_table(df.sparkSession, plan, schema), named(key).eqNullSafe(F.col("_value")), "left")
-    return planned.select(
-        *own_columns,
-        F.when(F.col("_slices") > 1, F.pmod(F.hash(*own_columns), F.col("_slices"))).otherwise(0).alias(spread_as),
-        F.explode(F.sequence(F.lit(0), F.coalesce("_copies", F.lit(1)) - 1)).alias(copied_as),
-        F.coalesce(F.col("_copies") > 1, F.lit(False)).alias("_is_copy"),
+    place = F.pmod(F.hash(*own_columns), F.col("_slices"))
+    cell = (F.expr("_copy div _stride * _slices") + place) * F.col("_stride") + F.expr("pmod(_copy, _stride)")
+    return (
+        df.join(side_table(df.sparkSession, plan, schema), named(key).eqNullSafe(F.col("_value")), "left")
+        .withColumn("_copy", F.expr("explode(sequence(0L, coalesce(_copies, 1) - 1))"))
+        .select(
+            *own_columns,
+            F.when(F.isnull("_slices"), 0).otherwise(cell).alias("_cell"),
+            F.expr("coalesce(_spread, 0) AS _spread"),
+        )
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starloom.execution import union_all
 from starloom.functions.missing import present_value
-from starloom.functions.numbers import money, money_or_zero, money_total
-from starloom.operators.cleaning import destination
+from starloom.functions.numbers import as_money, cents
+from starloom.operators.cleaning import quarantine_cascade
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_max_before, with_sum_before
 from starloom.plans.dimensions import categorised, daily_order_counts, purchase_month
@@ -50,7 +50,7 @@ def order_destinations(shop: Shop) -> DataFrame:
     orders = shop.orders.join(_count_per_order(shop.order_payments, "payment_rows"), "order_id", "left")
     orders = orders.join(_usable_item_counts(shop), "order_id", "left")
     rules = {"payment_rows": SALES_WITHOUT_PAYMENT.name, "item_rows": SALES_WITHOUT_PRODUCT.name}
-    return orders.withColumn("target_table", destination(orders, rules, FCT_SALES.name)).drop(*rules)
+    return quarantine_cascade(orders, rules, FCT_SALES.name, "target_table").routed.drop(*rules)
 
 
 def quarantine_rates(shop: Shop) -> DataFrame:
@@ -94,11 +94,11 @@ def reconciliation(shop: Shop) -> DataFrame:
     items = lookup(shop.order_items, usable, "product_id").groupBy("order_id")
     items = items.agg(
         F.count("usable").alias("item_rows"),
-        *(money_total(name).alias(name) for name in ("price", "freight_value")),
-        *(F.sum(F.when(F.col("usable"), money(name))).alias(f"usable_{name}") for name in ("price", "freight_value")),
+        *(F.sum(cents(name)).alias(name) for name in ("price", "freight_value")),
+        *(F.sum(F.when(F.col("usable"), cents(name))).alias(f"usable_{name}") for name in ("price", "freight_value")),
     )
     payments = shop.order_payments.groupBy("order_id").agg(
-        F.count("*").alias("payment_rows"), money_total("payment_value").alias("payment_value")
+        F.count("*").alias("payment_rows"), F.sum(cents("payment_value")).alias("payment_value")
     )
     orders = _with_customer_and_review_counts(shop).join(payments, "order_id", "left").join(items, "order_id", "left")
 
@@ -107,9 +107,9 @@ def reconciliation(shop: Shop) -> DataFrame:
         repeated = reached * _combinations("customer_records", "review_rows", other_side)
         return F.struct(
             F.lit(measure).alias("measure"),
-            money_or_zero(F.sum(measure)).alias("source_total"),
-            money_or_zero(F.sum(reached)).alias("reached_total"),
-            money_or_zero(F.sum(repeated)).alias("fact_total"),
+            as_money(F.sum(measure)).alias("source_total"),
+            as_money(F.sum(reached)).alias("reached_total"),
+            as_money(F.sum(repeated)).alias("fact_total"),
         )
 
     measures = F.array(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import MONEY, WHOLE, floor_divide, money, money_or_zero, money_total
+from starloom.functions.numbers import MONEY, cents, floor_share, money_or_zero, money_total
 from starloom.operators.joins import salted_join
 from starloom.operators.ordering import with_dense_id, with_sum_before
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import Side, hot_keys
 from starloom.plans.dimensions import purchase_month
 from starloom.sources.shop import POSITION, Shop
 
@@ -62,26 +62,22 @@ def allocate_payments(shop: Shop) -> DataFrame:
     cents. The cuts cancel, so an order's ``paid_cents`` add up to what was paid. Items that cost less than
     nothing weigh nothing, and if all of an order's items weigh nothing they share equally.
     """
-    cents = F.greatest((money("price") + money("freight_value")) * 100, F.lit(0)).cast("decimal(28,0)")
-    items = shop.order_items.where("order_id IS NOT NULL").select(POSITION, "order_id", "product_id", cents.alias("cents"))
+    cost = F.greatest(cents("price") + cents("freight_value"), F.lit(0))
+    items = shop.order_items.where("order_id IS NOT NULL").select(POSITION, "order_id", "product_id", cost.alias("cost"))
+    payments = shop.order_payments.groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
     totals = (
         items.groupBy("order_id")
-        .agg(F.sum("cents").alias("order_cents"), F.count("*").alias("item_count"))
+        .agg(F.expr("sum(cost) = 0 AS equal_shares"), F.expr("if(sum(cost) = 0, count(*), sum(cost)) AS order_weight"))
         .join(shop.orders.select("order_id"), "order_id")
-        .join(payments_per_order(shop.order_payments), "order_id", "left")
-        .selectExpr(
-            "order_id",
-            "order_cents = 0 AS equal_shares",
-            "if(order_cents = 0, item_count, order_cents) AS order_weight",
-            f"CAST(coalesce(paid_total, 0) * 100 AS {WHOLE}) AS paid",
-        )
+        .join(payments, "order_id", "left")
     )
     hot = hot_keys(items, "order_id")
-    weighted = salted_join(items, totals, "order_id", "inner", hot, {}).withColumn("weight", F.expr("if(equal_shares, 1, cents)"))
+    weighted = salted_join([Side(items, hot), Side(totals)], "order_id", "inner")
+    weighted = weighted.withColumn("weight", F.expr("if(equal_shares, 1, cost)")).drop("equal_shares", "cost")
     running = with_sum_before(weighted, "weight_before", F.col("weight"), [POSITION], "order_id", hot)
 
     def share(weight: str) -> Column:
-        return floor_divide(F.col("paid") * F.expr(weight), F.col("order_weight"))
+        return floor_share(F.expr("coalesce(paid, 0)"), F.expr(weight), F.col("order_weight"))
 
     paid_cents = share("weight_before + weight") - share("weight_before")
     return running.select(F.col(POSITION).alias("item_src_ord"), "order_id", "product_id", paid_cents.alias("paid_cents"))

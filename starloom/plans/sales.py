@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import concurrently
-from starloom.functions.missing import present_value
-from starloom.operators.cleaning import destination, fill_and_cast, quarantine_cascade
+from starloom.operators.cleaning import fill_and_cast, nan_to_null, quarantine_cascade
 from starloom.operators.joins import lookup, salted_join
 from starloom.operators.keys import dictionary_lookup
 from starloom.operators.ordering import with_dense_id
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import Side, hot_keys
 from starloom.plans import dimensions
 from starloom.plans.schema import FCT_SALES, SALES_WITHOUT_PAYMENT, SALES_WITHOUT_PRODUCT
 from starloom.sources.shop import POSITION, Shop
@@ -53,48 +52,40 @@ def _position(side: str) -> Column:
     return F.col(POSITION).alias(f"{side}_src_ord")
 
 
-def _combine(sides: Shop, source: Shop) -> DataFrame:
-    """Left-join the orders of ``sides`` to its other tables; items count only if ``sides`` has their product.
+def _side(rows: DataFrame, source: DataFrame, key: str) -> Side:
+    """Prepared ``rows`` with the hot keys of their source, which cost a one-column scan instead of a repeated join."""
+    return Side(rows, hot_keys(source, key))
 
-    The three joins on ``order_id`` share one partitioning. Hot keys are looked for in the ``source``
-    tables that the sides were prepared from, which costs a one-column scan instead of a repeated join.
-    """
-    hot_accounts = hot_keys(source.customers, "customer_id")
-    hot_buyers = hot_keys(source.orders, "customer_id")
-    rows = salted_join(sides.orders, sides.customers, "customer_id", "left", hot_buyers, hot_accounts, null_safe=True)
-    hot_orders = hot_keys(rows, "order_id") if hot_accounts else {}
-    items = lookup(sides.order_items, sides.products, "product_id", "inner").drop("product_id")
-    for details, origin in (
-        (sides.order_payments, source.order_payments),
-        (sides.order_reviews, source.order_reviews),
-        (items, source.order_items),
-    ):
-        hot_details = hot_keys(origin, "order_id")
-        rows = salted_join(rows, details, "order_id", "left", hot_orders, hot_details)
-        hot_orders = {**hot_orders, **hot_details}
-    return rows
+
+def _combine(orders: Side, customers: Side, *details: Side) -> DataFrame:
+    """Left-join the orders to their customer records by ``customer_id``, then to the details by ``order_id``."""
+    heads = salted_join([orders, customers], "customer_id", "left", null_safe=True).drop("customer_id")
+    # An order is repeated once for each record of its account.
+    repeated = hot_keys(heads, "order_id") if customers.hot else {}
+    return salted_join([Side(heads, repeated), *details], "order_id", "left")
 
 
 def numbered_sales(shop: Shop, keyed: Dimensions) -> DataFrame:
-    """All combinations with their dimension ids, numbered 1..N before any is set aside."""
-    payments, items = shop.order_payments, shop.order_items
-    records = shop.customers.select("customer_id", "customer_unique_id", _position("customer"))
-    persons = keyed.customers.select("customer_unique_id", "id_customer")
-    paid = payments.select(
-        "order_id", "payment_type", present_value(payments, "payment_value"), "payment_installments", _position("payment")
-    )
-    sides = Shop(
-        products=keyed.products.select("product_id", "id_product"),
-        customers=dictionary_lookup(records, persons, "customer_unique_id").drop("customer_unique_id"),
-        orders=keyed.orders.drop("order_status").join(keyed.order_dates.select("order_id", "orders_date_id"), "order_id"),
-        order_items=items.select(
-            "order_id", "product_id", present_value(items, "price"), present_value(items, "freight_value"), _position("item")
-        ),
-        order_payments=dictionary_lookup(paid, keyed.payment_types, "payment_type").drop("payment_type"),
-        order_reviews=shop.order_reviews.select("order_id", "review_score", _position("review")),
+    """All combinations with their dimension ids, numbered 1..N before any is set aside.
+
+    Each side gets its ids before the sides multiply.
+    """
+    orders = keyed.orders.drop("order_status").join(keyed.order_dates.select("order_id", "orders_date_id"), "order_id")
+    customers = shop.customers.select("customer_id", "customer_unique_id", _position("customer"))
+    customers = dictionary_lookup(customers, keyed.customers.select("customer_unique_id", "id_customer"), "customer_unique_id")
+    payments = shop.order_payments.select("order_id", "payment_type", "payment_value", "payment_installments", _position("payment"))
+    payments = dictionary_lookup(nan_to_null(payments), keyed.payment_types, "payment_type")
+    reviews = shop.order_reviews.select("order_id", "review_score", _position("review"))
+    items = shop.order_items.select("order_id", "product_id", "price", "freight_value", _position("item"))
+    items = lookup(nan_to_null(items), keyed.products.select("product_id", "id_product"), "product_id", "inner")
+    rows = _combine(
+        _side(orders, shop.orders, "customer_id"),
+        _side(customers.drop("customer_unique_id"), shop.customers, "customer_id"),
+        _side(payments.drop("payment_type"), shop.order_payments, "order_id"),
+        _side(reviews, shop.order_reviews, "order_id"),
+        _side(items.drop("product_id"), shop.order_items, "order_id"),
     )
-    rows = _combine(sides, shop).drop("order_id", "customer_id")
-    return with_dense_id(rows, "id_sales", ["id_order", *ORDER_OF_COMBINATIONS])
+    return with_dense_id(rows.drop("order_id"), "id_sales", ["id_order", *ORDER_OF_COMBINATIONS])
 
 
 def sales_tables(shop: Shop, keyed: Dimensions) -> dict[str, DataFrame]:
@@ -104,23 +95,34 @@ def sales_tables(shop: Shop, keyed: Dimensions) -> dict[str, DataFrame]:
     """
     counts = ["payment_installments", "review_score"]
     rows = numbered_sales(shop, keyed).withColumns({name: F.col(name).cast("bigint") for name in counts})
-    tables = quarantine_cascade(rows, QUARANTINE_RULES, FCT_SALES.name)
+    tables = quarantine_cascade(rows, QUARANTINE_RULES, FCT_SALES.name).tables
     tables[FCT_SALES.name] = fill_and_cast(tables[FCT_SALES.name], counts)
     return {name: table.selectExpr(*FCT_SALES.column_names) for name, table in tables.items()}
 
 
-def traced_combinations(shop: Shop, usable_products: DataFrame) -> DataFrame:
-    """Each combination as the positions of its source rows, with the ``target_table`` it belongs in."""
-    sides = Shop(
-        products=usable_products,
-        customers=shop.customers.select("customer_id", _position("customer")),
-        orders=shop.orders.select("order_id", "customer_id", _position("order")),
-        order_items=shop.order_items.select("order_id", "product_id", _position("item")),
-        order_payments=shop.order_payments.select("order_id", _position("payment")),
-        order_reviews=shop.order_reviews.select("order_id", _position("review")),
+def trace_combinations(
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    items: DataFrame,
+    products: DataFrame | None = None,
+) -> DataFrame:
+    """Each combination as the positions of its source rows, with the ``target_table`` that it belongs in.
+
+    With ``products``, only the items of those products count, and the products' columns come along.
+    """
+    sold = items.select("order_id", _position("item"))
+    if products is not None:
+        sold = lookup(items.select("order_id", "product_id", _position("item")), products, "product_id", "inner")
+    rows = _combine(
+        _side(orders.select("order_id", "customer_id", _position("order")), orders, "customer_id"),
+        _side(customers.select("customer_id", _position("customer")), customers, "customer_id"),
+        _side(payments.select("order_id", _position("payment")), payments, "order_id"),
+        _side(reviews.select("order_id", _position("review")), reviews, "order_id"),
+        _side(sold.drop("product_id"), items, "order_id"),
     )
-    rows = _combine(sides, shop).drop("customer_id")
-    return rows.withColumn("target_table", destination(rows, QUARANTINE_RULES, FCT_SALES.name))
+    return quarantine_cascade(rows, QUARANTINE_RULES, FCT_SALES.name, "target_table").routed
 
 
 def sales_lineage(shop: Shop) -> DataFrame:
@@ -130,5 +132,6 @@ def sales_lineage(shop: Shop) -> DataFrame:
     without building any dimension.
     """
     products = dimensions.categorised(shop.products).select("product_id", F.col(POSITION).alias("id_product"))
-    numbered = with_dense_id(traced_combinations(shop, products), "id_sales", ["order_src_ord", *ORDER_OF_COMBINATIONS])
+    traced = trace_combinations(shop.orders, shop.customers, shop.order_payments, shop.order_reviews, shop.order_items, products)
+    numbered = with_dense_id(traced, "id_sales", ["order_src_ord", *ORDER_OF_COMBINATIONS])
     return numbered.select("id_sales", "target_table", "order_id", *SOURCE_ROWS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.execution import union_all
 from starloom.operators import cleaning
 from starloom.queries.shared_sql import WHOLE_MEASURES_SQL, present_sql
 from starloom.sources.shop import POSITION, PRODUCT_LISTING_SIZES, PRODUCT_MEASURES, read_table
@@ -64,10 +63,8 @@ QUARANTINE_SPLIT_SQL = "SELECT src_ord, order_id, review_score, review_score IS
 def quarantine_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Each item with its ``destination``: the clean table, or that of the first required column it lacks."""
     items = cleaning.nan_to_null(read_table(spark, folder, "shop_order_items"))
-    tables = cleaning.quarantine_cascade(items, {name: f"missing_{name}" for name in REQUIRED_ITEM_COLUMNS})
-    return union_all(
-        table.select(POSITION, F.lit(name).alias("destination"), *REQUIRED_ITEM_COLUMNS) for name, table in tables.items()
-    )
+    routing = cleaning.quarantine_cascade(items, {name: f"missing_{name}" for name in REQUIRED_ITEM_COLUMNS})
+    return routing.routed.select(POSITION, routing.label, *REQUIRED_ITEM_COLUMNS)
 
 
 QUARANTINE_CASCADE_SQL = f"""

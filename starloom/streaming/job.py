@@ -60,21 +60,22 @@ class StreamJob(ABC):
 class AggregationJob(StreamJob):
     """A streaming aggregation whose changed groups are merged into a table after each batch.
 
-    There is no watermark, because a row counts however late it is. State is therefore kept in RocksDB rather
-    than on the heap, unless the session names another store.
+    There is no watermark, because a row counts however late it is. Where the number of groups grows with the
+    data, state is therefore kept in RocksDB rather than on the heap, unless the session names a store of its own.
     """
 
     output_mode = "update"
     table_name: str
     schema: str
     key: tuple[str, ...]
+    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable.create(spark, f"{folder}/{self.table_name}", self.schema, self.key)
 
     def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
+        if not self.large_state or self.spark.conf.get(STATE_STORE_SETTING, None):
             return super().start(*sources, interval=interval)
         self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
         try:

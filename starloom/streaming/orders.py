@@ -41,6 +41,7 @@ class PaymentMatch(AggregationJob):
         f"payment_count bigint, paid_total {MONEY}"
     )
     key = ("order_id",)
+    large_state = True
 
     def plan(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         arrivals = orders.selectExpr("order_id", "true AS is_order", "order_purchase_timestamp").unionByName(

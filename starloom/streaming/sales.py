@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,16 @@ from starloom.operators.cleaning import CLEAN, missing_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audits import product_problem
 from starloom.plans.dimensions import categorised, product_ids
-from starloom.plans.sales import SOURCE_ROWS, traced_combinations
+from starloom.plans.sales import SOURCE_ROWS, trace_combinations
 from starloom.sources.shop import POSITION, Shop
 from starloom.streaming.job import StreamJob
-from starloom.warehouse.tables import KeyedTable, StoredTable
+from starloom.warehouse.tables import LOAD, KeyedTable, StoredTable
 
 ROUTED_ITEM = "src_ord bigint, destination string, order_id string, id_product bigint, price double, freight_value double"
-ARRIVAL = "side string, order_id string, src_ord bigint, customer_id string, product_id string"
+ARRIVAL = "side string, order_id string, src_ord bigint, customer_id string"
 # The streamed tables, each with the key that it needs besides order_id.
-SIDES = {"orders": ["customer_id"], "order_items": ["product_id"], "order_payments": [], "order_reviews": []}
+SIDES = {"order": ["customer_id"], "item": ["product_id"], "payment": [], "review": []}
+DETAILS = ("item", "payment", "review")
 
 
 class ItemRouting(StreamJob):
@@ -56,8 +57,9 @@ class SalesAssembly(StreamJob):
     """Keeps every combination of an order's customer records, payments, items and reviews up to date.
 
     Any row may come before its order or long after it, which a chain of stream joins could serve only with
-    watermarks that drop rows. Arrivals are logged in a table instead. Each batch assembles just the orders that
-    it touches and stores the difference, which withdraws a row that stood for an absent payment, item or review.
+    watermarks that drop rows. Arrivals are logged in a table instead, and each batch assembles just the orders that
+    it touches. It adds the combinations that hold a new row, and withdraws the stored rows that stood for an absent
+    payment, item or review which has now come.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, customers: DataFrame):
@@ -65,23 +67,44 @@ class SalesAssembly(StreamJob):
         schema = ", ".join(["order_id string", *(f"{name} bigint" for name in SOURCE_ROWS), "target_table string"])
         self.arrivals = StoredTable.create(spark, f"{folder}/arrivals", ARRIVAL)
         self.sales = KeyedTable.create(spark, f"{folder}/sales", schema, ["order_id", *SOURCE_ROWS])
-        self._products, self._customers = products, customers
+        self._usable_products, self._customers = categorised(products).select("product_id"), customers
 
     def plan(self, orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
         tagged = [
             stream.select(F.lit(side).alias("side"), "order_id", POSITION, *keys)
             for (side, keys), stream in zip(SIDES.items(), (orders, items, payments, reviews))
         ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).where("order_id IS NOT NULL")
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged).where("order_id IS NOT NULL")
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        self.arrivals.append(batch, load)
         if self.sales.log.has_load(load):
             return
-        touched = self.arrivals.read([load]).select("order_id").distinct()
-        history = materialize(lookup(self.arrivals.read(), touched, "order_id", "left_semi"))
-        shop = Shop(self._products, self._customers, **{side: history.where(F.col("side") == side) for side in SIDES})
-        self.sales.replace(touched, traced_combinations(shop, categorised(self._products).select("product_id")), load)
+        batch = materialize(batch)
+        usable = lookup(batch.where("side = 'item'"), self._usable_products, "product_id", "left_semi")
+        self.arrivals.append(batch.where("side <> 'item'").unionByName(usable).drop("product_id"), load)
+        arrived = self.arrivals.read([load]).groupBy("order_id")
+        touched = materialize(arrived.agg(*(F.expr(f"any(side = '{side}') AS new_{side}") for side in DETAILS)))
+        self.sales.merge(self._new_rows(touched, load), load, withdrawn=self._outdated_rows(touched))
+
+    def _new_rows(self, touched: DataFrame, load: int) -> DataFrame:
+        history = materialize(lookup(self.arrivals.read(with_load=True), touched.select("order_id"), "order_id", "left_semi"))
+        # Each position carries the number of its batch through the joins.
+        stamped = history.withColumn(POSITION, F.struct(POSITION, LOAD))
+        orders, items, payments, reviews = (stamped.where(F.col("side") == side) for side in SIDES)
+        return (
+            trace_combinations(orders, self._customers, payments, reviews, items)
+            .where(f"{load} IN ({', '.join(f'{side}_src_ord.{LOAD}' for side in SIDES)})")
+            .withColumns({f"{side}_src_ord": F.col(f"{side}_src_ord.{POSITION}") for side in DETAILS})
+            .select(*self.sales.columns)
+        )
+
+    def _outdated_rows(self, touched: DataFrame) -> DataFrame:
+        incomplete = self.sales.read().where(" OR ".join(f"{side}_src_ord IS NULL" for side in DETAILS))
+        return (
+            lookup(incomplete, touched, "order_id", "inner", origin=self.sales.log.read())
+            .where(" OR ".join(f"new_{side} AND {side}_src_ord IS NULL" for side in DETAILS))
+            .select(*self.sales.columns)
+        )
 
     def read(self) -> DataFrame:
         return self.sales.read()

@@ -56,6 +56,13 @@ class Dialect:
         names = {TimestampNTZType(): "TIMESTAMP", DoubleType(): "DOUBLE PRECISION"}
         return names.get(stored, stored.simpleString().upper())
 
+    def staged_value(self, column: ColumnSpec) -> str:
+        """The expression that reads a column of a staging table, where Spark quotes names and keeps text as CLOB."""
+        value = f'"{column.name}"'
+        if _travels_as_text(column) or isinstance(column.data_type, StringType):
+            value = f"CAST({value} AS VARCHAR({LONGEST_TEXT}))"
+        return f"CAST({value} AS {self.sql_type(column)})" if _travels_as_text(column) else value
+
     def create_table(self, spec: TableSpec) -> str:
         """The statement that creates a table with all of its constraints."""
         parts = [
@@ -179,12 +186,7 @@ class DatabaseWarehouse:
     def publish(self, staged: StagedRows) -> None:
         """Copy a staging table into its target in one transaction."""
         spec = staged.spec
-        values = ", ".join(
-            f'CAST(CAST("{column.name}" AS VARCHAR(64)) AS {self.dialect.sql_type(column)})'
-            if _travels_as_text(column)
-            else f'"{column.name}"'
-            for column in spec.columns
-        )
+        values = ", ".join(map(self.dialect.staged_value, spec.columns))
         # A task that is retried after its commit stages its rows twice. Keys are unique, so DISTINCT undoes that.
         retried = int(self._value(f"SELECT COUNT(*) FROM {staged.table}")) > staged.row_count
         copy = (

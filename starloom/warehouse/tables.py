@@ -118,26 +118,15 @@ class KeyedTable:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return cls(StoredTable.create(spark, path, StructType([*struct]).add(DELETED, "boolean")), key)
 
-    def merge(self, rows: DataFrame, load: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once, all or nothing.
+    def merge(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and delete the ``withdrawn`` ones, all or nothing.
 
-        Repeating a ``load`` number changes nothing.
+        A key may occur only once in the two together. Repeating a ``load`` number changes nothing.
         """
-        self.log.append(rows.withColumn(DELETED, F.lit(False)), load)
-
-    def replace(self, matching: DataFrame, rows: DataFrame, load: int | None = None) -> None:
-        """Put ``rows`` in place of all that ``read(matching)`` returns. Only the difference is written."""
-        whole = F.struct(*map(named, self.columns))
-        keys = [named(name) for name in self.key]
-        versions = self.read(matching).select(*keys, whole.alias("_old"))
-        versions = versions.unionByName(rows.select(*keys, whole.alias("_new")), allowMissingColumns=True)
-        changes = (
-            versions.groupBy(*keys)
-            .agg(F.expr("any_value(_old, true) AS _old"), F.expr("any_value(_new, true) AS _new"))
-            .where("NOT _old <=> _new")
-            .selectExpr("coalesce(_new, _old) AS _row", f"_new IS NULL AS {DELETED}")
-        )
-        self.log.append(changes.select("_row.*", DELETED), load)
+        changes = rows.withColumn(DELETED, F.lit(False))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn(DELETED, F.lit(True)))
+        self.log.append(changes, load)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. Later merges do not affect the returned DataFrame.
@@ -158,5 +147,5 @@ class KeyedTable:
             twins = {name: f"_key_{position}" for position, name in enumerate(self.key)}
             same = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
             untouched = current.join(select_columns(changes, self.key).toDF(*twins.values()), same, "left_anti")
-            current = untouched.unionByName(keep_last(changes, self.key, [LOAD]))
+            current = untouched.unionByName(keep_last(changes.repartition(*map(named, self.key)), self.key, [LOAD]))
         return current.where(f"NOT {DELETED}").drop(DELETED, LOAD)
