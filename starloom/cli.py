@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one ready-made job on a folder of Parquet tables")
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="a name from the list command")
     query.add_argument("tables", help="folder of the shop's Parquet tables")
-    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, the first rows are shown")
+    query.add_argument("--output", help="new folder for the whole result as Parquet; by default a few rows are shown")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(run=_list)

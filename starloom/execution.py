@@ -20,12 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.errors import StorageError
+from starloom.functions.columns import as_struct
 from starloom.storage import WorkFolder, literal_path
 
 MAX_CONCURRENT_JOBS = 10
 MAX_BROADCAST_ROWS = 2_000_000
 
-_scratch_roots: dict[str, WorkFolder] = {}
+_scratch_roots: dict[tuple[str, str], WorkFolder] = {}
 _scratch_lock = Lock()
 _scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -41,12 +42,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
-        if application not in _scratch_roots:
-            _scratch_roots[application] = WorkFolder(spark, _shared_folder(spark), "starloom")
-            _scratch_roots[application].remove_at_exit()
-        return _scratch_roots[application].path
+        if owner not in _scratch_roots:
+            _scratch_roots[owner] = WorkFolder(spark, shared, "starloom")
+            _scratch_roots[owner].remove_at_exit()
+        return _scratch_roots[owner].path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -106,7 +108,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame over a few Python tuples. Going through Arrow spares it a Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
@@ -117,6 +119,6 @@ def side_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_absent: bool = False) -> DataFrame:
+    """The rows of all ``frames``, matched by column name. With ``fill_absent``, a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_absent), frames)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.errors import SchemaError
 
@@ -15,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text, such as ``"id bigint, name string"``."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def require_columns(df: DataFrame, names: str | Iterable[str]) -> list[str]:
     """Return one name or several as a list, after checking that ``df`` has them all."""
     wanted = [names] if isinstance(names, str) else list(names)

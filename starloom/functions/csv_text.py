@@ -41,8 +41,9 @@ def unquote(field: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of one field from ``split_fields``, or null if it stands for a missing value."""
-    spellings = F.split(F.lit(",".join(f'{token},"{token}"' for token in MISSING_TOKENS)), ",")
-    return F.when(~F.array_contains(spellings, field), unquote(field))
+    spellings = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
+    too_long = F.octet_length(field) > max(map(len, spellings))
+    return F.when(too_long | ~F.array_contains(F.split(F.lit(",".join(spellings)), ","), field), unquote(field))
 
 
 def type_rank(text: Column) -> Column:

@@ -31,14 +31,16 @@ def month_start(timestamp: Column) -> Column:
     return F.trunc(timestamp.cast("date"), "month")
 
 
+def year_start(day: Column) -> Column:
+    """1 January of the date's year."""
+    return F.trunc(day, "year")
+
+
+def year_end(day: Column) -> Column:
+    """31 December of the date's year."""
+    return F.make_date(F.year(day), F.lit(12), F.lit(31))
+
+
 def month_number(day: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by 1."""
     return F.year(day) * 12 + F.month(day)
-
-
-def days_between(first: Column, last: Column) -> Column:
-    """An array of every date from ``first`` to ``last``; null if either is null or they are reversed."""
-    return F.transform(
-        F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last))),
-        lambda day: F.date_from_unix_date(day),
-    )

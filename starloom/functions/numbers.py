@@ -28,7 +28,8 @@ def cents(name: str) -> Column:
     decimal by way of its text, which an amount that is a whole number of cents already is spared.
     """
     return F.expr(
-        f"""CASE WHEN abs({name}) < 1e13 AND rint({name} * 100) / 100 = {name} THEN CAST(bigint(rint({name} * 100)) AS {CENTS})
+        f"""CASE WHEN abs({name}) < 1e13 AND rint({name} * 100) / 100 = {name}
+                 THEN CAST(bigint(rint({name} * 100)) AS {CENTS})
                  WHEN abs({name}) < double('inf') THEN CAST(CAST({name} AS {MONEY}) * 100 AS {CENTS})
                  ELSE 0 END"""
     )
@@ -50,6 +51,13 @@ def money_or_zero(total: Column | str) -> Column:
 
 
 def floor_share(amount: Column, part: Column, whole: Column) -> Column:
-    """Exactly floor(amount * part / whole), for decimals without a fraction and a positive ``whole``."""
-    product = amount * part
-    return F.call_function("div", product - F.pmod(product, whole), whole)
+    """Exactly floor(amount * part / whole), for decimals without a fraction and a positive ``whole``.
+
+    Decimal division is slow, so it is left for the rows on which 64-bit arithmetic overflows.
+    """
+
+    def floor_divide(dividend: Column, divisor: Column) -> Column:
+        return F.call_function("div", dividend, divisor) - (dividend % divisor < 0).cast("int")
+
+    narrow = F.try_multiply(amount.try_cast("bigint"), part.try_cast("bigint"))
+    return F.coalesce(floor_divide(narrow, whole.try_cast("bigint")), floor_divide(amount * part, whole))

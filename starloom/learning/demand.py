@@ -36,9 +36,8 @@ def backtest_demand(shop: Shop, horizon_days: int = 28, history_days: int = 182)
     )
     weekday = F.pmod("day_no", F.lit(7))
     volumes = ordinary.groupBy(weekday.alias("weekday")).agg(F.avg("total").alias("volume"))
-    trend = ordinary.agg(
-        F.expr("struct(avg(total) AS volume, avg(day_no) AS centre, try_divide(regr_slope(total, day_no), avg(total)) AS growth)")
-    )
+    growth = "try_divide(regr_slope(total, day_no), avg(total))"
+    trend = ordinary.agg(F.expr(f"struct(avg(total) AS volume, avg(day_no) AS centre, {growth} AS growth)"))
     recent_units = F.expr(f"sum(units * pow(2, day_no / {SHARE_HALF_LIFE_DAYS}))")
     recent = history.groupBy(CATEGORY).agg(recent_units.alias("recent_units"))
 

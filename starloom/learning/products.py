@@ -82,14 +82,15 @@ def estimate_weights(products: DataFrame) -> DataFrame:
     its length, height and width are from the category's usual. A missing size corrects nothing, and a category
     without known weights is taken to be like all products together.
     """
-    logs = {name: F.log(_positive(name)) for name in PRODUCT_MEASURES}
-    rows = products.select("product_id", CATEGORY, *PRODUCT_MEASURES).withColumns({"known_weight_g": _positive(WEIGHT), **logs})
+    logs = [F.log(_positive(name)).alias(name) for name in PRODUCT_MEASURES]
+    rows = products.select("product_id", CATEGORY, _positive(WEIGHT).alias("known_weight_g"), *logs)
     rows = with_holdout(rows, "product_id", WEIGHT)
     overall = training_rows(rows, WEIGHT).agg(*(F.avg(name).alias(name) for name in PRODUCT_MEASURES)).first()
 
     predicted = F.lit(None).cast("double")
     if overall[WEIGHT] is not None:
-        usual = training_rows(rows, WEIGHT).groupBy(CATEGORY).agg(*(F.avg(name).alias(f"usual_{name}") for name in PRODUCT_MEASURES))
+        means = [F.avg(name).alias(f"usual_{name}") for name in PRODUCT_MEASURES]
+        usual = training_rows(rows, WEIGHT).groupBy(CATEGORY).agg(*means)
         rows = (
             lookup(rows, materialize(usual), CATEGORY)
             .fillna({f"usual_{name}": overall[name] or 0.0 for name in PRODUCT_MEASURES})

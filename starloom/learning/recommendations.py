@@ -45,7 +45,8 @@ def recommend_products(shop: Shop, places: int = 10) -> DataFrame:
         .select(PERSON, "product_id", "best.*")
     )
     place = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
-    return candidates.select(PERSON, place.alias("place"), "product_id", "score", "because_of").where(F.col("place") <= places)
+    ranked = candidates.select(PERSON, place.alias("place"), "product_id", "score", "because_of")
+    return ranked.where(F.col("place") <= places)
 
 
 def _purchases(shop: Shop) -> DataFrame:

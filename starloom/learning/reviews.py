@@ -53,7 +53,8 @@ def review_risk(shop: Shop) -> DataFrame:
 
     risk = F.lit(None).cast("double")
     if not training_rows(orders, "is_low").isEmpty():
-        orders = FeatureHasher(inputCols=features.columns[1:], outputCol="features", numFeatures=HASHED_FEATURES).transform(orders)
+        hasher = FeatureHasher(inputCols=features.columns[1:], outputCol="features", numFeatures=HASHED_FEATURES)
+        orders = hasher.transform(orders)
         examples = training_rows(orders, "is_low").selectExpr("features", "double(is_low) AS label")
         orders = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).transform(orders)
         risk = vector_to_array(F.col("probability"))[1]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named, require_columns
-from starloom.functions.dates import days_between, time_of_day, try_timestamp
+from starloom.functions.dates import time_of_day, try_timestamp, year_end, year_start
 
 
 def parse_timestamps(
@@ -49,15 +49,16 @@ def split_timestamp(df: DataFrame, column: str, prefix: str, fraction: bool = Fa
 
 def expand_days(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every date from ``first`` to ``last``; a null or reversed range gives none."""
-    return df.withColumn(name, F.explode(days_between(first, last)))
+    # A sequence of day numbers, unlike one of dates, does not consult the session time zone.
+    numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
+    return df.withColumn(name, F.explode(numbers)).withColumn(name, F.date_from_unix_date(named(name)))
 
 
 def whole_year_calendar(df: DataFrame, column: str) -> DataFrame:
     """Every day from 1 January of the first year in a date column to 31 December of its last."""
     require_columns(df, column)
-    years = df.agg(F.year(F.min(named(column))).alias("_first"), F.year(F.max(named(column))).alias("_last"))
-    days = expand_days(years, F.expr("make_date(_first, 1, 1)"), F.expr("make_date(_last, 12, 31)"), column)
-    return days.select(named(column))
+    span = df.agg(year_start(F.min(named(column))).alias("_first"), year_end(F.max(named(column))).alias("_last"))
+    return expand_days(span, F.col("_first"), F.col("_last"), column).select(named(column))
 
 
 def fill_calendar_gaps(events: DataFrame, column: str) -> DataFrame:

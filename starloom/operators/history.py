@@ -27,7 +27,7 @@ def attribute_versions(df: DataFrame, key: str, attributes: Sequence[str], posit
     marked = compared.withColumn("_opens", F.expr("int(NOT _previous._state <=> _state)")).drop("_previous")
     counted = with_sum_before(materialize(marked) if hot else marked, "_opened", F.col("_opens"), ["_at"], key, hot)
     # A record that opens a version also closes the one before, so it is sent to both.
-    events = counted.select("*", F.explode(F.expr("sequence(greatest(_opened, 1), _opened + _opens)")).alias("_version"))
+    events = counted.withColumn("_version", F.expr("explode(sequence(greatest(_opened, 1), _opened + _opens))"))
     member = F.expr("_version = _opened + _opens")
     versions = events.groupBy(named(key), "_version").agg(
         F.first(F.when(member, F.col("_state")), ignorenulls=True).alias("_state"),

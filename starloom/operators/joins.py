@@ -91,6 +91,8 @@ def equi_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") ->
     names = left.columns + [name for name in right.columns if name != key]
     if len(set(names)) < len(names):
         raise SchemaError(f"the suffixes leave repeated column names: {', '.join(names)}")
+    if how in ("inner", "left") and fits_broadcast(right):
+        return _join(left, right, key, how, null_safe=True)
     return salted_join([Side(rows, hot_keys(rows, key)) for rows in (left, right)], key, how, null_safe=True)
 
 

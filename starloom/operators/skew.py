@@ -97,7 +97,8 @@ def salt(sides: Sequence[Side], index: int, key: str, null_safe: bool) -> DataFr
         plan.append((value, axes[index], math.prod(axes[:index]), math.prod(axes) // axes[index], spread))
 
     df = sides[index].rows
-    schema = f"_value {df.schema[key].dataType.simpleString()}, _slices bigint, _stride bigint, _copies bigint, _spread int"
+    key_type = df.schema[key].dataType.simpleString()
+    schema = f"_value {key_type}, _slices bigint, _stride bigint, _copies bigint, _spread int"
     own_columns = [named(name) for name in df.columns]
     place = F.pmod(F.hash(*own_columns), F.col("_slices"))
     cell = (F.expr("_copy div _stride * _slices") + place) * F.col("_stride") + F.expr("pmod(_copy, _stride)")

@@ -36,7 +36,8 @@ def _usable_item_counts(shop: Shop) -> DataFrame:
 
 def _with_customer_and_review_counts(shop: Shop) -> DataFrame:
     records = shop.customers.groupBy("customer_id").agg(F.count("*").alias("customer_records"))
-    orders = lookup(shop.orders.select("order_id", "customer_id", purchase_month()), records, "customer_id", null_safe=True)
+    orders = shop.orders.select("order_id", "customer_id", purchase_month())
+    orders = lookup(orders, records, "customer_id", null_safe=True)
     return orders.join(_count_per_order(shop.order_reviews, "review_rows"), "order_id", "left")
 
 
@@ -117,7 +118,8 @@ def reconciliation(shop: Shop) -> DataFrame:
         totals("price", "usable_price", "payment_rows"),
         totals("freight_value", "usable_freight_value", "payment_rows"),
     )
-    return orders.groupBy("purchase_month").agg(measures.alias("measures")).select("purchase_month", F.inline("measures"))
+    months = orders.groupBy("purchase_month").agg(measures.alias("measures"))
+    return months.select("purchase_month", F.inline("measures"))
 
 
 def product_problem() -> Column:
@@ -142,9 +144,10 @@ def lost_rows(shop: Shop) -> DataFrame:
     items, payments, reviews = shop.order_items, shop.order_payments, shop.order_reviews.select(POSITION, "order_id")
     products = shop.products.selectExpr("product_id", "product_category_name IS NOT NULL AS has_category")
     listed = lookup(items.drop("freight_value"), products, "product_id")
+    item_problem = F.coalesce(order_problem, product_problem())
     return union_all(
         [
-            lost("shop_order_items", items, listed, F.coalesce(order_problem, product_problem()), present_value(items, "price")),
+            lost("shop_order_items", items, listed, item_problem, present_value(items, "price")),
             lost("shop_order_payments", payments, payments, order_problem, present_value(payments, "payment_value")),
             lost("shop_order_reviews", reviews, reviews, order_problem, F.lit(None)),
         ]

@@ -88,7 +88,8 @@ def order_date_dimension(orders: DataFrame) -> DataFrame:
     if undated:
         raise DataError(f"order_purchase_timestamp must be present, but is null in {undated} row(s)")
     purchases = orders.select("order_id", POSITION, "order_purchase_timestamp", purchase_date())
-    entries = with_dense_id(fill_calendar_gaps(purchases, "purchase_date"), "orders_date_id", ["purchase_date", POSITION])
+    entries = fill_calendar_gaps(purchases, "purchase_date")
+    entries = with_dense_id(entries, "orders_date_id", ["purchase_date", POSITION])
     dated = drop_missing_rows(entries, "order_purchase_timestamp").drop(POSITION, "purchase_date")
     return split_timestamp(dated, "order_purchase_timestamp", "order_purchase")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ColumnSpec, TableSpec, breaks_rules
 from starloom.operators.keys import keep_last
@@ -20,7 +19,12 @@ RECEIVED_ORDERS = TableSpec(
 )
 CURRENT_ORDERS = TableSpec(
     "current_orders",
-    (*_ORDER, replace(PURCHASE_TIMESTAMP, required=True), ColumnSpec("last_batch_no", ID), ColumnSpec("last_src_ord", ID)),
+    (
+        *_ORDER,
+        replace(PURCHASE_TIMESTAMP, required=True),
+        ColumnSpec("last_batch_no", ID),
+        ColumnSpec("last_src_ord", ID),
+    ),
     primary_key="order_id",
 )
 
@@ -45,7 +49,8 @@ class OrderStore:
         unsound = breaks_rules(batches, CURRENT_ORDERS.columns)
         self.quarantine.append(batches.where(unsound))
         newest = keep_last(batches.where(~unsound), "order_id", ["batch_no", POSITION])
-        versions = self.orders.read().where("last_batch_no IS NOT NULL").select("order_id", "last_batch_no", "last_src_ord")
+        restated = self.orders.read().where("last_batch_no IS NOT NULL")
+        versions = restated.select("order_id", "last_batch_no", "last_src_ord")
         winners = newest.join(versions, "order_id", "left").where(
             "last_batch_no IS NULL OR (batch_no, src_ord) > (last_batch_no, last_src_ord)"
         )

@@ -62,8 +62,8 @@ def allocate_payments(shop: Shop) -> DataFrame:
     cents. The cuts cancel, so an order's ``paid_cents`` add up to what was paid. Items that cost less than
     nothing weigh nothing, and if all of an order's items weigh nothing they share equally.
     """
-    cost = F.greatest(cents("price") + cents("freight_value"), F.lit(0))
-    items = shop.order_items.where("order_id IS NOT NULL").select(POSITION, "order_id", "product_id", cost.alias("cost"))
+    cost = F.greatest(cents("price") + cents("freight_value"), F.lit(0)).alias("cost")
+    items = shop.order_items.where("order_id IS NOT NULL").select(POSITION, "order_id", "product_id", cost)
     payments = shop.order_payments.groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
     totals = (
         items.groupBy("order_id")
@@ -79,5 +79,5 @@ def allocate_payments(shop: Shop) -> DataFrame:
     def share(weight: str) -> Column:
         return floor_share(F.expr("coalesce(paid, 0)"), F.expr(weight), F.col("order_weight"))
 
-    paid_cents = share("weight_before + weight") - share("weight_before")
-    return running.select(F.col(POSITION).alias("item_src_ord"), "order_id", "product_id", paid_cents.alias("paid_cents"))
+    paid_cents = (share("weight_before + weight") - share("weight_before")).alias("paid_cents")
+    return running.select(F.col(POSITION).alias("item_src_ord"), "order_id", "product_id", paid_cents)

@@ -22,7 +22,8 @@ ATTRIBUTES = ("product_category_name", *PRODUCT_MEASURES)
 
 def newest_updates(updates: DataFrame) -> DataFrame:
     """The last row sent for each product."""
-    return keep_last(updates.where("product_id IS NOT NULL").select("product_id", POSITION, *ATTRIBUTES), "product_id", [POSITION])
+    identified = updates.where("product_id IS NOT NULL").select("product_id", POSITION, *ATTRIBUTES)
+    return keep_last(identified, "product_id", [POSITION])
 
 
 class ProductStore:
@@ -59,8 +60,11 @@ def renumbering(products: DataFrame, updates: DataFrame) -> DataFrame:
     Listed products keep their order and new ones follow. A product that gains or loses its category moves
     the id of every product after it, and stored facts must then be mapped through this table.
     """
-    updated = updates.where("product_id IS NOT NULL").groupBy("product_id")
-    updated = updated.agg(F.min(POSITION).alias("first_sent"), F.max_by("product_category_name", POSITION).alias("newest"))
+    updated = (
+        updates.where("product_id IS NOT NULL")
+        .groupBy("product_id")
+        .agg(F.min(POSITION).alias("first_sent"), F.max_by("product_category_name", POSITION).alias("newest"))
+    )
     rebuilt = (
         products.join(updated, "product_id", "outer")
         .where("if(first_sent IS NULL, product_category_name, newest) IS NOT NULL")
@@ -83,8 +87,13 @@ def recovered_items(shop: Shop, updates: DataFrame) -> DataFrame:
 
     ``order_was_in`` and ``order_now_in`` name the sales table of the item's order before and after.
     """
-    repaired = categorised(newest_updates(updates)).join(categorised(shop.products).select("product_id", F.lit(True).alias("usable")), "product_id", "left")
-    repaired = repaired.where("usable IS NULL").select("product_id", "product_category_name")
+    usable = categorised(shop.products).select("product_id", F.lit(True).alias("usable"))
+    repaired = (
+        categorised(newest_updates(updates))
+        .join(usable, "product_id", "left")
+        .where("usable IS NULL")
+        .select("product_id", "product_category_name")
+    )
     items = lookup(shop.order_items.drop("freight_value"), repaired, "product_id", "inner")
     standing = order_destinations(shop).selectExpr("order_id", "target_table AS order_was_in")
     was_in = F.col("order_was_in")

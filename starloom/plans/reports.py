@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.execution import materialize
-from starloom.functions.dates import month_number
+from starloom.functions.dates import month_number, year_end, year_start
 from starloom.functions.numbers import is_finite, money_or_zero, money_total
 from starloom.operators.calendars import expand_days
 from starloom.operators.joins import lookup
@@ -32,7 +32,11 @@ def _order_categories(shop: Shop) -> DataFrame:
     sums = (
         lookup(shop.order_items, _categories(shop), "product_id", "inner")
         .groupBy("order_id", CATEGORY)
-        .agg(F.count("*").alias("units"), money_total("price").alias("revenue"), money_total("freight_value").alias("freight"))
+        .agg(
+            F.count("*").alias("units"),
+            money_total("price").alias("revenue"),
+            money_total("freight_value").alias("freight"),
+        )
     )
     return sums.join(shop.orders.select("order_id", "order_purchase_timestamp"), "order_id")
 
@@ -70,8 +74,7 @@ def category_days(shop: Shop, first_day: Column, last_day: Column) -> DataFrame:
 
 def daily_sales(shop: Shop) -> DataFrame:
     """Each category's daily sales over the whole years with orders, and its revenue of the last seven days."""
-    year = F.year(purchase_date())
-    days = category_days(shop, F.make_date(F.min(year), F.lit(1), F.lit(1)), F.make_date(F.max(year), F.lit(12), F.lit(31)))
+    days = category_days(shop, year_start(F.min(purchase_date())), year_end(F.max(purchase_date())))
     week = Window.partitionBy(CATEGORY).orderBy("purchase_date").rowsBetween(-6, 0)
     return days.withColumn("revenue_7d", money_or_zero(F.sum("revenue").over(week)))
 
@@ -131,7 +134,8 @@ def top_products(shop: Shop, places: int = 10) -> DataFrame:
     )
     # Spark keeps only each task's leaders before this window's shuffle, so a large category stays cheap.
     place = F.row_number().over(Window.partitionBy(CATEGORY).orderBy(F.desc("revenue"), POSITION))
-    return sales.select(CATEGORY, place.alias("place"), "product_id", "units", "revenue").where(F.col("place") <= places)
+    ranked = sales.select(CATEGORY, place.alias("place"), "product_id", "units", "revenue")
+    return ranked.where(F.col("place") <= places)
 
 
 def price_quantiles(shop: Shop, rank_error: float = 0.001) -> DataFrame:

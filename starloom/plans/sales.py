@@ -6,6 +6,7 @@ the sales tables overcount. ``starloom.plans.order_facts`` builds tables that ca
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,26 +66,41 @@ def _combine(orders: Side, customers: Side, *details: Side) -> DataFrame:
     return salted_join([Side(heads, repeated), *details], "order_id", "left")
 
 
+def _order_side(shop: Shop, keyed: Dimensions) -> Side:
+    rows = keyed.orders.drop("order_status").join(keyed.order_dates.select("order_id", "orders_date_id"), "order_id")
+    return _side(rows, shop.orders, "customer_id")
+
+
+def _customer_side(shop: Shop, keyed: Dimensions) -> Side:
+    rows = shop.customers.select("customer_id", "customer_unique_id", _position("customer"))
+    rows = dictionary_lookup(rows, keyed.customers.select("customer_unique_id", "id_customer"), "customer_unique_id")
+    return _side(rows.drop("customer_unique_id"), shop.customers, "customer_id")
+
+
+def _payment_side(shop: Shop, keyed: Dimensions) -> Side:
+    columns = ("order_id", "payment_type", "payment_value", "payment_installments", _position("payment"))
+    rows = dictionary_lookup(nan_to_null(shop.order_payments.select(*columns)), keyed.payment_types, "payment_type")
+    return _side(rows.drop("payment_type"), shop.order_payments, "order_id")
+
+
+def _review_side(shop: Shop, _: Dimensions) -> Side:
+    rows = shop.order_reviews.select("order_id", "review_score", _position("review"))
+    return _side(rows, shop.order_reviews, "order_id")
+
+
+def _item_side(shop: Shop, keyed: Dimensions) -> Side:
+    rows = shop.order_items.select("order_id", "product_id", "price", "freight_value", _position("item"))
+    rows = lookup(nan_to_null(rows), keyed.products.select("product_id", "id_product"), "product_id", "inner")
+    return _side(rows.drop("product_id"), shop.order_items, "order_id")
+
+
 def numbered_sales(shop: Shop, keyed: Dimensions) -> DataFrame:
     """All combinations with their dimension ids, numbered 1..N before any is set aside.
 
-    Each side gets its ids before the sides multiply.
+    Each side gets its ids before the sides multiply, and the items, which multiply most, are joined last.
     """
-    orders = keyed.orders.drop("order_status").join(keyed.order_dates.select("order_id", "orders_date_id"), "order_id")
-    customers = shop.customers.select("customer_id", "customer_unique_id", _position("customer"))
-    customers = dictionary_lookup(customers, keyed.customers.select("customer_unique_id", "id_customer"), "customer_unique_id")
-    payments = shop.order_payments.select("order_id", "payment_type", "payment_value", "payment_installments", _position("payment"))
-    payments = dictionary_lookup(nan_to_null(payments), keyed.payment_types, "payment_type")
-    reviews = shop.order_reviews.select("order_id", "review_score", _position("review"))
-    items = shop.order_items.select("order_id", "product_id", "price", "freight_value", _position("item"))
-    items = lookup(nan_to_null(items), keyed.products.select("product_id", "id_product"), "product_id", "inner")
-    rows = _combine(
-        _side(orders, shop.orders, "customer_id"),
-        _side(customers.drop("customer_unique_id"), shop.customers, "customer_id"),
-        _side(payments.drop("payment_type"), shop.order_payments, "order_id"),
-        _side(reviews, shop.order_reviews, "order_id"),
-        _side(items.drop("product_id"), shop.order_items, "order_id"),
-    )
+    sides = (_order_side, _customer_side, _payment_side, _review_side, _item_side)
+    rows = _combine(*concurrently(shop.orders.sparkSession, [partial(side, shop, keyed) for side in sides]))
     return with_dense_id(rows.drop("order_id"), "id_sales", ["id_order", *ORDER_OF_COMBINATIONS])
 
 
@@ -132,6 +148,7 @@ def sales_lineage(shop: Shop) -> DataFrame:
     without building any dimension.
     """
     products = dimensions.categorised(shop.products).select("product_id", F.col(POSITION).alias("id_product"))
-    traced = trace_combinations(shop.orders, shop.customers, shop.order_payments, shop.order_reviews, shop.order_items, products)
+    details = (shop.order_payments, shop.order_reviews, shop.order_items)
+    traced = trace_combinations(shop.orders, shop.customers, *details, products)
     numbered = with_dense_id(traced, "id_sales", ["order_src_ord", *ORDER_OF_COMBINATIONS])
     return numbered.select("id_sales", "target_table", "order_id", *SOURCE_ROWS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import cleaning
-from starloom.queries.shared_sql import WHOLE_MEASURES_SQL, present_sql
+from starloom.queries.shared_sql import PRESENT_MEASURES_SQL, WHOLE_MEASURES_SQL, present_sql
 from starloom.sources.shop import POSITION, PRODUCT_LISTING_SIZES, PRODUCT_MEASURES, read_table
 
 REQUIRED_ITEM_COLUMNS = ("order_id", "product_id", "price", "freight_value")
@@ -27,14 +27,13 @@ def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.nan_to_null(cleaning.drop_columns(products, PRODUCT_LISTING_SIZES))
 
 
-DROP_COLUMNS_SQL = f"""
-SELECT product_id, src_ord, product_category_name, {", ".join(f"{present_sql(name)} AS {name}" for name in PRODUCT_MEASURES)}
-FROM shop_products"""
+DROP_COLUMNS_SQL = f"SELECT product_id, src_ord, product_category_name, {PRESENT_MEASURES_SQL} FROM shop_products"
 
 
 def missing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The payments whose value is missing."""
-    return cleaning.nan_to_null(cleaning.missing_rows(read_table(spark, folder, "shop_order_payments"), "payment_value"))
+    payments = read_table(spark, folder, "shop_order_payments")
+    return cleaning.nan_to_null(cleaning.missing_rows(payments, "payment_value"))
 
 
 MISSING_ROWS_SQL = """
@@ -57,7 +56,8 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     return clean.withColumn("quarantined", F.lit(False)).unionByName(set_aside.withColumn("quarantined", F.lit(True)))
 
 
-QUARANTINE_SPLIT_SQL = "SELECT src_ord, order_id, review_score, review_score IS NULL AS quarantined FROM shop_order_reviews"
+QUARANTINE_SPLIT_SQL = """
+SELECT src_ord, order_id, review_score, review_score IS NULL AS quarantined FROM shop_order_reviews"""
 
 
 def quarantine_cascade(spark: SparkSession, folder: str) -> DataFrame:

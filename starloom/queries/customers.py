@@ -50,10 +50,12 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_VALUE_SQL = f"""WITH {BUYER_ORDERS_SQL}
-SELECT customer_unique_id, ((SELECT max(order_purchase_timestamp)::DATE FROM shop_orders) - last_day)::INT AS recency_days,
-       order_count, paid_total, (1 + 10 * (rank() OVER (ORDER BY paid_total) - 1) // count(*) OVER ())::INT AS spend_decile
-FROM (SELECT customer_unique_id, max(order_purchase_timestamp)::DATE AS last_day, count(DISTINCT order_id) AS order_count,
-             {money_total_sql("payment_value")} AS paid_total
+SELECT customer_unique_id,
+       ((SELECT max(order_purchase_timestamp)::DATE FROM shop_orders) - last_day)::INT AS recency_days,
+       order_count, paid_total,
+       (1 + 10 * (rank() OVER (ORDER BY paid_total) - 1) // count(*) OVER ())::INT AS spend_decile
+FROM (SELECT customer_unique_id, max(order_purchase_timestamp)::DATE AS last_day,
+             count(DISTINCT order_id) AS order_count, {money_total_sql("payment_value")} AS paid_total
       FROM buyer_orders LEFT JOIN shop_order_payments USING (order_id) GROUP BY ALL)"""
 
 

@@ -20,12 +20,14 @@ def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     outcome = """CASE WHEN order_purchase_timestamp IS NULL THEN 'missing'
                       WHEN purchase_timestamp IS NULL THEN 'malformed' ELSE 'ok' END AS outcome"""
     parsed = calendars.parse_timestamps(batches, "order_purchase_timestamp", "purchase_timestamp")
-    return calendars.split_timestamp(parsed.selectExpr(POSITION, outcome, "purchase_timestamp"), "purchase_timestamp", "purchase")
+    marked = parsed.selectExpr(POSITION, outcome, "purchase_timestamp")
+    return calendars.split_timestamp(marked, "purchase_timestamp", "purchase")
 
 
 PARSE_TIMESTAMP_SQL = f"""
 SELECT src_ord,
-       CASE WHEN order_purchase_timestamp IS NULL THEN 'missing' WHEN moment IS NULL THEN 'malformed' ELSE 'ok' END AS outcome,
+       CASE WHEN order_purchase_timestamp IS NULL THEN 'missing' WHEN moment IS NULL THEN 'malformed'
+            ELSE 'ok' END AS outcome,
        moment AS purchase_timestamp, {_PARTS_SQL}
 FROM (SELECT *, {PARSED_PURCHASE_SQL} AS moment FROM order_batches)"""
 
@@ -43,8 +45,9 @@ FROM (SELECT *, order_purchase_timestamp AS moment FROM shop_orders)"""
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The day, month and year of each order's delivery, null until it is delivered."""
-    orders = read_table(spark, folder, "shop_orders").selectExpr("order_id", "date(order_delivered_timestamp) AS delivery_date")
-    return calendars.with_date_parts(orders, "delivery_date", "delivery_day", "delivery_month", "delivery_year")
+    orders = read_table(spark, folder, "shop_orders")
+    deliveries = orders.selectExpr("order_id", "date(order_delivered_timestamp) AS delivery_date")
+    return calendars.with_date_parts(deliveries, "delivery_date", "delivery_day", "delivery_month", "delivery_year")
 
 
 DATE_PARTS_SQL = """
@@ -63,7 +66,7 @@ def date_range(spark: SparkSession, folder: str) -> DataFrame:
 DATE_RANGE_SQL = """
 SELECT order_id, first_day + day_offset AS open_date, day_offset
 FROM (SELECT order_id, order_purchase_timestamp::DATE AS first_day,
-             unnest(generate_series(0, order_delivered_timestamp::DATE - order_purchase_timestamp::DATE))::INT AS day_offset
+             unnest(generate_series(0, order_delivered_timestamp::DATE - first_day))::INT AS day_offset
       FROM shop_orders)"""
 
 
@@ -80,7 +83,8 @@ FROM shop_orders"""
 
 def whole_year_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every day from 1 January of the first year with a purchase to 31 December of the last."""
-    return calendars.whole_year_calendar(read_table(spark, folder, "shop_orders").select(purchase_date()), "purchase_date")
+    purchases = read_table(spark, folder, "shop_orders").select(purchase_date())
+    return calendars.whole_year_calendar(purchases, "purchase_date")
 
 
 WHOLE_YEAR_CALENDAR_SQL = f"WITH {CALENDAR_SQL} SELECT day AS purchase_date FROM calendar"

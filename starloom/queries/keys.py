@@ -34,7 +34,8 @@ def projected_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PROJECTED_JOIN_SQL = f"""
-SELECT i.src_ord, order_id, product_id, {present_sql("price")} AS price, {present_sql("freight_value")} AS freight_value,
+SELECT i.src_ord, order_id, product_id,
+       {present_sql("price")} AS price, {present_sql("freight_value")} AS freight_value,
        product_category_name, {present_sql("product_weight_g")} AS product_weight_g
 FROM shop_order_items i JOIN shop_products USING (product_id)"""
 
@@ -85,8 +86,8 @@ FROM shop_customers c JOIN keyed_customers k ON c.customer_unique_id IS NOT DIST
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """The first whole review of each order."""
-    reviews = read_table(spark, folder, "shop_order_reviews").select("order_id", POSITION, "review_score", "review_comment")
-    return keys.keep_first(reviews, "order_id", [POSITION])
+    first_reviews = keys.keep_first(read_table(spark, folder, "shop_order_reviews"), "order_id", [POSITION])
+    return first_reviews.select("order_id", POSITION, "review_score", "review_comment")
 
 
 DEDUP_KEEP_FIRST_SQL = """
@@ -116,7 +117,8 @@ CHECKED_SURROGATE_KEY_SQL = """
 WITH verdicts AS (
     SELECT batch_no, count(*) - count(DISTINCT [order_id]) AS duplicate_rows FROM order_batches GROUP BY batch_no
 )
-SELECT batch_no, row_number() OVER (PARTITION BY batch_no ORDER BY src_ord) AS id_order, src_ord, order_id, duplicate_rows
+SELECT batch_no, row_number() OVER (PARTITION BY batch_no ORDER BY src_ord) AS id_order,
+       src_ord, order_id, duplicate_rows
 FROM order_batches JOIN verdicts USING (batch_no) WHERE duplicate_rows = 0
 UNION ALL
 SELECT batch_no, NULL, NULL, NULL, duplicate_rows FROM verdicts WHERE duplicate_rows > 0"""

@@ -28,7 +28,8 @@ _RULES_SQL = {
     "dim_orders": ("order_status", "length(order_status) > 50"),
     "dim_products": (
         "product_category_name",
-        f"length(product_category_name) > 60 OR greatest({_MEASURES_SQL}) >= 2**31 OR least({_MEASURES_SQL}) < -(2**31)",
+        "length(product_category_name) > 60"
+        f" OR greatest({_MEASURES_SQL}) > 2147483647 OR least({_MEASURES_SQL}) < -2147483648",
     ),
     "dim_order_payments": ("payment_type", "length(payment_type) > 20"),
     "fct_sales": ("1", _OVERSIZED_SALE_SQL),
@@ -38,8 +39,10 @@ _RULES_SQL = {
     "products_without_name": ("1", f"greatest({_MEASURES_SQL}) >= 1e20 OR least({_MEASURES_SQL}) <= -1e20"),
 }
 _OWN_FAULTS_SQL = union_sql(
-    f"""SELECT {order} AS load_order, '{spec.name}' AS table_name, count(*) AS offered_rows, sum({spec.primary_key}) AS ids,
-               CASE WHEN count({required}) < count(*) THEN 'not_null' WHEN bool_or({misfit}) THEN 'column_type' END AS fault
+    f"""SELECT {order} AS load_order, '{spec.name}' AS table_name, count(*) AS offered_rows,
+               sum({spec.primary_key}) AS ids,
+               CASE WHEN count({required}) < count(*) THEN 'not_null'
+                    WHEN bool_or({misfit}) THEN 'column_type' END AS fault
         FROM {spec.name}"""
     for order, (spec, (required, misfit)) in enumerate(zip(STAR_TABLES, _RULES_SQL.values()), 1)
 )
@@ -64,7 +67,8 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.select("load_order", "table_name", "status", "offered_rows", "stored_rows")
 
 
-WAREHOUSE_LOAD_SQL = f"WITH {LOAD_OUTCOMES_SQL} SELECT load_order, table_name, status, offered_rows, stored_rows FROM outcomes"
+WAREHOUSE_LOAD_SQL = f"""WITH {LOAD_OUTCOMES_SQL}
+SELECT load_order, table_name, status, offered_rows, stored_rows FROM outcomes"""
 
 
 def warehouse_load_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +76,10 @@ def warehouse_load_database(spark: SparkSession, folder: str) -> DataFrame:
 
     The database is the one in the session's ``spark.starloom.jdbc.*`` settings, or else an embedded one.
     """
-    warehouse = DatabaseWarehouse.from_settings(spark) or DatabaseWarehouse.embedded(spark, scratch_path(spark, "database"))
-    return load_and_summarize(read_shop(spark, folder), warehouse).select("table_name", "status", "stored_rows", "id_sum")
+    configured = DatabaseWarehouse.from_settings(spark)
+    warehouse = configured or DatabaseWarehouse.embedded(spark, scratch_path(spark, "database"))
+    outcomes = load_and_summarize(read_shop(spark, folder), warehouse)
+    return outcomes.select("table_name", "status", "stored_rows", "id_sum")
 
 
 WAREHOUSE_LOAD_DATABASE_SQL = f"WITH {LOAD_OUTCOMES_SQL} SELECT table_name, status, stored_rows, id_sum FROM outcomes"
@@ -96,7 +102,8 @@ def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WAREHOUSE_RERUN_SQL = f"""WITH {LOAD_OUTCOMES_SQL}
-SELECT table_name, status AS first_status, CASE WHEN offered_rows = 0 THEN 'loaded' ELSE 'rejected' END AS second_status,
+SELECT table_name, status AS first_status,
+       CASE WHEN offered_rows = 0 THEN 'loaded' ELSE 'rejected' END AS second_status,
        stored_rows AS key_conflicts, stored_rows
 FROM outcomes"""
 

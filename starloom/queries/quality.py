@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,9 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _per_table(spark: SparkSession, folder: str, names: Iterable[str], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_table(
+    spark: SparkSession, folder: str, names: Iterable[str], check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     return union_all(_labelled(check(read_table(spark, folder, name)), table_name=name) for name in names)
 
 
@@ -91,8 +94,8 @@ CHECK_FOREIGN_KEYS_SQL = union_sql(
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The source rows that lack a value which the warehouse requires."""
-    found = _per_table(spark, folder, REQUIRED_COLUMNS, lambda df: constraints.null_violations(df, SOURCE_COLUMN_RULES, POSITION))
-    return found.select("table_name", "column_name", POSITION)
+    check = partial(constraints.null_violations, columns=SOURCE_COLUMN_RULES, row_id=POSITION)
+    return _per_table(spark, folder, REQUIRED_COLUMNS, check).select("table_name", "column_name", POSITION)
 
 
 CHECK_NOT_NULL_SQL = union_sql(
@@ -104,8 +107,8 @@ CHECK_NOT_NULL_SQL = union_sql(
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The source values that would not fit their warehouse column."""
     tables = [*REQUIRED_COLUMNS, "shop_customers", "shop_order_items"]
-    found = _per_table(spark, folder, tables, lambda df: constraints.type_violations(df, SOURCE_COLUMN_RULES, POSITION))
-    return found.select("table_name", "column_name", POSITION, "problem")
+    check = partial(constraints.type_violations, columns=SOURCE_COLUMN_RULES, row_id=POSITION)
+    return _per_table(spark, folder, tables, check).select("table_name", "column_name", POSITION, "problem")
 
 
 CHECK_COLUMN_TYPES_SQL = union_sql(
@@ -124,7 +127,12 @@ CHECK_COLUMN_TYPES_SQL = union_sql(
         ),
         (["shop_order_items"], ["price", "freight_value"], "out_of_range", "NOT isnan(v) AND abs(v) >= 1e20"),
         (["shop_order_payments"], ["payment_value"], "out_of_range", "NOT isnan(v) AND abs(v) >= 1e20"),
-        (["order_batches"], ["order_purchase_timestamp"], "bad_timestamp", f"v IS NOT NULL AND {PARSED_PURCHASE_SQL} IS NULL"),
+        (
+            ["order_batches"],
+            ["order_purchase_timestamp"],
+            "bad_timestamp",
+            f"v IS NOT NULL AND {PARSED_PURCHASE_SQL} IS NULL",
+        ),
     )
     for table in tables
     for column in columns
@@ -134,9 +142,9 @@ CHECK_COLUMN_TYPES_SQL = union_sql(
 def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
     """The repeats in each candidate key, which show the columns that can identify a row."""
     return union_all(
-        _labelled(key_statistics(read_table(spark, folder, table), key).drop("null_rows"), table_name=table, column_name=key)
+        _labelled(key_statistics(read_table(spark, folder, table), key), table_name=table, column_name=key)
         for table, key in CANDIDATE_KEYS
-    )
+    ).drop("null_rows")
 
 
 DUPLICATE_KEY_COUNT_SQL = union_sql(
@@ -176,7 +184,8 @@ HAS_MISSING_SQL = f"SELECT table_name, column_name, has_missing FROM ({COLUMN_PR
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the join keys that hold about 1% of their table or more."""
     return union_all(
-        _labelled(profiling.frequent_values(read_table(spark, folder, table), keys), table_name=table) for table, keys in JOIN_KEYS.items()
+        _labelled(profiling.frequent_values(read_table(spark, folder, table), keys), table_name=table)
+        for table, keys in JOIN_KEYS.items()
     )
 
 
@@ -187,15 +196,19 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_SCHEMA_INFERENCE_SQL = rf"""WITH {EXPORT_CELLS_SQL},
-header_columns AS (SELECT file_name, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers)
+header_columns AS (
+    SELECT file_name, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers
+)
 SELECT file_name, column_no::INT AS column_no, column_name,
        CASE WHEN count(src_ord) = 0 THEN 'string'
             WHEN count(cell) = 0 THEN 'double'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?\d+')) AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(cell, '[+-]?\d+'))
+                 AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'bigint'
             WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(cell) AS present_count
-FROM (SELECT c.*, src_ord, trim(cells[column_no], ' ') AS cell FROM header_columns c LEFT JOIN records USING (file_name))
+FROM (SELECT c.*, src_ord, trim(cells[column_no], ' ') AS cell
+      FROM header_columns c LEFT JOIN records USING (file_name))
 GROUP BY file_name, column_no, column_name"""
 
 

@@ -27,18 +27,18 @@ def order_grain_fact(spark: SparkSession, folder: str) -> DataFrame:
     table.append(totals)
     return table.read()
 
-
 ORDER_GRAIN_FACT_SQL = f"""
-SELECT * EXCLUDE (mean_score), (paid_total - price_total - freight_total)::DECIMAL(28,2) AS balance, mean_score
-FROM (SELECT row_number() OVER (ORDER BY src_ord) AS id_order, order_id, {PURCHASE_MONTH_SQL} AS purchase_month,
-             (SELECT count(*) FROM shop_order_items WHERE order_id = o.order_id) AS item_count,
-             (SELECT {money_total_sql("price")} FROM shop_order_items WHERE order_id = o.order_id) AS price_total,
-             (SELECT {money_total_sql("freight_value")} FROM shop_order_items WHERE order_id = o.order_id) AS freight_total,
-             (SELECT count(*) FROM shop_order_payments WHERE order_id = o.order_id) AS payment_count,
-             (SELECT {money_total_sql("payment_value")} FROM shop_order_payments WHERE order_id = o.order_id) AS paid_total,
-             (SELECT avg(review_score) FROM shop_order_reviews
-              WHERE order_id = o.order_id AND review_score BETWEEN 1 AND 5) AS mean_score
-      FROM shop_orders o)"""
+SELECT row_number() OVER (ORDER BY src_ord) AS id_order, order_id, {PURCHASE_MONTH_SQL} AS purchase_month,
+       item_count, price_total, freight_total, payment_count, paid_total,
+       (paid_total - price_total - freight_total)::DECIMAL(28,2) AS balance, mean_score
+FROM shop_orders o,
+     LATERAL (SELECT count(*) AS item_count, {money_total_sql("price")} AS price_total,
+                     {money_total_sql("freight_value")} AS freight_total
+              FROM shop_order_items WHERE order_id = o.order_id),
+     LATERAL (SELECT count(*) AS payment_count, {money_total_sql("payment_value")} AS paid_total
+              FROM shop_order_payments WHERE order_id = o.order_id),
+     LATERAL (SELECT avg(review_score) AS mean_score
+              FROM shop_order_reviews WHERE order_id = o.order_id AND review_score BETWEEN 1 AND 5)"""
 
 
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +111,8 @@ DAILY_CATEGORY_SALES_SQL = f"""WITH {SOLD_ITEMS_SQL}, {CALENDAR_SQL}, grid AS (
          USING (purchase_date, product_category_name)
     GROUP BY ALL
 )
-SELECT *, (sum(revenue) OVER (PARTITION BY product_category_name ORDER BY purchase_date ROWS 6 PRECEDING))::DECIMAL(28,2)
-          AS revenue_7d
-FROM days"""
+SELECT *, (sum(revenue) OVER week)::DECIMAL(28,2) AS revenue_7d
+FROM days WINDOW week AS (PARTITION BY product_category_name ORDER BY purchase_date ROWS 6 PRECEDING)"""
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +151,8 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {SOLD_ITEMS_SQL}
 SELECT product_category_name,
        row_number() OVER (PARTITION BY product_category_name ORDER BY revenue DESC, product_src_ord)::INT AS place,
        product_id, units, revenue
-FROM (SELECT product_category_name, product_id, product_src_ord, count(*) AS units, {money_total_sql("price")} AS revenue
+FROM (SELECT product_category_name, product_id, product_src_ord, count(*) AS units,
+             {money_total_sql("price")} AS revenue
       FROM sold GROUP BY ALL)
 QUALIFY place <= 10"""
 
@@ -171,7 +171,8 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH contents AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
-    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items)
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 )
 SELECT *, together::DOUBLE * (SELECT count(DISTINCT order_id) FROM contents) / (baskets_a * baskets_b) AS lift
 FROM (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together,

@@ -27,7 +27,11 @@ def money_total_sql(amount: str) -> str:
 
 PURCHASE_MONTH_SQL = "date_trunc('month', order_purchase_timestamp)::DATE"
 
-WHOLE_MEASURES_SQL = ", ".join(f"coalesce(trunc({present_sql(name)}), 0)::BIGINT AS {name}" for name in PRODUCT_MEASURES)
+PRESENT_MEASURES_SQL = ", ".join(f"{present_sql(name)} AS {name}" for name in PRODUCT_MEASURES)
+
+WHOLE_MEASURES_SQL = ", ".join(
+    f"coalesce(trunc({present_sql(name)}), 0)::BIGINT AS {name}" for name in PRODUCT_MEASURES
+)
 
 PARSED_PURCHASE_SQL = r"""CASE
     WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
@@ -64,7 +68,8 @@ _DAY_SQL = """orders_date_id, day AS order_purchase_date, day(day)::INT AS order
 
 STAR_TABLES_SQL = f"""{CALENDAR_SQL},
 keyed_products AS (
-    SELECT row_number() OVER (ORDER BY src_ord) AS id_product, * FROM shop_products WHERE product_category_name IS NOT NULL
+    SELECT row_number() OVER (ORDER BY src_ord) AS id_product, *
+    FROM shop_products WHERE product_category_name IS NOT NULL
 ), keyed_orders AS (
     SELECT row_number() OVER (ORDER BY src_ord) AS id_order, * FROM shop_orders
 ), keyed_customers AS (
@@ -76,8 +81,7 @@ keyed_products AS (
 ), dim_products AS (
     SELECT id_product, product_category_name, {WHOLE_MEASURES_SQL} FROM keyed_products
 ), products_without_name AS (
-    SELECT row_number() OVER (ORDER BY src_ord) AS id_product, product_category_name,
-           {", ".join(f"{present_sql(name)} AS {name}" for name in PRODUCT_MEASURES)}
+    SELECT row_number() OVER (ORDER BY src_ord) AS id_product, product_category_name, {PRESENT_MEASURES_SQL}
     FROM shop_products WHERE product_category_name IS NULL
 ), dim_order_payments AS (
     SELECT row_number() OVER (ORDER BY min(src_ord)) AS payment_type_id, payment_type
@@ -112,7 +116,8 @@ keyed_products AS (
            ON i.order_id = o.order_id
     LEFT JOIN shop_order_reviews r ON r.order_id = o.order_id
 ), fct_sales AS (
-    SELECT * REPLACE (coalesce(payment_installments, 0) AS payment_installments, coalesce(review_score, 0) AS review_score)
+    SELECT * REPLACE (coalesce(payment_installments, 0) AS payment_installments,
+                      coalesce(review_score, 0) AS review_score)
     FROM (SELECT {_SALE_SQL} FROM combinations WHERE target_table = 'fct_sales')
 ), sales_without_payment AS (
     SELECT {_SALE_SQL} FROM combinations WHERE target_table = 'sales_without_payment'

@@ -12,7 +12,8 @@ from starloom.queries.shared_sql import PARSED_PURCHASE_SQL, STAR_TABLES_SQL, WH
 from starloom.sources.shop import read_shop, read_table, read_tables
 
 _NEWEST_UPDATES_SQL = """newest AS (
-    SELECT *, min(src_ord) OVER (PARTITION BY product_id) AS first_sent FROM product_updates WHERE product_id IS NOT NULL
+    SELECT *, min(src_ord) OVER (PARTITION BY product_id) AS first_sent
+    FROM product_updates WHERE product_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY src_ord DESC) = 1
 )"""
 

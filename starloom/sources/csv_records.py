@@ -53,7 +53,8 @@ def scan_records(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
     splits = sorted(lines.groupBy("file_name", "split").agg(*map(F.expr, measures)).collect(), key=_reading_order)
 
     is_header = f"line IN ({', '.join(str(split.first) for split in splits if split.split == 0) or -1})"
-    headers = {name: text.removesuffix("\r") for name, text in lines.where(is_header).select("file_name", "text").collect()}
+    first_lines = lines.where(is_header).select("file_name", "text").collect()
+    headers = {name: text.removesuffix("\r") for name, text in first_lines}
     header_lines = sorted(set(headers.values()))
     layouts = {name: header_lines.index(text) for name, text in headers.items()}
 

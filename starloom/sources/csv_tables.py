@@ -11,9 +11,10 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from starloom.errors import SchemaError
 from starloom.execution import materialize
-from starloom.functions.columns import named
+from starloom.functions.columns import as_struct, named
 from starloom.functions.csv_text import field_value, inferred_type, split_fields, try_typed, type_rank
 from starloom.operators.cleaning import Split
+from starloom.operators.ordering import with_dense_id
 from starloom.sources.csv_records import CsvRecords, scan_records
 from starloom.sources.shop import POSITION
 
@@ -42,12 +43,17 @@ def read_csv(
         schema = StructType([StructField(name, StringType()) for name in column_names(scan.header_lines[0])])
         if infer_types:
             schema = infer_schema(_checked_rows(scan, schema).drop(POSITION))
-    return _checked_rows(scan, _as_struct(schema))
+    return _checked_rows(scan, as_struct(schema))
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read like ``read_csv``, with a gapless ``record_no`` from 1 in place of ``src_ord``, which counts lines."""
+    return with_dense_id(read_csv(spark, path, schema), "record_no", [POSITION]).drop(POSITION)
 
 
 def sift_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> Split:
     """Read like ``read_csv``, but set the unreadable records aside with their ``problem`` instead of failing."""
-    parsed = _parse(scan_records(spark, paths), _as_struct(schema))
+    parsed = _parse(scan_records(spark, paths), as_struct(schema))
     rows = materialize(parsed.withColumn("record_text", F.expr("if(problem IS NULL, NULL, record_text)")))
     return Split(
         rows.where("problem IS NULL").select("row.*"),
@@ -78,10 +84,6 @@ def column_names(header_line: str) -> list[str]:
     return names
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 def _per_layout(numbers: Sequence[int]) -> Column:
     return F.lit(numbers[0]) if len(set(numbers)) == 1 else F.lit(list(numbers))[F.col("layout")]
 

@@ -30,12 +30,14 @@ class CustomerDimension(StreamJob):
         self.table = KeyedTable.create(spark, f"{folder}/dim_customers", SCHEMA, [PERSON])
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        if self.table.log.has_load(load):
+        if self.table.has_load(load):
             return
-        records = batch.selectExpr("bigint(NULL) AS id_customer", PERSON, f"{POSITION} AS first_src_ord", *ADDRESS, "1 AS record_count")
+        records = batch.selectExpr(
+            "bigint(NULL) AS id_customer", PERSON, f"{POSITION} AS first_src_ord", *ADDRESS, "1 AS record_count"
+        )
         arrived = materialize(_one_row_per_person(records))
         merged = materialize(_one_row_per_person(self.table.read(arrived.select(PERSON)).unionByName(arrived)))
-        self.table.merge(with_next_ids(merged, "id_customer", ["first_src_ord"], self.table.log.read()), load)
+        self.table.merge(with_next_ids(merged, "id_customer", ["first_src_ord"], self.table.versions()), load)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -84,7 +84,7 @@ class AggregationJob(StreamJob):
             self.spark.conf.unset(STATE_STORE_SETTING)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        if self.table.log.has_load(load):
+        if self.table.has_load(load):
             # A replayed batch must still be computed, or Spark would not save its state.
             batch.write.format("noop").mode("append").save()
         else:

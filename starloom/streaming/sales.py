@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.execution import materialize
+from starloom.execution import materialize, union_all
 from starloom.functions.missing import present_value
 from starloom.operators.cleaning import CLEAN, missing_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audits import product_problem
 from starloom.plans.dimensions import categorised, product_ids
 from starloom.plans.sales import SOURCE_ROWS, trace_combinations
-from starloom.sources.shop import POSITION, Shop
+from starloom.sources.shop import POSITION
 from starloom.streaming.job import StreamJob
 from starloom.warehouse.tables import LOAD, KeyedTable, StoredTable
 
-ROUTED_ITEM = "src_ord bigint, destination string, order_id string, id_product bigint, price double, freight_value double"
+ROUTED_ITEM = (
+    "src_ord bigint, destination string, order_id string, id_product bigint, price double, freight_value double"
+)
 ARRIVAL = "side string, order_id string, src_ord bigint, customer_id string"
 # The streamed tables, each with the key that it needs besides order_id.
 SIDES = {"order": ["customer_id"], "item": ["product_id"], "payment": [], "review": []}
@@ -38,7 +38,7 @@ class ItemRouting(StreamJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         has_order = F.isnotnull("order_id")
-        routed = lookup(materialize(batch), self._products, "product_id").select(
+        routed = lookup(batch, self._products, "product_id").select(
             POSITION,
             F.coalesce(F.when(~has_order, "no_order_id"), product_problem(), F.lit(CLEAN)).alias("destination"),
             "order_id",
@@ -46,8 +46,12 @@ class ItemRouting(StreamJob):
             present_value(batch, "price"),
             present_value(batch, "freight_value"),
         )
-        self.clean.append(routed.where("id_product IS NOT NULL"), load)
-        self.quarantine.append(routed.where("id_product IS NULL"), load)
+        routed.persist()
+        try:
+            self.clean.append(routed.where("id_product IS NOT NULL"), load)
+            self.quarantine.append(routed.where("id_product IS NULL"), load)
+        finally:
+            routed.unpersist()
 
     def read(self) -> DataFrame:
         return self.clean.read().unionByName(self.quarantine.read())
@@ -74,10 +78,10 @@ class SalesAssembly(StreamJob):
             stream.select(F.lit(side).alias("side"), "order_id", POSITION, *keys)
             for (side, keys), stream in zip(SIDES.items(), (orders, items, payments, reviews))
         ]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged).where("order_id IS NOT NULL")
+        return union_all(tagged, fill_absent=True).where("order_id IS NOT NULL")
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        if self.sales.log.has_load(load):
+        if self.sales.has_load(load):
             return
         batch = materialize(batch)
         usable = lookup(batch.where("side = 'item'"), self._usable_products, "product_id", "left_semi")
@@ -87,7 +91,8 @@ class SalesAssembly(StreamJob):
         self.sales.merge(self._new_rows(touched, load), load, withdrawn=self._outdated_rows(touched))
 
     def _new_rows(self, touched: DataFrame, load: int) -> DataFrame:
-        history = materialize(lookup(self.arrivals.read(with_load=True), touched.select("order_id"), "order_id", "left_semi"))
+        logged = self.arrivals.read(with_load=True)
+        history = materialize(lookup(logged, touched.select("order_id"), "order_id", "left_semi"))
         # Each position carries the number of its batch through the joins.
         stamped = history.withColumn(POSITION, F.struct(POSITION, LOAD))
         orders, items, payments, reviews = (stamped.where(F.col("side") == side) for side in SIDES)
@@ -101,7 +106,7 @@ class SalesAssembly(StreamJob):
     def _outdated_rows(self, touched: DataFrame) -> DataFrame:
         incomplete = self.sales.read().where(" OR ".join(f"{side}_src_ord IS NULL" for side in DETAILS))
         return (
-            lookup(incomplete, touched, "order_id", "inner", origin=self.sales.log.read())
+            lookup(incomplete, touched, "order_id", "inner", origin=self.sales.versions())
             .where(" OR ".join(f"new_{side} AND {side}_src_ord IS NULL" for side in DETAILS))
             .select(*self.sales.columns)
         )

@@ -21,9 +21,8 @@ def append_batches(table: StoredTable, df: DataFrame, batch: str, rules: Sequenc
     Return each batch's ``status``, ``offered_rows`` and ``bad_rows``. All batches are judged in one pass and
     the sound ones written in another, so the cost does not depend on how many there are.
     """
-    verdicts = materialize(
-        df.groupBy(named(batch)).agg(F.count("*").alias("offered_rows"), F.count_if(breaks_rules(df, rules)).alias("bad_rows"))
-    )
+    counts = F.count("*").alias("offered_rows"), F.count_if(breaks_rules(df, rules)).alias("bad_rows")
+    verdicts = materialize(df.groupBy(named(batch)).agg(*counts))
     table.append(lookup(df, verdicts.where("bad_rows = 0").select(named(batch)), batch, "left_semi", null_safe=True))
     status = F.when(F.col("bad_rows") == 0, LOADED).otherwise(REJECTED)
     return verdicts.select(named(batch), status.alias("status"), "offered_rows", "bad_rows")

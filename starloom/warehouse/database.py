@@ -106,7 +106,9 @@ class DatabaseWarehouse:
     a table through at most ``connections`` connections.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self.spark, self.url, self.properties, self.connections = spark, url, dict(properties or {}), connections
         self.dialect = DERBY if url.startswith("jdbc:derby:") else STANDARD
         self._fresh_tables: set[str] = set()
@@ -159,19 +161,20 @@ class DatabaseWarehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored table, read in parallel ranges of its primary key."""
-        low, high = (int(self._value(f"SELECT {end}({spec.primary_key}) FROM {spec.name}") or 0) for end in ("MIN", "MAX"))
+        key = spec.primary_key
+        low, high = (int(self._value(f"SELECT {end}({key}) FROM {spec.name}") or 0) for end in ("MIN", "MAX"))
         selected = ", ".join(
             f"CAST({column.name} AS VARCHAR(64)) AS {column.name}" if _travels_as_text(column) else column.name
             for column in spec.columns
         )
         ranges = min(self.connections, high - low + 1)
         query = f"(SELECT {selected} FROM {spec.name}) stored_rows"
-        rows = self.spark.read.jdbc(self.url, query, spec.primary_key, low, high + 1, ranges, properties=self.properties)
+        rows = self.spark.read.jdbc(self.url, query, key, low, high + 1, ranges, properties=self.properties)
         return rows.select(*(F.col(column.name).cast(column.data_type).alias(column.name) for column in spec.columns))
 
     def stage(self, spec: TableSpec, df: DataFrame) -> StagedRows:
         schema = StructType([StructField(column.name, self.dialect.stored_type(column)) for column in spec.columns])
-        as_text = {column.name: F.col(column.name).cast("string") for column in spec.columns if _travels_as_text(column)}
+        as_text = {column.name: F.col(column.name).cast("string") for column in filter(_travels_as_text, spec.columns)}
         rows = conform(df, schema).withColumns(as_text)
         staged = StagedRows(self, spec, f"staging_{uuid.uuid4().hex}", rows.count())
         with self._write_lock:

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom import storage
 from starloom.errors import SchemaError
-from starloom.functions.columns import named
+from starloom.execution import materialize
+from starloom.functions.columns import as_struct, named
 from starloom.operators.cleaning import select_columns
 from starloom.operators.constraints import conform
 from starloom.operators.joins import lookup
@@ -24,6 +25,7 @@ from starloom.operators.keys import keep_last
 
 LOAD = "load"
 DELETED = "is_deleted"
+SNAPSHOT_INTERVAL = 64
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class StoredTable:
         """Create the table if it is absent. An existing one keeps its own schema and rows."""
         if storage.exists(spark, f"{path}/{LOAD}=0"):
             return cls.open(spark, path)
-        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        struct = as_struct(schema)
         if LOAD in struct.names:
             raise SchemaError(f"the column name {LOAD} is reserved")
         table = cls(spark, path, StructType([StructField(field.name, field.dataType) for field in struct]))
@@ -70,6 +72,9 @@ class StoredTable:
         names = (entry.name.partition("=") for entry in storage.list_folder(self.spark, self.path))
         return sorted(int(number) for prefix, _, number in names if prefix == LOAD and number != "0")
 
+    def next_load(self) -> int:
+        return max(self.loads(), default=0) + 1
+
     def has_load(self, load: int) -> bool:
         return storage.exists(self.spark, self._folder(load))
 
@@ -83,7 +88,7 @@ class StoredTable:
     def stage(self, df: DataFrame, load: int | None = None) -> StagedFiles:
         """Write ``df``, matched to the table's columns by name, where no reader sees it."""
         rows = conform(df, self.schema)
-        number = max(self.loads(), default=0) + 1 if load is None else load
+        number = self.next_load() if load is None else load
         staged = StagedFiles(self.spark, storage.WorkFolder(self.spark, self.path, "_staging"), self._folder(number))
         try:
             rows.write.parquet(staged.folder.path)
@@ -104,8 +109,9 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, null counting as a value.
 
-    A merge appends only the rows that change, and ``read`` takes the newest version of each key. A merge
-    therefore writes in proportion to its changes and not to the table.
+    A merge appends only the rows that change, and ``read`` takes the newest version of each key. So that reads do
+    not slow down for ever, load 1 and every ``SNAPSHOT_INTERVAL``-th after it hold the whole table. Loads before the
+    latest such snapshot are no longer read.
     """
 
     def __init__(self, log: StoredTable, key: Sequence[str]):
@@ -115,17 +121,23 @@ class KeyedTable:
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         """Create the table if it is absent, and open it either way."""
-        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return cls(StoredTable.create(spark, path, StructType([*struct]).add(DELETED, "boolean")), key)
+        return cls(StoredTable.create(spark, path, StructType([*as_struct(schema)]).add(DELETED, "boolean")), key)
+
+    def has_load(self, load: int) -> bool:
+        return self.log.has_load(load)
 
     def merge(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the ``withdrawn`` ones, all or nothing.
 
         A key may occur only once in the two together. Repeating a ``load`` number changes nothing.
         """
+        load = self.log.next_load() if load is None else load
         changes = rows.withColumn(DELETED, F.lit(False))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn(DELETED, F.lit(True)))
+        if load > 1 and _is_snapshot(load):
+            changes = materialize(conform(changes, self.log.schema))
+            changes = self._overlay(self.read().withColumn(DELETED, F.lit(False)), changes, changes)
         self.log.append(changes, load)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -134,18 +146,35 @@ class KeyedTable:
         ``matching`` holds distinct values of one key column. The stored versions are narrowed to these
         before the newest are picked, which makes looking up a small batch a plain scan.
         """
-        loads = self.log.loads()
+        loads = self._live_loads()
 
-        def versions(numbers: Sequence[int]) -> DataFrame:
+        def scan(numbers: Sequence[int]) -> DataFrame:
             rows = self.log.read(numbers, with_load=True)
-            return rows if matching is None else lookup(rows, matching, matching.columns[0], "left_semi", null_safe=True)
+            return rows if matching is None else lookup(rows, matching, *matching.columns, "left_semi", null_safe=True)
 
-        current = versions(loads[:1])
+        current = scan(loads[:1]).where(f"NOT {DELETED}")
         if len(loads) > 1:
-            # The first load is usually most of the table. It is not shuffled while the changes fit a broadcast.
-            changes = versions(loads[1:])
-            twins = {name: f"_key_{position}" for position, name in enumerate(self.key)}
-            same = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-            untouched = current.join(select_columns(changes, self.key).toDF(*twins.values()), same, "left_anti")
-            current = untouched.unionByName(keep_last(changes.repartition(*map(named, self.key)), self.key, [LOAD]))
-        return current.where(f"NOT {DELETED}").drop(DELETED, LOAD)
+            changes = scan(loads[1:])
+            newest = keep_last(changes.repartition(*map(named, self.key)), self.key, [LOAD])
+            current = self._overlay(current, changes, newest)
+        return current.drop(DELETED, LOAD)
+
+    def versions(self) -> DataFrame:
+        """The current rows among some outdated ones. This is a plain scan, for when a superset will do."""
+        return self.log.read(self._live_loads()).drop(DELETED)
+
+    def _live_loads(self) -> list[int]:
+        loads = self.log.loads()
+        snapshot = max(filter(_is_snapshot, loads), default=0)
+        return [load for load in loads if load >= snapshot]
+
+    def _overlay(self, base: DataFrame, changed: DataFrame, newest: DataFrame) -> DataFrame:
+        """Put ``newest`` in place of the ``changed`` keys. ``base`` is not shuffled while those fit a broadcast."""
+        twins = {name: f"_key_{position}" for position, name in enumerate(self.key)}
+        same = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+        untouched = base.join(select_columns(changed, self.key).toDF(*twins.values()), same, "left_anti")
+        return untouched.unionByName(newest.where(f"NOT {DELETED}"))
+
+
+def _is_snapshot(load: int) -> bool:
+    return load % SNAPSHOT_INTERVAL == 1

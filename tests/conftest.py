@@ -8,7 +8,6 @@ import pytest
 from starloom.operators.skew import MIN_TABLE_BYTES_SETTING, SLICE_ROWS_SETTING
 from starloom.session import build_session
 from tests import made_up_shop
-from tests.helpers import settings
 
 # Makes a few rows take the paths that huge tables take, in a session that is as unhelpful as it can be.
 CLUSTER_LIKE = {
@@ -25,11 +24,12 @@ CLUSTER_LIKE = {
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.ui.enabled": "false",
             "spark.sql.ui.retainedExecutions": "20",
         },
@@ -38,10 +38,12 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cluster_like(spark):
-    with settings(spark, CLUSTER_LIKE):
-        yield spark
+    session = spark.newSession()
+    for name, value in CLUSTER_LIKE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(params=["spark", "cluster_like"])

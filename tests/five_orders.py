@@ -4,7 +4,8 @@ from pathlib import Path
 
 FILES = {
     "products": """\
-product_id,product_category_name,product_photos_qty,product_weight_g,product_length_cm,product_height_cm,product_width_cm
+product_id,product_category_name,product_photos_qty,\
+product_weight_g,product_length_cm,product_height_cm,product_width_cm
 p2,toys,1,500.9,10,20,30
 p9,,,,5.5,5,5
 p1,books,2,,,,

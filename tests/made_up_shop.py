@@ -22,7 +22,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-ODD_KEYS = ["", " ", "K1", "k1 ", "é", "é", "￮", "😀", "NULL"]
+ODD_KEYS = ["", " ", "K1", "k1 ", "é", "e\u0301", "\uffee", "😀", "NULL"]
 PRODUCTS = [f"p{n}" for n in range(14)] + ODD_KEYS
 ORDERS = [f"o{n}" for n in range(40)] + ODD_KEYS
 ACCOUNTS = [f"a{n}" for n in range(45)] + ODD_KEYS
@@ -45,7 +45,9 @@ TIME_TEXTS = [
     "2024-05-06 10:00:00\n", "2024-05-06T10:00:00", "2024-5-6 10:00:00", "0000-01-01 00:00:00", "", None,
 ]
 SOUND_TIME_TEXTS = ["2023-03-12 02:30:00", "2024-02-29 23:59:59", "1582-10-10 00:00:00", "9999-12-30 23:59:59"]
-COMMENTS = [None, "fine", 'a "b", c', "two\nlines", 'three\n"\nlines', "back\\", "\r\n", " spaced ", "na", "\n\n", "😀" * 3000]
+COMMENTS = [
+    None, "fine", 'a "b", c', "two\nlines", 'three\n"\nlines', "back\\", "\r\n", " spaced ", "na", "\n\n", "😀" * 3000,
+]
 
 
 def _columns(table: str) -> list[list[str]]:

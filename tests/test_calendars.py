@@ -17,8 +17,10 @@ def test_a_time_that_the_clock_change_skips_is_kept(cluster_like):
 
 
 def test_only_the_exact_layout_of_a_real_time_is_read(any_spark):
-    texts = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 10:00:00 ", "2024-01-01 10:00:00\n", "", None]
-    assert values(calendars.parse_timestamps(frame(any_spark, "text string", texts), "text", "at"), "at") == [None] * len(texts)
+    texts = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01", "", None]
+    texts += ["2024-01-01 10:00:00 ", "2024-01-01 10:00:00\n"]
+    parsed = calendars.parse_timestamps(frame(any_spark, "text string", texts), "text", "at")
+    assert values(parsed, "at") == [None] * len(texts)
 
 
 def test_strict_mode_fails_on_malformed_text_but_not_on_null(any_spark):

@@ -13,7 +13,13 @@ def test_select_keeps_the_listed_order_and_odd_names(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [cleaning.select_columns, cleaning.drop_columns, cleaning.missing_rows, cleaning.quarantine_split, cleaning.fill_and_cast],
+    [
+        cleaning.select_columns,
+        cleaning.drop_columns,
+        cleaning.missing_rows,
+        cleaning.quarantine_split,
+        cleaning.fill_and_cast,
+    ],
 )
 def test_an_unknown_column_is_an_error(spark, operator):
     with pytest.raises(SchemaError, match="wieght"):
@@ -37,7 +43,8 @@ def test_clean_input_gives_an_empty_quarantine(spark):
 def test_cascade_sends_a_row_only_to_the_first_rule_it_fails(spark):
     df = frame(spark, "id int, a string, b double, c int", [(1, None, NAN, 1), (2, "x", NAN, None), (3, "x", 0.0, 0)])
     tables = cleaning.quarantine_cascade(df, {"a": "no_a", "b": "no_b", "c": "no_c"}).tables
-    assert {name: values(table, "id") for name, table in tables.items()} == {"clean": [3], "no_a": [1], "no_b": [2], "no_c": []}
+    ids = {name: values(table, "id") for name, table in tables.items()}
+    assert ids == {"clean": [3], "no_a": [1], "no_b": [2], "no_c": []}
     assert all(table.columns == df.columns for table in tables.values())
 
 

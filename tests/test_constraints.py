@@ -12,23 +12,25 @@ from tests.helpers import INF, NAN, bag, frame
 
 
 @pytest.mark.parametrize(
-    ("source", "column", "fitting", "misfits", "problem"),
+    ("source", "target", "fitting", "misfits", "problem"),
     [
-        ("string", ColumnSpec("v", TEXT, max_length=3), ["abc", "😀😀😀", "", None], ["abc ", "e\u0301e\u0301"], "too_long"),
-        ("double", ColumnSpec("v", INT), [2147483647.9, -2147483648.9, NAN], [2.0**31, -2147483649.0, INF], "out_of_range"),
-        ("bigint", ColumnSpec("v", INT), [2**31 - 1, None], [2**31], "out_of_range"),
-        ("double", ColumnSpec("v", ID), [-(2.0**63)], [2.0**63], "out_of_range"),
-        ("double", ColumnSpec("v", AMOUNT), [9.999999999999998e19, 1e-30, NAN], [1e20, -1e20, -INF], "out_of_range"),
-        ("string", ColumnSpec("v", TimestampNTZType()), ["2024-02-29 00:00:00", None], ["2024-02-29", ""], "bad_timestamp"),
+        ("string", TEXT, ["abc", "😀😀😀", "", None], ["abc ", "e\u0301e\u0301"], "too_long"),
+        ("double", INT, [2147483647.9, -2147483648.9, NAN], [2.0**31, -2147483649.0, INF], "out_of_range"),
+        ("bigint", INT, [2**31 - 1, None], [2**31], "out_of_range"),
+        ("double", ID, [-(2.0**63)], [2.0**63], "out_of_range"),
+        ("double", AMOUNT, [9.999999999999998e19, 1e-30, NAN], [1e20, -1e20, -INF], "out_of_range"),
+        ("string", TimestampNTZType(), ["2024-02-29 00:00:00", None], ["2024-02-29", ""], "bad_timestamp"),
     ],
 )
-def test_type_limits(any_spark, source, column, fitting, misfits, problem):
+def test_type_limits(any_spark, source, target, fitting, misfits, problem):
+    column = ColumnSpec("v", target, max_length=3 if target == TEXT else None)
     df = frame(any_spark, f"id int, v {source}", enumerate([*misfits, *fitting]))
     assert bag(constraints.type_violations(df, [column], "id")) == bag((n, "v", problem) for n in range(len(misfits)))
 
 
 def test_primary_key_flags(spark):
-    found = constraints.primary_key_violations(frame(spark, "id int", [1, 2, 2, 3, None]), "id", frame(spark, "id int", [3, 4]))
+    offered, stored = frame(spark, "id int", [1, 2, 2, 3, None]), frame(spark, "id int", [3, 4])
+    found = constraints.primary_key_violations(offered, "id", stored)
     assert bag(found) == bag([(2, 2, False, True, False), (3, 1, False, False, True), (None, 1, True, False, False)])
 
 
@@ -47,11 +49,19 @@ def test_conform_matches_by_name_and_keeps_written_amounts(spark):
         constraints.conform(frame(spark, "price double", [1e20]), schema).collect()
 
 
-def test_validation_lists_every_broken_rule_in_order(spark):
+@pytest.mark.parametrize("parent_keys", [[1, 2, 3], [1, 10]], ids=["gapless", "with gaps"])
+def test_validation_lists_every_broken_rule_in_order(spark, parent_keys):
     parent = TableSpec("parent", (ColumnSpec("p", ID),), "p")
-    columns = (ColumnSpec("id", ID), ColumnSpec("p", ID, parent=parent), ColumnSpec("name", TEXT, True, 2), ColumnSpec("n", INT, True))
-    df = frame(spark, "id bigint, p bigint, name string", [(1, 9, "abc"), (1, 9, None), (2, 1, "ok"), (None, None, "ok")])
-    verdict = validate(df, TableSpec("child", columns, "id"), frame(spark, "id bigint", [2]), {"p": frame(spark, "p bigint", [1])})
+    columns = (
+        ColumnSpec("id", ID),
+        ColumnSpec("p", ID, parent=parent),
+        ColumnSpec("name", TEXT, required=True, max_length=2),
+        ColumnSpec("n", INT, required=True),
+    )
+    rows = [(1, 9, "abc"), (1, 9, None), (2, 1, "ok"), (None, None, "ok")]
+    df = frame(spark, "id bigint, p bigint, name string", rows)
+    stored, parents = frame(spark, "id bigint", [2]), {"p": frame(spark, "p bigint", parent_keys)}
+    verdict = validate(df, TableSpec("child", columns, "id"), stored, parents)
     assert (verdict.offered_rows, verdict.key_conflicts) == (4, 1)
     assert [str(violation) for violation in verdict.violations] == [
         "id is missing in 1 row(s)",

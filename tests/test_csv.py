@@ -84,8 +84,10 @@ def test_an_absent_column_or_header_is_an_error(read):
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "file.csv"
-    path.write_text("whole,real,huge,text,day,none\n" + "007,1,1,1,2024-01-01,\n" * 50 + " -3 ,.5,9223372036854775808,1x,NA,NA\n")
-    assert [kind for _, kind in read_csv(spark, str(path)).dtypes[1:]] == ["bigint", "double", "double", "string", "string", "double"]
+    records = "007,1,1,1,2024-01-01,\n" * 50 + " -3 ,.5,9223372036854775808,1x,NA,NA\n"
+    path.write_text("whole,real,huge,text,day,none\n" + records)
+    types = [kind for _, kind in read_csv(spark, str(path)).dtypes[1:]]
+    assert types == ["bigint", "double", "double", "string", "string", "double"]
 
 
 @pytest.mark.parametrize("split_bytes", [61, 700])
@@ -95,7 +97,8 @@ def test_records_survive_being_cut_anywhere(spark, tmp_path, split_bytes):
     path = tmp_path / "file.csv"
     with path.open("w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("n", "text"), *rows])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, tiny_splits):
         table = read_csv(spark, str(path), infer_types=False)
     assert in_file_order(table) == rows
 
@@ -143,11 +146,13 @@ def test_table_names(file_name, table):
 
 def test_a_folder_offers_only_its_own_csv_files(spark, tmp_path):
     folder = tmp_path / "export [1]"
-    for name in ("x_a_dataset.csv", "odd {name} 100%.csv", "x_parts_dataset.csv/part-0", "y.CSV", "y.csv.bak", "old.csv/y.csv", "._y.csv"):
+    exports = ["x_a_dataset.csv", "odd {name} 100%.csv", "x_parts_dataset.csv/part-0"]
+    for name in (*exports, "y.CSV", "y.csv.bak", "old.csv/y.csv", "._y.csv"):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("n,unit.price\n1,NA\n2\n")
     catalog = CsvFolder(spark, str(folder))
-    assert bag(catalog.summary().drop("file_name")) == bag((name, 2, 2, 2) for name in ("a", "odd {name} 100%", "parts"))
+    summary = catalog.summary().drop("file_name")
+    assert bag(summary) == bag((name, 2, 2, 2) for name in ("a", "odd {name} 100%", "parts"))
     tables = catalog.read_all({"a": "n string"})
     assert (values(tables["a"], "n"), values(tables["parts"], "n")) == (["1", "2"], [1, 2])
 

@@ -41,7 +41,8 @@ def fetch(folder, sql):
 
 
 def by_key(df):
-    return df.toArrow().to_pandas().sort_values(df.columns[:2] if "purchase_date" in df.columns else df.columns[0], ignore_index=True)
+    key = df.columns[:2] if "purchase_date" in df.columns else df.columns[0]
+    return df.toArrow().to_pandas().sort_values(key, ignore_index=True)
 
 
 def test_hot_keys_are_all_found_and_none_is_invented(spark, large_folder):
@@ -67,7 +68,7 @@ def test_price_quantiles_occur_and_are_near_their_rank(spark, large_folder):
         )
     )
     estimates = price_quantiles(read_shop(spark, large_folder)).collect()
-    assert {row[0]: row.price_count for row in estimates} == {category: len(group) for category, group in prices.items()}
+    assert {row[0]: row.price_count for row in estimates} == {name: len(group) for name, group in prices.items()}
     for category, count, *quantiles in estimates:
         for share, price in zip((0.5, 0.9, 0.99), quantiles):
             below, up_to = bisect_left(prices[category], price), bisect_right(prices[category], price)
@@ -105,7 +106,8 @@ def test_categories_beat_the_commonest_and_ignore_held_out_labels(shop):
 def test_weights_beat_the_median_and_ignore_held_out_weights(shop):
     rows = by_key(estimate_weights(shop.products))
     test, median = rows[rows.held_out], rows[~rows.held_out].known_weight_g.median()
-    assert np.log(test.predicted_weight_g / test.known_weight_g).abs().mean() < 0.4 * np.log(median / test.known_weight_g).abs().mean()
+    error, baseline = (np.log(guess / test.known_weight_g).abs().mean() for guess in (test.predicted_weight_g, median))
+    assert error < 0.4 * baseline
     assert rows.predicted_weight_g.between(0, math.inf, inclusive="neither").all()
     assert rows.filled_weight_g.equals(rows.known_weight_g.fillna(rows.predicted_weight_g))
 
@@ -156,7 +158,8 @@ def test_segments_are_compact(shop):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, scale):
     folder = str(data_dir / scale)
-    days = fetch(folder, f"WITH {SOLD_ITEMS_SQL} SELECT order_purchase_timestamp::DATE, product_category_name FROM sold")
+    sql = f"WITH {SOLD_ITEMS_SQL} SELECT order_purchase_timestamp::DATE, product_category_name FROM sold"
+    days = fetch(folder, sql)
     sold = Counter((day.toordinal(), category) for day, category in days)
     rows = [(day.toordinal(), *rest) for day, *rest in backtest_demand(read_shop(spark, folder)).collect()]
     start = min(rows)[0]
@@ -180,7 +183,8 @@ def purchases_by_person(folder, condition="true"):
 
 
 def test_recommendations_equal_scoring_every_product(any_spark, small_folder):
-    sql = "SELECT list(DISTINCT product_id) FROM shop_order_items WHERE order_id || product_id IS NOT NULL GROUP BY order_id"
+    sql = """SELECT list(DISTINCT product_id) FROM shop_order_items
+             WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id"""
     baskets = [basket for (basket,) in fetch(small_folder, sql)]
     alone = Counter(product for basket in baskets for product in basket)
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -192,7 +196,8 @@ def test_recommendations_equal_scoring_every_product(any_spark, small_folder):
 
     expected = []
     for person, bought in purchases_by_person(small_folder).items():
-        ranked = sorted((-score(product, bought), product) for (product,) in listed if alone[product] and product not in bought)
+        unbought = [product for (product,) in listed if alone[product] and product not in bought]
+        ranked = sorted((-score(product, bought), product) for product in unbought)
         expected += [(person, place, product, -negated) for place, (negated, product) in enumerate(ranked[:10], 1)]
     assert bag(recommend_products(read_shop(any_spark, small_folder)).drop("because_of")) == bag(expected)
 
@@ -202,7 +207,8 @@ def test_recommendations_find_more_hidden_purchases_than_best_sellers_do(spark,
     shop = read_shop(spark, large_folder)
     top = recommend_products(replace(shop, order_items=shop.order_items.where(f"NOT {hidden}"))).toArrow().to_pydict()
     known, unknown = (purchases_by_person(large_folder, condition) for condition in (f"NOT {hidden}", hidden))
-    hits = sum(product in unknown.get(person, ()) for person, product in zip(top["customer_unique_id"], top["product_id"]))
+    offers = zip(top["customer_unique_id"], top["product_id"])
+    hits = sum(product in unknown.get(person, ()) for person, product in offers)
     best_sellers = [product for product, _ in Counter(p for bought in known.values() for p in bought).most_common(300)]
     baseline = sum(
         len(products.intersection([p for p in best_sellers if p not in known.get(person, ())][:10]))

@@ -16,7 +16,8 @@ from tests.helpers import bag
 
 def stored_fact(warehouse):
     fact = warehouse.read(FCT_SALES)
-    return bag(fact.withColumns({name: fact[name].cast("double") for name in ("payment_value", "price", "freight_value")}))
+    amounts = ("payment_value", "price", "freight_value")
+    return bag(fact.withColumns({name: fact[name].cast("double") for name in amounts}))
 
 
 def test_the_command_loads_once_refuses_a_rerun_and_accepts_a_resume(spark, tmp_path, capsys):

@@ -19,31 +19,39 @@ def flooded_components(edges):
 
 def test_components_of_a_long_shuffled_chain(spark):
     edges = list(pairwise(random.Random(4).sample(range(1000), 300)))
-    assert bag(connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b")) == bag(flooded_components(edges))
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b")
+    assert bag(found) == bag(flooded_components(edges))
 
 
 def test_components_with_hubs_loops_and_repeats(cluster_like):
     rng = random.Random(5)
     edges = [(rng.randrange(90), rng.randrange(90)) for _ in range(45)] + [(7, 7), (500, 500), (1, 2), (2, 1)]
     edges += [(150, spoke) for spoke in range(120, 180)]
-    assert bag(connected_components(frame(cluster_like, "a bigint, b bigint", edges), "a", "b")) == bag(flooded_components(edges))
+    found = connected_components(frame(cluster_like, "a bigint, b bigint", edges), "a", "b")
+    assert bag(found) == bag(flooded_components(edges))
 
 
 @pytest.mark.parametrize("block_items", [2, 256])
 def test_pairs_match_counting_them_all(any_spark, block_items):
     rng = random.Random(6)
-    rows = [(rng.choice([None, 0, 0, 0, 0, 1, 1, *range(25)]), rng.choice([None, *"aaaaabcdefghijklmnopq"])) for _ in range(220)]
+    orders, products = [None, 0, 0, 0, 0, 1, 1, *range(25)], [None, *"aaaaabcdefghijklmnopq"]
+    rows = [(rng.choice(orders), rng.choice(products)) for _ in range(220)]
     baskets = defaultdict(set)
     for basket, item in rows:
         if basket is not None and item is not None:
             baskets[basket].add(item)
     alone = Counter(item for items in baskets.values() for item in items)
     together = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
-    expected = [(a, b, n, alone[a], alone[b], n * len(baskets) / (alone[a] * alone[b])) for (a, b), n in together.items() if n > 1]
+    expected = [
+        (a, b, n, alone[a], alone[b], n * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), n in together.items()
+        if n > 1
+    ]
     assert bag(repeated_pairs(frame(any_spark, "o int, p string", rows), "o", "p", block_items)) == bag(expected)
 
 
 def test_a_basket_with_billions_of_pairs_still_counts(spark):
     everything = spark.range(100_000).selectExpr("0 AS o", "id AS p")
     rows = everything.union(frame(spark, "o int, p bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)]))
-    assert bag(repeated_pairs(rows, "o", "p").select("item_a", "item_b", "together")) == bag([(5, 6, 3), (5, 7, 2), (6, 7, 2)])
+    pairs = repeated_pairs(rows, "o", "p").select("item_a", "item_b", "together")
+    assert bag(pairs) == bag([(5, 6, 3), (5, 7, 2), (6, 7, 2)])

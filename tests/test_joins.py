@@ -55,12 +55,15 @@ def test_a_chain_of_left_joins_shuffles_each_side_once(cluster_like):
     assert bag(joined) == bag((key, *choice) for key in keys for choice in product(*matches[key]))
 
 
-@pytest.mark.parametrize("join", [lambda rows, table: lookup(rows, table, "k"), lambda rows, table: expand_details(table, rows, "k")])
+@pytest.mark.parametrize(
+    "join", [lambda rows, table: lookup(rows, table, "k"), lambda rows, table: expand_details(table, rows, "k")]
+)
 def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(cluster_like, join):
     rows = cluster_like.range(30_000).selectExpr("if(id < 10000, 0, id) AS k", "id")
     table = cluster_like.range(30_000).selectExpr("id AS k", "id AS v").where("k = 0 OR k >= 10000")
     with settings(cluster_like, {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "200"}):
-        sizes = [size for _, size, _ in join(rows, table).groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("v")).collect()]
+        tasks = join(rows, table).groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("v"))
+        sizes = [size for _, size, _ in tasks.collect()]
     assert sum(sizes) == 30_000
     assert max(sizes) < 2 * 30_000 / 16
 
@@ -68,7 +71,8 @@ def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(cluster_like
 def test_lookup_keeps_or_drops_each_row_once(cluster_like):
     rows, table = frame(cluster_like, "k string, v int", LEFT), frame(cluster_like, "k string", ["both", "a", None])
     assert bag(lookup(rows, table, "k", "left_semi")) == bag(row for row in LEFT if row[0] in ("both", "a"))
-    assert bag(lookup(rows, table, "k", "left_anti", null_safe=True)) == bag(row for row in LEFT if row[0] not in ("both", "a", None))
+    unmatched = lookup(rows, table, "k", "left_anti", null_safe=True)
+    assert bag(unmatched) == bag(row for row in LEFT if row[0] not in ("both", "a", None))
 
 
 def test_projected_join_takes_only_the_listed_columns(spark):

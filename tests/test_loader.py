@@ -16,8 +16,14 @@ from starloom.warehouse.parquet import ParquetWarehouse
 from starloom.warehouse.targets import open_warehouse
 from tests.helpers import bag, frame, settings
 
-KINDS = TableSpec("kinds", (ColumnSpec("kind_id", ID), ColumnSpec("name", TEXT, required=True, max_length=3)), "kind_id")
-SALES = TableSpec("sales", (ColumnSpec("sale_id", ID), ColumnSpec("kind_id", ID, parent=KINDS), ColumnSpec("price", AMOUNT)), "sale_id")
+KINDS = TableSpec(
+    "kinds", (ColumnSpec("kind_id", ID), ColumnSpec("name", TEXT, required=True, max_length=3)), "kind_id"
+)
+SALES = TableSpec(
+    "sales",
+    (ColumnSpec("sale_id", ID), ColumnSpec("kind_id", ID, parent=KINDS), ColumnSpec("price", AMOUNT)),
+    "sale_id",
+)
 NOTES = TableSpec(
     "notes",
     (
@@ -30,7 +36,10 @@ NOTES = TableSpec(
     "note_id",
 )
 SPECS = (KINDS, SALES, NOTES)
-NOTE_ROWS = [(2**40, "it's ", datetime(2023, 3, 12, 2, 30, 0, 120), date(2024, 2, 29), "02:30:00"), (1, None, None, None, None)]
+NOTE_ROWS = [
+    (2**40, "it's ", datetime(2023, 3, 12, 2, 30, 0, 120), date(2024, 2, 29), "02:30:00"),
+    (1, None, None, None, None),
+]
 
 
 @pytest.fixture
@@ -104,14 +113,19 @@ def test_an_interrupted_load_can_be_resumed_only_with_the_same_input(spark, ware
     with pytest.raises(DataError, match="kinds was loaded from a different input"):
         load_tables(warehouse, SPECS, offered(spark, "new"), resume=True)
     assert counts(warehouse) == [1, 0, 0]
-    assert verdicts(load_tables(warehouse, SPECS, offered(spark), resume=True)) == ["already_loaded", "loaded", "loaded"]
+    resumed = load_tables(warehouse, SPECS, offered(spark), resume=True)
+    assert verdicts(resumed) == ["already_loaded", "loaded", "loaded"]
     assert counts(warehouse) == [1, 2, 2]
 
 
 def test_the_database_enforces_the_constraints_itself_and_keeps_no_staging_table(spark, database):
     load_tables(database, SPECS, offered(spark))
     assert database.table_names() == {"kinds", "sales", "notes"}
-    for row, complaint in (("kinds VALUES (1, 'a')", "duplicate key"), ("kinds VALUES (2, NULL)", "NULL"), ("sales VALUES (3, 9, 0)", "foreign key")):
+    for row, complaint in (
+        ("kinds VALUES (1, 'a')", "duplicate key"),
+        ("kinds VALUES (2, NULL)", "NULL"),
+        ("sales VALUES (3, 9, 0)", "foreign key"),
+    ):
         with pytest.raises(Py4JJavaError, match=complaint):
             database.execute(f"INSERT INTO {row}")
 

@@ -23,6 +23,7 @@ def test_missing_and_infinite_amounts_add_nothing(any_spark):
 
 def test_floor_share_is_exact_beyond_64_bits_and_below_zero(spark):
     cases = [(-1, 1, 3), (7, 2, 3), (10**18 + 1, 10**18 - 1, 10**18), (-(10**18) - 1, 10**17 + 3, 10**18 + 7)]
-    df = frame(spark, "a decimal(38,0), b decimal(38,0), c decimal(38,0)", [tuple(map(Decimal, case)) for case in cases])
+    rows = [tuple(map(Decimal, case)) for case in cases]
+    df = frame(spark, "a decimal(38,0), b decimal(38,0), c decimal(38,0)", rows)
     shares = df.select(floor_share(F.col("a"), F.col("b"), F.col("c"))).collect()
     assert [share for (share,) in shares] == [a * b // c for a, b, c in cases]

@@ -27,7 +27,8 @@ def test_dense_ids_do_not_depend_on_partitioning(cluster_like, partitions):
 
 def test_dense_ids_split_a_hot_leading_value_and_use_no_window(cluster_like):
     with settings(cluster_like, {"spark.sql.shuffle.partitions": "8"}):
-        numbered = with_dense_id(cluster_like.range(8000).withColumn("k", F.expr("id > 7900")), "n", ["k", "id"], start=10)
+        rows = cluster_like.range(8000).withColumn("k", F.expr("id > 7900"))
+        numbered = with_dense_id(rows, "n", ["k", "id"], start=10)
     assert numbered.where("n <> id + 10").isEmpty()
     assert len(numbered.inputFiles()) == 8
     assert "Window" not in physical_plan(numbered)
@@ -46,7 +47,8 @@ def test_running_aggregates_match_a_loop(any_spark, key):
         return [v for k, at, v in ROWS if at < row[1] and v is not None and (key is None or k == row[0])]
 
     assert bag(with_sum_before(df, "s", F.col("v"), ["at"], key)) == bag((*row, sum(earlier(row))) for row in ROWS)
-    assert bag(with_max_before(df, "m", F.col("v"), ["at"], key)) == bag((*row, max(earlier(row), default=None)) for row in ROWS)
+    greatest = with_max_before(df, "m", F.col("v"), ["at"], key)
+    assert bag(greatest) == bag((*row, max(earlier(row), default=None)) for row in ROWS)
 
 
 def test_returning_to_an_earlier_value_opens_a_new_version(any_spark):
@@ -54,5 +56,11 @@ def test_returning_to_an_earlier_value_opens_a_new_version(any_spark):
     rows = [("x", 10 * n, city) for n, city in enumerate(cities)] + [("y", 5, None)]
     versions = attribute_versions(frame(any_spark, "k string, at bigint, city string", rows), "k", ["city"], "at")
     assert bag(versions) == bag(
-        [("x", 1, "a", 0, 20, 2), ("x", 2, None, 20, 50, 3), ("x", 3, "a", 50, 60, 1), ("x", 4, "b", 60, None, 4), ("y", 1, None, 5, None, 1)]
+        [
+            ("x", 1, "a", 0, 20, 2),
+            ("x", 2, None, 20, 50, 3),
+            ("x", 3, "a", 50, 60, 1),
+            ("x", 4, "b", 60, None, 4),
+            ("y", 1, None, 5, None, 1),
+        ]
     )

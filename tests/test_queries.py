@@ -1,6 +1,7 @@
-"""Each ready-made job against the SQL that stands beside it."""
+"""Each ready-made job against the SQL that stands beside it, on sample, odd and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,46 +9,33 @@ from starloom.queries import catalog
 from tests.helpers import assert_matches_sql, physical_plan
 
 JOBS = catalog()
-SQL = {name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
-STATED = sorted(name for name in JOBS if SQL[name])
-ESTIMATED = sorted(name for name in JOBS if not SQL[name])
 
-# These repeat a whole build or load that another job already tries on the odd and the empty tables.
-VARIANTS = {"sales_without_payment", "warehouse_rerun", "create_tables"}
 
-
-def assert_scales(result):
-    plan = physical_plan(result)
+def check(spark, folder, name, has_rows):
+    result = JOBS[name](spark, folder)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_sample_tables(spark, small_folder, name):
-    result = JOBS[name](spark, small_folder)
-    assert_scales(result)
-    assert_matches_sql(result, SQL[name], small_folder)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name not in VARIANTS])
-def test_matches_sql_on_odd_and_skewed_rows(cluster_like, odd_folder, name):
-    result = JOBS[name](cluster_like, odd_folder)
-    assert_scales(result)
-    assert_matches_sql(result, SQL[name], odd_folder)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name not in VARIANTS])
-def test_matches_sql_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(JOBS[name](spark, empty_folder), SQL[name], empty_folder)
-
-
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_nothing_from_empty_tables(spark, empty_folder, name):
-    assert JOBS[name](spark, empty_folder).collect() == []
-
-
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_survive_odd_rows(spark, odd_folder, name):
-    result = JOBS[name](spark, odd_folder)
-    assert_scales(result)
-    assert result.collect()
+        assert operator not in physical_plan(result)
+    sql = getattr(sys.modules[JOBS[name].__module__], f"{name.upper()}_SQL", None)
+    if sql:
+        assert_matches_sql(result, sql, folder)
+    else:
+        assert bool(result.collect()) == has_rows
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, cluster_like, small_folder, odd_folder, empty_folder):
+    """The selected checks, running side by side: on so few rows a job mostly waits for Spark to plan it."""
+    setups = {"sample": (spark, small_folder), "odd": (cluster_like, odd_folder), "empty": (spark, empty_folder)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(check, *setups[tables], name, has_rows=tables != "empty")
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job(checks, name, tables):
+    checks[name, tables].result()

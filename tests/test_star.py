@@ -26,7 +26,8 @@ def star(shop):
 
 
 def test_tables_come_in_load_order_with_their_declared_columns(star):
-    assert [(name, table.columns) for name, table in star.items()] == [(spec.name, spec.column_names) for spec in STAR_TABLES]
+    built = [(name, table.columns) for name, table in star.items()]
+    assert built == [(spec.name, spec.column_names) for spec in STAR_TABLES]
 
 
 @pytest.mark.parametrize(
@@ -39,7 +40,10 @@ def test_tables_come_in_load_order_with_their_declared_columns(star):
         ("dim_orders", [(1, "delivered"), (2, "delivered"), (3, "shipped"), (4, "canceled"), (5, "unavailable")]),
         ("fct_sales", five_orders.FCT_SALES),
         ("sales_without_payment", [(11, 4, 3, 1, None, None, None, None, None, None, None)]),
-        ("sales_without_product", [(10, 3, 1, 62, 2, 108.0, 2, None, None, None, 1), (12, 5, 2, 367, 1, 5.0, 1, None, None, None, None)]),
+        (
+            "sales_without_product",
+            [(10, 3, 1, 62, 2, 108.0, 2, None, None, None, 1), (12, 5, 2, 367, 1, 5.0, 1, None, None, None, None)],
+        ),
     ],
 )
 def test_five_orders(star, name, rows):
@@ -62,9 +66,9 @@ def test_an_unknown_customer_leaves_the_sale_with_a_null_id(shop):
     ("build", "table", "column", "value", "message"),
     [
         (dimensions.order_dimension, "orders", "order_id", "'same'", "order_id must be unique, but is repeated in 4"),
-        (dimensions.order_dimension, "orders", "order_id", "nullif(order_id, 'o1')", "order_id must be present, but is null in 1"),
+        (dimensions.order_dimension, "orders", "order_id", "nullif(order_id, 'o1')", "order_id .* is null in 1"),
         (dimensions.order_date_dimension, "orders", "order_purchase_timestamp", "NULL::timestamp_ntz", "null in 5"),
-        (dimensions.product_dimension, "products", "product_id", "'same'", "product_id must be unique, but is repeated in 2"),
+        (dimensions.product_dimension, "products", "product_id", "'same'", "product_id .* is repeated in 2"),
     ],
 )
 def test_broken_keys_are_refused_before_numbering(shop, build, table, column, value, message):

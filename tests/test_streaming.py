@@ -1,5 +1,7 @@
 """Streams are fed made-up rows, crashed after their writes and resumed, and must end where a batch job does."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -56,7 +58,8 @@ def test_an_order_leaves_the_unpaid_list_when_its_payment_comes(spark, odd_folde
     for job, sent in deliver(spark, tmp_path, PaymentMatch, "shop_orders", "shop_order_payments"):
         ordered, paid = ({row["order_id"] for row in rows} - {None} for rows in sent.values())
         states = {"paid": ordered & paid, "without_payment": ordered - paid, "without_order": paid - ordered}
-        assert bag(job.read().select("order_id", "match_state")) == bag((key, state) for state in states for key in states[state])
+        expected = [(key, state) for state, keys in states.items() for key in keys]
+        assert bag(job.read().select("order_id", "match_state")) == bag(expected)
     shop = read_shop(spark, odd_folder)
     assert bag(job.read()) == bag(job.plan(shop.orders, shop.order_payments))
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
@@ -77,7 +80,7 @@ def test_customer_ids_stay_dense_and_never_change(spark, odd_folder, tmp_path):
 
 def test_each_item_is_routed_once(spark, odd_folder, tmp_path):
     shop = read_shop(spark, odd_folder)
-    *_, (job, _) = deliver(spark, tmp_path, lambda *place: ItemRouting(*place, shop.products), "shop_order_items")
+    *_, (job, _) = deliver(spark, tmp_path, partial(ItemRouting, products=shop.products), "shop_order_items")
     assert values(job.read(), "src_ord") == values(shop.order_items, "src_ord")
     assert set(values(job.clean.read(), "destination")) == {"clean"}
     lost = lost_rows(shop).where("table_name = 'shop_order_items' AND reason <> 'unknown_order'")
@@ -87,7 +90,8 @@ def test_each_item_is_routed_once(spark, odd_folder, tmp_path):
 def test_sales_rows_are_those_of_a_full_build_after_every_batch(spark, odd_folder, tmp_path, tmp_path_factory):
     shop = read_shop(spark, odd_folder)
     names = ("shop_orders", "shop_order_items", "shop_order_payments", "shop_order_reviews")
-    for job, sent in deliver(spark, tmp_path, lambda *place: SalesAssembly(*place, shop.products, shop.customers), *names):
+    make_job = partial(SalesAssembly, products=shop.products, customers=shop.customers)
+    for job, sent in deliver(spark, tmp_path, make_job, *names):
         so_far = read_shop(spark, write_tables(tmp_path_factory.mktemp("sent"), TABLES | sent))
         assert bag(job.read()) == bag(sales_lineage(so_far).select(*job.read().columns))
 

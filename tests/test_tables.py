@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.errors import SchemaError, StorageError
+from starloom.warehouse import tables
 from starloom.warehouse.tables import KeyedTable, StoredTable
 from tests.helpers import bag, frame, values
 
@@ -49,7 +50,8 @@ def test_a_numbered_load_is_added_once(spark, table):
     assert values(table.read(), "id") == [0, 1]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_many_merges(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 5)
     schema = "k string, v int"
     table = KeyedTable.create(spark, str(tmp_path), schema, ["k"])
     keys, expected, views = ["a", None, "", "b", "c"], {}, []
@@ -61,3 +63,4 @@ def test_a_keyed_table_follows_a_dictionary_through_many_merges(spark, tmp_path)
     for view, rows in views:
         assert bag(view) == bag(rows.items())
     assert bag(table.read(frame(spark, "k string", [None, "z"]))) == bag([(None, expected[None])])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"load=11", "load=12"}
