@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from starloom.execution import concurrently, materialize
 from starloom.operators.baskets import repeated_pairs
-from starloom.operators.joins import lookup
-from starloom.operators.ordering import with_sum_before
+from starloom.operators.joins import equi_join, lookup
+from starloom.operators.ordering import with_dense_id, with_sum_before
 from starloom.plans.customers import PERSON, with_buyer
 from starloom.plans.dimensions import categorised
 from starloom.sources.shop import POSITION, Shop
 
 # Orders added to every product's count, so that two out of two does not pass for certainty.
 PRIOR_ORDERS = 10
-PAGE_ENTRIES = 16
+# The entries on the first page of a ranked list. Each further page holds twice as many as the one before.
+FIRST_PAGE = 16
 
 
 def recommend_products(shop: Shop, places: int = 10) -> DataFrame:
@@ -28,25 +29,21 @@ def recommend_products(shop: Shop, places: int = 10) -> DataFrame:
     are ranked once. Someone who bought n products can strike at most n entries from such a list, so only its
     first ``places`` + n can reach their top, and only the pages that hold those are read.
     """
-    purchases, pages = concurrently(shop.orders.sparkSession, [lambda: _purchases(shop), lambda: _ranked_pages(shop)])
-    depths = purchases.groupBy(PERSON).agg((F.count("product_id") + places).alias("depth"))
-    lists = lookup(purchases.where("product_id IS NOT NULL"), depths, PERSON, "inner")
-    requests = materialize(
-        lists.unionByName(depths, allowMissingColumns=True)
-        .withColumn("page_no", F.expr(f"explode(sequence(0, (depth - 1) div {PAGE_ENTRIES}))"))
-        .selectExpr(PERSON, "product_id AS because_of", "concat_ws(':', page_no, product_id) AS page")
+    on_offer = categorised(shop.products).select("product_id", F.col(POSITION).alias("product_no"))
+    purchases, entries = concurrently(
+        shop.orders.sparkSession, [lambda: _purchases(shop), lambda: _scored_entries(shop.order_items, on_offer)]
     )
-    offers = lookup(requests, pages, "page", "inner").select(PERSON, "because_of", F.inline("entries"))
-    candidates = (
-        offers.unionByName(purchases, allowMissingColumns=True)
-        .groupBy(PERSON, "product_id")
-        .agg(F.expr("max(struct(score, because_of)) AS best"), F.expr("any(score IS NULL) AS bought"))
-        .where("NOT bought")
-        .select(PERSON, "product_id", "best.*")
+    offers = equi_join(_page_requests(purchases, places), _pages(entries), "page", "inner").where("rank < depth")
+    # A purchase takes part as entry 0, which beats every offer of the same product and is then dropped.
+    bought = lookup(purchases, on_offer, "product_id", "inner").selectExpr(PERSON, "product_no", "0 AS entry_no")
+    best = offers.select(*bought.columns).union(bought).groupBy(PERSON, "product_no")
+    top = materialize(
+        best.agg(F.min("entry_no").alias("entry_no"))
+        .where("entry_no > 0")
+        .select(PERSON, "entry_no", F.row_number().over(Window.partitionBy(PERSON).orderBy("entry_no")).alias("place"))
+        .where(F.col("place") <= places)
     )
-    place = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
-    ranked = candidates.select(PERSON, place.alias("place"), "product_id", "score", "because_of")
-    return ranked.where(F.col("place") <= places)
+    return lookup(top, entries, "entry_no").select(PERSON, "place", "product_id", "score", "because_of")
 
 
 def _purchases(shop: Shop) -> DataFrame:
@@ -56,20 +53,38 @@ def _purchases(shop: Shop) -> DataFrame:
     return materialize(bought.unionByName(buyers, allowMissingColumns=True).select(PERSON, "product_id").distinct())
 
 
-def _ranked_pages(shop: Shop) -> DataFrame:
-    """Each product's followers, and the best sellers, by descending score in pages of ``PAGE_ENTRIES``."""
-    contents = shop.order_items.select("order_id", "product_id").dropna().distinct()
+def _scored_entries(items: DataFrame, on_offer: DataFrame) -> DataFrame:
+    """Each product's followers and the best sellers, with an ``entry_no`` that counts from the best score."""
+    contents = items.select("order_id", "product_id").dropna().distinct()
     followers = repeated_pairs(contents, "order_id", "product_id").selectExpr(
-        "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a) AS (leader, orders, product_id)", "together"
+        "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a) AS (because_of, orders, product_id)", "together"
     )
     all_orders = contents.agg(F.count_distinct("order_id")).scalar()
     best_sellers = contents.groupBy("product_id").agg(F.count("*").alias("together")).withColumn("orders", all_orders)
-    entries = followers.unionByName(best_sellers, allowMissingColumns=True).selectExpr(
-        "leader", "product_id", f"together / (orders + {PRIOR_ORDERS}) AS score"
+    scored = followers.unionByName(best_sellers, allowMissingColumns=True).selectExpr(
+        "because_of", "product_id", f"together / (orders + {PRIOR_ORDERS}) AS score"
+    )
+    offered = lookup(materialize(scored), on_offer, "product_id", "inner")
+    return with_dense_id(offered, "entry_no", [F.desc("score"), "product_id", "because_of"])
+
+
+def _page_of(rank: str) -> str:
+    return f"length(bin({rank} div {FIRST_PAGE} + 1))"
+
+
+def _pages(entries: DataFrame) -> DataFrame:
+    """Each entry with its ``rank`` from 0 in its list, and the ``page`` that it is on."""
+    lists = entries.select("because_of", "product_no", "entry_no")
+    ranked = with_sum_before(lists, "rank", F.lit(1), ["entry_no"], "because_of")
+    page = f"concat_ws(':', {_page_of('rank')}, because_of) AS page"
+    return materialize(ranked.selectExpr(page, "rank", "product_no", "entry_no"))
+
+
+def _page_requests(purchases: DataFrame, places: int) -> DataFrame:
+    """The pages that each person needs. Their null purchase asks for the best sellers."""
+    depths = purchases.groupBy(PERSON).agg((F.count("product_id") + places).alias("depth"))
+    return materialize(
+        lookup(purchases, depths, PERSON, "inner")
+        .withColumn("page_no", F.expr(f"explode(sequence(1, {_page_of('(depth - 1)')}))"))
+        .selectExpr(PERSON, "depth", "concat_ws(':', page_no, product_id) AS page")
     )
-    on_offer = categorised(shop.products).select("product_id")
-    entries = materialize(lookup(entries, on_offer, "product_id", "inner", origin=shop.order_items))
-    ranked = with_sum_before(entries, "rank", F.lit(1), [F.desc("score"), "product_id"], "leader")
-    pages = ranked.groupBy("leader", F.expr(f"rank div {PAGE_ENTRIES} AS page_no"))
-    pages = pages.agg(F.collect_list(F.struct("product_id", "score")).alias("entries"))
-    return materialize(pages.selectExpr("concat_ws(':', page_no, leader) AS page", "entries"))

@@ -49,7 +49,9 @@ def repeated_pairs(df: DataFrame, basket: str, item: str, block_items: int = BLO
 
 def _count_candidates(prefixes: DataFrame, block_items: int) -> DataFrame:
     """Count the pairs within each basket, cutting a large basket into a grid of blocks."""
-    blocks = f"ceil(size / {block_items})"
+    large = prefixes.where(F.col("size") > block_items).groupBy("basket")
+    prefixes = lookup(prefixes, materialize(large.agg(F.ceil(F.count("*") / block_items).alias("blocks"))), "basket")
+    blocks = "coalesce(blocks, 1)"
     own_block, every_block = f"pmod(xxhash64(item), {blocks})", f"explode(sequence(0, {blocks} - 1))"
     member = "struct(item, baskets, largest)"
     rows = prefixes.selectExpr("basket", f"{member} AS a", f"{own_block} AS block_a", f"{every_block} AS block_b")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starloom.errors import SchemaError
 from starloom.execution import fits_broadcast
 from starloom.functions.columns import named, require_columns
 from starloom.operators.cleaning import select_columns
-from starloom.operators.skew import Side, confirmed, hot_keys, salt
+from starloom.operators.skew import Side, can_spread, hot_keys, present_keys, salt
 
 JOIN_TYPES = ("inner", "left", "right", "outer")
 SUFFIXES = ("_x", "_y")
@@ -29,12 +30,16 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str, null_safe: bool
     return joined.drop("_right_key", "_right_cell")
 
 
+def _confirmed(side: Side, key: str) -> Side:
+    return Side(side.rows, {value: side.hot[value] for value in present_keys(side.rows, key, side.hot)})
+
+
 def salted_join(sides: Sequence[Side], key: str, how: str, null_safe: bool = False) -> DataFrame:
     """Join the first side to each of the others on ``key``, spreading hot values over many tasks.
 
     All of the joins share one shuffle. Adaptive execution can split neither such a chain nor the optional side of
     an outer join; this can. Without hot values these are plain joins, and the rows are the same whichever values
-    are called hot. The key appears once, and no other name may be shared. Only ``inner`` and ``left`` joins may have
+    are called hot. The key appears once, and no other name may be shared. Only a ``left`` join may have
     more than two sides, and the right side of a semi or anti join is never spread.
     """
     if how not in JOIN_TYPES:
@@ -42,12 +47,18 @@ def salted_join(sides: Sequence[Side], key: str, how: str, null_safe: bool = Fal
     optional = {"left": range(1, len(sides)), "right": [0], "outer": [0, 1]}.get(how, [])
     # Some slices of a spread side may be empty, and the other sides' copies find no match there. Such a miss can
     # be discarded only if the value is known to match in another slice.
-    sides = [confirmed(side, key) if n in optional else side for n, side in enumerate(sides)]
-    if not any(side.hot for side in sides):
-        return reduce(partial(_join, key=key, how=how, null_safe=null_safe), (side.rows for side in sides))
-
+    sides = [_confirmed(side, key) if n in optional else side for n, side in enumerate(sides)]
+    frames = [side.rows for side in sides]
+    if not any(side.hot for side in sides) or not can_spread(key, *frames):
+        return reduce(partial(_join, key=key, how=how, null_safe=null_safe), frames)
+
+    unmatched = set() if null_safe else {None}
+    if len(sides) > 2:
+        # A placeholder may be hot in several details and yet have no parent. It must not be copied for nothing.
+        contested = {value for a, b in combinations(sides, 2) for value in a.hot if value in b.hot} - unmatched
+        unmatched |= contested - present_keys(sides[0].rows, key, contested)
     marks = [f"_spread_{n}" for n in range(len(sides))]
-    cells = (salt(sides, n, key, null_safe).withColumnRenamed("_spread", mark) for n, mark in enumerate(marks))
+    cells = (salt(sides, n, key, unmatched).withColumnRenamed("_spread", mark) for n, mark in enumerate(marks))
     joined = reduce(partial(_join, key=key, how=how, null_safe=null_safe, salted=True), cells)
     for n in optional:
         joined = joined.where(f"{marks[n]} IS NOT NULL OR getbit(coalesce({', '.join(marks)}), {n}) = 0")

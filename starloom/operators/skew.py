@@ -13,10 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 from types import MappingProxyType
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, LongType, StringType, TimestampNTZType
 
 from starloom.execution import estimated_bytes, side_table
 from starloom.functions.columns import named
@@ -29,7 +30,10 @@ MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_SLICE = 50
 SLICES_PER_PARTITION = 8
 
-HotKeys = Mapping[Any, int]
+Label = str | None
+"""A key value written as text, which is how it is held outside Spark."""
+
+HotKeys = Mapping[Label, int]
 """Key values, null included, each with the number of slices to cut its rows into."""
 
 
@@ -40,6 +44,21 @@ class Side(NamedTuple):
     hot: HotKeys = MappingProxyType({})
 
 
+def _label(key: str) -> Column:
+    return named(key).cast("string")
+
+
+def can_spread(key: str, *frames: DataFrame) -> bool:
+    """Whether two values of ``key`` in the ``frames`` are equal exactly if their labels are.
+
+    Other keys, such as floating-point ones, are left to adaptive execution.
+    """
+    kinds = [df.schema[key].dataType for df in frames]
+    kind, *others = {LongType() if isinstance(kind, IntegralType) else kind for kind in kinds}
+    faithful = (StringType(), LongType(), BooleanType(), DateType(), TimestampNTZType())
+    return not others and (kind in faithful or isinstance(kind, DecimalType))
+
+
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Find the values of ``key`` whose rows fill more than one slice.
 
@@ -48,13 +67,14 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     frequent holds less than that fraction of the table and is shuffled the ordinary way.
     """
     conf = df.sparkSession.conf
-    if estimated_bytes(df) < int(conf.get(MIN_TABLE_BYTES_SETTING, str(DEFAULT_MIN_TABLE_BYTES))):
+    min_bytes = int(conf.get(MIN_TABLE_BYTES_SETTING, str(DEFAULT_MIN_TABLE_BYTES)))
+    if estimated_bytes(df) < min_bytes or not can_spread(key, df):
         return {}
     slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     sampled_per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     most_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     frequent = (
-        df.select(named(key).alias("value"))
+        df.select(_label(key).alias("value"))
         .sample(sampled_per_slice / slice_rows, seed=0)
         .groupBy("value")
         .count()
@@ -65,45 +85,43 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     return {value: min(most_slices, math.ceil(count / sampled_per_slice)) for value, count in frequent}
 
 
-def split_by_keys(df: DataFrame, key: str, values: Collection[Any]) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(df: DataFrame, key: str, values: Collection[Label]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among a few ``values``, which may include null, and all other rows."""
-    column = named(key)
+    column = _label(key)
     listed = column.isin([value for value in values if value is not None])
     among = column.isNull() | listed if None in values else column.isNotNull() & listed
     return df.where(among), df.where(~among)
 
 
-def confirmed(side: Side, key: str) -> Side:
-    """The side with only those hot values that really occur in its rows."""
-    if not side.hot:
-        return side
-    found = split_by_keys(side.rows, key, side.hot)[0].select(named(key)).distinct().collect()
-    return Side(side.rows, {value: side.hot.get(value, 1) for (value,) in found})
+def present_keys(df: DataFrame, key: str, values: Collection[Label]) -> set[Label]:
+    """Those of a few ``values`` that really occur in ``df``."""
+    if not values:
+        return set()
+    listed, _ = split_by_keys(df, key, values)
+    return {value for (value,) in listed.select(_label(key)).distinct().collect()}
 
 
-def salt(sides: Sequence[Side], index: int, key: str, null_safe: bool) -> DataFrame:
+def salt(sides: Sequence[Side], index: int, key: str, unmatched: Collection[Label]) -> DataFrame:
     """The rows of one side of a join, each in every ``_cell`` where it has to meet the other sides.
 
     A hot value gets a grid with one axis per side, as long as that side's slices. A row takes one place on its own
     axis, by a hash of the row so that a retried task chooses alike, and is copied along the others. Any choice of one
     row per side then meets in exactly one cell. Other values have the single cell 0. ``_spread`` has a bit set for
-    each side that is cut into several slices.
+    each side that is cut into several slices. Values known to stay ``unmatched`` are spread but not copied.
     """
     plan = []
     for value in {value for side in sides for value in side.hot}:
-        meets_others = null_safe or value is not None
-        axes = [side.hot.get(value, 1) if meets_others or n == index else 1 for n, side in enumerate(sides)]
+        axes = [side.hot.get(value, 1) if n == index or value not in unmatched else 1 for n, side in enumerate(sides)]
         spread = sum(1 << n for n, slices in enumerate(axes) if slices > 1)
         plan.append((value, axes[index], math.prod(axes[:index]), math.prod(axes) // axes[index], spread))
 
     df = sides[index].rows
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"_value {key_type}, _slices bigint, _stride bigint, _copies bigint, _spread int"
+    schema = "_value string, _slices bigint, _stride bigint, _copies bigint, _spread int"
     own_columns = [named(name) for name in df.columns]
     place = F.pmod(F.hash(*own_columns), F.col("_slices"))
     cell = (F.expr("_copy div _stride * _slices") + place) * F.col("_stride") + F.expr("pmod(_copy, _stride)")
     return (
-        df.join(side_table(df.sparkSession, plan, schema), named(key).eqNullSafe(F.col("_value")), "left")
+        df.join(side_table(df.sparkSession, plan, schema), _label(key).eqNullSafe(F.col("_value")), "left")
         .withColumn("_copy", F.expr("explode(sequence(0L, coalesce(_copies, 1) - 1))"))
         .select(
             *own_columns,

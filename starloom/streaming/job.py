@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.execution import scratch_scope
+from starloom.session import changed_settings
 from starloom.warehouse.tables import KeyedTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A stream that writes to tables under ``folder``. A new job on the same folder resumes the old one.
@@ -60,28 +58,25 @@ class StreamJob(ABC):
 class AggregationJob(StreamJob):
     """A streaming aggregation whose changed groups are merged into a table after each batch.
 
-    There is no watermark, because a row counts however late it is. Where the number of groups grows with the
-    data, state is therefore kept in RocksDB rather than on the heap, unless the session names a store of its own.
+    There is no watermark, because a row counts however late it is.
     """
 
     output_mode = "update"
     table_name: str
     schema: str
     key: tuple[str, ...]
-    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable.create(spark, f"{folder}/{self.table_name}", self.schema, self.key)
 
+    @abstractmethod
+    def state_settings(self) -> dict[str, str]:
+        """The session settings that suit this job's state. Spark fixes them when the job first starts."""
+
     def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if not self.large_state or self.spark.conf.get(STATE_STORE_SETTING, None):
-            return super().start(*sources, interval=interval)
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-        try:
+        with changed_settings(self.spark, self.state_settings()):
             return super().start(*sources, interval=interval)
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         if self.table.has_load(load):

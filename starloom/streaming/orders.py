@@ -9,6 +9,11 @@ from starloom.functions.numbers import MONEY, money_total
 from starloom.plans.dimensions import purchase_date
 from starloom.streaming.job import AggregationJob
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FEW_PARTITIONS = 8
+
 
 class DailyOrders(AggregationJob):
     """Counts the orders of each purchase day and status, including those that arrive weeks late."""
@@ -20,6 +25,10 @@ class DailyOrders(AggregationJob):
     )
     key = ("purchase_date", "order_status")
 
+    def state_settings(self) -> dict[str, str]:
+        """The state is one row per day and status, however many orders there are."""
+        return {PARTITIONS_SETTING: str(FEW_PARTITIONS)}
+
     def plan(self, orders: DataFrame) -> DataFrame:
         return orders.groupBy(purchase_date(), "order_status").agg(
             F.count("*").alias("order_count"),
@@ -41,7 +50,12 @@ class PaymentMatch(AggregationJob):
         f"payment_count bigint, paid_total {MONEY}"
     )
     key = ("order_id",)
-    large_state = True
+
+    def state_settings(self) -> dict[str, str]:
+        """The state grows with the orders. Unless the session says otherwise, it is kept off the heap on all cores."""
+        partitions = max(FEW_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        defaults = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE, PARTITIONS_SETTING: str(partitions)}
+        return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
     def plan(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         arrivals = orders.selectExpr("order_id", "true AS is_order", "order_purchase_timestamp").unionByName(

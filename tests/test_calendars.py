@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.errors import DataError, data_errors
 from starloom.operators import calendars
-from tests.helpers import frame, settings, values
+from starloom.session import changed_settings
+from tests.helpers import frame, values
 
 SKIPPED_IN_NEW_YORK = datetime(2023, 3, 12, 2, 30)
 
@@ -56,7 +57,7 @@ def test_fractions_of_a_second_are_dropped_unless_asked_for(spark):
 )
 def test_day_ranges(spark, first, last, count):
     # Samoa had no 30 December 2011.
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         days = calendars.expand_days(frame(spark, "a date, b date", [(first, last)]), F.col("a"), F.col("b"), "day")
         assert values(days, "day") == [date.fromordinal(first.toordinal() + n) for n in range(count)]
 

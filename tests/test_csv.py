@@ -9,10 +9,11 @@ import pytest
 
 from starloom.errors import DataError, SchemaError, StorageError, data_errors
 from starloom.functions.csv_text import MISSING_TOKENS
+from starloom.session import changed_settings
 from starloom.sources import csv_records
 from starloom.sources.csv_folder import CsvFolder, table_name
 from starloom.sources.csv_tables import column_names, read_csv, sift_csv
-from tests.helpers import INF, bag, settings, values
+from tests.helpers import INF, bag, values
 
 
 @pytest.fixture
@@ -98,14 +99,15 @@ def test_records_survive_being_cut_anywhere(spark, tmp_path, split_bytes):
     with path.open("w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("n", "text"), *rows])
     tiny_splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
-    with settings(spark, tiny_splits):
+    with changed_settings(spark, tiny_splits):
         table = read_csv(spark, str(path), infer_types=False)
     assert in_file_order(table) == rows
 
 
 def test_a_stray_quote_cannot_gather_a_whole_file_into_one_record(spark, read, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), pytest.raises(DataError, match="never closed"):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1000"}
+    with changed_settings(spark, tiny_splits), pytest.raises(DataError, match="never closed"):
         read('a\n"\n' + "some text\n" * 500)
 
 

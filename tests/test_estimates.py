@@ -202,6 +202,19 @@ def test_recommendations_equal_scoring_every_product(any_spark, small_folder):
     assert bag(recommend_products(read_shop(any_spark, small_folder)).drop("because_of")) == bag(expected)
 
 
+def test_a_reseller_who_bought_almost_everything_gets_the_rest(spark, shop):
+    # A made-up shop, in which one order holds all of 100,000 products but two.
+    numbers = spark.range(100_000).selectExpr("id AS src_ord", "string(id) AS product_id")
+    reseller = replace(
+        shop,
+        products=numbers.withColumn("product_category_name", F.lit("toys")),
+        customers=spark.range(1).selectExpr("id AS src_ord", "'a' AS customer_id", "'u' AS customer_unique_id"),
+        orders=spark.range(1).selectExpr("'large' AS order_id", "'a' AS customer_id"),
+        order_items=numbers.withColumn("order_id", F.expr("if(src_ord IN (7, 99999), 'other', 'large')")),
+    )
+    assert values(recommend_products(reseller), "product_id", "place") == ["7", "99999"]
+
+
 def test_recommendations_find_more_hidden_purchases_than_best_sellers_do(spark, large_folder):
     hidden = "md5(order_id || product_id) < '2'"
     shop = read_shop(spark, large_folder)

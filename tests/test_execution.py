@@ -7,8 +7,9 @@ import pytest
 from starloom.errors import StorageError
 from starloom.execution import concurrently, materialize, scratch_path, scratch_scope
 from starloom.plans.reports import monthly_revenue
+from starloom.session import changed_settings
 from starloom.sources.shop import read_shop
-from tests.helpers import physical_plan, settings
+from tests.helpers import physical_plan
 
 
 def first_file(df) -> Path:
@@ -39,7 +40,7 @@ def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
 
 
 def test_reports_read_only_the_columns_they_use_and_push_their_filters(spark, small_folder):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(monthly_revenue(read_shop(spark, small_folder)))
     assert "IsNotNull(product_category_name)" in plan
     assert "product_weight_g" not in plan and "customer_id" not in plan

@@ -1,4 +1,6 @@
 import random
+from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom.errors import SchemaError
 from starloom.operators.joins import JOIN_TYPES, equi_join, expand_details, lookup, projected_join, salted_join
 from starloom.operators.skew import SLICE_ROWS_SETTING, Side, hot_keys
-from tests.helpers import bag, frame, physical_plan, settings
+from starloom.session import changed_settings
+from tests.helpers import NAN, bag, frame, physical_plan
 
 
 def keyed_rows(keys, count, seed):
@@ -48,7 +51,7 @@ def test_a_chain_of_left_joins_shuffles_each_side_once(cluster_like):
     keys = [1, 2, 3, 4, 5]
     details = [keyed_rows([hot] * 6 + [1, 2, 4, 9], 20, seed=hot) for hot in (1, 2, 3)]
     frames = [frame(cluster_like, f"k int, v{n} int", rows) for n, rows in enumerate(details)]
-    sides = [Side(frame(cluster_like, "k int", keys)), *(Side(df, {**hot_keys(df, "k"), 1: 3}) for df in frames)]
+    sides = [Side(frame(cluster_like, "k int", keys)), *(Side(df, {**hot_keys(df, "k"), "1": 3}) for df in frames)]
     joined = salted_join(sides, "k", "left")
     assert physical_plan(joined).count("Exchange hashpartitioning") == len(sides)
     matches = {key: [[v for k, v in rows if k == key] or [None] for rows in details] for key in keys}
@@ -61,13 +64,35 @@ def test_a_chain_of_left_joins_shuffles_each_side_once(cluster_like):
 def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(cluster_like, join):
     rows = cluster_like.range(30_000).selectExpr("if(id < 10000, 0, id) AS k", "id")
     table = cluster_like.range(30_000).selectExpr("id AS k", "id AS v").where("k = 0 OR k >= 10000")
-    with settings(cluster_like, {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "200"}):
+    with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "200"}):
         tasks = join(rows, table).groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("v"))
         sizes = [size for _, size, _ in tasks.collect()]
     assert sum(sizes) == 30_000
     assert max(sizes) < 2 * 30_000 / 16
 
 
+def test_a_hot_placeholder_without_a_parent_is_not_multiplied(spark):
+    details = [spark.range(20_000).selectExpr("if(id = 0, 'real', 'unknown') AS k", f"id AS v{n}") for n in range(3)]
+    sides = [Side(frame(spark, "k string", ["real"])), *(Side(df, {"unknown": 5000}) for df in details)]
+    assert bag(salted_join(sides, "k", "left")) == bag([("real", 0, 0, 0)])
+
+
+@pytest.mark.parametrize(
+    ("left_type", "left_key", "right_type", "right_key"),
+    [
+        ("double", NAN, "double", NAN),
+        ("double", 0.0, "double", -0.0),
+        ("int", 1, "bigint", 1),
+        ("int", 1, "decimal(5,2)", Decimal(1)),
+        ("timestamp_ntz", datetime(2023, 3, 12, 2, 30), "timestamp_ntz", datetime(2023, 3, 12, 2, 30)),
+    ],
+)
+def test_hot_keys_of_any_type_find_each_other(cluster_like, left_type, left_key, right_type, right_key):
+    left = frame(cluster_like, f"k {left_type}, v int", [(left_key, n) for n in range(12)])
+    right = frame(cluster_like, f"k {right_type}, v int", [(right_key, n) for n in range(12)])
+    assert bag(equi_join(left, right, "k", "outer").drop("k")) == bag(product(range(12), repeat=2))
+
+
 def test_lookup_keeps_or_drops_each_row_once(cluster_like):
     rows, table = frame(cluster_like, "k string, v int", LEFT), frame(cluster_like, "k string", ["both", "a", None])
     assert bag(lookup(rows, table, "k", "left_semi")) == bag(row for row in LEFT if row[0] in ("both", "a"))

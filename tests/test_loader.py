@@ -10,11 +10,12 @@ from pyspark.sql.types import DateType, TimestampNTZType
 from starloom.errors import DataError, StorageError
 from starloom.operators.constraints import ColumnSpec, TableSpec
 from starloom.plans.schema import AMOUNT, DIM_ORDER_PAYMENTS, FCT_SALES, ID, TEXT
+from starloom.session import changed_settings
 from starloom.warehouse.database import STANDARD, DatabaseWarehouse
 from starloom.warehouse.loader import load_tables
 from starloom.warehouse.parquet import ParquetWarehouse
 from starloom.warehouse.targets import open_warehouse
-from tests.helpers import bag, frame, settings
+from tests.helpers import bag, frame
 
 KINDS = TableSpec(
     "kinds", (ColumnSpec("kind_id", ID), ColumnSpec("name", TEXT, required=True, max_length=3)), "kind_id"
@@ -161,7 +162,7 @@ def test_connection_properties_come_from_the_session(spark):
     # The address and user are made up for the test; nothing connects to them.
     url = "jdbc:postgresql://db.example/shop"
     assert DatabaseWarehouse.from_settings(spark) is None
-    with settings(spark, {"spark.starloom.jdbc.url": url, "spark.starloom.jdbc.user": "loader"}):
+    with changed_settings(spark, {"spark.starloom.jdbc.url": url, "spark.starloom.jdbc.user": "loader"}):
         for warehouse in (DatabaseWarehouse.from_settings(spark), open_warehouse(spark, url)):
             assert (warehouse.url, warehouse.properties) == (url, {"user": "loader"})
 

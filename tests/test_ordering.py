@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starloom.errors import SchemaError
 from starloom.operators.history import attribute_versions
 from starloom.operators.ordering import with_dense_id, with_max_before, with_sum_before
-from tests.helpers import bag, frame, physical_plan, settings
+from starloom.session import changed_settings
+from tests.helpers import bag, frame, physical_plan
 
 _rng = random.Random(3)
 ROWS = [
@@ -18,7 +19,7 @@ SCHEMA = "k string, at bigint, v int"
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
 def test_dense_ids_do_not_depend_on_partitioning(cluster_like, partitions):
-    with settings(cluster_like, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": str(partitions)}):
         df = frame(cluster_like, SCHEMA, ROWS).repartition(partitions)
         numbered = with_dense_id(df, "id", [F.asc_nulls_last("k"), "at"])
     expected = sorted(ROWS, key=lambda row: (row[0] is None, row[0] or "", row[1]))
@@ -26,7 +27,7 @@ def test_dense_ids_do_not_depend_on_partitioning(cluster_like, partitions):
 
 
 def test_dense_ids_split_a_hot_leading_value_and_use_no_window(cluster_like):
-    with settings(cluster_like, {"spark.sql.shuffle.partitions": "8"}):
+    with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": "8"}):
         rows = cluster_like.range(8000).withColumn("k", F.expr("id > 7900"))
         numbered = with_dense_id(rows, "n", ["k", "id"], start=10)
     assert numbered.where("n <> id + 10").isEmpty()

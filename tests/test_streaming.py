@@ -11,8 +11,7 @@ from starloom.plans.sales import sales_lineage
 from starloom.sources.shop import SCHEMAS, read_shop
 from starloom.streaming.csv_ingest import CsvIngest, arriving_files
 from starloom.streaming.customers import CustomerDimension
-from starloom.streaming.job import STATE_STORE_SETTING
-from starloom.streaming.orders import DailyOrders, PaymentMatch
+from starloom.streaming.orders import STATE_STORE_SETTING, DailyOrders, PaymentMatch
 from starloom.streaming.sales import ItemRouting, SalesAssembly
 from tests.helpers import bag, values
 from tests.made_up_shop import odd_tables, write_table, write_tables
