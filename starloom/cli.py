@@ -75,8 +75,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in sorted(catalog().items()):
-        print(f"{name:<28}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in catalog().items()}
+    sys.stdout.write("".join(f"{name:<28}{purposes[name]}\n" for name in sorted(purposes)))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

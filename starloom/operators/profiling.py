@@ -1,11 +1,11 @@
-"""Summaries of a table's columns, each from a single scan."""
+"""Summaries of what a table holds, each from a single scan."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -77,3 +77,24 @@ def frequent_values(df: DataFrame, columns: str | Sequence[str], share: float =
         .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "table_rows")
         .where(F.col("estimated_rows") >= threshold * F.col("table_rows"))
     )
+
+
+def repeated_rows(df: DataFrame, position: str) -> DataFrame:
+    """One row per group of rows that differ only in ``position``, with the first and last position and their number."""
+    require_columns(df, position)
+    contents = [present_value(df, name) for name in df.columns if name != position]
+    bounds = [bound(named(position)).alias(f"{end}_{position}") for end, bound in (("first", F.min), ("last", F.max))]
+    groups = df.groupBy(*contents).agg(*bounds, F.count("*").alias("copies"))
+    return groups.where("copies > 1").drop(*df.columns)
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """The spellings in a text column that differ from a more frequent one only in case, accents or outer spaces.
+
+    Each ``spelling`` comes with its ``row_count`` and the ``usual_spelling``, so the result can serve as the mapping
+    that conforms a dimension. Of equally frequent spellings, the first by code point counts as usual.
+    """
+    require_columns(df, column)
+    spellings = df.groupBy(named(column).alias("spelling")).agg(F.count("*").alias("row_count")).dropna()
+    alike = Window.partitionBy(F.collate(F.trim("spelling"), "UNICODE_CI_AI")).orderBy(F.desc("row_count"), "spelling")
+    return spellings.withColumn("usual_spelling", F.first("spelling").over(alike)).where("spelling <> usual_spelling")

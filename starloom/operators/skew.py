@@ -5,7 +5,7 @@ Two session settings tune the search:
 ``spark.starloom.skew.sliceRows``
     The rows of one key value that a single task is expected to handle.
 ``spark.starloom.skew.minTableBytes``
-    Tables that the planner estimates below this size are not searched.
+    A table is not searched if the planner estimates it below both this size and the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, LongType, StringType, TimestampNTZType
 
-from starloom.execution import estimated_bytes, side_table
+from starloom.execution import estimated_bytes, fits_broadcast, side_table
 from starloom.functions.columns import named
 
 SLICE_ROWS_SETTING = "spark.starloom.skew.sliceRows"
 MIN_TABLE_BYTES_SETTING = "spark.starloom.skew.minTableBytes"
-DEFAULT_SLICE_ROWS = 50_000
-DEFAULT_MIN_TABLE_BYTES = 8 * 1024 * 1024
+DEFAULT_SLICE_ROWS = 10_000
+DEFAULT_MIN_TABLE_BYTES = 4 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_SLICE = 50
 SLICES_PER_PARTITION = 8
@@ -68,7 +68,7 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """
     conf = df.sparkSession.conf
     min_bytes = int(conf.get(MIN_TABLE_BYTES_SETTING, str(DEFAULT_MIN_TABLE_BYTES)))
-    if estimated_bytes(df) < min_bytes or not can_spread(key, df):
+    if (estimated_bytes(df) < min_bytes and fits_broadcast(df)) or not can_spread(key, df):
         return {}
     slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     sampled_per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)

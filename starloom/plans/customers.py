@@ -39,6 +39,22 @@ def address_history(customers: DataFrame) -> DataFrame:
     return attribute_versions(customers.where(F.isnotnull(PERSON)), PERSON, ADDRESS, POSITION)
 
 
+def state_attribution(shop: Shop) -> DataFrame:
+    """Count the orders by the state that the customer dimension gives them and the state on their own account.
+
+    The dimension keeps only a person's first address, so after a move it credits their orders to the old state.
+    """
+    records = shop.customers.where(F.isnotnull(PERSON)).select(PERSON, POSITION, "customer_state")
+    first_states = keep_first(records, PERSON, [POSITION]).selectExpr(PERSON, "customer_state AS dimension_state")
+    orders = materialize(with_buyer(shop.orders.select(POSITION, "customer_id"), shop, "customer_state"))
+    return (
+        lookup(orders, first_states, PERSON, "inner")
+        .groupBy("dimension_state", F.col("customer_state").alias("order_state"))
+        .agg(F.count("*").alias("order_count"))
+        .withColumn("misattributed", F.expr("NOT dimension_state <=> order_state"))
+    )
+
+
 def cohort_retention(shop: Shop) -> DataFrame:
     """Group persons by the month of their first purchase, and count who buys in each month from then on."""
     purchases = with_buyer(shop.orders.select(POSITION, "customer_id", purchase_month()), shop)

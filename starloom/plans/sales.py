@@ -67,8 +67,11 @@ def _combine(orders: Side, customers: Side, *details: Side) -> DataFrame:
 
 
 def _order_side(shop: Shop, keyed: Dimensions) -> Side:
-    rows = keyed.orders.drop("order_status").join(keyed.order_dates.select("order_id", "orders_date_id"), "order_id")
-    return _side(rows, shop.orders, "customer_id")
+    return _side(keyed.orders.select("order_id", "id_order", "customer_id"), shop.orders, "customer_id")
+
+
+def _date_side(_: Shop, keyed: Dimensions) -> Side:
+    return Side(keyed.order_dates.select("order_id", "orders_date_id"))
 
 
 def _customer_side(shop: Shop, keyed: Dimensions) -> Side:
@@ -99,7 +102,7 @@ def numbered_sales(shop: Shop, keyed: Dimensions) -> DataFrame:
 
     Each side gets its ids before the sides multiply, and the items, which multiply most, are joined last.
     """
-    sides = (_order_side, _customer_side, _payment_side, _review_side, _item_side)
+    sides = (_order_side, _customer_side, _date_side, _payment_side, _review_side, _item_side)
     rows = _combine(*concurrently(shop.orders.sparkSession, [partial(side, shop, keyed) for side in sides]))
     return with_dense_id(rows.drop("order_id"), "id_sales", ["id_order", *ORDER_OF_COMBINATIONS])
 

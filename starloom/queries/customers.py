@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import customers
-from starloom.queries.shared_sql import BUYER_ORDERS_SQL, PURCHASE_MONTH_SQL, money_total_sql
+from starloom.queries.shared_sql import BUYER_ORDERS_SQL, PURCHASE_MONTH_SQL, STAR_TABLES_SQL, money_total_sql
 from starloom.sources.shop import read_shop, read_table
 
 
@@ -29,6 +29,17 @@ SELECT customer_unique_id, row_number() OVER person::INT AS version_no, customer
 FROM runs WINDOW person AS (PARTITION BY customer_unique_id ORDER BY valid_from)"""
 
 
+def customer_state_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders the customer dimension credits to a state that the buyer had left."""
+    return customers.state_attribution(read_shop(spark, folder))
+
+
+CUSTOMER_STATE_ATTRIBUTION_SQL = f"""WITH {BUYER_ORDERS_SQL}, {STAR_TABLES_SQL}
+SELECT k.customer_state AS dimension_state, o.customer_state AS order_state, count(*) AS order_count,
+       dimension_state IS DISTINCT FROM order_state AS misattributed
+FROM buyer_orders o JOIN keyed_customers k USING (customer_unique_id) GROUP BY dimension_state, order_state"""
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers buy again in the months after."""
     return customers.cohort_retention(read_shop(spark, folder))

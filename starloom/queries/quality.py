@@ -39,6 +39,15 @@ JOIN_KEYS = {
     "shop_customers": ["customer_unique_id"],
     "shop_orders": ["customer_id"],
 }
+DIMENSION_TEXTS = (
+    ("shop_products", "product_category_name"),
+    ("shop_customers", "customer_city"),
+    ("shop_customers", "customer_state"),
+    ("shop_orders", "order_status"),
+    ("shop_order_payments", "payment_type"),
+)
+# Items are left out, because a repeated item is a second unit of the same product.
+TABLES_WITHOUT_KEY = ("shop_customers", "shop_order_payments", "shop_order_reviews")
 REQUIRED_COLUMNS = {
     "shop_products": "product_category_name",
     "product_updates": "product_category_name",
@@ -189,6 +198,40 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer records, payments and reviews that were exported more than once, and so multiply the fact."""
+    return _per_table(spark, folder, TABLES_WITHOUT_KEY, partial(profiling.repeated_rows, position=POSITION))
+
+
+REPEATED_SOURCE_ROWS_SQL = union_sql(
+    f"""SELECT '{table}' AS table_name, min(src_ord) AS first_src_ord, max(src_ord) AS last_src_ord, count(*) AS copies
+        FROM {table} GROUP BY {contents} HAVING copies > 1"""
+    for table, contents in (
+        ("shop_customers", "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state"),
+        ("shop_order_payments", f"order_id, payment_type, payment_installments, {present_sql('payment_value')}"),
+        ("shop_order_reviews", "order_id, review_score, review_comment"),
+    )
+)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The stray spellings that split a category, city, state, status or payment type, each with the usual one."""
+    return union_all(
+        _labelled(profiling.spelling_variants(read_table(spark, folder, name), text), table_name=name, column_name=text)
+        for name, text in DIMENSION_TEXTS
+    )
+
+
+SPELLING_VARIANTS_SQL = union_sql(
+    f"""(SELECT '{table}' AS table_name, '{column}' AS column_name, spelling, row_count,
+                first(spelling) OVER (PARTITION BY lower(strip_accents(trim(spelling, ' ')))
+                                      ORDER BY row_count DESC, spelling) AS usual_spelling
+         FROM (SELECT {column} AS spelling, count(*) AS row_count FROM {table} GROUP BY ALL)
+         QUALIFY spelling <> usual_spelling)"""
+    for table, column in DIMENSION_TEXTS
+)
+
+
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The type of each column of the current CSV exports, judged on all of its values."""
     files, records = read_tables(spark, folder, "export_files", "export_records")
