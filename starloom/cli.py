@@ -14,6 +14,7 @@ from starloom.plans.etl import run_etl
 from starloom.queries import catalog
 from starloom.session import build_session
 from starloom.sources.csv_folder import CsvFolder
+from starloom.streaming.landing import RECIPES, start_job
 from starloom.warehouse.loader import LoadRejected, LoadReport
 
 
@@ -39,6 +40,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the whole result as Parquet; by default a few rows are shown")
     query.set_defaults(run=_query)
 
+    stream = commands.add_parser("stream", help="keep a table current while Parquet files land")
+    stream.add_argument("name", choices=sorted(RECIPES))
+    stream.add_argument("tables", help="folder of the shop's Parquet tables; those that arrive are folders of files")
+    stream.add_argument("target", help="folder for the job's tables and progress")
+    stream.add_argument("--interval", help='time between batches, such as "1 minute"; by default catch up and stop')
+    stream.set_defaults(run=_stream)
+
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(run=_list)
     return parser
 
@@ -74,6 +82,11 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    query = start_job(_session(arguments), arguments.name, arguments.tables, arguments.target, arguments.interval)
+    query.awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     purposes = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in catalog().items()}
     sys.stdout.write("".join(f"{name:<28}{purposes[name]}\n" for name in sorted(purposes)))

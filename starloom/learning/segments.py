@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.execution import materialize
+from starloom.execution import concurrently, materialize
 from starloom.plans.customers import purchase_totals
 from starloom.sources.shop import Shop
 
 TRAITS = ("recency_days", "order_count", "paid_total")
 
 
-def segment_customers(shop: Shop, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(shop: Shop, segments: int = 5, starts: int = 3) -> DataFrame:
     """``purchase_totals`` with each person's ``segment``, counted from 1.
 
     The segments come from k-means on the standardised logarithms of the three traits. Logarithms keep a
-    reseller from claiming a segment of their own.
+    reseller from claiming a segment of their own. K-means can settle on a poor answer, so the best of several
+    ``starts`` is taken.
     """
     persons = materialize(purchase_totals(shop))
     if persons.isEmpty():
@@ -26,5 +29,6 @@ def segment_customers(shop: Shop, segments: int = 5, seed: int = 0) -> DataFrame
     logs = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in TRAITS}
     points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(persons.withColumns(logs))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit, points) for seed in range(starts)]
+    model = min(concurrently(persons.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*persons.columns, F.expr("prediction + 1 AS segment"))

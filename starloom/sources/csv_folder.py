@@ -51,7 +51,7 @@ class CsvFolder:
             self.files[name] = entry
 
     def _is_export(self, entry: storage.Entry) -> bool:
-        if not entry.name.endswith(EXTENSION) or entry.name.startswith((".", "_")):
+        if not entry.name.endswith(EXTENSION) or entry.is_hidden:
             return False
         return not entry.is_folder or storage.holds_part_files(self.spark, entry.path)
 

@@ -54,7 +54,8 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str |
 def sift_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> Split:
     """Read like ``read_csv``, but set the unreadable records aside with their ``problem`` instead of failing."""
     parsed = _parse(scan_records(spark, paths), as_struct(schema))
-    rows = materialize(parsed.withColumn("record_text", F.expr("if(problem IS NULL, NULL, record_text)")))
+    evidence = F.when(F.isnotnull("problem"), F.make_valid_utf8("record_text"))
+    rows = materialize(parsed.withColumn("record_text", evidence))
     return Split(
         rows.where("problem IS NULL").select("row.*"),
         rows.where("problem IS NOT NULL").select("file_name", "problem", "record_text"),
@@ -106,6 +107,7 @@ def _parse(scan: CsvRecords, schema: StructType) -> DataFrame:
         .withColumns({f"value{slot}": try_typed(F.col(f"text{slot}"), field.dataType) for slot, field in slots.items()})
     )
     problem = F.coalesce(
+        F.when(~F.is_valid_utf8("record_text"), "not UTF-8"),
         F.when(F.isnull("fields"), "broken quoting"),
         F.when(F.size("fields") > _per_layout([len(header) for header in headers]), "surplus fields"),
         *(

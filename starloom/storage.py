@@ -18,6 +18,11 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith((".", "_"))
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

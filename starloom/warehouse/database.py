@@ -15,11 +15,12 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType
 
 from starloom import storage
 from starloom.errors import StorageError
-from starloom.operators.constraints import ColumnSpec, TableSpec, conform
+from starloom.operators.constraints import TableSpec, conform
+from starloom.warehouse.dialects import DERBY, STANDARD, foreign_key_clauses, travels_as_text
 
 # Pages and log buffers sized for bulk loads. Settings that the JVM already has are kept.
 EMBEDDED_SETTINGS = {
@@ -29,70 +30,9 @@ EMBEDDED_SETTINGS = {
     "derby.storage.checkpointInterval": "134217728",
     "derby.storage.indexStats.auto": "false",
 }
-LONGEST_TEXT = 32672
 SETTING_PREFIX = "spark.starloom.jdbc."
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """The limits in which databases differ. The SQL itself is standard."""
-
-    max_precision: int = 38
-    units_per_character: int = 1
-
-    def stored_type(self, column: ColumnSpec) -> DataType:
-        """The column's type, giving up decimal places rather than range where precision is short."""
-        declared = column.data_type
-        if isinstance(declared, DecimalType) and declared.precision > self.max_precision:
-            return DecimalType(self.max_precision, max(0, declared.scale - declared.precision + self.max_precision))
-        return declared
-
-    def sql_type(self, column: ColumnSpec) -> str:
-        stored = self.stored_type(column)
-        if column.database_type:
-            return column.database_type
-        if isinstance(stored, StringType):
-            return f"VARCHAR({column.max_length * self.units_per_character if column.max_length else LONGEST_TEXT})"
-        names = {TimestampNTZType(): "TIMESTAMP", DoubleType(): "DOUBLE PRECISION"}
-        return names.get(stored, stored.simpleString().upper())
-
-    def staged_value(self, column: ColumnSpec) -> str:
-        """The expression that reads a column of a staging table, where Spark quotes names and keeps text as CLOB."""
-        value = f'"{column.name}"'
-        if _travels_as_text(column) or isinstance(column.data_type, StringType):
-            value = f"CAST({value} AS VARCHAR({LONGEST_TEXT}))"
-        return f"CAST({value} AS {self.sql_type(column)})" if _travels_as_text(column) else value
-
-    def create_table(self, spec: TableSpec) -> str:
-        """The statement that creates a table with all of its constraints."""
-        parts = [
-            f"{column.name} {self.sql_type(column)}"
-            + (" NOT NULL" if column.required or column.name == spec.primary_key else "")
-            for column in spec.columns
-        ]
-        parts.append(f"PRIMARY KEY ({spec.primary_key})")
-        parts += [f"CONSTRAINT {name} {rule}" for name, rule in _foreign_keys(spec).items()]
-        return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
-
-
-STANDARD = Dialect()
-# Derby measures text in UTF-16 units, of which a character takes up to two. Its columns are declared wide
-# enough for that, and validation holds the text to its length in characters.
-DERBY = Dialect(max_precision=31, units_per_character=2)
-
-
-def _foreign_keys(spec: TableSpec) -> dict[str, str]:
-    return {
-        f"{spec.name}_{column.name}_fk": f"FOREIGN KEY ({column.name}) REFERENCES {column.parent.name} ({column.name})"
-        for column in spec.foreign_keys
-    }
-
-
-def _travels_as_text(column: ColumnSpec) -> bool:
-    """JDBC shifts times by the zone of each JVM that they pass through, which text is safe from."""
-    return bool(column.database_type) or isinstance(column.data_type, TimestampNTZType)
-
-
 def connection_settings(spark: SparkSession) -> dict[str, str]:
     """The session's ``spark.starloom.jdbc.*`` settings, without that prefix."""
     settings = spark.conf.getAll
@@ -164,7 +104,7 @@ class DatabaseWarehouse:
         key = spec.primary_key
         low, high = (int(self._value(f"SELECT {end}({key}) FROM {spec.name}") or 0) for end in ("MIN", "MAX"))
         selected = ", ".join(
-            f"CAST({column.name} AS VARCHAR(64)) AS {column.name}" if _travels_as_text(column) else column.name
+            f"CAST({column.name} AS VARCHAR(64)) AS {column.name}" if travels_as_text(column) else column.name
             for column in spec.columns
         )
         ranges = min(self.connections, high - low + 1)
@@ -174,7 +114,7 @@ class DatabaseWarehouse:
 
     def stage(self, spec: TableSpec, df: DataFrame) -> StagedRows:
         schema = StructType([StructField(column.name, self.dialect.stored_type(column)) for column in spec.columns])
-        as_text = {column.name: F.col(column.name).cast("string") for column in filter(_travels_as_text, spec.columns)}
+        as_text = {column.name: F.col(column.name).cast("string") for column in filter(travels_as_text, spec.columns)}
         rows = conform(df, schema).withColumns(as_text)
         staged = StagedRows(self, spec, f"staging_{uuid.uuid4().hex}", rows.count())
         with self._write_lock:
@@ -198,7 +138,7 @@ class DatabaseWarehouse:
         )
         # Checking a foreign key once per table is several times faster than once per row. The constraints are
         # lifted only inside this transaction, and only for the first load of a table created just now.
-        lifted = _foreign_keys(spec) if spec.name in self._fresh_tables else {}
+        lifted = foreign_key_clauses(spec) if spec.name in self._fresh_tables else {}
         self.execute(
             *(f"ALTER TABLE {spec.name} DROP CONSTRAINT {name}" for name in lifted),
             copy,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom import storage
-from starloom.errors import SchemaError
+from starloom.errors import SchemaError, StorageError
 from starloom.execution import materialize
 from starloom.functions.columns import as_struct, named
 from starloom.operators.cleaning import select_columns
@@ -60,6 +60,8 @@ class StoredTable:
         """Create the table if it is absent. An existing one keeps its own schema and rows."""
         if storage.exists(spark, f"{path}/{LOAD}=0"):
             return cls.open(spark, path)
+        if storage.exists(spark, path) and not all(entry.is_hidden for entry in storage.list_folder(spark, path)):
+            raise StorageError(f"{path} holds files, but is not a table of this kind")
         struct = as_struct(schema)
         if LOAD in struct.names:
             raise SchemaError(f"the column name {LOAD} is reserved")

@@ -121,10 +121,12 @@ def test_part_files_are_read_in_order_each_by_its_own_header(spark, tmp_path):
 
 def test_sifting_sets_bad_records_aside(spark, tmp_path):
     path = tmp_path / "file.csv"
-    path.write_text("a,b\n1,x\nten,y\n3,z,surplus\n4\n")
+    path.write_text("a,b\n1,x\nten,y\n3,z,surplus\n4\n5,são\n", encoding="latin-1")
     readable, unreadable = sift_csv(spark, [str(path)], "a int, b string")
     assert in_file_order(readable) == [(1, "x"), (4, None)]
-    assert bag(unreadable.drop("file_name")) == bag([("unreadable a", "ten,y"), ("surplus fields", "3,z,surplus")])
+    assert bag(unreadable.drop("file_name")) == bag(
+        [("unreadable a", "ten,y"), ("surplus fields", "3,z,surplus"), ("not UTF-8", "5,s\ufffdo")]
+    )
 
 
 def test_repeated_and_empty_header_names_are_made_distinct():

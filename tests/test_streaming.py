@@ -5,12 +5,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.cli import main
 from starloom.plans.audits import lost_rows
 from starloom.plans.dimensions import customer_dimension
 from starloom.plans.sales import sales_lineage
 from starloom.sources.shop import SCHEMAS, read_shop
 from starloom.streaming.csv_ingest import CsvIngest, arriving_files
 from starloom.streaming.customers import CustomerDimension
+from starloom.streaming.landing import start_job
 from starloom.streaming.orders import STATE_STORE_SETTING, DailyOrders, PaymentMatch
 from starloom.streaming.sales import ItemRouting, SalesAssembly
 from tests.helpers import bag, values
@@ -112,3 +114,20 @@ def test_csv_files_are_stored_once_and_bad_records_set_aside(spark, tmp_path):
     job.catch_up(files)
     assert bag(job.read()) == bag([(1037, "two\nlines"), (1, "rio"), (1, "rio"), (2, None), (None, "short")])
     assert values(job.quarantine.read(), "record_text") == ["far,x", "x,3,surplus"]
+
+
+def test_the_command_catches_up_and_a_running_job_takes_over(spark, tmp_path):
+    landing, target = tmp_path / "shop_orders.parquet", str(tmp_path / "target")
+    landing.mkdir()
+    write_table(landing / "early.parquet", "shop_orders", TABLES["shop_orders"][:10])
+    assert main(["stream", "daily_orders", str(tmp_path), target]) == 0
+    assert sum(values(DailyOrders(spark, target).read(), "order_count")) == 10
+
+    write_table(landing / "late.parquet", "shop_orders", TABLES["shop_orders"][10:])
+    query = start_job(spark, "daily_orders", str(tmp_path), target, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sum(values(DailyOrders(spark, target).read(), "order_count")) == len(TABLES["shop_orders"])

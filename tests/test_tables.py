@@ -20,6 +20,13 @@ def test_creating_again_leaves_schema_and_rows_alone(spark, table):
     assert bag(again.read()) == bag([(1, "a"), (2, None)])
 
 
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(StorageError, match="holds files"):
+        StoredTable.create(spark, str(tmp_path), "id bigint")
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_an_unknown_column_or_a_failing_task_adds_nothing(spark, table, tmp_path):
     with pytest.raises(SchemaError):
         table.append(frame(spark, "id int, colour string", [(1, "red")]))
