@@ -44,6 +44,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file at ``path``, which must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries directly in ``folder``, by name."""
     file_system, location = _resolve(spark, folder)
