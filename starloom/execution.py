@@ -24,7 +24,7 @@ from starloom.functions.columns import as_struct
 from starloom.storage import WorkFolder, literal_path
 
 MAX_CONCURRENT_JOBS = 10
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_SIDE_TABLE_BYTES = 16 * 1024 * 1024
 
 _scratch_roots: dict[tuple[str, str], WorkFolder] = {}
 _scratch_lock = Lock()
@@ -84,6 +84,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def materialize_steps(
+    df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], until: Callable[[DataFrame], bool] | None = None
+) -> DataFrame:
+    """Apply the ``steps`` in turn, or ``until`` a result is final, and ``materialize`` each result.
+
+    As soon as one is stored, the result before it and the step's own intermediate tables are removed.
+    """
+    latest: list[WorkFolder] = []
+    try:
+        for step in steps:
+            with scratch_scope():
+                made = _scoped_folders.get()
+                df = materialize(step(df))
+                latest, made[-1:] = made[-1:], latest
+            if until is not None and until(df):
+                break
+    finally:
+        if (scope := _scoped_folders.get()) is not None:
+            scope += latest
+    return df
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order.
 
@@ -106,17 +128,22 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _arrow_table(rows: Sequence[tuple], struct: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame over a few Python tuples. Going through Arrow spares it a Python worker."""
     struct = as_struct(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_arrow_table(rows, struct), struct)
 
 
 def side_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A ``local_table`` to join with: broadcast up to ``MAX_BROADCAST_ROWS`` rows, shuffled beyond."""
-    table = local_table(spark, rows, schema)
-    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
+    """A ``local_table`` to join with: broadcast up to ``MAX_SIDE_TABLE_BYTES``, shuffled beyond."""
+    struct = as_struct(schema)
+    content = _arrow_table(rows, struct)
+    table = spark.createDataFrame(content, struct)
+    return F.broadcast(table) if content.nbytes <= MAX_SIDE_TABLE_BYTES else table
 
 
 def union_all(frames: Iterable[DataFrame], fill_absent: bool = False) -> DataFrame:

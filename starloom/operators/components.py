@@ -7,20 +7,24 @@ and the number of edges never grows.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.execution import materialize
+from starloom.execution import materialize, materialize_steps
 from starloom.operators.joins import lookup
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Map each linked ``node`` to the least node of its ``component``, leaving out that node itself."""
     links = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
-    links = materialize(links.where("high <> low").distinct())
-    while not _only_stars(links):
-        links = materialize(_hand_down_lower(materialize(_hand_down_higher(links))))
-    return links.toDF("node", "component")
+    steps = chain([lambda rows: rows.where("high <> low").distinct()], repeat(_contract))
+    return materialize_steps(links, steps, until=_only_stars).toDF("node", "component")
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    return _hand_down_lower(materialize(_hand_down_higher(links).distinct()))
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
