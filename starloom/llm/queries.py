@@ -9,15 +9,29 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, packing, quality_rules
+from starloom.execution import materialize
+from starloom.llm import (
+    bpe,
+    embeddings,
+    html_extraction,
+    licenses,
+    minhash,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
 from starloom.llm.frames import on_all_cores, read_table
+from starloom.llm.pii import patterns
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+FOLDS = 5
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,6 +42,11 @@ def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFram
     return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
 
 
+def _held_out() -> Column:
+    """Whether a document is in the fold that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+
+
 def divergence_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and repetition counts, its distances from its language, and whether it is kept."""
     return quality_rules.apply_rules(_documents(spark, folder, "lang")).select("doc_id", *quality_rules.RESULTS)
@@ -53,3 +72,86 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The ``sequence_layout`` of all documents."""
     return sequence_layout(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. Of the labels, only the toxic ids and their share outside the held-out fold count."""
+    labels = read_table(spark, folder, "labels").where(~_held_out() & F.col("toxic").isin(0, 1))
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.fit(read_table(spark, folder, "documents").where(~_held_out()), labels.where("toxic = 1"), prior)
+    scored = toxicity.score(_documents(spark, folder), model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality_classifier.QualityModel:
+    """The text classifier, fitted on the folder's labelled documents outside the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return quality_classifier.fit(read_table(spark, folder, "documents"), labels)
+
+
+def document_site() -> tuple[Column, Column]:
+    """A document's host and section. Where its source is a name and not a URL, each language is a section."""
+    return quality_classifier.site_of(F.col("source"), default_section=F.col("lang"))
+
+
+def quality_posteriors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's own chance of being good, the priors of its site, its final score and whether it is kept."""
+    docs = _documents(spark, folder, "source", "lang")
+    scored = materialize(quality_classifier.with_text_chance(docs, quality_model(spark, folder)).drop("text"))
+    return quality_classifier.with_posterior(scored, *document_site()).select(
+        "doc_id", "kept", "score", "text_chance", "host_prior", "section_prior", _held_out().alias("held_out")
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one that stays."""
+    return minhash.find_near_duplicates(_documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near copies, its group, and whether it is the one that stays."""
+    return embeddings.find_near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans as ``kind:start:end``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    tagger = pii.self_trained_tagger(read_table(spark, folder, "documents"))
+    return pii.find_spans(_documents(spark, folder), tagger).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns.KINDS),
+        F.sha2(listed(of_kind(*patterns.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names one of the three main license families, all its labels, and the best confidence."""
+
+    def listed(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    families = F.filter("detections", lambda detection: detection["pinned"])
+    return licenses.scan(_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(families).cast("long").alias("n_base"),
+        F.array_min(families["first_word"]).alias("first_word"),
+        F.array_max(families["first_word"]).alias("last_word"),
+        listed(families).alias("base_labels"),
+        listed(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = on_all_cores(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    extracted = html_extraction.extract(pages, html_extraction.fit_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
