@@ -109,11 +109,11 @@ def _size(token: Token) -> int:
 
 
 def _without_insets(tokens: Sequence[Token]) -> list[Token]:
-    """Let each stretch of furniture cost only its first tag, so that a box in mid-article does not cut it in two."""
+    """Keep a box in mid-article from cutting it in two: furniture costs one tag, and nothing in a marked article."""
     return [
         token
         for before, token in zip([None, *tokens], tokens)
-        if token.zone != "furniture" or before is None or before.zone != "furniture"
+        if token.zone != "furniture" or before is None or before.zone not in ("furniture", "article")
     ]
 
 
@@ -121,9 +121,12 @@ def _count_features(pages: Iterable[str]) -> list[tuple]:
     inside, seen = Counter(), Counter()
     for page in pages:
         tokens = _without_insets(read_page(page))
-        marked = [place for place, token in enumerate(tokens) if token.zone == "article" and token.text.strip()]
-        for place, token in enumerate(tokens if marked else ()):
-            size, is_main = _size(token), marked[0] <= place <= marked[-1]
+        marked = [place for place, token in enumerate(tokens) if token.zone == "article"]
+        if not any(tokens[place].text.strip() for place in marked):
+            continue
+        for place, token in enumerate(tokens):
+            # The first and last marked tokens are the marking element's own tags, at which the main text ends.
+            size, is_main = _size(token), marked[0] < place < marked[-1] + (not token.is_tag)
             seen[token[:3]] += size
             inside[token[:3]] += size * (is_main or token.zone == "article")
             if token.zone != "furniture":
