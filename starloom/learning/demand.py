@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.execution import materialize
@@ -10,35 +10,43 @@ from starloom.plans.dimensions import purchase_date
 from starloom.plans.reports import CATEGORY, category_days
 from starloom.sources.shop import Shop
 
-# A day is an outage or a sale, and says nothing about ordinary demand, outside these multiples of the median.
+# A day is an outage or a sale, and says nothing about ordinary demand, outside these multiples of its season's median.
 ORDINARY_DAY = (0.2, 3.0)
-SHARE_HALF_LIFE_DAYS = 56
+SEASON_DAYS = 91
 
 
-def backtest_demand(shop: Shop, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
-    """Forecast the shop's last ``horizon_days`` from the days before, beside the ``units`` really sold.
+def backtest_demand(shop: Shop, horizon_days: int = 28, half_life_days: int = 56) -> DataFrame:
+    """Forecast the shop's last ``horizon_days`` from all days before, beside the ``units`` really sold.
 
-    A forecast is the shop's usual volume on that weekday, times its linear growth, times the category's recent
-    share. Weekday and growth are learned from all categories together, as most sell too little on their own.
+    A forecast is the shop's usual volume on that weekday, times its linear growth, times the category's share. In
+    all three, a day counts half as much as one ``half_life_days`` later. Weekday and growth are learned from all
+    categories together, as most sell too little on their own.
     """
     last_day = F.max(purchase_date())
     test_start = F.date_sub(last_day, horizon_days - 1)
-    first_day = F.least(F.greatest(F.date_sub(test_start, history_days), F.min(purchase_date())), test_start)
+    first_day = F.least(F.min(purchase_date()), test_start)
     day_no = F.datediff("purchase_date", shop.orders.agg(test_start).scalar())
     days = materialize(category_days(shop, first_day, last_day).drop("revenue").withColumn("day_no", day_no))
-    history = days.where("day_no < 0")
+    history = days.where("day_no < 0").withColumn("weight", F.expr(f"pow(2, day_no / {half_life_days})"))
 
-    totals = history.groupBy("day_no").agg(F.sum("units").alias("total"))
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}), sum(weight))"
+
+    totals = history.groupBy("day_no", "weight").agg(F.sum("units").alias("total"))
+    season = Window.partitionBy(F.floor(F.col("day_no") / SEASON_DAYS))
     ordinary = materialize(
-        totals.withColumn("median", totals.agg(F.median("total")).scalar()).where(
+        totals.withColumn("median", F.median("total").over(season)).where(
             f"median = 0 OR total BETWEEN {ORDINARY_DAY[0]} * median AND {ORDINARY_DAY[1]} * median"
         )
     )
     weekday = F.pmod("day_no", F.lit(7))
-    volumes = ordinary.groupBy(weekday.alias("weekday")).agg(F.avg("total").alias("volume"))
-    growth = "try_divide(regr_slope(total, day_no), avg(total))"
-    trend = ordinary.agg(F.expr(f"struct(avg(total) AS volume, avg(day_no) AS centre, {growth} AS growth)"))
-    recent_units = F.expr(f"sum(units * pow(2, day_no / {SHARE_HALF_LIFE_DAYS}))")
+    volume, centre = mean("total"), mean("day_no")
+    volumes = ordinary.groupBy(weekday.alias("weekday")).agg(F.expr(f"{volume} AS volume"))
+    covariance = f"{mean('total * day_no')} - {volume} * {centre}"
+    variance = f"greatest({mean('day_no * day_no')} - pow({centre}, 2), 1)"
+    growth = f"try_divide({covariance}, {variance} * {volume})"
+    trend = ordinary.agg(F.expr(f"struct({volume} AS volume, {centre} AS centre, {growth} AS growth)"))
+    recent_units = F.expr("sum(units * weight)")
     recent = history.groupBy(CATEGORY).agg(recent_units.alias("recent_units"))
 
     share = F.try_divide("recent_units", history.agg(recent_units).scalar())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import batched
 from operator import add
 
 import numpy as np
@@ -13,8 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starloom.errors import DataError
-from starloom.execution import materialize
+from starloom.execution import materialize, materialize_steps
 from starloom.functions.numbers import is_finite
 from starloom.learning.holdout import training_rows, with_holdout
 from starloom.operators.joins import lookup
@@ -22,10 +22,11 @@ from starloom.sources.shop import PRODUCT_LISTING_SIZES, PRODUCT_MEASURES
 
 CATEGORY = "product_category_name"
 WEIGHT, *SIZES = PRODUCT_MEASURES
-# Every task scores against the whole model, which holds one row per category.
-MAX_CATEGORIES = 10_000
+CATEGORIES_PER_PASS = 1024
 MIN_VARIANCE = 1e-3
-SUGGESTION = "struct<predicted_category: string, confidence: double>"
+INPUTS = [*PRODUCT_MEASURES, *PRODUCT_LISTING_SIZES]
+# The best category so far, its score, and the logarithm of the summed odds of all categories so far.
+LEADER = "struct<category: string, score: double, total: double>"
 # Keeps exp() of a predicted log weight finite and above zero.
 MAX_LOG_WEIGHT = 700.0
 
@@ -41,38 +42,50 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     The model is Gaussian naive Bayes on the logarithms of the measures and listing sizes, fitted in one
     aggregation. It is written out here because MLlib's needs every input, while most products without a category
     lack their listing sizes too: a missing input simply drops out of the likelihood.
+
+    The model stays in a table, so there may be any number of categories. Each pass over the products scores one
+    block of them.
     """
-    inputs = [*PRODUCT_MEASURES, *PRODUCT_LISTING_SIZES]
-    rows = products.select("product_id", CATEGORY, *(F.log(_positive(name)).alias(name) for name in inputs))
+    rows = products.select("product_id", CATEGORY, *(F.log(_positive(name)).alias(name) for name in INPUTS))
     rows = with_holdout(rows, "product_id", CATEGORY)
-    moments = [F.array(*map(moment, inputs)).alias(moment.__name__) for moment in (F.count, F.sum, F.var_pop)]
-    classes = training_rows(rows, CATEGORY).groupBy(CATEGORY).agg(F.count("*").alias("products"), *moments)
-    fitted = classes.orderBy(CATEGORY).take(MAX_CATEGORIES + 1)
-    if len(fitted) > MAX_CATEGORIES:
-        raise DataError(f"cannot choose among more than {MAX_CATEGORIES} categories")
-    suggestion = _classifier(fitted)(F.struct(*inputs)) if fitted else F.lit(None).cast(SUGGESTION)
-    return rows.withColumn("suggestion", suggestion).select("product_id", CATEGORY, "held_out", "suggestion.*")
-
-
-def _classifier(fitted: Sequence[Row]) -> Callable[[Column], Column]:
-    """The scoring function for categories with their own means and a shared variance per input."""
-    names = np.array([row[CATEGORY] for row in fitted], dtype=object)
-    priors = np.log([row["products"] for row in fitted])
-    counts, sums, variances = (
-        np.nan_to_num(np.array([row[moment] for row in fitted], dtype=float)) for moment in ("count", "sum", "var_pop")
+    moments = [F.array(*map(moment, INPUTS)).alias(moment.__name__) for moment in (F.count, F.avg, F.var_pop)]
+    classes = materialize(training_rows(rows, CATEGORY).groupBy(CATEGORY).agg(F.count("*").alias("products"), *moments))
+
+    def pooled(moment: str) -> Column:
+        weighted = (f"try_divide(sum(count[{n}] * {moment}[{n}]), sum(count[{n}]))" for n in range(len(INPUTS)))
+        return F.array(*map(F.expr, weighted))
+
+    usual, variance = np.nan_to_num(np.array(classes.agg(pooled("avg"), pooled("var_pop")).first(), dtype=float))
+    blocks = batched(classes.orderBy(CATEGORY).toLocalIterator(), CATEGORIES_PER_PASS)
+    passes = (partial(_challenge, block, usual, np.maximum(variance, MIN_VARIANCE)) for block in blocks)
+    return materialize_steps(rows.withColumn("leader", F.lit(None).cast(LEADER)), passes).selectExpr(
+        "product_id",
+        CATEGORY,
+        "held_out",
+        "leader.category AS predicted_category",
+        "exp(leader.score - leader.total) AS confidence",
     )
-    seen = np.maximum(counts.sum(axis=0), 1)
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), sums.sum(axis=0) / seen)
-    variance = np.maximum((counts * variances).sum(axis=0) / seen, MIN_VARIANCE)
 
-    @F.pandas_udf(SUGGESTION)
-    def classify(inputs: pd.DataFrame) -> pd.DataFrame:
+
+def _challenge(block: Sequence[Row], usual: np.ndarray, variance: np.ndarray, rows: DataFrame) -> DataFrame:
+    """Update each row's ``leader`` with categories that have their own means and a shared variance per input."""
+    names = np.array([row[CATEGORY] for row in block], dtype=object)
+    priors = np.log([row["products"] for row in block])
+    means = np.array([row["avg"] for row in block], dtype=float)
+    means = np.where(np.isnan(means), usual, means)
+
+    @F.pandas_udf(LEADER)
+    def new_leader(inputs: pd.DataFrame, leader: pd.DataFrame) -> pd.DataFrame:
         values = inputs.to_numpy(dtype=float)
         scores = priors + np.nan_to_num(values) @ (means / variance).T - ~np.isnan(values) @ (means**2 / variance).T / 2
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pd.DataFrame({"predicted_category": names[scores.argmax(axis=1)], "confidence": 1 / odds})
-
-    return classify
+        best = scores.max(axis=1)
+        total = best + np.log(np.exp(scores - best[:, None]).sum(axis=1))
+        old_best, old_total = leader[["score", "total"]].astype(float).fillna(-np.inf).to_numpy().T
+        category = np.where(best > old_best, names[scores.argmax(axis=1)], leader["category"])
+        merged = {"category": category, "score": np.maximum(best, old_best), "total": np.logaddexp(total, old_total)}
+        return pd.DataFrame(merged)
+
+    return rows.withColumn("leader", new_leader(F.struct(*INPUTS), "leader"))
 
 
 def estimate_weights(products: DataFrame) -> DataFrame:

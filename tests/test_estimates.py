@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.learning.demand import backtest_demand
-from starloom.learning.products import estimate_weights, suggest_categories
+from starloom.learning.products import INPUTS, estimate_weights, suggest_categories
 from starloom.learning.recommendations import PRIOR_ORDERS, recommend_products
 from starloom.learning.reviews import review_risk
 from starloom.learning.segments import TRAITS, segment_customers
@@ -103,6 +103,32 @@ def test_categories_beat_the_commonest_and_ignore_held_out_labels(shop):
     assert again.predicted_category.equals(rows.predicted_category) and np.allclose(again.confidence, rows.confidence)
 
 
+def test_any_number_of_categories_gives_every_product_a_prediction(spark):
+    inputs = [f"exp(id % 2 * 3) AS {name}" for name in INPUTS[1:]]
+    products = spark.range(10_001).selectExpr(
+        "concat(id, 'f') AS product_id", "string(id) AS product_category_name", f"exp(id / 20) AS {INPUTS[0]}", *inputs
+    )
+    rows = by_key(suggest_categories(products))
+    assert rows.predicted_category.equals(rows.product_category_name)
+    # The rivals are the two categories 0.1 away on the log scale, which may lie in other blocks.
+    assert rows.confidence.min() == pytest.approx(1 / (1 + 2 * math.exp(-5)))
+    assert np.isclose(rows.confidence, rows.confidence.min()).sum() == 10_001 - 4
+
+
+def test_items_of_any_age_count_toward_the_forecast(shop):
+    newest = shop.orders.agg(F.max("order_purchase_timestamp")).scalar()
+    recent = shop.orders.where(F.datediff(newest, "order_purchase_timestamp") <= 300)
+    without_old = replace(shop, order_items=shop.order_items.join(recent, "order_id", "left_semi"))
+    assert not np.allclose(*(by_key(backtest_demand(source)).forecast_units for source in (shop, without_old)))
+
+
+def test_a_review_is_low_if_the_first_valid_score_is_1_or_2(spark, odd_folder):
+    first_scores = """SELECT order_id, arg_min(review_score, r.src_ord) FILTER (review_score BETWEEN 1 AND 5) <= 2
+                      FROM shop_orders LEFT JOIN shop_order_reviews r USING (order_id) GROUP BY ALL"""
+    found = review_risk(read_shop(spark, odd_folder)).select("order_id", "is_low")
+    assert bag(found) == bag(fetch(odd_folder, first_scores))
+
+
 def test_weights_beat_the_median_and_ignore_held_out_weights(shop):
     rows = by_key(estimate_weights(shop.products))
     test, median = rows[rows.held_out], rows[~rows.held_out].known_weight_g.median()
