@@ -6,7 +6,6 @@ therefore fill a staging table in parallel, and the database copies that into th
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,8 +18,8 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom import storage
 from starloom.errors import StorageError
-from starloom.operators.constraints import TableSpec, conform
-from starloom.warehouse.dialects import DERBY, STANDARD, foreign_key_clauses, travels_as_text
+from starloom.operators.constraints import ColumnSpec, TableSpec, conform
+from starloom.warehouse.dialects import DERBY, STANDARD, staging_table, travels_as_text
 
 # Pages and log buffers sized for bulk loads. Settings that the JVM already has are kept.
 EMBEDDED_SETTINGS = {
@@ -93,7 +92,8 @@ class DatabaseWarehouse:
     def create_tables(self, specs: Sequence[TableSpec]) -> None:
         existing = self.table_names()
         absent = [spec for spec in specs if spec.name.lower() not in existing]
-        self.execute(*map(self.dialect.create_table, absent))
+        abandoned = [f"DROP TABLE {name}" for name in map(staging_table, specs) if name in existing]
+        self.execute(*abandoned, *map(self.dialect.create_table, absent))
         self._fresh_tables.update(spec.name for spec in absent)
 
     def is_empty(self, spec: TableSpec) -> bool:
@@ -116,7 +116,7 @@ class DatabaseWarehouse:
         schema = StructType([StructField(column.name, self.dialect.stored_type(column)) for column in spec.columns])
         as_text = {column.name: F.col(column.name).cast("string") for column in filter(travels_as_text, spec.columns)}
         rows = conform(df, schema).withColumns(as_text)
-        staged = StagedRows(self, spec, f"staging_{uuid.uuid4().hex}", rows.count())
+        staged = StagedRows(self, spec, staging_table(spec), rows.count())
         with self._write_lock:
             try:
                 writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
@@ -129,23 +129,19 @@ class DatabaseWarehouse:
     def publish(self, staged: StagedRows) -> None:
         """Copy a staging table into its target in one transaction."""
         spec = staged.spec
-        values = ", ".join(map(self.dialect.staged_value, spec.columns))
         # A task that is retried after its commit stages its rows twice. Keys are unique, so DISTINCT undoes that.
         retried = int(self._value(f"SELECT COUNT(*) FROM {staged.table}")) > staged.row_count
-        copy = (
-            f"INSERT INTO {spec.name} ({', '.join(spec.column_names)}) "
-            f"SELECT {'DISTINCT ' if retried else ''}{values} FROM {staged.table}"
-        )
-        # Checking a foreign key once per table is several times faster than once per row. The constraints are
-        # lifted only inside this transaction, and only for the first load of a table created just now.
-        lifted = foreign_key_clauses(spec) if spec.name in self._fresh_tables else {}
-        self.execute(
-            *(f"ALTER TABLE {spec.name} DROP CONSTRAINT {name}" for name in lifted),
-            copy,
-            *(f"ALTER TABLE {spec.name} ADD CONSTRAINT {name} {rule}" for name, rule in lifted.items()),
-        )
+        widen = [column for column in spec.columns if self._needs_more_units(column, staged.table)]
+        # Constraints are lifted only inside this transaction, and only for the first load of a table created just now.
+        self.execute(*self.dialect.copy_staged(spec, retried, spec.name in self._fresh_tables, widen))
         self._fresh_tables.discard(spec.name)
 
+    def _needs_more_units(self, column: ColumnSpec, table: str) -> bool:
+        """Whether validated text, which fits the column in characters, is longer as the database counts."""
+        if not column.max_length or travels_as_text(column) or self.dialect.units_per_character == 1:
+            return False
+        return int(self._value(f'SELECT MAX(LENGTH("{column.name}")) FROM {table}') or 0) > column.max_length
+
     def _value(self, query: str) -> str | None:
         with self._transaction() as connection:
             result = connection.createStatement().executeQuery(query)
