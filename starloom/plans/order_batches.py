@@ -37,8 +37,9 @@ class OrderStore:
         self.quarantine = StoredTable.create(spark, f"{folder}/unsound_orders", SCHEMAS["order_batches"])
 
     def start_from(self, orders: DataFrame) -> None:
-        """Store the orders of the first export, unless the store has been started before."""
-        self.orders.merge(orders.select(*(column.name for column in (*_ORDER, PURCHASE_TIMESTAMP))), load=1)
+        """Store those orders of the first export that are not stored yet. Any that a batch has brought is newer."""
+        exported = orders.select(*(column.name for column in (*_ORDER, PURCHASE_TIMESTAMP)))
+        self.orders.merge(exported.join(self.orders.read(), "order_id", "left_anti"))
 
     def merge(self, batches: DataFrame) -> None:
         """Add new orders and replace restated ones, setting unsound rows aside one by one.
@@ -47,7 +48,7 @@ class OrderStore:
         therefore be merged together, one by one, out of order or again.
         """
         unsound = breaks_rules(batches, CURRENT_ORDERS.columns)
-        self.quarantine.append(batches.where(unsound))
+        self.quarantine.append_absent(batches.where(unsound))
         newest = keep_last(batches.where(~unsound), "order_id", ["batch_no", POSITION])
         restated = self.orders.read().where("last_batch_no IS NOT NULL")
         versions = restated.select("order_id", "last_batch_no", "last_src_ord")

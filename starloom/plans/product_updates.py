@@ -39,7 +39,8 @@ class ProductStore:
         """Apply each product's newest update, all or nothing. Return the ``merge_action`` of those it changed.
 
         A stored product keeps its id, so stored facts stay valid, and new products get the next ids. Updates
-        without a product id or a category change nothing and go to the quarantine table.
+        without a product id or a category change nothing and go to the quarantine table. Merging the same updates
+        again changes neither table.
         """
         stored = self.dimension.read()
         offered = fill_and_cast(categorised(newest_updates(updates)), PRODUCT_MEASURES)
@@ -49,7 +50,7 @@ class ProductStore:
             .where(~F.col("before").eqNullSafe(F.struct(*ATTRIBUTES)))
             .drop("before")
         )
-        self.quarantine.append(updates.where("product_id IS NULL OR product_category_name IS NULL"))
+        self.quarantine.append_absent(updates.where("product_id IS NULL OR product_category_name IS NULL"))
         self.dimension.merge(with_next_ids(changes, "id_product", [POSITION], stored).drop(POSITION))
         return changes.selectExpr("product_id", "if(id_product IS NULL, 'inserted', 'updated') AS merge_action")
 

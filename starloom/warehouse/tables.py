@@ -7,7 +7,7 @@ This needs a file system with atomic folder renames, and one writer per table at
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom import storage
 from starloom.errors import SchemaError, StorageError
-from starloom.execution import materialize
+from starloom.execution import estimated_bytes, materialize
 from starloom.functions.columns import as_struct, named
 from starloom.operators.cleaning import select_columns
 from starloom.operators.constraints import conform
@@ -26,6 +26,7 @@ from starloom.operators.keys import keep_last
 LOAD = "load"
 DELETED = "is_deleted"
 SNAPSHOT_INTERVAL = 64
+CHANGES_ONLY = "_CHANGES_ONLY"
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,15 @@ class StagedFiles:
     folder: storage.WorkFolder
     destination: str
 
+    def filled_by(self, write: Callable[[str], None]) -> StagedFiles:
+        """Have ``write`` put the files in the folder. If it fails, none is left behind."""
+        try:
+            write(self.folder.path)
+        except Exception:
+            self.discard()
+            raise
+        return self
+
     def publish(self) -> None:
         storage.move(self.spark, self.folder.path, self.destination)
 
@@ -78,12 +88,12 @@ class StoredTable:
         return max(self.loads(), default=0) + 1
 
     def has_load(self, load: int) -> bool:
-        return storage.exists(self.spark, self._folder(load))
+        return storage.exists(self.spark, self.folder_of(load))
 
     def read(self, loads: Sequence[int] | None = None, with_load: bool = False) -> DataFrame:
         """The rows of the given loads, by default of all that are published now."""
         reader = self.spark.read.schema(StructType([*self.schema]).add(LOAD, "long")).option("basePath", self.path)
-        folders = [self.path] if loads is None else [self._folder(load) for load in loads or [0]]
+        folders = [self.path] if loads is None else [self.folder_of(load) for load in loads or [0]]
         rows = reader.parquet(*map(storage.literal_path, folders))
         return rows if with_load else rows.drop(LOAD)
 
@@ -91,20 +101,19 @@ class StoredTable:
         """Write ``df``, matched to the table's columns by name, where no reader sees it."""
         rows = conform(df, self.schema)
         number = self.next_load() if load is None else load
-        staged = StagedFiles(self.spark, storage.WorkFolder(self.spark, self.path, "_staging"), self._folder(number))
-        try:
-            rows.write.parquet(staged.folder.path)
-        except Exception:
-            staged.discard()
-            raise
-        return staged
+        staged = StagedFiles(self.spark, storage.WorkFolder(self.spark, self.path, "_staging"), self.folder_of(number))
+        return staged.filled_by(rows.write.parquet)
 
     def append(self, df: DataFrame, load: int | None = None) -> None:
         """Add all rows of ``df`` or none. Repeating a call with the same ``load`` number adds nothing."""
         if load is None or not self.has_load(load):
             self.stage(df, load).publish()
 
-    def _folder(self, load: int) -> str:
+    def append_absent(self, df: DataFrame) -> None:
+        """Add the distinct rows of ``df`` that are not stored yet, so that offering them again adds nothing."""
+        self.append(conform(df, self.schema).subtract(self.read()))
+
+    def folder_of(self, load: int) -> str:
         return f"{self.path}/{LOAD}={load}"
 
 
@@ -112,8 +121,9 @@ class KeyedTable:
     """A table with one row per key, null counting as a value.
 
     A merge appends only the rows that change, and ``read`` takes the newest version of each key. So that reads do
-    not slow down for ever, load 1 and every ``SNAPSHOT_INTERVAL``-th after it hold the whole table. Loads before the
-    latest such snapshot are no longer read.
+    not slow down for ever, every ``SNAPSHOT_INTERVAL``-th load after the first holds the whole table, provided that the
+    changes since the last such snapshot have grown to its size. Rewriting then costs no more than the changes did.
+    Loads before the latest snapshot are no longer read.
     """
 
     def __init__(self, log: StoredTable, key: Sequence[str]):
@@ -137,10 +147,17 @@ class KeyedTable:
         changes = rows.withColumn(DELETED, F.lit(False))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn(DELETED, F.lit(True)))
-        if load > 1 and _is_snapshot(load):
+        if self.has_load(load):
+            return
+        due = load > 1 and load % SNAPSHOT_INTERVAL == 1
+        whole = due and self._has_doubled()
+        if whole:
             changes = materialize(conform(changes, self.log.schema))
             changes = self._overlay(self.read().withColumn(DELETED, F.lit(False)), changes, changes)
-        self.log.append(changes, load)
+        staged = self.log.stage(changes, load)
+        if due and not whole:
+            storage.write_new_file(self.log.spark, f"{staged.folder.path}/{CHANGES_ONLY}", b"")
+        staged.publish()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. Later merges do not affect the returned DataFrame.
@@ -161,13 +178,17 @@ class KeyedTable:
             current = self._overlay(current, changes, newest)
         return current.drop(DELETED, LOAD)
 
-    def versions(self) -> DataFrame:
-        """The current rows among some outdated ones. This is a plain scan, for when a superset will do."""
-        return self.log.read(self._live_loads()).drop(DELETED)
+    def _has_doubled(self) -> bool:
+        loads = self._live_loads()
+        return estimated_bytes(self.log.read(loads[1:])) >= estimated_bytes(self.log.read(loads[:1]))
+
+    def _is_snapshot(self, load: int) -> bool:
+        marker = f"{self.log.folder_of(load)}/{CHANGES_ONLY}"
+        return load % SNAPSHOT_INTERVAL == 1 and not storage.exists(self.log.spark, marker)
 
     def _live_loads(self) -> list[int]:
         loads = self.log.loads()
-        snapshot = max(filter(_is_snapshot, loads), default=0)
+        snapshot = next(filter(self._is_snapshot, reversed(loads)), 0)
         return [load for load in loads if load >= snapshot]
 
     def _overlay(self, base: DataFrame, changed: DataFrame, newest: DataFrame) -> DataFrame:
@@ -176,7 +197,3 @@ class KeyedTable:
         same = [named(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
         untouched = base.join(select_columns(changed, self.key).toDF(*twins.values()), same, "left_anti")
         return untouched.unionByName(newest.where(f"NOT {DELETED}"))
-
-
-def _is_snapshot(load: int) -> bool:
-    return load % SNAPSHOT_INTERVAL == 1

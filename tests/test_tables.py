@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
 from starloom.errors import SchemaError, StorageError
@@ -71,3 +72,13 @@ def test_a_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark,
         assert bag(view) == bag(rows.items())
     assert bag(table.read(frame(spark, "k string", [None, "z"]))) == bag([(None, expected[None])])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"load=11", "load=12"}
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 2)
+    table = KeyedTable.create(spark, str(tmp_path), "id bigint", ["id"])
+    table.merge(spark.range(50_000))
+    for step in range(3):
+        table.merge(spark.range(0), withdrawn=spark.range(step, step + 1))
+    assert table.log.read([2, 3, 4]).count() == 3
+    assert table.read().agg(F.min("id"), F.count("*")).first() == (3, 49_997)

@@ -24,6 +24,7 @@ def test_product_ids_survive_a_merge_and_merging_again_changes_nothing(spark, od
     reopened = ProductStore(spark, str(tmp_path))
     assert reopened.merge(updates).isEmpty()
     assert bag(reopened.dimension.read()) == bag(merged)
+    assert bag(reopened.quarantine.read()) == refused
 
 
 def test_order_batches_may_be_merged_one_by_one_out_of_order_and_again(spark, odd_folder, tmp_path):
@@ -35,3 +36,14 @@ def test_order_batches_may_be_merged_one_by_one_out_of_order_and_again(spark, od
     assert_matches_sql(store.read(), ORDER_BATCH_MERGE_SQL, odd_folder)
     unsound = bag(store.quarantine.read())
     assert bag(batches.where("order_id IS NULL OR order_purchase_timestamp IS NULL")) < unsound < bag(batches)
+
+
+def test_the_first_export_may_follow_a_batch_and_a_retry_quarantines_nothing_twice(spark, odd_folder, tmp_path):
+    orders, batches = read_tables(spark, odd_folder, "shop_orders", "order_batches")
+    store = OrderStore(spark, str(tmp_path))
+    store.merge(batches)
+    store.start_from(orders)
+    unsound = bag(store.quarantine.read())
+    store.merge(batches)
+    assert unsound and bag(store.quarantine.read()) == unsound
+    assert_matches_sql(store.read(), ORDER_BATCH_MERGE_SQL, odd_folder)
