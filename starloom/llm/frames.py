@@ -32,18 +32,14 @@ def text_of(column: str) -> Column:
 
 
 def set_aside(df: DataFrame, **working: Column) -> DataFrame:
-    """Put the caller's columns in one struct, ``row``, where no working column can clash with them."""
-    return df.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
-
-
-def restore(df: DataFrame, results: Sequence[str]) -> DataFrame:
-    """Undo ``set_aside``, and add the working columns named in ``results``."""
-    taken = {name.lower() for name in df.schema["row"].dataType.names}
-    holder = "results"
-    while holder in taken:
-        holder += "_"
-    unpacked = df.select("row.*", F.struct(*results).alias(holder))
-    return unpacked.withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
+    """Add ``working`` columns, after renaming the caller's by their positions so that no name can clash."""
+    return df.select("*", *working.values()).toDF(*(f"aside_{place}" for place in range(len(df.columns))), *working)
+
+
+def restore(df: DataFrame, original: DataFrame, results: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``original`` that were ``set_aside``, and the working columns named in ``results``."""
+    names = enumerate(original.columns)
+    return df.select(*(F.col(f"aside_{n}").alias(name) for n, name in names if name.lower() not in results), *results)
 
 
 def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -39,7 +39,8 @@ def scan(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, text: st
     two signatures with one priority that match the same words, the earlier wins.
     """
     scanned = batch_function(docs.sparkSession, _Scanner(signatures), f"n_words bigint, detections array<{DETECTION}>")
-    return restore(set_aside(docs, found=scanned(text_of(text))).select("row", "found.*"), ["n_words", "detections"])
+    found = set_aside(docs, found=scanned(text_of(text))).select("*", "found.*")
+    return restore(found, docs, ["n_words", "detections"])
 
 
 def suppress_contained(matches: Iterable[Match], signatures: Sequence[Signature]) -> list[Match]:

@@ -33,7 +33,7 @@ from starloom.llm.batches import (
     raw_bytes,
     split_words,
 )
-from starloom.llm.frames import join_stored, set_aside, text_of
+from starloom.llm.frames import join_stored, restore, set_aside, text_of
 
 SYMBOL = np.dtype("<u2")
 BLOCK_ROWS = 2048
@@ -179,13 +179,13 @@ def drop_near_duplicates(
     verdicts = find_near_duplicates(docs, scheme, doc_id, text).where("doc_id IS NOT NULL")
     exceptions = verdicts.groupBy(F.col("doc_id").alias("id"), "kept").count().where("NOT kept OR count > 1")
     exceptions = materialize(exceptions.drop("count"))
-    rows = set_aside(docs, id=named(doc_id).cast("long"))
+    rows = set_aside(docs, id=named(doc_id).cast("long"), text=named(text), whole=F.to_json(F.struct("*")))
     kept, repeated = join_stored(rows, exceptions, "id", "left_anti"), exceptions.where("kept")
     if not repeated.isEmpty():
-        alike = Window.partitionBy("id", F.col("row")[text]).orderBy(F.to_json("row"))
+        alike = Window.partitionBy("id", "text").orderBy("whole")
         numbered = join_stored(rows, repeated, "id", "left_semi").withColumn("copy", F.row_number().over(alike))
         kept = kept.unionByName(numbered.where("copy = 1").drop("copy"))
-    return kept.select("row.*")
+    return restore(kept, docs)
 
 
 def hamming_components(signatures: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:

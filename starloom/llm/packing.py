@@ -119,7 +119,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "sequence_id": F.expr("first_sequence + (place - shorter - first_rank) div per_sequence"),
         "offset": F.expr("first_offset + (place - shorter - first_rank) % per_sequence * length"),
     }
-    return restore(placed.withColumns(results), list(results))
+    return restore(placed.withColumns(results), pieces, list(results))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

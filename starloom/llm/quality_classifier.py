@@ -142,7 +142,7 @@ def fit_site_priors(scored: DataFrame, host: Column, section: Column) -> SitePri
         .groupBy("host", "section")
         .agg(F.count("*").alias("size"), F.sum(chance).alias("good"))
     )
-    hosts = materialize(sections.groupBy("host").agg(F.sum("size").alias("host_size"), F.sum("good").alias("host_good")))
+    hosts = materialize(sections.groupBy("host").sum("size", "good").toDF("host", "host_size", "host_good"))
     corpus_share = hosts.agg(F.expr("(coalesce(sum(host_good), 0) + 1) / (coalesce(sum(host_size), 0) + 2)")).first()[0]
     host_strength = _strength(hosts, F.col("host_size"), F.col("host_good"), F.lit(corpus_share))
 
@@ -169,7 +169,7 @@ def with_posterior(scored: DataFrame, host: Column, section: Column) -> DataFram
     section_prior = _shrunk(F.col("size") - 1, F.col("good") - own, host_prior, priors.section_strength)
     odds = _odds(own) * _odds(section_prior) / _odds(corpus)
     results = {"host_prior": host_prior, "section_prior": section_prior, "score": odds / (1 + odds), "kept": odds >= 1}
-    return restore(rows.withColumns(results), list(results))
+    return restore(rows.withColumns(results), scored, list(results))
 
 
 def _site_keys(host: Column, section: Column) -> dict[str, Column]:

@@ -127,7 +127,7 @@ def apply_rules(
         return F.coalesce(F.col(distance) <= widened, F.lit(True))
 
     near = within("character_distance", rules.max_character_distance) & within("word_distance", rules.max_word_distance)
-    return restore(compared.withColumn("kept", ~F.col("base_failed") & near), RESULTS)
+    return restore(compared.withColumn("kept", ~F.col("base_failed") & near), docs, RESULTS)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:

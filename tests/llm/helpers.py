@@ -52,7 +52,7 @@ def documents(spark: SparkSession, texts: Sequence[str | None], lang: str | None
 
 def with_clashing(df: DataFrame, *names: str) -> DataFrame:
     """Add columns, all holding "mine", with the given names and those that operators use internally."""
-    return df.withColumns({name: F.lit("mine") for name in ("row", "results", "id", "words", "a.b", *names)})
+    return df.withColumns({name: F.lit("mine") for name in ("row", "aside_0", "id", "words", "a.b", *names)})
 
 
 def write_table(folder: Path, name: str, columns: dict[str, pa.Array]) -> str:

@@ -75,6 +75,7 @@ def test_judging_needs_neither_python_nor_a_shuffle_and_keeps_other_columns(spar
     assert not re.search("Python|Exchange", physical_plan(kept))
     assert sorted(kept.columns) == sorted({*docs.columns, *quality_rules.RESULTS})
     assert {(row.words, row.row, row["a.b"], row.kept) for row in kept.collect()} == {("mine", "mine", "mine", True)}
+    assert len(kept.select("doc_id", "lang", "n_words").collect()) == len(CLEAN)
 
 
 def test_no_rows(spark):
