@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from starloom.execution import materialize_steps
 from starloom.llm import minhash, pii, quality_classifier, quality_rules, queries
-from starloom.llm.frames import on_all_cores, read_table, set_aside
+from starloom.llm.frames import on_all_cores, read_table, restore, set_aside
 
 
 def _judged_on(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns beside the whole ``row``, so that a verdict cannot overwrite a column of the documents."""
+    """Copies of the named columns, with the documents' own set aside where no verdict can overwrite one."""
     return set_aside(on_all_cores(docs), **{name: F.col(name) for name in names})
 
 
@@ -24,12 +24,12 @@ def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that the quality classifier rejects, given their text and their site."""
     rows = _judged_on(docs, "text", "source", "lang")
     scored = quality_classifier.with_text_chance(rows, queries.quality_model(spark, sf_dir))
-    return quality_classifier.with_posterior(scored, *queries.document_site()).where("kept").select("row.*")
+    return restore(quality_classifier.with_posterior(scored, *queries.document_site()).where("kept"), docs)
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or too unlike their language."""
-    return quality_rules.apply_rules(_judged_on(docs, "text", "lang")).where("kept").select("row.*")
+    return restore(quality_rules.apply_rules(_judged_on(docs, "text", "lang")).where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count ``n_chars`` anew."""
-    return pii.redact(on_all_cores(docs), pii.self_trained_tagger(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    redacted = pii.redact(on_all_cores(docs), pii.self_trained_tagger(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
