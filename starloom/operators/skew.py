@@ -105,9 +105,12 @@ def salt(sides: Sequence[Side], index: int, key: str, unmatched: Collection[Labe
     """The rows of one side of a join, each in every ``_cell`` where it has to meet the other sides.
 
     A hot value gets a grid with one axis per side, as long as that side's slices. A row takes one place on its own
-    axis, by a hash of the row so that a retried task chooses alike, and is copied along the others. Any choice of one
-    row per side then meets in exactly one cell. Other values have the single cell 0. ``_spread`` has a bit set for
-    each side that is cut into several slices. Values known to stay ``unmatched`` are spread but not copied.
+    axis and is copied along the others. Any choice of one row per side then meets in exactly one cell. Other values
+    have the single cell 0. ``_spread`` has a bit set for each side that is cut into several slices. Values known to
+    stay ``unmatched`` are spread but not copied.
+
+    Places are dealt in turn, so that identical rows part too. Each task first sorts its hot rows, which makes a retry
+    deal them alike in whatever order it receives them.
     """
     plan = []
     for value in {value for side in sides for value in side.hot}:
@@ -118,10 +121,15 @@ def salt(sides: Sequence[Side], index: int, key: str, unmatched: Collection[Labe
     df = sides[index].rows
     schema = "_value string, _slices bigint, _stride bigint, _copies bigint, _spread int"
     own_columns = [named(name) for name in df.columns]
-    place = F.pmod(F.hash(*own_columns), F.col("_slices"))
-    cell = (F.expr("_copy div _stride * _slices") + place) * F.col("_stride") + F.expr("pmod(_copy, _stride)")
+    planned = df.join(side_table(df.sparkSession, plan, schema), _label(key).eqNullSafe(F.col("_value")), "left")
+    place = F.lit(0)
+    if sides[index].hot:
+        hot_row = F.when(F.col("_slices") > 1, F.struct(*own_columns))
+        planned = planned.sortWithinPartitions(F.xxhash64(hot_row), hot_row)
+        place = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.col("_slices"))
+    cell = F.expr("(_copy div _stride * _slices + _place) * _stride + pmod(_copy, _stride)")
     return (
-        df.join(side_table(df.sparkSession, plan, schema), _label(key).eqNullSafe(F.col("_value")), "left")
+        planned.withColumn("_place", place)
         .withColumn("_copy", F.expr("explode(sequence(0L, coalesce(_copies, 1) - 1))"))
         .select(
             *own_columns,

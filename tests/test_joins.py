@@ -61,8 +61,9 @@ def test_a_chain_of_left_joins_shuffles_each_side_once(cluster_like):
 @pytest.mark.parametrize(
     "join", [lambda rows, table: lookup(rows, table, "k"), lambda rows, table: expand_details(table, rows, "k")]
 )
-def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(cluster_like, join):
-    rows = cluster_like.range(30_000).selectExpr("if(id < 10000, 0, id) AS k", "id")
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "identical rows"])
+def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(cluster_like, join, payload):
+    rows = cluster_like.range(30_000).selectExpr("if(id < 10000, 0, id) AS k", f"{payload} AS id")
     table = cluster_like.range(30_000).selectExpr("id AS k", "id AS v").where("k = 0 OR k >= 10000")
     with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "200"}):
         tasks = join(rows, table).groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("v"))
