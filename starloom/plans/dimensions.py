@@ -78,17 +78,21 @@ def order_dimension(orders: DataFrame) -> DataFrame:
     return with_surrogate_key(rows, "id_order", "order_id", [POSITION], nullable=False).drop(POSITION)
 
 
+def dated_purchases(orders: DataFrame) -> DataFrame:
+    """Each order's purchase time and day. An order without one is an error."""
+    undated = missing_rows(orders, "order_purchase_timestamp").count()
+    if undated:
+        raise DataError(f"order_purchase_timestamp must be present, but is null in {undated} row(s)")
+    return orders.select("order_id", POSITION, "order_purchase_timestamp", purchase_date())
+
+
 def order_date_dimension(orders: DataFrame) -> DataFrame:
     """One row per order with the parts of its purchase time. An order without one is an error.
 
     Ids follow the calendar, and source order within a day. A day without orders uses up one id, which
     ``days_without_sales`` holds.
     """
-    undated = missing_rows(orders, "order_purchase_timestamp").count()
-    if undated:
-        raise DataError(f"order_purchase_timestamp must be present, but is null in {undated} row(s)")
-    purchases = orders.select("order_id", POSITION, "order_purchase_timestamp", purchase_date())
-    entries = fill_calendar_gaps(purchases, "purchase_date")
+    entries = fill_calendar_gaps(dated_purchases(orders), "purchase_date")
     entries = with_dense_id(entries, "orders_date_id", ["purchase_date", POSITION])
     dated = drop_missing_rows(entries, "order_purchase_timestamp").drop(POSITION, "purchase_date")
     return split_timestamp(dated, "order_purchase_timestamp", "order_purchase")
