@@ -9,12 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from starloom.errors import StarloomError
-from starloom.plans.etl import run_etl
+from starloom.errors import StarloomError, data_errors
+from starloom.functions.csv_text import CsvStyle
+from starloom.plans.etl import dump_shop, read_exports, run_etl
 from starloom.queries import catalog
 from starloom.session import build_session
 from starloom.sources.csv_folder import CsvFolder
 from starloom.streaming.landing import RECIPES, start_job
+from starloom.warehouse.dump import DumpWarehouse
 from starloom.warehouse.loader import LoadRejected, LoadReport
 
 
@@ -23,15 +25,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set one")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="build the star schema from a folder of CSV exports and load it")
-    load.add_argument("exports", help="folder of CSV files")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("exports", help="folder of CSV files")
+    reading.add_argument("--keep-blank-lines", action="store_true", help="take a blank line for a record of nulls")
+    reading.add_argument("--decimal-integers", action="store_true", help="accept whole numbers written like 4.0")
+    reading.add_argument("--timestamp-pattern", help='layout of the timestamps, such as "dd/MM/yyyy HH:mm:ss"')
+    reading.add_argument("--skip-hidden", action="store_true", help="pass over files whose names start with . or _")
+
+    load = commands.add_parser("load", parents=[reading], help="build the star schema from CSV exports and load it")
     load.add_argument("target", help="folder of a Parquet warehouse, or JDBC URL of a database")
     load.add_argument("--resume", action="store_true", help="finish an interrupted load of the same exports")
-    load.add_argument("--skip-blank-lines", action="store_true", help="do not take an empty line for a record")
     load.set_defaults(run=_load)
 
-    describe = commands.add_parser("describe", help="count the columns, rows and missing cells of each CSV export")
-    describe.add_argument("exports", help="folder of CSV files")
+    dump = commands.add_parser("dump", parents=[reading], help="write the star schema as PostgreSQL bulk-load files")
+    dump.add_argument("target", help="new folder for the files and their psql script")
+    dump.set_defaults(run=_dump)
+
+    describe = commands.add_parser("describe", parents=[reading], help="count each export's columns, rows and gaps")
     describe.set_defaults(run=_describe)
 
     query = commands.add_parser("query", help="run one ready-made job on a folder of Parquet tables")
@@ -60,8 +70,17 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
 
+def _reading_options(arguments: argparse.Namespace) -> dict:
+    style = CsvStyle(not arguments.keep_blank_lines, arguments.decimal_integers, arguments.timestamp_pattern)
+    return {"style": style, "skip_hidden": arguments.skip_hidden}
+
+
+def _exports(arguments: argparse.Namespace) -> CsvFolder:
+    return CsvFolder(_session(arguments), arguments.exports, **_reading_options(arguments))
+
+
 def _load(arguments: argparse.Namespace) -> None:
-    options = {"resume": arguments.resume, "skip_blank_lines": arguments.skip_blank_lines}
+    options = {"resume": arguments.resume, **_reading_options(arguments)}
     try:
         _print_report(run_etl(_session(arguments), arguments.exports, arguments.target, **options))
     except LoadRejected as rejection:
@@ -69,8 +88,16 @@ def _load(arguments: argparse.Namespace) -> None:
         raise
 
 
+def _dump(arguments: argparse.Namespace) -> None:
+    with data_errors():
+        report = dump_shop(read_exports(_exports(arguments)), DumpWarehouse(_session(arguments), arguments.target))
+    _print_report(report)
+    if report.rejected:
+        raise LoadRejected(report)
+
+
 def _describe(arguments: argparse.Namespace) -> None:
-    folder = CsvFolder(_session(arguments), arguments.exports)
+    folder = _exports(arguments)
     folder.summary().orderBy("table_name").show(len(folder.files), truncate=False)
 
 

@@ -6,11 +6,13 @@ backslash is ordinary text.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, TimestampNTZType
 
-from starloom.functions.dates import ISO_LAYOUTS, try_timestamp
+from starloom.functions.dates import ISO_LAYOUTS, try_pattern, try_timestamp
 
 # Field contents, quoted or not, that stand for a missing value.
 MISSING_TOKENS = (
@@ -20,12 +22,46 @@ MISSING_TOKENS = (
 INFERRED_TYPES = ("bigint", "double", "string")
 
 # The quantifiers are possessive, so that matching needs neither backtracking nor stack on long text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+@dataclass(frozen=True)
+class CsvStyle:
+    """The ways in which exports differ.
+
+    ``decimal_integers`` accepts a whole number written like ``4.0``. ``timestamp_pattern`` is a Spark datetime
+    pattern, such as ``dd/MM/yyyy HH:mm:ss``; without one, timestamps are written year first.
+    """
+
+    skip_blank_lines: bool = True
+    decimal_integers: bool = False
+    timestamp_pattern: str | None = None
+
+
+def is_blank(record: Column) -> Column:
+    """Whether a record is empty or holds only spaces and tabs."""
+    return (record < "!") & record.rlike(r"\A[ \t]*+\z")
+
+
+def opens_field(line: Column) -> Column:
+    """Whether a record that starts with this line is in a quoted field at the line's end."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def continues_field(line: Column) -> Column:
+    """Whether a line that starts in a quoted field is well formed and also ends in one."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+"{_QUOTED_TEXT})?\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line that starts in a quoted field is well formed and ends the record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields as an array, still in their quotes; null if its quoting is broken."""
     plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
@@ -60,12 +96,15 @@ def inferred_type(widest_rank: Column, has_records: Column) -> Column:
     return F.lit(list(INFERRED_TYPES))[F.coalesce(widest_rank, F.when(has_records, 1).otherwise(2))]
 
 
-def try_typed(text: Column, data_type: DataType) -> Column:
+def try_typed(text: Column, data_type: DataType, style: CsvStyle = CsvStyle()) -> Column:
     """The value that ``text`` spells, or null if it is not one of that type."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, TimestampNTZType):
-        return try_timestamp(text, ISO_LAYOUTS)
+        pattern = style.timestamp_pattern
+        return try_pattern(text, pattern) if pattern else try_timestamp(text, ISO_LAYOUTS)
+    if isinstance(data_type, IntegralType) and style.decimal_integers:
+        text = F.regexp_replace(text, r"(?<=[0-9])\.0*+ *+\z", "")
     if isinstance(data_type, FractionalType):
         # A bare cast would also accept Java's literals, such as 5d and 0x1p3.
         text = F.when(text.rlike(rf"\A *+[+-]?(?:{_DECIMAL}|(?i:inf|infinity)) *+\z"), text)

@@ -20,6 +20,13 @@ def try_timestamp(text: Column, layout: str = EXACT_LAYOUT) -> Column:
     return F.when(text.rlike(layout), text.try_cast("timestamp_ntz"))
 
 
+def try_pattern(text: Column, pattern: str) -> Column:
+    """The timestamp that ``text`` spells in a Spark datetime ``pattern``, or null."""
+    # try_to_timestamp would pass through the session time zone; the JSON parser has a zone-free mode.
+    document = F.to_json(F.struct(text.alias("moment")))
+    return F.from_json(document, "moment timestamp_ntz", {"timestampNTZFormat": pattern})["moment"]
+
+
 def time_of_day(timestamp: Column, fraction: bool = False) -> Column:
     """The time as HH:mm:ss, followed by any fraction of a second if ``fraction`` is set."""
     time = F.substring_index(timestamp.cast("string"), " ", -1)

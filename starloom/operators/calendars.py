@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.execution import materialize
 from starloom.functions.columns import named, require_columns
-from starloom.functions.dates import time_of_day, try_timestamp, year_end, year_start
+from starloom.functions.dates import time_of_day, try_pattern, try_timestamp, year_end, year_start
 
 
 def parse_timestamps(
@@ -19,19 +20,13 @@ def parse_timestamps(
     """
     require_columns(df, column)
     text = named(column)
-    parsed = try_timestamp(text) if pattern is None else _try_pattern(text, pattern)
+    parsed = try_timestamp(text) if pattern is None else try_pattern(text, pattern)
     if strict:
         refusal = F.raise_error(F.concat(F.lit(f"{column} is not a timestamp: "), text))
         parsed = F.when(text.isNotNull(), F.coalesce(parsed, refusal))
     return df.withColumn(name, parsed)
 
 
-def _try_pattern(text: Column, pattern: str) -> Column:
-    # try_to_timestamp would pass through the session time zone; the JSON parser has a zone-free mode.
-    document = F.to_json(F.struct(text.alias("moment")))
-    return F.from_json(document, "moment timestamp_ntz", {"timestampNTZFormat": pattern})["moment"]
-
-
 def with_date_parts(df: DataFrame, column: str, day: str, month: str, year: str) -> DataFrame:
     """Add the day of the month, the month and the year of a date column, under the given names."""
     require_columns(df, column)
@@ -67,6 +62,6 @@ def fill_calendar_gaps(events: DataFrame, column: str) -> DataFrame:
     Only the distinct days are joined to the calendar. The events themselves are not shuffled, so a
     busy day costs nothing extra.
     """
-    busy_days = events.select(named(column)).distinct()
+    busy_days = materialize(events.select(named(column)).distinct())
     empty_days = whole_year_calendar(busy_days, column).join(busy_days, column, "left_anti")
     return events.unionByName(empty_days, allowMissingColumns=True)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.execution import local_table, scratch_path, scratch_scope
+from starloom.execution import local_table, scratch_path, scratch_scope, union_all
+from starloom.operators.constraints import ColumnSpec
 from starloom.plans.dimensions import customer_dimension
-from starloom.plans.etl import load_and_summarize, stored_summary
+from starloom.plans.etl import dump_shop, load_and_summarize, stored_summary
 from starloom.plans.order_batches import RECEIVED_ORDERS
-from starloom.plans.schema import DIM_CUSTOMERS, STAR_TABLES
+from starloom.plans.schema import AMOUNT, DIM_CUSTOMERS, PURCHASE_TIMESTAMP, STAR_TABLES
 from starloom.plans.star import build_star, declared_columns
 from starloom.queries.shared_sql import PARSED_PURCHASE_SQL, STAR_TABLES_SQL, union_sql
 from starloom.sources.shop import POSITION, PRODUCT_MEASURES, read_shop, read_table, read_tables
 from starloom.warehouse.batches import append_batches
 from starloom.warehouse.database import DatabaseWarehouse
+from starloom.warehouse.dump import DumpWarehouse
 from starloom.warehouse.loader import load_tables
 from starloom.warehouse.parquet import ParquetWarehouse
 from starloom.warehouse.tables import StoredTable
@@ -85,6 +87,33 @@ def warehouse_load_database(spark: SparkSession, folder: str) -> DataFrame:
 WAREHOUSE_LOAD_DATABASE_SQL = f"WITH {LOAD_OUTCOMES_SQL} SELECT table_name, status, stored_rows, id_sum FROM outcomes"
 
 
+def warehouse_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star schema as PostgreSQL bulk-load files with their script, and read the files' lines back."""
+    dump = DumpWarehouse(spark, scratch_path(spark, "dump"))
+    dump_shop(read_shop(spark, folder), dump)
+    lines = union_all(dump.lines(spec).withColumn("table_name", F.lit(spec.name)) for spec in STAR_TABLES)
+    return lines.select("table_name", F.substring_index("line", "\t", 1).cast("bigint").alias("row_id"), "line")
+
+
+def _dumped_sql(column: ColumnSpec) -> str:
+    text = f"{column.name}::VARCHAR"
+    if column.data_type == AMOUNT:
+        text = f"rtrim(rtrim(try_cast({text} AS DECIMAL(38,18))::VARCHAR, '0'), '.')"
+    elif column == PURCHASE_TIMESTAMP:
+        text = f"strftime({column.name}, '%Y-%m-%d %H:%M:%S.%f')"
+    for code, letter in ((92, "\\"), (9, "t"), (10, "n"), (13, "r")):
+        text = f"replace({text}, chr({code}), '\\{letter}')"
+    return rf"coalesce({text}, '\N')"
+
+
+WAREHOUSE_DUMP_SQL = f"WITH {LOAD_OUTCOMES_SQL} " + union_sql(
+    f"""SELECT '{spec.name}' AS table_name, {spec.primary_key} AS row_id,
+               concat_ws(chr(9), {", ".join(map(_dumped_sql, spec.columns))}) AS line
+        FROM {spec.name} WHERE (SELECT status FROM outcomes WHERE table_name = '{spec.name}') = 'loaded'"""
+    for spec in STAR_TABLES
+)
+
+
 def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load the same star schema twice, and show that the primary keys refuse the second load."""
     target = scratch_path(spark, "warehouse")

@@ -127,7 +127,7 @@ keyed_products AS (
 
 _FIELD_SQL = r'("([^"]|"")*"|[^",\r\n]*)'
 
-_MISSING_SQL = """'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
+MISSING_SQL = """'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
     'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"""
 
 
@@ -143,6 +143,6 @@ EXPORT_CELLS_SQL = f"""headers AS (
     FROM export_files WHERE file_name LIKE '%.csv' AND file_name NOT LIKE '%/%'
 ), records AS (
     SELECT src_ord, file_name, names,
-           [CASE WHEN cell NOT IN ({_MISSING_SQL}) THEN cell END FOR cell IN {fields_sql("record_text")}] AS cells
-    FROM export_records JOIN headers USING (file_name)
+           [CASE WHEN cell NOT IN ({MISSING_SQL}) THEN cell END FOR cell IN {fields_sql("record_text")}] AS cells
+    FROM export_records JOIN headers USING (file_name) WHERE trim(record_text, ' ' || chr(9)) <> ''
 )"""

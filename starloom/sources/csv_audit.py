@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_text import field_value, inferred_type, split_fields, type_rank, unquote
+from starloom.functions.csv_text import field_value, inferred_type, is_blank, split_fields, type_rank, unquote
 from starloom.operators.joins import lookup
 from starloom.sources.csv_folder import EXTENSION
 
@@ -40,11 +40,11 @@ def malformed_records(files: DataFrame, records: DataFrame) -> DataFrame:
 def column_types(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per header column, with its ``present_count`` and the ``inferred_type`` of all its values.
 
-    A record with broken quoting or surplus fields fails the job, as it would fail a read.
+    As in a read, blank lines are no records, and broken quoting or surplus fields fail the job.
     """
     checked = "if(array_size(fields) <= width, fields, raise_error('malformed record in ' || file_name))"
     values = (
-        _with_fields(files, records)
+        _with_fields(files, records.where(~is_blank(F.col("record_text"))))
         .selectExpr("file_name", f"posexplode({checked}) AS (position, field)")
         .withColumn("value", field_value(F.col("field")))
         .groupBy("file_name", "position")

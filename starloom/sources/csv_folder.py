@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from starloom import storage
 from starloom.errors import SchemaError
-from starloom.execution import concurrently, local_table, union_all
+from starloom.execution import concurrently, local_table, scratch_path, union_all
 from starloom.functions.columns import named
+from starloom.functions.csv_text import CsvStyle
 from starloom.sources.csv_tables import read_csv
 from starloom.sources.shop import POSITION
 
@@ -37,12 +38,13 @@ def table_name(file_name: str) -> str:
 class CsvFolder:
     """The ``.csv`` files directly in a folder, by table name. Nothing is read until a table is asked for.
 
-    An export that was written in parallel may be a folder of part files under the same name. Hidden files,
-    whose names start with a dot or an underscore, are passed over as everywhere in Spark.
+    An export that was written in parallel may be a folder of part files under the same name. Spark cannot read a
+    file whose name starts with a dot or an underscore, so such a one is first copied to ``spark.checkpoint.dir``,
+    unless ``skip_hidden`` says to pass over it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, skip_blank_lines: bool = False):
-        self.spark, self.folder, self.skip_blank_lines = spark, folder, skip_blank_lines
+    def __init__(self, spark: SparkSession, folder: str, style: CsvStyle = CsvStyle(), skip_hidden: bool = False):
+        self.spark, self.folder, self.style, self.skip_hidden = spark, folder, style, skip_hidden
         self.files: dict[str, storage.Entry] = {}
         for entry in filter(self._is_export, storage.list_folder(spark, folder)):
             name = table_name(entry.name)
@@ -51,7 +53,7 @@ class CsvFolder:
             self.files[name] = entry
 
     def _is_export(self, entry: storage.Entry) -> bool:
-        if not entry.name.endswith(EXTENSION) or entry.is_hidden:
+        if not entry.name.endswith(EXTENSION) or (self.skip_hidden and entry.is_hidden):
             return False
         return not entry.is_folder or storage.holds_part_files(self.spark, entry.path)
 
@@ -59,8 +61,12 @@ class CsvFolder:
         """One table; see ``read_csv``."""
         if name not in self.files:
             raise SchemaError(f"{self.folder} has no file for the table {name}")
-        path = self.files[name].path
-        return read_csv(self.spark, path, schema, infer_types=infer_types, skip_blank_lines=self.skip_blank_lines)
+        entry = self.files[name]
+        path = entry.path
+        if entry.is_hidden:
+            path = f"{scratch_path(self.spark, 'export')}/copy-of-{entry.name}"
+            storage.copy(self.spark, entry.path, path)
+        return read_csv(self.spark, path, schema, infer_types=infer_types, style=self.style)
 
     def read_all(
         self, schemas: Mapping[str, StructType | str] | None = None, infer_types: bool = True

@@ -1,28 +1,29 @@
 """Cutting CSV files into ordered records, in parallel.
 
-Spark's CSV source either splits a file across tasks or honours line breaks in quoted fields, never both, and
-it does not tell a record's position. Here the file is read as lines, which any number of tasks can share. A
-line starts inside a quoted field exactly if an odd number of quotes precede it, so a count per file split is
-all that a task needs to know about the text before its own.
+Spark's CSV source either splits a file across tasks or honours line breaks in quoted fields, never both, and it does
+not tell a record's position. Here a file is read as lines, which any number of tasks can share. A first scan reduces
+each file split to its number of lines and its few lines with an odd number of quotes. A record spans several lines
+only from one of those that opens a quoted field to the next, which must close it. Any other line is a record by
+itself, so a stray quote spoils one record at most.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.errors import DataError
-from starloom.execution import materialize, side_table
+from starloom.errors import SchemaError
+from starloom.execution import materialize
+from starloom.functions.csv_text import closes_field, continues_field, opens_field
+from starloom.session import frozen_copy
 from starloom.storage import literal_path
 
-# A quote that stays open for longer than this was never meant to open a field.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
-
-_PLACEMENT = "file_name string, split bigint, shift bigint, odd_before bigint, layout int"
+MAX_HEADER_CHARACTERS = 1_000_000
+# The placements of this many splits take about 50 MB. Splits of 128 MB make that 130 TB of text.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 class CsvRecords(NamedTuple):
@@ -37,71 +38,131 @@ class CsvRecords(NamedTuple):
 
 
 def scan_records(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
-    """Read the records of UTF-8 files, or folders of files, that each start with a header line."""
-    # Splits depend on the size of the cluster at the time of a scan, so the numbered lines are stored once.
-    lines = materialize(
-        spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            "value AS text",
-            "octet_length(value) AS bytes",
-            """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS odd""",
-        )
+    """Read the records of UTF-8 files, or folders of files, that each start with a header line.
+
+    The text is not copied, so the files must stay as they are for as long as the records are in use.
+    """
+    lines = _read_lines(spark, paths)
+    splits = materialize(_summarize_splits(lines))
+    totals = (F.count("*").alias("splits"), F.max(F.size("odd_lines")).alias("odd"))
+    headers = splits.groupBy("header").agg(*totals).collect()
+    header_lines = sorted(row.header for row in headers if row.header is not None)
+    if any(len(line) >= MAX_HEADER_CHARACTERS for line in header_lines):
+        raise SchemaError(f"a header line does not end within {MAX_HEADER_CHARACTERS} characters")
+
+    placed = _place_splits(splits, header_lines)
+    placements = placed.select("split", "shift", "layout", "header_line")
+    if sum(row.splits for row in headers) <= MAX_BROADCAST_SPLITS:
+        placements = F.broadcast(placements)
+    records = lines.join(placements, "split").where("line <> header_line")
+    records = records.selectExpr("line + shift AS src_ord", "file_name", "layout", "text")
+    if any(row.odd for row in headers):
+        records = _join_continued_lines(records, materialize(_continued_lines(splits, placed)))
+    return CsvRecords(records.withColumn("record_text", _without_return(F.col("text"))).drop("text"), header_lines)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with its ``split`` and a ``line`` id that counts up within it, the same in every scan.
+
+    Spark cuts files anew for each scan, by the session's settings and the size of the cluster at that time. The
+    scan is therefore planned in a session where neither changes, and handed back to the caller's by an empty union.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    reader = frozen_copy(spark, {"spark.sql.files.minPartitionNum": cores}).read
+    lines = reader.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS first_byte",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS line",
+        "value AS text",
+    )
+    return spark.range(0).limit(0).select().unionByName(lines, allowMissingColumns=True)
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    odd_line = F.struct("line", opens_field(text).alias("opens"), closes_field(text).alias("closes"))
+    splits = lines.groupBy("split").agg(
+        F.first(F.struct("file_name", "first_byte")).alias("place"),
+        F.min("line").alias("first_line"),
+        F.min_by(text, "line").alias("first_text"),
+        F.count("*").alias("lines"),
+        F.sort_array(F.collect_list(F.when(quotes % 2 == 1, odd_line))).alias("odd_lines"),
     )
-    measures = ("min(line) AS first", "count(*) AS lines", "sum(odd) AS odd", "sum(bytes) AS bytes")
-    splits = sorted(lines.groupBy("file_name", "split").agg(*map(F.expr, measures)).collect(), key=_reading_order)
-
-    is_header = f"line IN ({', '.join(str(split.first) for split in splits if split.split == 0) or -1})"
-    first_lines = lines.where(is_header).select("file_name", "text").collect()
-    headers = {name: text.removesuffix("\r") for name, text in first_lines}
-    header_lines = sorted(set(headers.values()))
-    layouts = {name: header_lines.index(text) for name, text in headers.items()}
-
-    placements = side_table(spark, list(_place(splits, layouts)), _PLACEMENT)
-    placed = lines.where(f"NOT {is_header}").join(placements, ["file_name", "split"])
-    placed = placed.withColumn("src_ord", F.expr("line + shift"))
-    if any(split.odd for split in splits):
-        placed = _join_continued_lines(placed)
-    text = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"
-    return CsvRecords(placed.selectExpr("src_ord", "file_name", "layout", text), header_lines)
-
-
-def _reading_order(split: Row) -> tuple:
-    """Files by name, with part 9 before part 10, and the splits of a file by offset."""
-    pieces = re.split(r"([0-9]+)", split.file_name)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], split.file_name, split.split
-
-
-def _place(splits: Sequence[Row], layouts: Mapping[str, int]) -> Iterator[tuple]:
-    """For each split, what turns its line ids into line numbers and how many odd lines of its file precede it."""
-    lines_before = odd_before = open_bytes = 0
-    for split in splits:
-        if split.split == 0:
-            odd_before = 0
-        open_bytes = open_bytes + split.bytes if odd_before % 2 and not split.odd else 0
-        if open_bytes > MAX_RECORD_BYTES:
-            raise DataError(f"{split.file_name}: a quote before byte {split.split} is never closed")
-        yield split.file_name, split.split, lines_before + 1 - split.first, odd_before, layouts[split.file_name]
-        lines_before += split.lines
-        odd_before += split.odd
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has quoted line breaks.
-
-    Lines with an odd number of quotes alternate between starting such a record and ending it.
+
+    def open_after(open_before: str) -> Column:
+        return F.expr(f"aggregate(odd_lines, {open_before}, (was, odd) -> odd.opens AND NOT (was AND odd.closes))")
+
+    header = F.substring(_without_return(F.col("first_text")), 1, MAX_HEADER_CHARACTERS)
+    summaries = {
+        "header": F.when(F.col("first_byte") == 0, header),
+        "last_odd": F.array_max("odd_lines.line"),
+        "if_closed": open_after("false"),
+        "if_open": open_after("true"),
+    }
+    return splits.select("*", "place.*").withColumns(summaries).drop("place", "first_text")
+
+
+def _with_open_before(steps: DataFrame, group: str, order: str, initially: str = "false") -> DataFrame:
+    """Add whether a field is open before each step, given whether it is after: ``if_closed`` and ``if_open``.
+
+    A step either decides the state, keeps it or flips it. So the state is the last decision, flipped as often as it
+    has been since.
+    """
+    earlier = f"OVER (PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    decision = f"last(if(if_closed = if_open, if_open <> flipped, NULL), true) {earlier}"
+    flips = steps.withColumn("flipped", F.expr(f"count_if(if_closed AND NOT if_open) {earlier} % 2 = 1"))
+    return flips.withColumn("open_before", F.expr(f"coalesce({decision}, {initially}) <> flipped"))
+
+
+def _place_splits(splits: DataFrame, header_lines: list[str]) -> DataFrame:
+    """What each split needs to know of the text before it. The windows here see one narrow row per split."""
+    # Numbers are padded so that part 9 sorts before part 10.
+    padded = F.regexp_replace(F.regexp_replace("file_name", "[0-9]+", "0" * 20 + "$0"), "0+([0-9]{20})", "$1")
+    so_far = Window.orderBy(padded, "file_name", "first_byte")
+    in_file = Window.partitionBy("file_name").orderBy("first_byte")
+    layout = F.array_position(F.lit(header_lines).cast("array<string>"), F.col("header")) - 1
+    known = {
+        "layout": F.max(layout).over(in_file).cast("int"),
+        "odd_before": F.max(F.expr("last_odd + shift")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
+        "header_line": F.expr("if(first_byte = 0, first_line, -1)"),
+    }
+    shift = F.sum("lines").over(so_far) - F.expr("lines + first_line - 1")
+    placed = splits.drop("odd_lines").withColumn("shift", shift).withColumns(known)
+    return _with_open_before(placed, "file_name", "first_byte")
+
+
+def _continued_lines(splits: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``src_ord`` of every line in a record of several lines, with that of the ``record``'s first."""
+    odd_lines = splits.selectExpr("split", "inline(odd_lines)").join(placed, "split")
+    steps = odd_lines.withColumns({"if_closed": F.col("opens"), "if_open": F.expr("opens AND NOT closes")})
+    previous = F.lag("line").over(Window.partitionBy("split").orderBy("line")) + F.col("shift")
+    return (
+        _with_open_before(steps, "split", "line", initially="open_before")
+        .withColumn("record", F.coalesce(previous, "odd_before"))
+        .where("open_before AND closes")
+        .selectExpr("record", "explode(sequence(record, line + shift)) AS src_ord")
+    )
+
+
+def _join_continued_lines(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """Join the lines of each record. If one of them cannot lie in a quoted field, two stray quotes met: none is joined.
+
+    Only these lines are shuffled, as long as their numbers fit a broadcast.
     """
-    so_far = Window.partitionBy("file_name", "split").orderBy("src_ord").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.withColumn("odd_before", F.sum("odd").over(so_far) + F.expr("odd_before - odd"))
-    stands_alone = "odd = 0 AND odd_before & 1 = 0"
+    record = Window.partitionBy("record")
+    at_an_end = F.col("src_ord").isin(F.col("record"), F.max("src_ord").over(record))
     joined = (
-        counted.where(f"NOT ({stands_alone})")
-        .groupBy("file_name", "layout", F.expr("odd_before div 2"))
-        .agg(
-            F.expr("min(src_ord) AS src_ord"),
-            F.expr(r"array_join(sort_array(collect_list(struct(src_ord, text))).text, '\n') AS text"),
-        )
+        lines.join(continued, "src_ord")
+        .withColumn("fits", at_an_end | continues_field(F.col("text")))
+        .withColumn("start", F.when(F.every("fits").over(record), F.col("record")).otherwise(F.col("src_ord")))
+        .groupBy("record", "start", "file_name", "layout")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(src_ord, text))).text, '\n') AS text"))
+        .selectExpr("start AS src_ord", "file_name", "layout", "text")
     )
-    columns = ["src_ord", "file_name", "layout", "text"]
-    return counted.where(stands_alone).selectExpr(*columns).union(joined.selectExpr(*columns))
+    return lines.join(continued, "src_ord", "left_anti").unionByName(joined)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from starloom.errors import SchemaError
 from starloom.execution import materialize
 from starloom.functions.columns import as_struct, named
-from starloom.functions.csv_text import field_value, inferred_type, split_fields, try_typed, type_rank
+from starloom.functions.csv_text import CsvStyle, field_value, inferred_type, is_blank, split_fields, try_typed, type_rank
 from starloom.operators.cleaning import Split
 from starloom.operators.ordering import with_dense_id
 from starloom.sources.csv_records import CsvRecords, scan_records
@@ -25,7 +25,7 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     infer_types: bool = True,
-    skip_blank_lines: bool = False,
+    style: CsvStyle = CsvStyle(),
 ) -> DataFrame:
     """Read one CSV file, or a folder of part files that each have a header.
 
@@ -37,23 +37,28 @@ def read_csv(
     scan = scan_records(spark, [path])
     if not scan.header_lines:
         raise SchemaError(f"{path} has no header line")
-    if skip_blank_lines:
-        scan = scan._replace(records=scan.records.where("record_text <> ''"))
     if schema is None:
         schema = StructType([StructField(name, StringType()) for name in column_names(scan.header_lines[0])])
         if infer_types:
-            schema = infer_schema(_checked_rows(scan, schema).drop(POSITION))
-    return _checked_rows(scan, as_struct(schema))
+            schema = infer_schema(_checked_rows(scan, schema, style).drop(POSITION))
+    return _checked_rows(scan, as_struct(schema), style)
 
 
-def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, style: CsvStyle = CsvStyle()
+) -> DataFrame:
     """Read like ``read_csv``, with a gapless ``record_no`` from 1 in place of ``src_ord``, which counts lines."""
-    return with_dense_id(read_csv(spark, path, schema), "record_no", [POSITION]).drop(POSITION)
+    return number_records(read_csv(spark, path, schema, style=style))
+
+
+def number_records(rows: DataFrame) -> DataFrame:
+    """Replace ``src_ord`` by ``record_no``. The rows are stored first, so that sorting does not parse them twice."""
+    return with_dense_id(materialize(rows), "record_no", [POSITION]).drop(POSITION)
 
 
-def sift_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> Split:
+def sift_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, style: CsvStyle = CsvStyle()) -> Split:
     """Read like ``read_csv``, but set the unreadable records aside with their ``problem`` instead of failing."""
-    parsed = _parse(scan_records(spark, paths), as_struct(schema))
+    parsed = _parse(scan_records(spark, paths), as_struct(schema), style)
     evidence = F.when(F.isnotnull("problem"), F.make_valid_utf8("record_text"))
     rows = materialize(parsed.withColumn("record_text", evidence))
     return Split(
@@ -89,7 +94,7 @@ def _per_layout(numbers: Sequence[int]) -> Column:
     return F.lit(numbers[0]) if len(set(numbers)) == 1 else F.lit(list(numbers))[F.col("layout")]
 
 
-def _parse(scan: CsvRecords, schema: StructType) -> DataFrame:
+def _parse(scan: CsvRecords, schema: StructType, style: CsvStyle) -> DataFrame:
     """Each record with its typed ``row`` and the first ``problem`` that it has, if any."""
     headers = [column_names(line) for line in scan.header_lines] or [schema.names]
     for header in headers:
@@ -101,10 +106,12 @@ def _parse(scan: CsvRecords, schema: StructType) -> DataFrame:
     def text(field: StructField) -> Column:
         return field_value(F.get("fields", _per_layout([header.index(field.name) for header in headers])))
 
+    records = scan.records.where(~is_blank(F.col("record_text"))) if style.skip_blank_lines else scan.records
+    typed = {f"value{slot}": try_typed(F.col(f"text{slot}"), field.dataType, style) for slot, field in slots.items()}
     rows = (
-        scan.records.withColumn("fields", split_fields(F.col("record_text")))
+        records.withColumn("fields", split_fields(F.col("record_text")))
         .withColumns({f"text{slot}": text(field) for slot, field in slots.items()})
-        .withColumns({f"value{slot}": try_typed(F.col(f"text{slot}"), field.dataType) for slot, field in slots.items()})
+        .withColumns(typed)
     )
     problem = F.coalesce(
         F.when(~F.is_valid_utf8("record_text"), "not UTF-8"),
@@ -120,7 +127,7 @@ def _parse(scan: CsvRecords, schema: StructType) -> DataFrame:
     return rows.select(POSITION, "file_name", "record_text", problem.alias("problem"), row.alias("row"))
 
 
-def _checked_rows(scan: CsvRecords, schema: StructType) -> DataFrame:
+def _checked_rows(scan: CsvRecords, schema: StructType, style: CsvStyle) -> DataFrame:
     # Unpacking through a generator keeps the check in the plan whichever columns or rows are asked for.
     refusal = "raise_error(concat(file_name, ', line ', src_ord, ': ', problem))"
-    return _parse(scan, schema).selectExpr(f"inline(array(if(problem IS NULL, row, {refusal})))")
+    return _parse(scan, schema, style).selectExpr(f"inline(array(if(problem IS NULL, row, {refusal})))")

@@ -69,6 +69,13 @@ def holds_part_files(spark: SparkSession, folder: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to ``target``, which must not exist yet. The bytes are streamed through this process."""
+    utility, settings = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil"), spark._jsc.hadoopConfiguration()
+    if not utility.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, settings):
+        raise StorageError(f"cannot copy {source} to {target}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     file_system, origin = _resolve(spark, source)

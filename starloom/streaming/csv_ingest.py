@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.functions.csv_text import CsvStyle
 from starloom.sources.csv_tables import sift_csv
 from starloom.sources.shop import POSITION
 from starloom.streaming.job import StreamJob
@@ -29,8 +30,9 @@ class CsvIngest(StreamJob):
     matches each file's own header by name and splits a large file across tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, style: CsvStyle = CsvStyle()):
         super().__init__(spark, folder)
+        self.style = style
         self.records = StoredTable.create(spark, f"{folder}/records", schema)
         self.quarantine = StoredTable.create(
             spark, f"{folder}/unreadable_records", "file_name string, problem string, record_text string"
@@ -39,7 +41,7 @@ class CsvIngest(StreamJob):
     def apply(self, batch: DataFrame, load: int) -> None:
         paths = [row.path for row in batch.collect()]
         if paths:
-            readable, unreadable = sift_csv(self.spark, paths, self.records.schema)
+            readable, unreadable = sift_csv(self.spark, paths, self.records.schema, self.style)
             self.records.append(readable.drop(POSITION), load)
             self.quarantine.append(unreadable, load)
 

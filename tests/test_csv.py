@@ -8,12 +8,11 @@ from datetime import datetime
 import pytest
 
 from starloom.errors import DataError, SchemaError, StorageError, data_errors
-from starloom.functions.csv_text import MISSING_TOKENS
+from starloom.functions.csv_text import MISSING_TOKENS, CsvStyle
 from starloom.session import changed_settings
-from starloom.sources import csv_records
 from starloom.sources.csv_folder import CsvFolder, table_name
 from starloom.sources.csv_tables import column_names, read_csv, sift_csv
-from tests.helpers import INF, bag, values
+from tests.helpers import INF, bag, physical_plan, values
 
 
 @pytest.fixture
@@ -53,10 +52,19 @@ def test_declared_columns_are_found_by_name(read):
     ]
 
 
-def test_blank_lines_are_records_unless_skipped(read):
-    text = 'a\n1\n\n"x\n\ny"\n'
-    assert read(text, "a string") == [("1",), (None,), ("x\n\ny",)]
-    assert read(text, "a string", skip_blank_lines=True) == [("1",), ("x\n\ny",)]
+def test_blank_lines_are_skipped_unless_kept(read):
+    text = 'a\n1\n\n"x\n\ny"\n \t\r\n'
+    assert read(text, "a string") == [("1",), ("x\n\ny",)]
+    assert read(text, "a string", style=CsvStyle(skip_blank_lines=False)) == [("1",), (None,), ("x\n\ny",), (" \t",)]
+
+
+def test_decimal_integers_and_other_timestamp_layouts_are_read_on_request(read):
+    schema, style = "n int, at timestamp_ntz", CsvStyle(decimal_integers=True, timestamp_pattern="dd/MM/yyyy HH:mm")
+    text = "n,at\n4.0,12/03/2023 02:30\n-10.00,\n"
+    assert read(text, schema, style=style) == [(4, datetime(2023, 3, 12, 2, 30)), (-10, None)]
+    for record, chosen in (("4.0,", CsvStyle()), ("4.5,", style), (",2023-03-12 02:30:00", style)):
+        with pytest.raises(DataError, match="unreadable"):
+            read(f"n,at\n{record}\n", schema, style=chosen)
 
 
 @pytest.mark.parametrize(
@@ -104,11 +112,27 @@ def test_records_survive_being_cut_anywhere(spark, tmp_path, split_bytes):
     assert in_file_order(table) == rows
 
 
-def test_a_stray_quote_cannot_gather_a_whole_file_into_one_record(spark, read, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1000"}
-    with changed_settings(spark, tiny_splits), pytest.raises(DataError, match="never closed"):
-        read('a\n"\n' + "some text\n" * 500)
+@pytest.mark.parametrize("split_bytes", [97, 10**8])
+def test_a_stray_quote_costs_one_record_at_any_split_size(spark, tmp_path, split_bytes):
+    strays = {2: '2,5" nail', 100: '100,"never closed', 200: '200,"open', 300: '300,6"', 400: '400,"x"y"', 999: '999,"'}
+    texts = {n: {150: "two\nlines", 250: "a, b", 500: "\n,\n"}.get(n, "plain") for n in range(1000) if n not in strays}
+    lines = {n: f"{n},{text}" if text == "plain" else f'{n},"{text}"' for n, text in texts.items()} | strays
+    path = tmp_path / "file.csv"
+    path.write_text("n,text\n" + "".join(f"{lines[n]}\n" for n in sorted(lines)))
+    splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    with changed_settings(spark, splits):
+        readable, unreadable = sift_csv(spark, [str(path)], "n int, text string")
+    assert in_file_order(readable) == list(texts.items())
+    assert bag(unreadable.drop("file_name")) == bag(("broken quoting", line) for line in strays.values())
+
+
+def test_a_quoted_line_break_does_not_shuffle_the_other_lines(spark, tmp_path):
+    path = tmp_path / "file.csv"
+    path.write_text('text\n"two\nlines"\n' + "plain\n" * 100)
+    table = read_csv(spark, str(path), "text string")
+    shuffles = [line for line in physical_plan(table).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(record" in shuffles[0]
+    assert table.sparkSession is spark
 
 
 def test_part_files_are_read_in_order_each_by_its_own_header(spark, tmp_path):
@@ -151,12 +175,13 @@ def test_table_names(file_name, table):
 def test_a_folder_offers_only_its_own_csv_files(spark, tmp_path):
     folder = tmp_path / "export [1]"
     exports = ["x_a_dataset.csv", "odd {name} 100%.csv", "x_parts_dataset.csv/part-0"]
-    for name in (*exports, "y.CSV", "y.csv.bak", "old.csv/y.csv", "._y.csv"):
+    for name in (*exports, "y.CSV", "y.csv.bak", "old.csv/y.csv", "._y.csv", "_x_y_dataset.csv"):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("n,unit.price\n1,NA\n2\n")
-    catalog = CsvFolder(spark, str(folder))
+    catalog, visible = CsvFolder(spark, str(folder)), {"a", "odd {name} 100%", "parts"}
     summary = catalog.summary().drop("file_name")
-    assert bag(summary) == bag((name, 2, 2, 2) for name in ("a", "odd {name} 100%", "parts"))
+    assert bag(summary) == bag((name, 2, 2, 2) for name in (*visible, "._y", "x_y"))
+    assert CsvFolder(spark, str(folder), skip_hidden=True).files.keys() == visible
     tables = catalog.read_all({"a": "n string"})
     assert (values(tables["a"], "n"), values(tables["parts"], "n")) == (["1", "2"], [1, 2])
 

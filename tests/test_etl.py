@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from starloom.plans.etl import run_etl, stored_summary
 from starloom.plans.reports import sales_rollup
 from starloom.plans.schema import FCT_SALES, STAR_TABLES
 from starloom.warehouse.database import DatabaseWarehouse
+from starloom.warehouse.dump import DumpWarehouse
 from starloom.warehouse.parquet import ParquetWarehouse
 from tests import five_orders
 from tests.five_orders import FILES, write_export
@@ -69,6 +71,20 @@ def test_bad_input_fails_before_anything_is_loaded(spark, tmp_path, changed, err
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_the_command_dumps_a_spreadsheet_style_export_for_postgresql(spark, tmp_path):
+    orders = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3/\2/\1", FILES["orders"]) + "\n"
+    export = write_export(tmp_path / "export", orders=orders, order_reviews=FILES["order_reviews"] + "o9,4.0\n")
+    options = ["--decimal-integers", "--timestamp-pattern", "dd/MM/yyyy HH:mm:ss"]
+    assert main(["dump", export, str(tmp_path / "dump"), *options]) == 0
+    assert stored_fact(DumpWarehouse(spark, str(tmp_path / "dump"))) == bag(five_orders.FCT_SALES)
+
+    creation, *loads = re.findall(r"BEGIN;\n(.*?)COMMIT;", (tmp_path / "dump" / "load.sql").read_text(), re.DOTALL)
+    assert (creation.count("CREATE TABLE IF NOT EXISTS"), creation.count("FOREIGN KEY")) == (10, 5)
+    for spec, load in zip(STAR_TABLES, loads, strict=True):
+        target, files = f"{spec.name} ({', '.join(spec.column_names)})", (tmp_path / "dump" / spec.name).glob("part-*")
+        assert load.splitlines() == sorted(rf"\copy {target} FROM '{spec.name}/{file.name}'" for file in files)
+
+
 def test_the_other_commands(spark, small_folder, tmp_path, capsys):
     assert main(["list"]) == main(["describe", write_export(tmp_path / "export")]) == 0
     output = capsys.readouterr().out

@@ -12,6 +12,7 @@ from starloom.operators.constraints import ColumnSpec, TableSpec
 from starloom.plans.schema import AMOUNT, DIM_ORDER_PAYMENTS, FCT_SALES, ID, TEXT
 from starloom.session import changed_settings
 from starloom.warehouse.database import STANDARD, DatabaseWarehouse
+from starloom.warehouse.dump import DumpWarehouse
 from starloom.warehouse.loader import load_tables
 from starloom.warehouse.parquet import ParquetWarehouse
 from starloom.warehouse.targets import open_warehouse
@@ -158,6 +159,45 @@ def test_standard_sql_declares_lengths_and_keys():
     assert "price DECIMAL(38,18)" in fact
 
 
+def test_standard_sql_copies_staged_rows_and_restores_the_foreign_keys():
+    key, name = SALES.foreign_keys[0].name, f"sales_{SALES.foreign_keys[0].name}_fk"
+    quoted = ", ".join(f'"{column}"' for column in SALES.column_names)
+    assert STANDARD.copy_staged(SALES, distinct=True, lift_keys=True) == [
+        f"ALTER TABLE sales DROP CONSTRAINT {name}",
+        f"INSERT INTO sales ({', '.join(SALES.column_names)}) SELECT DISTINCT {quoted} FROM starloom_staging_sales",
+        f"ALTER TABLE sales ADD CONSTRAINT {name} FOREIGN KEY ({key}) REFERENCES kinds ({key})",
+    ]
+
+
+def test_the_embedded_database_declares_the_real_length_until_wide_characters_need_more(spark, database):
+    database.create_tables([DIM_ORDER_PAYMENTS])
+    with pytest.raises(Py4JJavaError, match="to length 20"):
+        database.execute(f"INSERT INTO dim_order_payments VALUES (1, '{'x' * 21}')")
+    rows = [(1, "😀" * 20)]
+    wide = {DIM_ORDER_PAYMENTS.name: frame(spark, "payment_type_id bigint, payment_type string", rows)}
+    load_tables(database, [DIM_ORDER_PAYMENTS], wide)
+    assert bag(database.read(DIM_ORDER_PAYMENTS)) == bag(rows)
+
+
+def test_resuming_removes_the_staging_table_of_a_killed_run(spark, database):
+    database.create_tables(SPECS)
+    database.stage(NOTES, offered(spark)["notes"])
+    load_tables(database, SPECS, offered(spark), resume=True)
+    assert database.table_names() == {"kinds", "sales", "notes"}
+    assert bag(database.read(NOTES)) == bag(NOTE_ROWS)
+
+
+def test_bulk_load_files_escape_text_and_read_back_unchanged(spark, tmp_path):
+    dump, rows = DumpWarehouse(spark, str(tmp_path)), [*NOTE_ROWS, (2, "\\N\\n\t\r\n\\", None, None, None)]
+    load_tables(dump, [NOTES], {"notes": spark.createDataFrame(rows, NOTES.schema)})
+    assert sorted(line.split("\t") for (line,) in dump.lines(NOTES).collect()) == [
+        ["1", *[r"\N"] * 4],
+        [str(2**40), "it's ", "2023-03-12 02:30:00.000120", "2024-02-29", "02:30:00"],
+        ["2", r"\\N\\n\t\r\n\\", *[r"\N"] * 3],
+    ]
+    assert bag(dump.read(NOTES)) == bag(rows)
+
+
 def test_connection_properties_come_from_the_session(spark):
     # The address and user are made up for the test; nothing connects to them.
     url = "jdbc:postgresql://db.example/shop"
