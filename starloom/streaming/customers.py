@@ -6,47 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.execution import materialize
-from starloom.operators.keys import with_next_ids
+from starloom.operators.joins import lookup
+from starloom.operators.ordering import with_dense_id
 from starloom.plans.customers import PERSON
 from starloom.plans.dimensions import ADDRESS
 from starloom.sources.shop import POSITION
-from starloom.streaming.job import StreamJob
-from starloom.warehouse.tables import KeyedTable
+from starloom.streaming.job import StatefulJob, batch_stamp
+from starloom.warehouse.tables import KeyedTable, StoredTable
 
-SCHEMA = (
-    "id_customer bigint, customer_unique_id string, first_src_ord bigint, customer_zip_code_prefix int, "
-    "customer_city string, customer_state string, record_count bigint"
+ATTRIBUTES = (
+    "customer_unique_id string, first_src_ord bigint, customer_zip_code_prefix int, customer_city string, "
+    "customer_state string, record_count bigint"
 )
 
 
-class CustomerDimension(StreamJob):
+class CustomerDimension(StatefulJob):
     """Gives each new person the next id, which never changes.
 
-    A person's address is that of their first record in source order, even if that record arrives last.
+    A person's address is that of their first record in source order, even if that record arrives last. The stream's
+    state knows each person's attributes and whether they are new, so all that a batch reads back is the last id.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable.create(spark, f"{folder}/dim_customers", SCHEMA, [PERSON])
+        self.ids = StoredTable.create(spark, f"{folder}/customer_ids", f"id_customer bigint, {PERSON} string")
+        self.last_ids = StoredTable.create(spark, f"{folder}/last_ids", "id bigint")
+        self.attributes = KeyedTable.create(spark, f"{folder}/customer_attributes", ATTRIBUTES, [PERSON])
+
+    def plan(self, records: DataFrame) -> DataFrame:
+        stamped = records.withColumn("stamp", batch_stamp()).groupBy(PERSON)
+        persons = stamped.agg(
+            F.min(F.struct(F.col(POSITION).alias("first_src_ord"), *ADDRESS)).alias("first"),
+            F.count("*").alias("record_count"),
+            F.expr("min(stamp) = max(stamp) AS is_new"),
+        )
+        return persons.select(PERSON, "first.*", "record_count", "is_new")
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        if self.table.has_load(load):
+        persons = materialize(batch)
+        if self.attributes.has_load(load):
             return
-        records = batch.selectExpr(
-            "bigint(NULL) AS id_customer", PERSON, f"{POSITION} AS first_src_ord", *ADDRESS, "1 AS record_count"
-        )
-        arrived = materialize(_one_row_per_person(records))
-        merged = materialize(_one_row_per_person(self.table.read(arrived.select(PERSON)).unionByName(arrived)))
-        self.table.merge(with_next_ids(merged, "id_customer", ["first_src_ord"], self.table.versions()), load)
+        last_id = self.last_ids.read([load - 1]).first().id if load > 1 else 0
+        newcomers = persons.where("is_new").select(PERSON, "first_src_ord")
+        numbered = with_dense_id(newcomers, "id_customer", ["first_src_ord"], start=last_id + 1)
+        self.ids.append(numbered.drop("first_src_ord"), load)
+        self.last_ids.append(newcomers.agg((F.count("*") + last_id).alias("id")), load)
+        self.attributes.merge(persons.drop("is_new"), load)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-
-def _one_row_per_person(rows: DataFrame) -> DataFrame:
-    persons = rows.groupBy(PERSON).agg(
-        F.max("id_customer").alias("id_customer"),
-        F.min(F.struct("first_src_ord", *ADDRESS)).alias("first"),
-        F.sum("record_count").alias("record_count"),
-    )
-    return persons.select("id_customer", PERSON, "first.*", "record_count")
+        persons = lookup(self.ids.read(), self.attributes.read(), PERSON, "inner", null_safe=True)
+        return persons.select("id_customer", *self.attributes.columns)

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom import storage
+from starloom.errors import StorageError
 from starloom.execution import scratch_scope
 from starloom.session import changed_settings
 from starloom.warehouse.tables import KeyedTable
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FEW_PARTITIONS = 8
+
 
 class StreamJob(ABC):
     """A stream that writes to tables under ``folder``. A new job on the same folder resumes the old one.
 
     Each micro-batch becomes the load of the same number in every table that it changes. When Spark replays a
-    batch after a failure, the tables that have that load already ignore it.
+    batch after a failure, the tables that have that load already ignore it. Batch numbers mean that only as long as
+    the progress folder lasts, so a job whose progress was lost or reset refuses to write.
     """
 
     output_mode = "append"
@@ -51,17 +60,56 @@ class StreamJob(ABC):
         self.start(*sources).awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._record_progress(batch_id)
         with scratch_scope():
             self.apply(batch, batch_id + 1)
 
-
-class AggregationJob(StreamJob):
-    """A streaming aggregation whose changed groups are merged into a table after each batch.
-
-    There is no watermark, because a row counts however late it is.
+    def _record_progress(self, batch_id: int) -> None:
+        """Keep the stream's id and latest batch beside the tables, as the name of a marker."""
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder, name = f"{self.folder}/written_by", f"{stream_id}_{batch_id}"
+        storage.make_folder(self.spark, folder)
+        markers = storage.list_folder(self.spark, folder)
+        if not markers:
+            storage.make_folder(self.spark, f"{folder}/{name}")
+        elif markers[0].name != name:
+            writer, _, latest = markers[0].name.rpartition("_")
+            if writer != stream_id or int(latest) > batch_id:
+                raise StorageError(f"{self.folder}/progress does not belong to these tables; restore it or start anew")
+            storage.move(self.spark, markers[0].path, f"{folder}/{name}")
+
+
+class StatefulJob(StreamJob):
+    """A job whose plan aggregates, so that a batch finds what it needs of the past by key and scans none of it.
+
+    There is no watermark, because a row counts however late it is. ``apply`` must compute its batch exactly once,
+    even a replayed one, or Spark would not save the state.
     """
 
     output_mode = "update"
+
+    def state_settings(self) -> dict[str, str]:
+        """The session settings that suit the state. Spark fixes them when the job first starts.
+
+        Unless the session says otherwise, the state is kept off the heap and on all cores.
+        """
+        partitions = max(FEW_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        defaults = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE, PARTITIONS_SETTING: str(partitions)}
+        return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
+
+    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with changed_settings(self.spark, self.state_settings()):
+            return super().start(*sources, interval=interval)
+
+
+def batch_stamp() -> Column:
+    """The millisecond at which the current micro-batch was first started. A replay gets the same."""
+    return F.unix_millis(F.current_timestamp())
+
+
+class AggregationJob(StatefulJob):
+    """A streaming aggregation whose changed groups are merged into a table after each batch."""
+
     table_name: str
     schema: str
     key: tuple[str, ...]
@@ -70,17 +118,8 @@ class AggregationJob(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable.create(spark, f"{folder}/{self.table_name}", self.schema, self.key)
 
-    @abstractmethod
-    def state_settings(self) -> dict[str, str]:
-        """The session settings that suit this job's state. Spark fixes them when the job first starts."""
-
-    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with changed_settings(self.spark, self.state_settings()):
-            return super().start(*sources, interval=interval)
-
     def apply(self, batch: DataFrame, load: int) -> None:
         if self.table.has_load(load):
-            # A replayed batch must still be computed, or Spark would not save its state.
             batch.write.format("noop").mode("append").save()
         else:
             self.table.merge(batch, load)

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import MONEY, money_total
 from starloom.plans.dimensions import purchase_date
-from starloom.streaming.job import AggregationJob
-
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-FEW_PARTITIONS = 8
+from starloom.streaming.job import FEW_PARTITIONS, PARTITIONS_SETTING, AggregationJob
 
 
 class DailyOrders(AggregationJob):
@@ -51,12 +46,6 @@ class PaymentMatch(AggregationJob):
     )
     key = ("order_id",)
 
-    def state_settings(self) -> dict[str, str]:
-        """The state grows with the orders. Unless the session says otherwise, it is kept off the heap on all cores."""
-        partitions = max(FEW_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        defaults = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE, PARTITIONS_SETTING: str(partitions)}
-        return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
-
     def plan(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         arrivals = orders.selectExpr("order_id", "true AS is_order", "order_purchase_timestamp").unionByName(
             payments.selectExpr("order_id", "false AS is_order", "payment_value"), allowMissingColumns=True

@@ -11,9 +11,9 @@ from starloom.operators.cleaning import CLEAN, missing_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audits import product_problem
 from starloom.plans.dimensions import categorised, product_ids
-from starloom.plans.sales import SOURCE_ROWS, trace_combinations
+from starloom.plans.sales import DETAILS, SOURCE_ROWS, trace_combinations
 from starloom.sources.shop import POSITION
-from starloom.streaming.job import StreamJob
+from starloom.streaming.job import StatefulJob, StreamJob, batch_stamp
 from starloom.warehouse.tables import LOAD, KeyedTable, StoredTable
 
 ROUTED_ITEM = (
@@ -22,7 +22,6 @@ ROUTED_ITEM = (
 ARRIVAL = "side string, order_id string, src_ord bigint, customer_id string"
 # The streamed tables, each with the key that it needs besides order_id.
 SIDES = {"order": ["customer_id"], "item": ["product_id"], "payment": [], "review": []}
-DETAILS = ("item", "payment", "review")
 
 
 class ItemRouting(StreamJob):
@@ -57,13 +56,16 @@ class ItemRouting(StreamJob):
         return self.clean.read().unionByName(self.quarantine.read())
 
 
-class SalesAssembly(StreamJob):
+class SalesAssembly(StatefulJob):
     """Keeps every combination of an order's customer records, payments, items and reviews up to date.
 
     Any row may come before its order or long after it, which a chain of stream joins could serve only with
     watermarks that drop rows. Arrivals are logged in a table instead, and each batch assembles just the orders that
     it touches. It adds the combinations that hold a new row, and withdraws the stored rows that stood for an absent
     payment, item or review which has now come.
+
+    The stream's state lists the batches that brought rows of each order. A batch reads only those loads of the log,
+    and never the stored sales, so its cost does not grow with the history of other orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, customers: DataFrame):
@@ -78,38 +80,42 @@ class SalesAssembly(StreamJob):
             stream.select(F.lit(side).alias("side"), "order_id", POSITION, *keys)
             for (side, keys), stream in zip(SIDES.items(), (orders, items, payments, reviews))
         ]
-        return union_all(tagged, fill_absent=True).where("order_id IS NOT NULL")
+        arrivals = union_all(tagged, fill_absent=True).where("order_id IS NOT NULL").withColumn("stamp", batch_stamp())
+        index = arrivals.groupBy("order_id").agg(F.collect_set("stamp").alias("stamps"))
+        return union_all([arrivals, index], fill_absent=True)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        if self.sales.has_load(load):
-            return
         batch = materialize(batch)
+        touched = batch.where("stamps IS NOT NULL")
+        now = batch.agg(F.max("stamp")).first()[0]
+        if now is None or self.sales.has_load(load):
+            return
         usable = lookup(batch.where("side = 'item'"), self._usable_products, "product_id", "left_semi")
-        self.arrivals.append(batch.where("side <> 'item'").unionByName(usable).drop("product_id"), load)
-        arrived = self.arrivals.read([load]).groupBy("order_id")
-        touched = materialize(arrived.agg(*(F.expr(f"any(side = '{side}') AS new_{side}") for side in DETAILS)))
-        self.sales.merge(self._new_rows(touched, load), load, withdrawn=self._outdated_rows(touched))
+        self.arrivals.append(batch.where("side <> 'item'").unionByName(usable).select(self.arrivals.schema.names), now)
 
-    def _new_rows(self, touched: DataFrame, load: int) -> DataFrame:
-        logged = self.arrivals.read(with_load=True)
+        stamps = [stamp for (stamp,) in touched.select(F.explode("stamps")).distinct().collect()]
+        logged = self.arrivals.read(stamps, with_load=True)
         history = materialize(lookup(logged, touched.select("order_id"), "order_id", "left_semi"))
-        # Each position carries the number of its batch through the joins.
+        added = self._combinations(history).where(F.array_contains("stamps", now))
+        self.sales.merge(added.drop("stamps"), load, self._outdated_rows(history, now) if len(stamps) > 1 else None)
+
+    def _combinations(self, history: DataFrame) -> DataFrame:
+        """The sales rows that ``history`` makes, each with the ``stamps`` of the batches that brought its parts."""
         stamped = history.withColumn(POSITION, F.struct(POSITION, LOAD))
         orders, items, payments, reviews = (stamped.where(F.col("side") == side) for side in SIDES)
         return (
             trace_combinations(orders, self._customers, payments, reviews, items)
-            .where(f"{load} IN ({', '.join(f'{side}_src_ord.{LOAD}' for side in SIDES)})")
+            .withColumn("stamps", F.array(*(f"{side}_src_ord.{LOAD}" for side in SIDES)))
             .withColumns({f"{side}_src_ord": F.col(f"{side}_src_ord.{POSITION}") for side in DETAILS})
-            .select(*self.sales.columns)
+            .select(*self.sales.columns, "stamps")
         )
 
-    def _outdated_rows(self, touched: DataFrame) -> DataFrame:
-        incomplete = self.sales.read().where(" OR ".join(f"{side}_src_ord IS NULL" for side in DETAILS))
-        return (
-            lookup(incomplete, touched, "order_id", "inner", origin=self.sales.versions())
-            .where(" OR ".join(f"new_{side} AND {side}_src_ord IS NULL" for side in DETAILS))
-            .select(*self.sales.columns)
-        )
+    def _outdated_rows(self, history: DataFrame, now: int) -> DataFrame:
+        """All earlier rows of the orders that have just got their first payment, item or review."""
+        sides = history.where(F.col("side").isin(*DETAILS)).groupBy("order_id", "side")
+        firsts = sides.agg(F.every(F.col(LOAD) == now).alias("is_first")).where("is_first").select("order_id")
+        earlier = lookup(history.where(F.col(LOAD) != now), firsts.distinct(), "order_id", "left_semi")
+        return self._combinations(materialize(earlier)).drop("stamps")
 
     def read(self) -> DataFrame:
         return self.sales.read()

@@ -12,9 +12,11 @@ from starloom.plans.sales import sales_lineage
 from starloom.sources.shop import SCHEMAS, read_shop
 from starloom.streaming.csv_ingest import CsvIngest, arriving_files
 from starloom.streaming.customers import CustomerDimension
+from starloom.streaming.job import STATE_STORE_SETTING
 from starloom.streaming.landing import start_job
-from starloom.streaming.orders import STATE_STORE_SETTING, DailyOrders, PaymentMatch
+from starloom.streaming.orders import DailyOrders, PaymentMatch
 from starloom.streaming.sales import ItemRouting, SalesAssembly
+from starloom.warehouse.tables import StoredTable
 from tests.helpers import bag, values
 from tests.made_up_shop import odd_tables, write_table, write_tables
 
@@ -97,6 +99,44 @@ def test_sales_rows_are_those_of_a_full_build_after_every_batch(spark, odd_folde
         assert bag(job.read()) == bag(sales_lineage(so_far).select(*job.read().columns))
 
 
+def test_a_stream_whose_progress_is_lost_refuses_to_write(spark, tmp_path):
+    job, _ = next(deliver(spark, tmp_path, DailyOrders, "shop_orders"))
+    stored = bag(job.read())
+    (tmp_path / "target" / "progress").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="does not belong to these tables"):
+        job.catch_up(spark.readStream.schema(SCHEMAS["shop_orders"]).parquet(str(tmp_path / "shop_orders")))
+    assert bag(job.read()) == stored
+
+
+@pytest.mark.parametrize("kind", ["customers", "sales"])
+def test_a_batch_reads_back_as_much_after_a_long_history_as_after_a_short_one(spark, tmp_path, monkeypatch, kind):
+    shop = read_shop(spark, write_tables(tmp_path, TABLES))
+    sales_tables = ("shop_orders", "shop_order_items", "shop_order_payments", "shop_order_reviews")
+    names, key = (sales_tables, "order_id") if kind == "sales" else (("shop_customers",), "customer_unique_id")
+    target = str(tmp_path / "target")
+    assembly = partial(SalesAssembly, products=shop.products, customers=shop.customers)
+    job = (assembly if kind == "sales" else CustomerDimension)(spark, target)
+    for name in names:
+        (tmp_path / name).mkdir()
+    streams = [spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in names]
+    read, scans = StoredTable.read, []
+
+    def recorded_read(*arguments, **options):
+        scans.append(read(*arguments, **options))
+        return scans[-1]
+
+    def rows_read_back(number, size):
+        rows = [TABLES[names[0]][0] | {key: f"{number}-{n}", "src_ord": 1000 * number + n} for n in range(size)]
+        write_table(tmp_path / names[0] / f"{number}.parquet", names[0], rows)
+        scans.clear()
+        job.catch_up(*streams)
+        return sum(scan.count() for scan in scans)
+
+    monkeypatch.setattr(StoredTable, "read", recorded_read)
+    _, after_short, _, after_long = (rows_read_back(*batch) for batch in enumerate((50, 5, 500, 5)))
+    assert 0 < after_short == after_long <= 5
+
+
 def test_csv_files_are_stored_once_and_bad_records_set_aside(spark, tmp_path):
     landing = tmp_path / "landing zone"
     landing.mkdir()
@@ -105,7 +145,7 @@ def test_csv_files_are_stored_once_and_bad_records_set_aside(spark, tmp_path):
     def make_job():
         return CsvIngest(spark, str(tmp_path / "target"), "zip int, city string")
 
-    (landing / "a 100%.csv").write_text('zip,city\n01037,"two\nlines"\n1,rio\n1,rio\nfar,x\n')
+    (landing / "a 100%.csv").write_text('zip,city\n01037,"two\nlines"\n1,rio\n4,5" nail\n1,rio\nfar,x\n')
     crash_after_writing(make_job(), files)
     (landing / "b.csv").write_text("city,zip\nNA,2\nx,3,surplus\nshort\n")
     (landing / "c.csv").write_text("")
@@ -113,7 +153,7 @@ def test_csv_files_are_stored_once_and_bad_records_set_aside(spark, tmp_path):
     job = make_job()
     job.catch_up(files)
     assert bag(job.read()) == bag([(1037, "two\nlines"), (1, "rio"), (1, "rio"), (2, None), (None, "short")])
-    assert values(job.quarantine.read(), "record_text") == ["far,x", "x,3,surplus"]
+    assert values(job.quarantine.read(), "record_text") == ['4,5" nail', "far,x", "x,3,surplus"]
 
 
 def test_the_command_catches_up_and_a_running_job_takes_over(spark, tmp_path):
