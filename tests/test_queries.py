@@ -4,17 +4,38 @@ import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starloom.execution import materialize
 from starloom.queries import catalog
 from tests.helpers import assert_matches_sql, physical_plan
 
 JOBS = catalog()
 
 
+def assert_plan_scales(df):
+    plan = physical_plan(df)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def inspected_writes():
+    """Inspect the plan of every table that a job stores on its way, since its final plan only scans them."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, path):
+        assert_plan_scales(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 def check(spark, folder, name, has_rows):
     result = JOBS[name](spark, folder)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+    assert_plan_scales(result)
     sql = getattr(sys.modules[JOBS[name].__module__], f"{name.upper()}_SQL", None)
     if sql:
         assert_matches_sql(result, sql, folder)
@@ -23,10 +44,10 @@ def check(spark, folder, name, has_rows):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, cluster_like, small_folder, odd_folder, empty_folder):
+def checks(request, inspected_writes, spark, cluster_like, small_folder, odd_folder, empty_folder):
     """The selected checks, running side by side: on so few rows a job mostly waits for Spark to plan it."""
     setups = {"sample": (spark, small_folder), "odd": (cluster_like, odd_folder), "empty": (spark, empty_folder)}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (name, tables): pool.submit(check, *setups[tables], name, has_rows=tables != "empty")
@@ -39,3 +60,8 @@ def checks(request, spark, cluster_like, small_folder, odd_folder, empty_folder)
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job(checks, name, tables):
     checks[name, tables].result()
+
+
+def test_a_cross_join_before_a_stored_step_is_noticed(spark, inspected_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
