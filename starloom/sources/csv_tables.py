@@ -12,7 +12,15 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from starloom.errors import SchemaError
 from starloom.execution import materialize
 from starloom.functions.columns import as_struct, named
-from starloom.functions.csv_text import CsvStyle, field_value, inferred_type, is_blank, split_fields, try_typed, type_rank
+from starloom.functions.csv_text import (
+    CsvStyle,
+    field_value,
+    inferred_type,
+    is_blank,
+    split_fields,
+    try_typed,
+    type_rank,
+)
 from starloom.operators.cleaning import Split
 from starloom.operators.ordering import with_dense_id
 from starloom.sources.csv_records import CsvRecords, scan_records
@@ -56,7 +64,9 @@ def number_records(rows: DataFrame) -> DataFrame:
     return with_dense_id(materialize(rows), "record_no", [POSITION]).drop(POSITION)
 
 
-def sift_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, style: CsvStyle = CsvStyle()) -> Split:
+def sift_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, style: CsvStyle = CsvStyle()
+) -> Split:
     """Read like ``read_csv``, but set the unreadable records aside with their ``problem`` instead of failing."""
     parsed = _parse(scan_records(spark, paths), as_struct(schema), style)
     evidence = F.when(F.isnotnull("problem"), F.make_valid_utf8("record_text"))

@@ -44,14 +44,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Store a small file at ``path``, which must not exist yet."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Store a small file at ``path``, which must not exist yet, and return its full URI."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
