@@ -7,7 +7,7 @@ judge, and are never shuffled.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -31,9 +31,8 @@ COMMON_WORDS = {
 # Small and caseless letters, capitals, digits, the punctuation of plain prose, and emphasis. Two more classes
 # complete the histogram: all other characters, and the gaps between words.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{M}", r"\p{L}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""", "!?¡¿")
-WHITE_SPACE = r"\x20\x09-\x0D"
+OTHER_WHITE_SPACE = r"\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
-WINDOW_WORDS = 3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULTS = (*COUNTS, "base_failed", "kept", "reference_lang", "character_distance", "word_distance")
@@ -115,9 +114,10 @@ def apply_rules(
     by_language = _constant(known, "map<string, struct<characters: array<double>, words: array<double>>>")
     n_words = F.col("n_words")
     reference = F.when(n_words >= rules.min_words, F.try_element_at(by_language, "reference_lang"))
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     compared = _computed_once(
         _with_repetition(_with_histograms(_with_words(docs, text, lang), rules)),
-        base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words),
+        base_failed=(n_words < rules.min_words) | repetitive,
         character_distance=jensen_shannon_distance(F.col("character_shares"), reference["characters"]),
         word_distance=jensen_shannon_distance(F.col("word_shares"), reference["words"]),
     )
@@ -149,17 +149,20 @@ def _constant(value: Mapping, schema: str) -> Column:
 
 
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
+    """Add columns behind a condition that always holds, but that the optimizer may not move.
 
-    The optimizer may inline a plain projection into a filter or a lambda, where an array would be rebuilt for each
-    of its own elements.
+    It could inline a plain projection into a filter or a lambda, where an array would be rebuilt for each of its own
+    elements.
     """
-    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    always = F.spark_partition_id() >= 0
+    return df.withColumns({name: F.when(always, column) for name, column in columns.items()})
 
 
 def _with_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
     working = set_aside(docs, text=text_of(text), lang=named(lang).cast("string"))
-    working = _computed_once(working, words=F.array_remove(F.split("text", f"[{WHITE_SPACE}]"), ""))
+    # Splitting at one plain character needs no regular expression, and is several times faster.
+    spaced = F.regexp_replace("text", f"[{OTHER_WHITE_SPACE}]", " ")
+    working = _computed_once(working, words=F.array_remove(F.split(spaced, " "), ""))
     return _computed_once(working, n_words=F.size("words").cast("long"), solid=F.concat_ws("", "words"))
 
 
@@ -187,10 +190,13 @@ def _with_character_shares(df: DataFrame) -> DataFrame:
 
 def _with_word_shares(df: DataFrame, rules: Rules) -> DataFrame:
     lists = _constant(rules.common_words, "map<string, array<string>>")
-    listed = sorted({word for words in rules.common_words.values() for word in words})
-    spellings = F.split(F.lower("text"), r"[^\p{L}]")
-    df = _computed_once(df, common=F.filter(spellings, lambda word: word.isin(listed)))
-    df = _computed_once(df, used=F.array_distinct("common"))
+    listed = {word for words in rules.common_words.values() for word in words}
+    forms = sorted({case(word) + end for word in listed for case in (str, str.title) for end in ("", ".", ",")})
+    written = F.array_join(F.filter("words", lambda word: word.isin(forms)), " ")
+    df = _computed_once(df, common=F.replace(F.replace(F.lower(written), F.lit(".")), F.lit(",")))
+    # With its own two spaces around each word, deleting a substring counts it.
+    padded = F.expr("' ' || replace(common, ' ', '  ') || ' '")
+    df = _computed_once(df, used=F.array_distinct(F.split("common", " ")), padded=padded)
 
     def evidence(entry: Column, place: Column) -> Column:
         lead = F.when(F.col("lang") == entry["key"], rules.declared_language_lead + 0.5).otherwise(0.0)
@@ -198,17 +204,15 @@ def _with_word_shares(df: DataFrame, rules: Rules) -> DataFrame:
         return F.struct(hits + lead, -place, entry["key"].alias("language"))
 
     likeliest = F.array_max(F.transform(F.map_entries(lists), evidence))["language"]
-    uses = F.transform("used", lambda word: F.size("common") - F.size(F.array_remove("common", word)))
-    df = _computed_once(
-        df,
-        reference_lang=F.when(F.isnull("lang") | F.col("lang").isin(list(rules.common_words)), likeliest),
-        uses=F.map_from_arrays("used", uses),
-    )
-    total = F.greatest("n_words", F.size("common"), F.lit(1))
-    own_list = F.try_element_at(lists, "reference_lang")
-    df = _computed_once(
-        df, shares=F.transform(own_list, lambda word: F.coalesce(F.try_element_at("uses", word), F.lit(0)) / total)
-    )
+    is_listed = F.isnull("lang") | F.col("lang").isin(list(rules.common_words))
+    df = _computed_once(df, reference_lang=F.when(is_listed, likeliest))
+
+    def share(word: Column) -> Column:
+        alone = F.concat(F.lit(" "), word, F.lit(" "))
+        uses = (F.octet_length("padded") - F.octet_length(F.replace("padded", alone))) / F.octet_length(alone)
+        return uses / F.greatest("n_words", F.lit(1))
+
+    df = _computed_once(df, shares=F.transform(F.try_element_at(lists, "reference_lang"), share))
     return _computed_once(df, word_shares=F.array_append("shares", F.abs(1 - _total(F.col("shares")))))
 
 
@@ -218,37 +222,26 @@ def _with_repetition(df: DataFrame) -> DataFrame:
     A window is first one number: a hash in the high bits and its position in the low bits. Only those that share
     a hash are then spelt out and compared exactly.
     """
-    words, mask = F.col("words"), F.col("position_mask")
-
-    def window(start: Column) -> list[Column]:
-        return [words[start + n] for n in range(WINDOW_WORDS)]
-
-    def hashed(_: Column, start: Column) -> Column:
-        return F.xxhash64(*window(start)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(start)
-
-    def spelt(entry: Column) -> Column:
-        start = entry.bitwiseAND(mask).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
-
-    df = _computed_once(
-        df,
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")),
-        position_mask=F.expr("shiftleft(1L, length(bin(n_words))) - 1"),
-    )
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    df = _computed_once(df, unsorted=F.transform(firsts, hashed))
-    df = _computed_once(df, hashed=F.sort_array("unsorted"))
-    suspects = _beside_an_equal(F.col("hashed"), lambda entry: entry.bitwiseOR(mask))
-    df = _computed_once(df, spelt=F.sort_array(F.transform(suspects, spelt)))
-    starts = _beside_an_equal(F.col("spelt"), lambda entry: entry["window"])["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + n for n in range(WINDOW_WORDS)))))
-    return _computed_once(
-        df,
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_repeat_words=F.size(F.array_distinct(covered)).cast("long"),
-    )
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^ {OTHER_WHITE_SPACE}]"))
+    df = _computed_once(df, lines=lines)
+    steps = {
+        "bits": "length(bin(n_words))",
+        "windows": "regexp_extract_all(concat_ws(' ', '', words), ' (?=([^ ]++ [^ ]++ [^ ]++))', 1)",
+        "unsorted": "transform(windows, (spelling, start) -> (xxhash64(spelling) << bits) | start)",
+        "hashed": "sort_array(unsorted)",
+        "suspects": _neighbours_with("hashed", "(one ^ other) >>> bits = 0", "int({} & ((1L << bits) - 1))"),
+        "spelt": "sort_array(transform(suspects, start -> struct(windows[start] AS spelling, start)))",
+        "starts": _neighbours_with("spelt", "one.spelling = other.spelling", "{}.start"),
+        "covered": "array_distinct(flatten(transform(starts, start -> array(start, start + 1, start + 2))))",
+        "n_repeat_words": "bigint(size(covered))",
+        "n_dup_lines": "bigint(size(lines) - size(array_distinct(lines)))",
+    }
+    for name, expression in steps.items():
+        df = _computed_once(df, **{name: F.expr(expression)})
+    return df
 
 
-def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries of a sorted array whose ``key`` is that of a neighbour."""
-    return F.filter(ordered, lambda entry, n: key(entry).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
+def _neighbours_with(ordered: str, condition: str, value: str) -> str:
+    """SQL for the distinct ``value``s of the adjacent entries, ``one`` and ``other``, that meet the ``condition``."""
+    pair = f"if({condition}, array({value.format('one')}, {value.format('other')}), array())"
+    return f"array_distinct(flatten(zip_with({ordered}, slice({ordered}, 2, size({ordered})), (one, other) -> {pair})))"
