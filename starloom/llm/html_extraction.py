@@ -23,10 +23,10 @@ TAG_COST = 3.25
 MIN_WEIGHT = 1e-6
 # The chance that a word, and a tag, belongs to the main text before any page has been seen, and how many
 # observations that guess is worth.
-WORD_PRIORS = {"article": 0.999, "unmarked": 0.9, "outside": 0.01, "furniture": 0.001}
-TAG_PRIORS = {"article": 0.999, "unmarked": 0.5, "outside": 0.01, "furniture": 0.01}
-UNMARKED_PRIORS = {(False, "link"): 0.3, (True, "paragraph"): 0.95, (True, "heading"): 0.95, (True, "inline"): 0.95}
-UNMARKED_PRIORS |= {(True, "list"): 0.9, (True, "table"): 0.9, (True, "link"): 0.8}
+WORD_PRIORS = {"article": 0.999, "column": 0.95, "margin": 0.15, "outside": 0.01, "furniture": 0.001}
+TAG_PRIORS = {"article": 0.999, "column": 0.95, "margin": 0.3, "outside": 0.01, "furniture": 0.01}
+# In the main column, links are doubtful, and a division may well be where the article ends.
+COLUMN_PRIORS = {(False, "link"): 0.1, (True, "link"): 0.8, (True, "division"): 0.3}
 PRIOR_STRENGTH = 100
 
 Feature = tuple[bool, str, str]
@@ -42,8 +42,8 @@ def weights_from_counts(counts: Mapping[Feature, tuple[int, int]]) -> dict[Featu
     for feature in product((False, True), {*SETTINGS.values(), "inline", "other"}, WORD_PRIORS):
         is_tag, setting, zone = feature
         prior = (TAG_PRIORS if is_tag else WORD_PRIORS)[zone]
-        if zone == "unmarked":
-            prior = UNMARKED_PRIORS.get((is_tag, setting), prior)
+        if zone == "column":
+            prior = COLUMN_PRIORS.get((is_tag, setting), prior)
         inside, seen = counts.get(feature, (0, 0))
         chance = (inside + PRIOR_STRENGTH * prior) / (seen + PRIOR_STRENGTH)
         weights[feature] = -max(TAG_COST * (1 - chance), MIN_WEIGHT) if is_tag else max(chance, MIN_WEIGHT)
@@ -51,7 +51,7 @@ def weights_from_counts(counts: Mapping[Feature, tuple[int, int]]) -> dict[Featu
 
 
 def fit_weights(pages: DataFrame, html: str = "html") -> dict[Feature, float]:
-    """Learn the weights from all labelled pages: those that mark their main text with ``article``, ``main`` or the like.
+    """Learn the weights from all labelled pages: those that mark their main text as ``article`` or the like.
 
     To label a page by hand, wrap its main text in an ``article`` element. Each page is also counted as if it had no
     such mark, which gives the weights for the pages that lack one. Without labelled pages the priors stand.
@@ -85,9 +85,9 @@ def extract(pages: DataFrame, weights: Mapping[Feature, float], html: str = "htm
 def main_text(page: str, weights: Mapping[Feature, float]) -> str:
     """The blocks that the best region touches, less any furniture inside it, such as an advert between paragraphs."""
     tokens = _without_insets(read_page(page))
-    first, end = best_subsequence(weights[token[:3]] * _size(token) for token in tokens)
+    first, end = best_subsequence(weights[token[:3]] * token.size for token in tokens)
     blocks = {token.block for token in tokens[first:end]}
-    kept = (token for token in tokens if token.text and token.block in blocks and token.zone in ("article", "unmarked"))
+    kept = (token for token in tokens if token.block in blocks and token.zone not in ("furniture", "outside"))
     joined = ("".join(token.text for token in run) for _, run in groupby(kept, lambda token: token.block))
     return " ".join(" ".join(joined).split())
 
@@ -104,10 +104,6 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
-def _size(token: Token) -> int:
-    return 1 if token.is_tag else len(token.text.split())
-
-
 def _without_insets(tokens: Sequence[Token]) -> list[Token]:
     """Keep a box in mid-article from cutting it in two: furniture costs one tag, and nothing in a marked article."""
     return [
@@ -126,10 +122,10 @@ def _count_features(pages: Iterable[str]) -> list[tuple]:
             continue
         for place, token in enumerate(tokens):
             # The first and last marked tokens are the marking element's own tags, at which the main text ends.
-            size, is_main = _size(token), marked[0] < place < marked[-1] + (not token.is_tag)
+            size, is_main = token.size, marked[0] < place < marked[-1] + (not token.is_tag)
             seen[token[:3]] += size
             inside[token[:3]] += size * (is_main or token.zone == "article")
             if token.zone != "furniture":
-                seen[token.is_tag, token.setting, "unmarked"] += size
-                inside[token.is_tag, token.setting, "unmarked"] += size * is_main
+                seen[token.is_tag, token.setting, token.position] += size
+                inside[token.is_tag, token.setting, token.position] += size * is_main
     return [(*feature, inside[feature], count) for feature, count in seen.items()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements by their part in a page.
@@ -24,6 +25,7 @@ SETTINGS = {
     **dict.fromkeys(("div", "section", "article", "main", "body"), "division"),
     "a": "link",
 }
+BOXES = frozenset(("body", "center", "div", "section", "td"))
 CLOSED_BY_NEXT = frozenset(("p", "li", "dt", "dd", "td", "th", "a"))
 
 # Words in a class, id or role that mark an element as furniture, or as the article.
@@ -34,6 +36,8 @@ FURNITURE_WORDS = re.compile(
     r"|repl(?:y|ies)|share|side(?:bar)?|signup|social|sponsor(?:ed)?|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 ARTICLE_WORDS = re.compile(r"(?<![\w-])(?:(?:article|entry|main|post|story)[-_]?(?:body|content|text)|main)(?![\w-])")
+MIN_MARKED_SHARE = 0.25
+HEADLINE_FACTOR = 3
 
 # Every branch may also end with the page, so an unclosed construct costs one scan and not one for each "<".
 _MARKUP = re.compile(
@@ -45,79 +49,142 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\saria-hidden=["']?true|display:\s*none|\shidden(?:=|\s*$|\s+[\w-]+=)""", re.IGNORECASE)
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
     """A tag, or the text between two tags.
 
-    ``zone`` is "furniture" in a menu, advert and the like. Otherwise it is "article" in an element that is marked as
-    the article, "outside" elsewhere on a page that has one, and "unmarked" on a page without.
+    ``position`` goes by layout alone: "column" in the box that holds the most text and in boxes like it, "margin"
+    elsewhere. ``zone`` also heeds what the page says of itself: "furniture" in a menu, advert and the like, and
+    "article" or "outside" if it marks its article. On a page that does not, the zone is the position.
     """
 
     is_tag: bool
     setting: str
     zone: str
+    position: str
     block: int
-    text: str = ""
+    text: str
+    size: int
+
+
+@dataclass(eq=False)
+class _Box:
+    """An element that lays out other blocks, with the words and the headline that are directly in it."""
+
+    parent: _Box | None = None
+    style: tuple = ()
+    words: int = 0
+    has_headline: bool = False
 
 
 class _Element(NamedTuple):
     name: str
+    box: _Box
     setting: str = "other"
     is_furniture: bool = False
+    is_headline: bool = False
     marking: int = 0
     """2 inside an ``article`` element, 1 inside any other marker of the main content."""
+    marker: _Box | None = None
+
+
+class _Entry(NamedTuple):
+    tag: str
+    element: _Element
+    block: int
+    text: str = ""
+    words: int = 0
 
 
 def read_page(page: str) -> list[Token]:
     """The page's tokens. Scripts, styles and comments are left out, and character references are decoded."""
-    entries = _walk(page, trust_markers=False)
-    if not any(text.strip() and not element.is_furniture for _, element, _, text in entries):
-        # An unclosed menu, or a form around the whole page, may have swallowed the article.
-        entries = _walk(page, trust_markers=True)
-    best = max((element.marking for _, element, _, _ in entries if not element.is_furniture), default=0)
-
-    def zone(element: _Element) -> str:
+    for trust_markers in (False, True):
+        # The second try is for an article that an unclosed menu, or a form around the whole page, has swallowed.
+        entries = _walk(page, trust_markers)
+        if runs := [entry for entry in entries if entry.words and not entry.element.is_furniture]:
+            break
+    markers, column = _article_markers(runs), _main_column(runs, entries)
+    headless = not any(run.element.is_headline and run.element.marker in markers for run in runs)
+
+    tokens = []
+    for tag, element, block, text, words in entries:
+        zone = position = "column" if element.box in column or element.is_headline else "margin"
         if element.is_furniture:
-            return "furniture"
-        return "unmarked" if not best else "article" if element.marking == best else "outside"
-
-    return [Token(bool(tag), tag or element.setting, zone(element), block, text) for tag, element, block, text in entries]
-
-
-def _walk(page: str, trust_markers: bool) -> list[tuple[str, _Element, int, str]]:
+            zone = "furniture"
+        elif markers:
+            zone = "article" if element.marker in markers or (headless and element.is_headline) else "outside"
+        tokens.append(Token(bool(tag), tag or element.setting, zone, position, block, text, 1 if tag else words))
+    return tokens
+
+
+def _article_markers(runs: list[_Entry]) -> set[_Box]:
+    """The marked elements that hold the headline. Failing that, all of them, unless they are mere teasers."""
+    for marking in (2, 1):
+        marked = [run for run in runs if run.element.marking == marking]
+        if headed := {run.element.marker for run in marked if run.element.is_headline}:
+            return headed
+        if marked and sum(run.words for run in marked) >= MIN_MARKED_SHARE * sum(run.words for run in runs):
+            return {run.element.marker for run in marked}
+    return set()
+
+
+def _main_column(runs: list[_Entry], entries: list[_Entry]) -> set[_Box]:
+    for _, element, _, _, words in runs:
+        element.box.words += words * (element.setting != "link")
+        element.box.has_headline |= element.is_headline
+    boxes = dict.fromkeys(entry.element.box for entry in entries)
+    fullest = max(boxes, key=lambda box: box.words * (HEADLINE_FACTOR if box.has_headline else 1), default=None)
+    column = set()
+    for box in boxes:
+        if box.style == fullest.style or box.parent in column:
+            column.add(box)
+    return column
+
+
+def _walk(page: str, trust_markers: bool) -> list[_Entry]:
     """Each tag's kind or each run's text, with the element that it lies in and the number of its block."""
-    entries, stack, depths, block = [], [_Element("")], Counter(), 0
+    entries, stack, depths, block = [], [_Element("", _Box())], Counter(), 0
     parts = _MARKUP.split(page)
     for text, slash, name, attributes in zip(parts[::5], *(parts[start::5] + [None] for start in (2, 3, 4))):
         if text:
             decoded = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-            entries.append(("", stack[-1], block, decoded))
+            entries.append(_Entry("", stack[-1], block, decoded, len(decoded.split())))
         if not name:
             continue
         name, element = name.lower(), stack[-1]
-        if depths[name] if slash else name in CLOSED_BY_NEXT and element.name == name:
+        closes = depths[name] > 0 if slash else name in CLOSED_BY_NEXT and element.name == name
+        if closes:
             while (element := stack.pop()).name != name:
                 depths[element.name] -= 1
             depths[name] -= 1
         if not slash and name not in EMPTY and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            element = _child(stack[-1], name, attributes, trust_markers)
+            element = _child(stack[-1], len(stack), name, attributes, trust_markers)
             stack.append(element)
             depths[name] += 1
         block += name not in INLINE
         kind = SETTINGS.get(name) or ("inline" if name in INLINE or name == "br" else "other")
-        entries.append((kind, element, block, ""))
+        entries.append(_Entry(kind, element, block))
     return entries
 
 
-def _child(parent: _Element, name: str, attributes: str, trust_markers: bool) -> _Element:
-    naming = attributes and re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(attributes))).lower()
+def _child(parent: _Element, depth: int, name: str, attributes: str, trust_markers: bool) -> _Element:
+    naming = attributes and _CAMEL_HUMP.sub("-", " ".join(_NAMING.findall(attributes))).lower()
     marking = 2 if name == "article" else int(name == "main" or bool(ARTICLE_WORDS.search(naming)))
     hints = set(FURNITURE_WORDS.findall(naming)) | ({name} & FURNITURE)
     if parent.marking == 2:
-        # The article's own header holds its headline.
-        hints.discard("header")
+        # An article's own header holds its headline, and an article within it is a comment or a teaser.
+        hints = (hints - {"header"}) | ({name} & {"article"})
     is_furniture = name not in ("html", "body", "main") and bool(hints or _HIDDEN.search(attributes))
-    inherited = parent.is_furniture and not (trust_markers and marking)
-    return _Element(name, SETTINGS.get(name, parent.setting), is_furniture or inherited, max(marking, parent.marking))
+    box = _Box(parent.box, (name, naming, depth)) if marking or name in BOXES else parent.box
+    return _Element(
+        name,
+        box,
+        SETTINGS.get(name, parent.setting),
+        is_furniture or (parent.is_furniture and not (trust_markers and marking)),
+        name == "h1" or (parent.is_headline and name in INLINE),
+        max(marking, parent.marking),
+        box if marking > parent.marking else parent.marker,
+    )

@@ -24,6 +24,15 @@ PAGES = {
         TEXT,
     ),
     "no hints": (f"<div><div>Site</div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>&copy; Site</div>", TEXT),
+    "unnamed notice and comments": (
+        f'<div class="x1"><p>{TWO}</p></div><div class="x2">{BODY}</div><div class="x3">'
+        + f"<div><div><a href=u>reader</a></div><div><p>{ONE}</p></div></div>" * 5,
+        TEXT,
+    ),
+    "teasers": (f"<div>{BODY}</div><div><article><p>Read this one too</p></article></div>", TEXT),
+    "further articles": (f"<article>{BODY}<article>{NOISE}</article></article><article>{NOISE}</article>", TEXT),
+    "headline above the marker": (f'{LINKS}<h1>Title</h1><div class="entry-content"><p>{ONE}<p>{TWO}</div>x', TEXT),
+    "a division for each paragraph": (f"{LINKS}<div><div>{ONE}</div><div>{TWO}</div></div>", f"{ONE} {TWO}"),
     "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=x>Imprint</a></table>", TEXT),
     "advert inside": (f'<div><h1>Title</h1><p>{ONE}<div class="ad"><p>Buy{LINKS}</div><p>{TWO}</div>', TEXT),
     "article header": (f"<article><header><h1>Title</h1></header><p>{ONE}<form>Mail</form><p>{TWO}</article>x", TEXT),
@@ -40,7 +49,8 @@ PAGES = {
 
 @pytest.fixture(scope="module", params=["learnt", "priors"])
 def weights(request, spark, small_folder):
-    return fit_weights(read_table(spark, small_folder, "pages")) if request.param == "learnt" else weights_from_counts({})
+    pages = read_table(spark, small_folder, "pages")
+    return fit_weights(pages) if request.param == "learnt" else weights_from_counts({})
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -71,11 +81,12 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_folder):
 
 
 def test_labelled_pages_teach_what_to_leave_out_of_unlabelled_ones(spark):
-    figures = f"<table><tr><td>{TWO}</td></tr></table>"
+    figures = f"<table><tr><td>{NOISE}</td></tr></table>"
     learnt = fit_weights(frame(spark, "html string", [f"<article>{BODY}</article>{figures}"] * 300))
     assert all((weight < 0) == is_tag for (is_tag, _, _), weight in learnt.items())
-    assert main_text(BODY + figures, weights_from_counts({})) == f"{TEXT} {TWO}"
-    assert main_text(BODY + figures, learnt) == TEXT
+    unlabelled = f"<div>{BODY}</div>{figures}"
+    assert main_text(unlabelled, weights_from_counts({})) == f"{TEXT} {NOISE}"
+    assert main_text(unlabelled, learnt) == TEXT
 
 
 def test_null_empty_and_repeated_pages_and_clashing_columns(spark):
