@@ -5,13 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +22,20 @@ SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_supplied_applications: set[str] = set()
 
-@cache
-def ship_library(context: SparkContext) -> None:
+
+def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. A library that runs from an archive was submitted with the job."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    if context.applicationId in _supplied_applications or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.builder.getOrCreate()
-    path = f"{scratch_path(spark, 'library')}.zip"
-    write_new_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(write_new_file(spark, f"{scratch_path(spark, 'library')}.zip", content.getvalue()))
+    _supplied_applications.add(context.applicationId)
 
 
 def batch_function(
@@ -48,7 +45,7 @@ def batch_function(
 
     It is called on about ``SLICE_BYTES`` at a time, which bounds its working memory. No value is ever cut.
     """
-    ship_library(spark.sparkContext)
+    ship_library(spark)
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -57,7 +57,8 @@ def find_near_duplicates(
         .agg(F.min("id").alias("node"), F.count("*").alias("size"), F.first("vector").alias("vector"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    tiles = _cell_tiles(classes, _fit_centres(classes, sample_values), cells_per_vector)
+    centres = _far_apart(_fit_centres(classes, sample_values), min_cosine)
+    tiles = _cell_tiles(classes, centres, cells_per_vector, min_cosine)
     compare = partial(_compare, min_cosine=min_cosine)
     compared = materialize(linking.map_tiles(tiles, compare, f"id bigint, n_links bigint, {linking.LINKS}"))
 
@@ -104,10 +105,19 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` centres closest in angle to each row, in ascending order of their numbers."""
-    steps = np.array_split(matrix, math.ceil(len(matrix) * len(centres) / PRODUCTS_PER_STEP))
-    return np.vstack([np.sort(np.argpartition(step @ centres.T, -count)[:, -count:]) for step in steps])
+def _nearest(directions: np.ndarray, centres: np.ndarray, count: int, reach: float = math.pi) -> np.ndarray:
+    """The ``count`` centres closest in angle to each row.
+
+    In place of one that is more than ``reach`` further off than the closest, the closest is given again.
+    """
+    found = []
+    for step in np.array_split(directions, math.ceil(len(directions) * len(centres) / PRODUCTS_PER_STEP)):
+        cosines = step @ centres.T
+        cells = np.argpartition(cosines, -count)[:, -count:]
+        angles = np.arccos(np.take_along_axis(cosines, cells, axis=1).clip(-1, 1))
+        in_reach = angles <= angles.min(axis=1, keepdims=True) + reach
+        found.append(np.where(in_reach, cells, cosines.argmax(axis=1, keepdims=True)))
+    return np.vstack(found)
 
 
 def _fit_centres(classes: DataFrame, sample_values: int) -> np.ndarray:
@@ -125,20 +135,30 @@ def _fit_centres(classes: DataFrame, sample_values: int) -> np.ndarray:
     return centres
 
 
-def _cell_tiles(classes: DataFrame, centres: np.ndarray, cells_per_vector: int) -> DataFrame:
+def _far_apart(centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Drop each centre that is a near duplicate of an earlier one. Such centres would part a group of near copies."""
+    kept = np.zeros(len(centres), bool)
+    for number, centre in enumerate(centres):
+        kept[number] = not (kept & (centres @ centre >= min_cosine)).any()
+    return centres[kept]
+
+
+def _cell_tiles(classes: DataFrame, centres: np.ndarray, cells_per_vector: int, min_cosine: float) -> DataFrame:
     """Each class in each of its ``cells``, once for every block of that cell."""
-    context = classes.sparkSession.sparkContext
-    ship_library(context)
-    shared, count = context.broadcast(centres), min(cells_per_vector, len(centres))
+    # Beyond this margin, whatever links with a vector also finds the vector's closest centre the closer one.
+    reach = 2 * math.acos(min_cosine)
+    ship_library(classes.sparkSession)
+    shared, count = classes.sparkSession.sparkContext.broadcast(centres), min(cells_per_vector, len(centres))
 
     @F.arrow_udf("array<int>")
     def cells_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            cells = _nearest(_matrix(vectors, shared.value.shape[1]), shared.value, count)
+            cells = _nearest(_directions(_matrix(vectors, shared.value.shape[1])), shared.value, count, reach)
             yield pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.astype(np.int32).ravel())
 
     placed = materialize(classes.select("id", "node", "size", "vector", cells_of("vector").alias("cells")))
-    members = placed.withColumn("cell", F.explode("cells")).withColumn("group", F.xxhash64("cell", F.size("vector")))
+    members = placed.withColumn("cell", F.explode(F.array_distinct("cells")))
+    members = members.withColumn("group", F.xxhash64("cell", F.size("vector")))
     layouts = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     blocked = join_stored(members, materialize(layouts), "group").withColumn("block", linking.block_of(F.col("blocks")))
     return linking.into_tiles(blocked, F.expr("sequence(0, blocks - 1)")).drop("group", "blocks")
@@ -150,16 +170,20 @@ def _compare(tile: pa.RecordBatch, min_cosine: float) -> linking.Columns:
     matrix = _matrix(tile["vector"], len(tile["vector"][0]))
     lengths = np.linalg.norm(matrix, axis=1)
     lower, upper = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
-    left, right = np.nonzero(matrix[lower] @ matrix[upper].T / np.outer(lengths[lower], lengths[upper]) >= min_cosine)
-    left, right = lower[left], upper[right]
+    linked = matrix[lower] @ matrix[upper].T / np.outer(lengths[lower], lengths[upper]) >= min_cosine
+    if blocks[0] == partners[0]:
+        linked = np.triu(linked, 1)
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    lower, upper, linked = lower[rows], upper[columns], linked[rows][:, columns]
 
     # A pair that shares several cells counts in the first of them.
-    counts_here = (left < right) | (blocks[0] != partners[0])
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
-    cell, theirs = tile["cell"][0].as_py(), cells[:, right]
-    for own in cells[:-1, left]:
-        counts_here &= (own >= cell) | (own != theirs).all(axis=0)
-    left, right = left[counts_here], right[counts_here]
+    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
+    shared = np.intersect1d(cells[lower], cells[upper])
+    for earlier in shared[shared < tile["cell"][0].as_py()]:
+        inside = (cells == earlier).any(axis=1)
+        linked[inside[lower]] &= ~inside[upper]
+    rows, columns = np.nonzero(linked)
+    left, right = lower[rows], upper[columns]
 
     n_links = np.bincount(left, sizes[right], len(tile)) + np.bincount(right, sizes[left], len(tile))
     roots = linking.least_reachable(len(tile), left, right)

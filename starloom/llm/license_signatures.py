@@ -22,6 +22,7 @@ class Signature(NamedTuple):
 LICENSE = "licen[cs]e"
 UNDER = r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
 COMMONS = "creative commons (?:licen[cs]e )?attribution"
+AS_PUBLISHED = "as published by the free software foundation (?:either )?version"
 GRANT = "permission is hereby granted free of charge to any person"
 SHARE_ALIKE, NON_COMMERCIAL, NO_DERIVATIVES = "share ?alike", "non ?commercial", "no ?deriv(?:s|atives|ative works)"
 
@@ -88,8 +89,8 @@ VERSIONS = [
     ("gpl-1.0", "general", f"general public {LICENSE}{_version('1')}"),
     ("gpl-2.0", "general", f"general public {LICENSE}(?: gpl)?{_version('2')}"),
     ("gpl-3.0", "general", f"general public {LICENSE}(?: gpl)?{_version('3')}"),
-    ("gpl-2.0", "gnu", f"gnu general public {LICENSE} as published by the free software foundation (?:either )?version 2"),
-    ("gpl-3.0", "gnu", f"gnu general public {LICENSE} as published by the free software foundation (?:either )?version 3"),
+    ("gpl-2.0", "gnu", f"gnu general public {LICENSE} {AS_PUBLISHED} 2"),
+    ("gpl-3.0", "gnu", f"gnu general public {LICENSE} {AS_PUBLISHED} 3"),
     ("gpl-2.0", "gpl", f"gpl{_version('2')}"),
     ("gpl-3.0", "gpl", f"gpl{_version('3')}"),
     ("gpl-2.0", "gplv2", "gplv2"),

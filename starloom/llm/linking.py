@@ -30,6 +30,9 @@ Columns = dict[str, np.ndarray]
 Linker = Callable[[pa.RecordBatch], np.ndarray]
 """Gives each row of a tile the position of one row that stands for its component within the tile."""
 
+Loners = Callable[[DataFrame], DataFrame]
+"""Picks, from a table of ``id``s, some that provably need no link to any of the others."""
+
 
 def block_of(blocks: Column) -> Column:
     """A row's block, from 0, among its ``group``'s ``blocks``. It follows from the ``id``, so a retry agrees."""
@@ -44,7 +47,7 @@ def into_tiles(rows: DataFrame, partners: Column) -> DataFrame:
 
 def map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each ``tile``. Tiles are mostly tiny, so they share Arrow batches in both directions."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.record_batch, _gathered(map(function, _whole_tiles(batches)), ROWS_PER_OUTPUT_BATCH))
@@ -124,7 +127,7 @@ def components(links: DataFrame) -> DataFrame:
             nodes, places = np.unique(np.concatenate(list(part.values())), return_inverse=True)
             yield pa.record_batch(_forest(nodes, least_reachable(len(nodes), *np.split(places, 2))))
 
-    ship_library(links.sparkSession.sparkContext)
+    ship_library(links.sparkSession)
     tasks = max(1, math.ceil(estimated_bytes(links) / LINK_BYTES_PER_TASK))
     stars = links.select("node", "component").coalesce(tasks).mapInArrow(contract, LINKS)
     return connected_components(stars, "node", "component")
@@ -135,13 +138,13 @@ def _forest(ids: np.ndarray, roots: np.ndarray) -> Columns:
     return {"node": ids[linked], "component": ids[roots[linked]]}
 
 
-def link_groups(members: DataFrame, items: DataFrame, linker: Linker) -> DataFrame:
+def link_groups(members: DataFrame, items: DataFrame, linker: Linker, loners: Loners | None = None) -> DataFrame:
     """The ``components`` that result from linking, by ``linker``, any two items that share a group.
 
     ``members`` has a ``group``, its number of ``blocks`` and an ``id``; ``items`` has what the linker reads for each
     ``id``. First each block meets the next, in a ring. That takes linear work, covers every pair of up to three
     blocks, and connects a group of near copies however large. In larger groups, the members outside the largest
-    component then meet all members, so no link that changes a component is missed.
+    component then meet all members, ``loners`` apart, so no link that changes a component is missed.
     """
 
     def links(rows: DataFrame, partners: Column) -> DataFrame:
@@ -156,24 +159,26 @@ def link_groups(members: DataFrame, items: DataFrame, linker: Linker) -> DataFra
     if crowded.isEmpty():
         return found
 
-    labelled = join_stored(crowded, found.withColumnRenamed("node", "id"), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    ids = materialize(crowded.select("id").distinct())
+    labels = ids.join(found, F.expr("id = node"), "left").selectExpr("id", "coalesce(component, id) AS component")
+    if loners is not None:
+        labels = labels.join(loners(ids), "id", "left_anti")
+    labelled = join_stored(crowded, materialize(labels), "id", "left")
     layouts = (
         labelled.groupBy("group", "blocks", "component")
-        .count()
+        .agg(F.count("*").alias("members"), F.count("component").alias("count"))
         .groupBy("group", "blocks")
-        .agg(F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("size"))
+        .agg(*map(F.expr, ("max(struct(count, component)) AS core", "sum(count) AS size", "sum(members) AS members")))
         .where("core.count < size")
         .selectExpr(
             "group",
             "core.component AS core",
-            "ceil(blocks * (size - core.count) / size) AS outer_blocks",
-            "ceil(blocks * core.count / size) AS core_blocks",
+            "ceil(blocks * (size - core.count) / members) AS outer_blocks",
+            "ceil(blocks * core.count / members) AS core_blocks",
         )
     )
     in_core, outer, core = F.expr("component = core"), F.col("outer_blocks"), F.col("core_blocks")
-    unsettled = join_stored(labelled, materialize(layouts), "group").withColumn(
-        "block", F.when(in_core, outer + block_of(core)).otherwise(block_of(outer))
-    )
+    unsettled = join_stored(labelled.where("component IS NOT NULL"), materialize(layouts), "group")
+    unsettled = unsettled.withColumn("block", F.when(in_core, outer + block_of(core)).otherwise(block_of(outer)))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     return components(found.unionByName(links(unsettled, partners)))

@@ -7,6 +7,9 @@
 3. Signatures that share a bucket and are within the distance are joined into clusters of candidates.
 4. Within a cluster, those same pairs are confirmed on their full sets of shingles. Only the texts of candidates are
    read again, and each set is shuffled once for its cluster and not once for each pair.
+
+A passage that very many texts share crowds some buckets with texts that are no near duplicates. Before such a bucket
+is compared in full, one count of its shingles removes the texts that are too much their own to reach the threshold.
 """
 
 from __future__ import annotations
@@ -155,14 +158,18 @@ def find_near_duplicates(
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     alike = usable.groupBy("fingerprint", "n_shingles", "signature")
     classes = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias("size")))
-
-    candidates = materialize(_cluster_members(hamming_components(classes, scheme), classes))
     shingle_sets = batch_function(spark, scheme.shingle_sets, "binary")
-    sets = join_stored(texts, candidates.select("id"), "id", "left_semi").select(
-        "id", shingle_sets("text").alias("shingles")
-    )
-    items = sets.join(classes.select("id", "signature"), "id")
-    near = linking.link_groups(candidates, items, scheme.link_sets)
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        chosen = join_stored(texts, ids, "id", "left_semi").select("id", shingle_sets("text").alias("shingles"))
+        return chosen.groupBy("id").agg(F.collect_set("shingles").alias("sets"))
+
+    def loners(ids: DataFrame) -> DataFrame:
+        return _mostly_unique(sets_of(ids), scheme)
+
+    candidates = materialize(_cluster_members(hamming_components(classes, scheme, loners), classes))
+    sets = sets_of(candidates.select("id")).selectExpr("id", "explode(sets) AS shingles")
+    near = linking.link_groups(candidates, sets.join(classes.select("id", "signature"), "id"), scheme.link_sets, loners)
 
     copied = classes.where("size > 1").selectExpr("fingerprint", "id AS component")
     copies = join_stored(usable.selectExpr("fingerprint", "id AS node"), copied, "fingerprint").drop("fingerprint")
@@ -188,10 +195,35 @@ def drop_near_duplicates(
     return restore(kept, docs)
 
 
-def hamming_components(signatures: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
+def hamming_components(
+    signatures: DataFrame, scheme: MinHash = MinHash(), loners: linking.Loners | None = None
+) -> DataFrame:
     """The ``components`` of the ``id``s whose ``signature``s differ in at most ``scheme.max_distance`` symbols."""
     signatures = signatures.select("id", "signature")
-    return linking.link_groups(materialize(_bucket_members(signatures, scheme)), signatures, scheme.link_signatures)
+    buckets = materialize(_bucket_members(signatures, scheme))
+    return linking.link_groups(buckets, signatures, scheme.link_signatures, loners)
+
+
+def _mostly_unique(documents: DataFrame, scheme: MinHash) -> DataFrame:
+    """The ``id``s whose ``sets`` share too few shingles with all the others together to be similar to any one."""
+    sized = documents.withColumn("sizes", F.expr("transform(sets, shingles -> length(shingles) div 8)")).selectExpr(
+        "id",
+        "aggregate(sizes, 0L, (total, size) -> total + size) AS total",
+        "array_min(sizes) AS least",
+        "flatten(zip_with(sets, sizes, (shingles, size) -> "
+        "transform(sequence(0, size - 1), n -> xxhash64(substring(shingles, 8 * n + 1, 8))))) AS shingles",
+    )
+    return (
+        sized.where("least > 0")
+        .selectExpr("id", f"100 * total - {scheme.min_percent} * least AS slack", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("uses"), F.min("id").alias("id"), F.min("slack").alias("slack"))
+        .where("uses = 1")
+        .groupBy("id", "slack")
+        .count()
+        .where("100 * count > slack")
+        .select("id")
+    )
 
 
 def _index_entries(signatures: DataFrame, scheme: MinHash) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from starloom.llm import embeddings, queries
 from tests.helpers import INF, NAN, bag, frame
@@ -37,6 +38,16 @@ def test_a_crowded_cell_counts_each_link_once(cluster_like, monkeypatch):
     assert list(map(tuple, find(cluster_like, matrix, cells_per_vector=16))) == brute_force(matrix)
 
 
+@pytest.mark.parametrize("noise", [0.05, 0.33, 0.45])
+def test_a_third_of_the_rows_being_near_copies_costs_no_links(spark, noise):
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(4_500, 64))
+    matrix[::3] = 8 * unit(matrix[:1]) + noise * chance.normal(size=(1_500, 64))
+    expected = (unit(matrix) @ unit(matrix).T >= 0.9).sum(axis=1) - 1
+    assert expected.sum() > 1_000
+    assert [row.n_links for row in find(spark, matrix)] == expected.tolist()
+
+
 def test_finds_nearly_all_pairs_just_over_the_threshold_and_none_under_it(spark):
     chance, pairs = np.random.default_rng(1), 10_000
     first, noise = unit(chance.normal(size=(pairs, 64))), chance.normal(size=(pairs, 64))

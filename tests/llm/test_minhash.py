@@ -45,7 +45,8 @@ def test_matches_brute_force_on_sample_odd_and_very_long_texts(spark, small_fold
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{n}" for n in range(200)]
     texts = [" ".join(words[: size + 4]) for size in (44, 60, 80, 106, 143)]
-    assert [row.component_id for row in in_order(minhash.find_near_duplicates(documents(spark, texts)))] == [0, 1, 1, 1, 4]
+    found = minhash.find_near_duplicates(documents(spark, texts))
+    assert [row.component_id for row in in_order(found)] == [0, 1, 1, 1, 4]
 
 
 def test_crowded_buckets_and_clusters_lose_no_link(cluster_like, monkeypatch):

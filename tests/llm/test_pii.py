@@ -34,7 +34,9 @@ def brute_force(text):
         luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     return [
         (kind, *match.span())

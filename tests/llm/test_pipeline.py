@@ -44,7 +44,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 @pytest.mark.parametrize(("name", "rows"), [("quality_rules", 0), ("near_duplicates", 2), ("personal_data", 2)])
 def test_later_stages_accept_null_and_empty_texts_too(spark, tmp_path, name, rows):
     folder = write_documents(tmp_path, [None, ""])
-    assert len(dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder).collect()) == rows
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert len(stage(spark, read_table(spark, folder, "documents"), folder).collect()) == rows
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -24,7 +24,8 @@ def test_held_out_accuracy_on_the_sample_tables(spark, medium_folder):
 
 def test_doubtful_documents_follow_their_site_as_far_as_it_is_known(cluster_like, monkeypatch):
     monkeypatch.setattr("starloom.llm.frames.MAX_BROADCAST_BYTES", 0)
-    places = [("good", "a"), ("bad", "a"), ("mixed", "news"), ("mixed", None), ("sparse", "a"), ("new", "a"), (None, "a")]
+    places = [("good", "a"), ("bad", "a"), ("mixed", "news"), ("mixed", None)]
+    places += [("sparse", "a"), ("new", "a"), (None, "a")]
     others = zip(places, (0.95, 0.05, 0.9, 0.1, 0.95, 0, 0.95), (300, 100, 50, 50, 1, 0, 50))
     rows = [(n, *place, 0.5) for n, place in enumerate(places)] + [(7, "bad", "a", 0.9999)]
     rows += [(99, *place, chance) for place, chance, count in others for _ in range(count)]
@@ -59,7 +60,8 @@ def test_odd_labels_and_texts(spark):
     labels = [*((n, int(n % 4 > 0)) for n in range(150)), (0, 1), (1, None), (2, 7), (None, 0), (999, 0)]
     model = quality_classifier.fit(docs, frame(spark, "doc_id bigint, quality int", labels), max_examples=100)
     assert [row.text_chance > 0.5 for row in in_order(with_text_chance(docs, model))] == [n % 4 > 0 for n in range(200)]
-    chances = [row.text_chance for row in in_order(with_text_chance(documents(spark, [*ODD_TEXTS, prose(0, 200_000)]), model))]
+    odd = documents(spark, [*ODD_TEXTS, prose(0, 200_000)])
+    chances = [row.text_chance for row in in_order(with_text_chance(odd, model))]
     assert chances[:3] == [0, 0, 0] and chances[3] == chances[4] and chances[-1] > 0.5
     assert all(0 <= chance <= 1 for chance in chances)
 

@@ -17,7 +17,8 @@ def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = queries.toxicity_scores(spark, folder)
     assert scores.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
-    outcomes = bag(scores.where("held_out").join(read_table(spark, folder, "labels"), "doc_id").select("toxic", "predicted"))
+    tested = scores.where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = bag(tested.select("toxic", "predicted"))
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
