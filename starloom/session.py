@@ -39,9 +39,6 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
-def frozen_copy(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A session with the settings that ``spark`` has now, on top of ``defaults``. Later changes do not reach it."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in defaults.items():
-        copy.conf.set(name, copy.conf.get(name, value))
-    return copy
+def private_copy(spark: SparkSession) -> SparkSession:
+    """A session that starts with the settings that ``spark`` has now. Later changes to one do not reach the other."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import SchemaError
-from starloom.execution import materialize
+from starloom.execution import estimated_bytes, materialize
 from starloom.functions.csv_text import closes_field, continues_field, opens_field
-from starloom.session import frozen_copy
+from starloom.operators.ordering import ROW_BITS
+from starloom.session import private_copy
 from starloom.storage import literal_path
 
 MAX_HEADER_CHARACTERS = 1_000_000
@@ -51,10 +52,10 @@ def scan_records(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
         raise SchemaError(f"a header line does not end within {MAX_HEADER_CHARACTERS} characters")
 
     placed = _place_splits(splits, header_lines)
-    placements = placed.select("split", "shift", "layout", "header_line")
+    placements = placed.select("split", "shift", "layout")
     if sum(row.splits for row in headers) <= MAX_BROADCAST_SPLITS:
         placements = F.broadcast(placements)
-    records = lines.join(placements, "split").where("line <> header_line")
+    records = lines.where("line > 0 OR first_byte > 0").join(placements, "split")
     records = records.selectExpr("line + shift AS src_ord", "file_name", "layout", "text")
     if any(row.odd for row in headers):
         records = _join_continued_lines(records, materialize(_continued_lines(splits, placed)))
@@ -62,18 +63,24 @@ def scan_records(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with its ``split`` and a ``line`` id that counts up within it, the same in every scan.
+    """Each line with the number of its ``split`` and its ``line`` number from 0 within it, the same in every scan.
 
-    Spark cuts files anew for each scan, by the session's settings and the size of the cluster at that time. The
-    scan is therefore planned in a session where neither changes, and handed back to the caller's by an empty union.
+    Spark cuts files anew for each scan, by the session's settings and the size of the cluster at that time. This scan
+    is planned in a session of its own, with splits of a fixed size and a task for each. An empty union then hands it
+    back to the caller's session.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    reader = frozen_copy(spark, {"spark.sql.files.minPartitionNum": cores}).read
-    lines = reader.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
+    session = private_copy(spark)
+    text = session.read.text([literal_path(path) for path in paths], lineSep="\n")
+    per_core = estimated_bytes(text) // spark.sparkContext.defaultParallelism + 1
+    split_bytes = min(spark._jconf.filesMaxPartitionBytes(), max(spark._jconf.filesOpenCostInBytes(), per_core))
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS first_byte",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        "monotonically_increasing_id() AS line",
+        "spark_partition_id() AS split",
+        f"monotonically_increasing_id() & {(1 << ROW_BITS) - 1} AS line",
         "value AS text",
     )
     return spark.range(0).limit(0).select().unionByName(lines, allowMissingColumns=True)
@@ -87,25 +94,29 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     odd_line = F.struct("line", opens_field(text).alias("opens"), closes_field(text).alias("closes"))
-    splits = lines.groupBy("split").agg(
-        F.first(F.struct("file_name", "first_byte")).alias("place"),
-        F.min("line").alias("first_line"),
-        F.min_by(text, "line").alias("first_text"),
-        F.count("*").alias("lines"),
-        F.sort_array(F.collect_list(F.when(quotes % 2 == 1, odd_line))).alias("odd_lines"),
+    header = F.when(F.col("first_byte") == 0, F.substring(_without_return(text), 1, MAX_HEADER_CHARACTERS))
+    place = F.when(F.col("line") == 0, F.struct("file_name", "first_byte", header.alias("header")))
+    # Counting the ordinary lines first, in generated code, leaves few rows for the slower collection.
+    splits = (
+        lines.groupBy("split", place.alias("place"), F.when(quotes % 2 == 1, odd_line).alias("odd_line"))
+        .count()
+        .groupBy("split")
+        .agg(
+            F.max("place").alias("place"),
+            F.sum("count").alias("lines"),
+            F.sort_array(F.collect_list("odd_line")).alias("odd_lines"),
+        )
     )
 
     def open_after(open_before: str) -> Column:
         return F.expr(f"aggregate(odd_lines, {open_before}, (was, odd) -> odd.opens AND NOT (was AND odd.closes))")
 
-    header = F.substring(_without_return(F.col("first_text")), 1, MAX_HEADER_CHARACTERS)
     summaries = {
-        "header": F.when(F.col("first_byte") == 0, header),
         "last_odd": F.array_max("odd_lines.line"),
         "if_closed": open_after("false"),
         "if_open": open_after("true"),
     }
-    return splits.select("*", "place.*").withColumns(summaries).drop("place", "first_text")
+    return splits.select("*", "place.*").withColumns(summaries).drop("place")
 
 
 def _with_open_before(steps: DataFrame, group: str, order: str, initially: str = "false") -> DataFrame:
@@ -130,9 +141,8 @@ def _place_splits(splits: DataFrame, header_lines: list[str]) -> DataFrame:
     known = {
         "layout": F.max(layout).over(in_file).cast("int"),
         "odd_before": F.max(F.expr("last_odd + shift")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
-        "header_line": F.expr("if(first_byte = 0, first_line, -1)"),
     }
-    shift = F.sum("lines").over(so_far) - F.expr("lines + first_line - 1")
+    shift = F.sum("lines").over(so_far) - F.col("lines") + 1
     placed = splits.drop("odd_lines").withColumn("shift", shift).withColumns(known)
     return _with_open_before(placed, "file_name", "first_byte")
 
