@@ -18,6 +18,7 @@ from starloom.storage import write_new_file
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -25,7 +26,17 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the session ready to run this package's Python code in tasks.
+
+    Unless it has a limit of its own, Arrow batches are kept to a few slices. Executors and their workers hold on to
+    buffers several times the size of the largest batch, outside the heap.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES)))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. A library that runs from an archive was submitted with the job."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     if context.applicationId in _supplied_applications or not package.is_dir():
@@ -45,7 +56,7 @@ def batch_function(
 
     It is called on about ``SLICE_BYTES`` at a time, which bounds its working memory. No value is ever cut.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -55,8 +66,10 @@ def batch_function(
                 rows = min(np.searchsorted(offsets, offsets[first] + SLICE_BYTES) - first, SLICE_ROWS)
                 yield function(batch.slice(first, rows))
                 first += rows
+        pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(on_slices, returns)
+    # Otherwise the optimizer copies the call into any filter on its result, where it runs again in a second worker.
+    return F.arrow_udf(on_slices, returns).asNondeterministic()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

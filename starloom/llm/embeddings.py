@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.execution import materialize
 from starloom.functions.columns import named
 from starloom.llm import linking
-from starloom.llm.batches import offsets_of, owners_of, ship_library
+from starloom.llm.batches import offsets_of, owners_of, prepare_workers
 from starloom.llm.frames import bounded_sample, join_stored
 
 BLOCK_ROWS = 1024
@@ -42,8 +42,8 @@ def find_near_duplicates(
     and the vector with that id is ``kept``.
 
     There are about twice as many cells as the square root of the number of distinct vectors. Their centres are fitted
-    on a sample of at most ``sample_values`` numbers (rows times dimensions), which should grow with the driver's
-    memory for billions of vectors. Every vector is then placed, and every pair within a cell is compared.
+    on a sample of at most ``sample_values`` numbers (rows times dimensions), which should be raised for billions of
+    vectors. Every vector is then placed, and every pair within a cell is compared.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing, and neither do vectors
     of different lengths. Equal vectors are compared once and link with each other. Rows that share an id get one
@@ -147,7 +147,7 @@ def _cell_tiles(classes: DataFrame, centres: np.ndarray, cells_per_vector: int,
     """Each class in each of its ``cells``, once for every block of that cell."""
     # Beyond this margin, whatever links with a vector also finds the vector's closest centre the closer one.
     reach = 2 * math.acos(min_cosine)
-    ship_library(classes.sparkSession)
+    prepare_workers(classes.sparkSession)
     shared, count = classes.sparkSession.sparkContext.broadcast(centres), min(cells_per_vector, len(centres))
 
     @F.arrow_udf("array<int>")

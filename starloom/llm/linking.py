@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import estimated_bytes, materialize
-from starloom.llm.batches import ship_library
+from starloom.llm.batches import prepare_workers
 from starloom.llm.frames import join_stored
 from starloom.operators.components import connected_components
 
@@ -47,7 +47,7 @@ def into_tiles(rows: DataFrame, partners: Column) -> DataFrame:
 
 def map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each ``tile``. Tiles are mostly tiny, so they share Arrow batches in both directions."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.record_batch, _gathered(map(function, _whole_tiles(batches)), ROWS_PER_OUTPUT_BATCH))
@@ -127,7 +127,7 @@ def components(links: DataFrame) -> DataFrame:
             nodes, places = np.unique(np.concatenate(list(part.values())), return_inverse=True)
             yield pa.record_batch(_forest(nodes, least_reachable(len(nodes), *np.split(places, 2))))
 
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     tasks = max(1, math.ceil(estimated_bytes(links) / LINK_BYTES_PER_TASK))
     stars = links.select("node", "component").coalesce(tasks).mapInArrow(contract, LINKS)
     return connected_components(stars, "node", "component")
