@@ -44,8 +44,8 @@ _WORD_END = 512
 def encode(docs: DataFrame, tokenizer_file: str | Path, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ``ids`` of each text, as the ``tokenizers`` library gives them without added special tokens.
 
-    The file is read once, on the driver, and broadcast. A special token spelt out in a text gets its own id. A null
-    or empty text has no ids. Nothing is truncated or padded, and repeated rows are encoded alike.
+    The file is read here and broadcast, so executors need no copy. A special token spelt out in a text gets its own id.
+    A null or empty text has no ids. Nothing is truncated or padded, and repeated rows are encoded alike.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_file))
     encoded = batch_function(docs.sparkSession, lambda texts: vocabulary.value.encode(texts), "binary")

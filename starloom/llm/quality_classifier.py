@@ -91,7 +91,7 @@ def fit(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> QualityModel:
-    """Learn from at most ``max_examples`` documents whose ``label`` is 1 (good) or 0. Only features reach the driver.
+    """Learn from at most ``max_examples`` documents whose ``label`` is 1 (good) or 0. Only features are collected.
 
     Other labels and null or unknown ids are passed over, and an id with both labels counts as bad. Without examples
     of both kinds there is nothing to learn, and the model finds every text with a word good.

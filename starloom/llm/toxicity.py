@@ -59,7 +59,7 @@ def fit(
     """Learn from the ids in ``confirmed``, and from ``docs`` as unlabelled text of which a share ``prior`` is toxic.
 
     The fit uses samples of at most ``max_toxic`` and ``max_unlabelled`` documents. Their texts stay on the executors,
-    where the ``max_terms`` most telling terms are chosen; only which text has which of those reaches the driver.
+    where the ``max_terms`` most telling terms are chosen; only which text has which of those is collected.
 
     Null and unknown ids are passed over, a repeated id counts once, and a null text has no terms. Without any
     confirmed text the model gives every text the ``prior``.

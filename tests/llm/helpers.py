@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "  two\twords  ",
     "a b c a b c a b",
     "same line\n\nsame line\n \n \nsame line\r\nother",
-    "no break em\x1cseparator\x85next\x00nul",
-    "ΟΔΟΣ İstanbul straße é 😀😀 漢字かな",
+    "no\u00a0break\u2003em\x1cseparator\x85next\x00nul",
+    "ΟΔΟΣ İstanbul straße e\u0301 😀😀 漢字かな",
     "# * $ % & | < > it's 12,345.6",
     "<|endoftext|>x <|startoftext|> </w>",
 ]

@@ -15,7 +15,7 @@ from starloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tests.helpers import frame
 from tests.llm.helpers import ODD_TEXTS, documents, in_order, prose, read_column, with_clashing, write_documents
 
-AWKWARD = st.sampled_from([*" \n\t.,'saé1\xa0́", "  ", "The", "'re", "aaa", "<|endoftext|>", "</w>"])
+AWKWARD = st.sampled_from([*" \n\t.,'saé1\xa0\u0301", "  ", "The", "'re", "aaa", "<|endoftext|>", "</w>"])
 
 
 @cache
