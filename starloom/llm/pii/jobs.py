@@ -16,7 +16,6 @@ from starloom.llm.pii.planting import planted_examples
 from starloom.llm.pii.tagger import Tagger, train
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
-MAX_CARRIER_BYTES = 20_000
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = 2_000, text: str = "text", spans: str = "spans") -> Tagger:
@@ -25,12 +24,15 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 2_000, text: str = "text
     return train([(row.text, row.spans or []) for row in bounded_sample(rows, "text", max_examples).collect()])
 
 
-def self_trained_tagger(docs: DataFrame, max_examples: int = 600, text: str = "text") -> Tagger:
+def self_trained_tagger(
+    docs: DataFrame, max_examples: int = 600, max_example_bytes: int = 20_000, text: str = "text"
+) -> Tagger:
     """Learn without annotations, from invented entities planted in at most ``max_examples`` texts of ``docs``.
 
-    The corpus's own capitalized words and codes then serve as the examples of what is not personal data.
+    The corpus's own capitalized words and codes then serve as the examples of what is not personal data. Only
+    texts of up to ``max_example_bytes`` are drawn, which bounds the sample; the tagger reads texts of any length.
     """
-    texts = docs.select(text_of(text).alias("text")).where(F.octet_length("text").between(1, MAX_CARRIER_BYTES))
+    texts = docs.select(text_of(text).alias("text")).where(F.octet_length("text").between(1, max_example_bytes))
     carriers = dict.fromkeys(row.text for row in bounded_sample(texts, "text", max_examples).collect())
     return train(planted_examples(list(carriers), max_examples))
 

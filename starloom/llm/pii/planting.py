@@ -24,7 +24,8 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tu
         words = (texts[number % len(texts)] if texts else FALLBACK_TEXT).split(" ")
         first = chance.randrange(max(1, len(words) - WORDS_PER_EXAMPLE))
         phrases: list[Phrase] = [[(None, word)] for word in words[first : first + WORDS_PER_EXAMPLE]]
-        for phrase in chance.choice((_person, _credential))(chance) + _look_alikes(chance):
+        (entity,) = chance.choices((_person, _credential, _access_key), weights=(4, 4, 1))
+        for phrase in entity(chance) + _look_alikes(chance):
             phrases.insert(chance.randint(0, len(phrases)), phrase)
         text, spans = "", []
         for kind, piece in (part for phrase in phrases for part in (*phrase, (None, " "))):
@@ -78,6 +79,12 @@ def _credential(chance: random.Random) -> list[Phrase]:
     return [[_label(chance, kind, endings), *value], *[value] * chance.randint(0, 2)]
 
 
+def _access_key(chance: random.Random) -> list[Phrase]:
+    """A key that only its own first letters announce."""
+    key = chance.choice(("ghp_", "sk-")) + _drawn(chance, string.ascii_letters + string.digits, 24, 40)
+    return [[("secret", key)]] * chance.randint(1, 2)
+
+
 def _look_alikes(chance: random.Random) -> list[Phrase]:
     """Names of things, codes without a label, and cue words in ordinary use."""
     cases = chance.choices((str.title, str.upper), weights=(3, 1), k=chance.randint(1, 3))

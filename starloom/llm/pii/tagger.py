@@ -1,8 +1,9 @@
 """A skip-chain tagger for names, secrets, user names and identifying numbers.
 
-Neighbouring words are joined as in a linear chain. In addition, all mentions of a word in a document, whatever their
-case and however far apart, are joined to the mention with the best context, so that "Dr. Moreau" in one place labels a
-bare "Moreau" in another (Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities", 2004).
+Neighbouring words are joined as in a linear chain. In addition, all mentions of a word in a document, however far
+apart, are joined to the mention with the best context, so that "Dr. Moreau" in one place labels a bare "Moreau" in
+another (Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities", 2004). Mentions may differ in
+case, in accents and by a final "s".
 """
 
 from __future__ import annotations
@@ -34,10 +35,19 @@ SEPARATORS = WHITE_SPACE + b"\"'`()[]{}<>,;:=|"
 TRAILING_MARKS = ".!?*#$%&"
 # What may stand before a word, besides spaces. A later entry outranks an earlier one.
 GAPS = {"pause": b",;()[]{}<>|", "line": b"\n", "assignment": b":="}
+# The published forms of access keys whose first letters announce them, and of JSON web tokens.
+KEY_FORMS = (
+    r"A[KS]IA[A-Z0-9]{16}",
+    r"AIza[\w-]{35}",
+    r"(?:gh[oprsu]|github_pat|hf|npm|[rs]k_live|[rs]k_test)_\w*[A-Za-z0-9]{20}",
+    r"(?:glpat|pypi|sk|xox[abprs])-[\w-]*[A-Za-z0-9]{16}[\w-]*",
+    r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
+)
 # A word has the first shape that fits it. Plain words, the bulk of a text, are not tagged unless something is
 # assigned them.
 PLAIN_WORD = r"^(?:[\p{Ll}\p{Lo}\p{M}]*|[^\pL\pN]+|.+@.+)$"
 SHAPES = (
+    f"^(?:{'|'.join(KEY_FORMS)})$",
     r"^\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?$",
     r"^\p{Lu}{2,}$",
     r"^(?:[A-Z]{1,2})?(?:[0-9][./-]?){7,}$",
@@ -51,6 +61,7 @@ _CUE_WORDS = [word for words in CUES.values() for word in words]
 _CUE_OF_WORD = np.array([number for number, words in enumerate(CUES.values(), 1) for _ in words] + [0])
 _GAP_OF_BYTE = bytes(next((n for n, marks in enumerate(GAPS.values(), 1) if byte in marks), 0) for byte in range(256))
 _PAUSE, _LINE, _ASSIGNMENT = 1, 2, 3
+_KEY_SHAPE = 1
 _N_SHAPES, _N_CUES, _N_GAPS = len(SHAPES) + 1, len(CUES) + 1, len(GAPS) + 1
 _FEATURE_SIZES = (_N_SHAPES, _N_SHAPES * 2, _N_CUES, _N_CUES * _N_GAPS, _N_CUES * _N_GAPS * _N_SHAPES)
 
@@ -71,7 +82,7 @@ class Tagger(NamedTuple):
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's pattern matches by kind and start, then likewise the tagged spans that overlap none of them.
 
-        A word's shape alone never tags it: some path of edges has to lead from it to a cue.
+        Unless a word has one of the ``KEY_FORMS``, its shape never tags it: some path of edges has to lead to a cue.
         """
         strings = python_values(texts)
         found = list(map(find_patterns, strings))
@@ -111,6 +122,7 @@ def _mentions(texts: pa.Array, strings: Sequence[str], matches: Sequence[Sequenc
     data, offsets = raw_bytes(texts)
     words = split_words(texts, SEPARATORS, lower=False)
     spellings = pc.ascii_rtrim(words.vocabulary, TRAILING_MARKS)
+    spellings = pc.if_else(pc.ends_with(spellings, "’s"), pc.utf8_slice_codeunits(spellings, 0, -2), spellings)
     folded = pc.utf8_lower(spellings).dictionary_encode()
     shapes = _shapes(spellings)[words.codes]
     cues = _CUE_OF_WORD[_places(folded.dictionary, pa.array(_CUE_WORDS))][folded.indices].astype(np.int8)[words.codes]
@@ -138,11 +150,21 @@ def _mentions(texts: pa.Array, strings: Sequence[str], matches: Sequence[Sequenc
     end_bytes = first_bytes + pc.binary_length(spellings).to_numpy()[words.codes[nodes]]
     continuations = np.flatnonzero(data >> 6 == 2)
     origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (offsets, first_bytes, end_bytes))
-    cued = addressed | ((before > 0) & ((gap == 0) | (gap == _ASSIGNMENT)))
-    graph = _skip_chain(features, chained, identities[nodes], cued)
+    cued = addressed | (shape == _KEY_SHAPE) | ((before > 0) & ((gap == 0) | (gap == _ASSIGNMENT)))
+    families = rows << 32 | _families(folded.dictionary.take(identities[nodes] & 0xFFFFFFFF))
+    graph = _skip_chain(features, chained, families, cued)
     return _Mentions(graph, cued, rows, starts - origins[rows], ends - origins[rows])
 
 
+def _families(folded: pa.Array) -> np.ndarray:
+    """One number for all words that differ only in accents, or by an "s" after four characters or more."""
+    distinct = folded.dictionary_encode()
+    bare = pc.replace_substring_regex(pc.utf8_normalize(distinct.dictionary, "NFKD"), r"[\x{300}-\x{36F}]", "")
+    inflected = pc.and_(pc.ends_with(bare, "s"), pc.greater(pc.utf8_length(bare), 4))
+    stems = pc.if_else(inflected, pc.utf8_slice_codeunits(bare, 0, -1), bare)
+    return stems.dictionary_encode().indices.to_numpy()[distinct.indices.to_numpy()]
+
+
 def _skip_chain(features: np.ndarray, chained: np.ndarray, identities: np.ndarray, announced: np.ndarray) -> Graph:
     """Three types of edge: to the next word, and from a word's leading mention, announced or not, to its others.
 

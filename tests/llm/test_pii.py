@@ -80,6 +80,19 @@ def test_a_cue_labels_distant_mentions_through_the_skip_edges(tagger):
     assert ("name", "Moreau") not in tagged(Tagger(Field(tagger.field.unary, chain_only)), text)
 
 
+def test_similar_mentions_share_the_label_and_other_words_do_not(tagger):
+    text = f"ask Frau Müller first. {prose(4, 500)} then Muller said that Müllers and MÜLLER’s plan suits Miller."
+    assert tagged(tagger, text) == [("name", form) for form in ("Müller", "Muller", "Müllers", "MÜLLER")]
+    assert tagged(tagger, text.replace("Frau ", "")) == []
+
+
+@pytest.mark.parametrize(("prefix", "length"), [("AKIA", 16), ("AIza", 35), ("ghp_", 36), ("xoxb-12-", 24)])
+def test_an_access_key_needs_no_cue_but_other_codes_do(tagger, prefix, length):
+    code = ("X7" * length)[:length]
+    assert tagged(tagger, f"we ran it with {prefix}{code}. It worked") == [("secret", prefix + code)]
+    assert tagged(tagger, f"we ran it with PART{code} and sk-learn-for-absolute-beginners") == []
+
+
 def test_a_name_keeps_its_label_however_often_it_is_repeated(tagger):
     assert tagged(tagger, "ask Mrs Okafor" + " and Okafor" * 500) == [("name", "Okafor")] * 501
 
