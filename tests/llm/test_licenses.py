@@ -1,5 +1,7 @@
 import re
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,6 +55,19 @@ def test_every_signature_spells_out_the_keyword_that_opens_it():
     assert [signature for signature in SIGNATURES if signature.keyword not in signature.pattern] == []
 
 
+@pytest.mark.parametrize("signature", SIGNATURES, ids=lambda signature: signature.label)
+@given(data=st.data())
+@settings(deadline=None, database=None, derandomize=True, max_examples=8)
+def test_the_keyword_filter_hides_no_match_of_a_signature(signature, data):
+    plain = signature.pattern.replace(r"\S", "[a-z]").replace(r"\d", "[0-9]").replace(r"\w", "[a-z]")
+    # The phrase includes the words that a pattern requires before or after its match.
+    phrase = data.draw(st.from_regex(re.sub(r"\(\?<?=", "(?:", plain), fullmatch=True))
+    line = f" note {phrase} "
+    first_word = line.count(" ", 0, re.search(f" (?:{signature.pattern}) ", line).start())
+    (found,) = licenses._Scanner([signature])(pa.array([f"Note:\n{phrase.replace(' ', ', ')}."])).to_pylist()
+    assert [(hit["label"], hit["first_word"]) for hit in found["detections"][:1]] == [(signature.label, first_word)]
+
+
 @given(st.sets(st.tuples(st.integers(0, 6), st.integers(1, 4), st.integers(0, 5))))
 @settings(deadline=None, database=None)
 def test_the_sweep_suppresses_what_comparing_all_pairs_does(drawn):
