@@ -1,7 +1,7 @@
 """Quality rules: length, repetition, and how far a text's histograms lie from those of its language.
 
-Everything here is built-in Spark functions. The texts are scanned twice, once to learn the references and once to
-judge, and are never shuffled.
+Everything here is built-in Spark functions, and texts are neither shuffled nor copied. ``apply_rules`` scans them
+twice, once to learn the references and once to judge. ``report`` returns no texts, and so needs only one scan.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.execution import materialize
 from starloom.functions.columns import named
 from starloom.llm.frames import restore, set_aside, text_of
 
@@ -35,6 +36,7 @@ OTHER_WHITE_SPACE = r"\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*COUNTS, "reference_lang", "character_shares", "word_shares")
 RESULTS = (*COUNTS, "base_failed", "kept", "reference_lang", "character_distance", "word_distance")
 
 
@@ -71,7 +73,10 @@ def fit_references(
     Copies count once and character shares are medians, so neither junk nor one much-copied text becomes the norm.
     Shares are rounded first, which bounds a median's state. A language with too few texts gets no reference.
     """
-    measured = _with_histograms(_with_words(docs.select(named(text), named(lang)), text, lang), rules)
+    return _references(_with_histograms(_with_words(docs.select(named(text), named(lang)), text, lang), rules), rules)
+
+
+def _references(measured: DataFrame, rules: Rules) -> dict[str, Reference]:
     texts = (
         measured.where((F.col("n_words") >= rules.min_words) & F.isnotnull("reference_lang"))
         .select("reference_lang", "character_shares", "word_shares")
@@ -110,13 +115,33 @@ def apply_rules(
     """
     if references is None:
         references = fit_references(docs, rules, text, lang)
+    return restore(_with_verdicts(_with_measures(docs, rules, text, lang), references, rules), docs, RESULTS)
+
+
+def report(
+    docs: DataFrame, rules: Rules = Rules(), doc_id: str = "doc_id", text: str = "text", lang: str = "lang"
+) -> DataFrame:
+    """Each row's ``doc_id`` with the ``RESULTS`` that ``apply_rules`` gives it. Other columns are left behind.
+
+    The counts and histograms are stored, and serve both to learn the references and to judge.
+    """
+    rows = docs.select(named(doc_id).alias("doc_id"), named(text).alias("text"), named(lang).alias("lang"))
+    measured = materialize(restore(_with_measures(rows, rules, "text", "lang"), rows, MEASURES).drop("text", "lang"))
+    return _with_verdicts(measured, _references(measured, rules), rules).select("doc_id", *RESULTS)
+
+
+def _with_measures(docs: DataFrame, rules: Rules, text: str, lang: str) -> DataFrame:
+    return _with_repetition(_with_histograms(_with_words(docs, text, lang), rules))
+
+
+def _with_verdicts(measured: DataFrame, references: Mapping[str, Reference], rules: Rules) -> DataFrame:
     known = {language: reference._asdict() for language, reference in references.items()}
     by_language = _constant(known, "map<string, struct<characters: array<double>, words: array<double>>>")
     n_words = F.col("n_words")
     reference = F.when(n_words >= rules.min_words, F.try_element_at(by_language, "reference_lang"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     compared = _computed_once(
-        _with_repetition(_with_histograms(_with_words(docs, text, lang), rules)),
+        measured,
         base_failed=(n_words < rules.min_words) | repetitive,
         character_distance=jensen_shannon_distance(F.col("character_shares"), reference["characters"]),
         word_distance=jensen_shannon_distance(F.col("word_shares"), reference["words"]),
@@ -127,7 +152,7 @@ def apply_rules(
         return F.coalesce(F.col(distance) <= widened, F.lit(True))
 
     near = within("character_distance", rules.max_character_distance) & within("word_distance", rules.max_word_distance)
-    return restore(compared.withColumn("kept", ~F.col("base_failed") & near), docs, RESULTS)
+    return compared.withColumn("kept", ~F.col("base_failed") & near)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:

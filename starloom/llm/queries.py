@@ -49,7 +49,7 @@ def _held_out() -> Column:
 
 def divergence_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and repetition counts, its distances from its language, and whether it is kept."""
-    return quality_rules.apply_rules(_documents(spark, folder, "lang")).select("doc_id", *quality_rules.RESULTS)
+    return quality_rules.report(_documents(spark, folder, "lang"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

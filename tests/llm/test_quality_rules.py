@@ -78,5 +78,13 @@ def test_judging_needs_neither_python_nor_a_shuffle_and_keeps_other_columns(spar
     assert len(kept.select("doc_id", "lang", "n_words").collect()) == len(CLEAN)
 
 
+def test_the_report_from_one_scan_agrees_with_the_verdicts_from_two(spark):
+    docs = with_clashing(documents(spark, [*CLEAN, *JUNK, *ODD_TEXTS]), "kept", "word_shares")
+    docs = docs.unionByName(docs.where("doc_id = 0"))
+    expected = in_order(apply_rules(docs).select("doc_id", *quality_rules.RESULTS))
+    assert list(map(tuple, in_order(quality_rules.report(docs)))) == [pytest.approx(tuple(row)) for row in expected]
+
+
 def test_no_rows(spark):
     assert apply_rules(documents(spark, [])).collect() == []
+    assert quality_rules.report(documents(spark, [])).collect() == []
