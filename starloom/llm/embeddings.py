@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell.
 
-The method is that of Abbas et al., "SemDeDup" (2023), with two additions. A vector lies in several of its nearest
-cells, so a pair that straddles a border is still found. And a cell is cut into blocks, so none has to fit in a task.
+The method is that of Abbas et al., "SemDeDup" (2023), with two additions. A vector also visits the cells whose border
+it is close to, so every pair that straddles a border is found. And a cell is cut into blocks, so none has to fit in a
+task.
 """
 
 from __future__ import annotations
@@ -21,29 +22,32 @@ from starloom.llm import linking
 from starloom.llm.batches import offsets_of, owners_of, prepare_workers
 from starloom.llm.frames import bounded_sample, join_stored
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 8192
+BLOCK_VALUES = 1_000_000
 PRODUCTS_PER_STEP = 2_000_000
-MIN_SAMPLE_PER_CELL = 8
+MIN_SAMPLE_PER_CELL = 64
+ROUNDING_MARGIN = 1e-6
 K_MEANS_PASSES = 10
 
 
 def find_near_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
-    cells_per_vector: int = 5,
+    cells_per_vector: int | None = None,
     sample_values: int = 4_000_000,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """One row per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors are linked if they share a cell and their cosine, in double precision, is ``min_cosine`` or more.
+    Two vectors are linked if their cosine, in double precision, is ``min_cosine`` or more.
     ``n_links`` counts the other rows linked directly. ``component_id`` is the least integer id that links lead to,
     and the vector with that id is ``kept``.
 
-    There are about twice as many cells as the square root of the number of distinct vectors. Their centres are fitted
-    on a sample of at most ``sample_values`` numbers (rows times dimensions), which should be raised for billions of
-    vectors. Every vector is then placed, and every pair within a cell is compared.
+    The cells' centres are fitted on a sample of at most ``sample_values`` numbers (rows times dimensions). They decide
+    only the cost: a pair is passed over only if a border proves it too far apart. Vectors that form no clusters are
+    close to most borders, so their cost grows with the square of their number. A caller who would rather miss links
+    can give ``cells_per_vector``, which confines each vector's visits to that many of its nearest cells.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing, and neither do vectors
     of different lengths. Equal vectors are compared once and link with each other. Rows that share an id get one
@@ -90,7 +94,7 @@ def _fingerprint(vector: str) -> Column:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two so that its squares neither overflow nor vanish.
 
-    A vector of another length is padded, or folded onto itself. That serves only to choose its cells.
+    A vector of another length is padded, which keeps its angles, or folded onto itself, which does not.
     """
     values = vectors.flatten().to_numpy().astype(np.float64)
     offsets = offsets_of(vectors.value_lengths().to_numpy())
@@ -105,19 +109,35 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _nearest(directions: np.ndarray, centres: np.ndarray, count: int, reach: float = math.pi) -> np.ndarray:
-    """The ``count`` centres closest in angle to each row.
+def _steps(rows: np.ndarray, partners: int) -> list[np.ndarray]:
+    """``rows`` in runs whose products with so many ``partners`` fit in memory."""
+    return np.array_split(rows, max(1, math.ceil(len(rows) * partners / PRODUCTS_PER_STEP)))
 
-    In place of one that is more than ``reach`` further off than the closest, the closest is given again.
+
+def _nearest(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The centre closest in angle to each row."""
+    return np.concatenate([(step @ centres.T).argmax(axis=1) for step in _steps(directions, len(centres))])
+
+
+def _cells(directions: np.ndarray, centres: np.ndarray, min_cosine: float, limit: int | None = None) -> pa.Array:
+    """For each row, its home cell and then every later cell that could be home to a vector that links with it.
+
+    Such a vector lies beyond the plane midway between the two centres, so the row's angle to that plane is at most
+    the angle of a link. Only the vector from the earlier cell travels, and so a pair meets once.
     """
-    found = []
-    for step in np.array_split(directions, math.ceil(len(directions) * len(centres) / PRODUCTS_PER_STEP)):
+    sine = math.sqrt(1 - np.clip(min_cosine, 0, 1) ** 2)
+    counts, cells = [], []
+    for step in _steps(directions, len(centres)):
         cosines = step @ centres.T
-        cells = np.argpartition(cosines, -count)[:, -count:]
-        angles = np.arccos(np.take_along_axis(cosines, cells, axis=1).clip(-1, 1))
-        in_reach = angles <= angles.min(axis=1, keepdims=True) + reach
-        found.append(np.where(in_reach, cells, cosines.argmax(axis=1, keepdims=True)))
-    return np.vstack(found)
+        homes = cosines.argmax(axis=1)
+        spans = np.sqrt((2 - 2 * centres[homes] @ centres.T).clip(0))
+        in_reach = cosines.max(axis=1, keepdims=True) - cosines <= sine * spans + ROUNDING_MARGIN
+        in_reach &= np.arange(len(centres)) >= homes[:, None]
+        if limit and limit < len(centres):
+            in_reach &= cosines >= np.partition(cosines, -limit)[:, [-limit]]
+        counts.append(in_reach.sum(axis=1))
+        cells.append(np.nonzero(in_reach)[1].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(cells))
 
 
 def _fit_centres(classes: DataFrame, sample_values: int) -> np.ndarray:
@@ -127,9 +147,11 @@ def _fit_centres(classes: DataFrame, sample_values: int) -> np.ndarray:
         return np.ones((1, 1))
     sample = bounded_sample(classes.where(F.size("vector") == width), "fingerprint", max(1, sample_values // width))
     points = _directions(_matrix(sample.select("vector").toArrow()["vector"].combine_chunks(), width))
-    centres = points[: max(1, min(2 * math.isqrt(total), len(points) // MIN_SAMPLE_PER_CELL))]
+    # A visitor is copied once for each cell, so cells much smaller than a block would only swell the shuffle.
+    wanted = min(2 * math.isqrt(total), math.ceil(2 * total / BLOCK_ROWS))
+    centres = points[: max(1, min(wanted, len(points) // MIN_SAMPLE_PER_CELL))]
     for _ in range(K_MEANS_PASSES):
-        cells = _nearest(points, centres, 1)[:, 0]
+        cells = _nearest(points, centres)
         sums = np.column_stack([np.bincount(cells, values, len(centres)) for values in points.T])
         centres = np.where(sums.any(axis=1, keepdims=True), _directions(sums), centres)
     return centres
@@ -143,25 +165,32 @@ def _far_apart(centres: np.ndarray, min_cosine: float) -> np.ndarray:
     return centres[kept]
 
 
-def _cell_tiles(classes: DataFrame, centres: np.ndarray, cells_per_vector: int, min_cosine: float) -> DataFrame:
-    """Each class in each of its ``cells``, once for every block of that cell."""
-    # Beyond this margin, whatever links with a vector also finds the vector's closest centre the closer one.
-    reach = 2 * math.acos(min_cosine)
+def _cell_tiles(classes: DataFrame, centres: np.ndarray, cells_per_vector: int | None, min_cosine: float) -> DataFrame:
+    """The tiles in which the classes at home in a cell meet each other and its visitors. Visitors never meet."""
     prepare_workers(classes.sparkSession)
-    shared, count = classes.sparkSession.sparkContext.broadcast(centres), min(cells_per_vector, len(centres))
+    shared, width = classes.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
 
     @F.arrow_udf("array<int>")
     def cells_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            cells = _nearest(_directions(_matrix(vectors, shared.value.shape[1])), shared.value, count, reach)
-            yield pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.astype(np.int32).ravel())
+            yield _cells(_directions(_matrix(vectors, width)), shared.value, min_cosine, cells_per_vector)
 
-    placed = materialize(classes.select("id", "node", "size", "vector", cells_of("vector").alias("cells")))
-    members = placed.withColumn("cell", F.explode(F.array_distinct("cells")))
+    # Borders prove nothing about folded vectors, so those of one length all share a cell.
+    cells = F.when(F.size("vector") > width, F.array(F.lit(0))).otherwise(cells_of("vector"))
+    placed = materialize(classes.select("id", "node", "size", "vector", cells.alias("cells")))
+    members = placed.select("id", "node", "size", "vector", F.posexplode("cells").alias("visit", "cell"))
     members = members.withColumn("group", F.xxhash64("cell", F.size("vector")))
-    layouts = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    blocked = join_stored(members, materialize(layouts), "group").withColumn("block", linking.block_of(F.col("blocks")))
-    return linking.into_tiles(blocked, F.expr("sequence(0, blocks - 1)")).drop("group", "blocks")
+
+    at_home, homes, visitors = F.col("visit") == 0, F.col("home_blocks"), F.col("visitor_blocks")
+    block_rows = F.least(F.lit(BLOCK_ROWS), BLOCK_VALUES / F.max(F.size("vector")))
+    layouts = members.groupBy("group").agg(
+        F.ceil(F.count_if(at_home) / block_rows).alias("home_blocks"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("visitor_blocks"),
+    )
+    block = F.when(at_home, linking.block_of(homes)).otherwise(homes + linking.block_of(visitors))
+    blocked = join_stored(members, materialize(layouts.where(homes > 0)), "group").withColumn("block", block)
+    partners = F.sequence(F.lit(0), F.when(at_home, homes + visitors).otherwise(homes) - 1)
+    return linking.into_tiles(blocked, partners).select("tile", "block", "partner", "id", "node", "size", "vector")
 
 
 def _compare(tile: pa.RecordBatch, min_cosine: float) -> linking.Columns:
@@ -170,22 +199,16 @@ def _compare(tile: pa.RecordBatch, min_cosine: float) -> linking.Columns:
     matrix = _matrix(tile["vector"], len(tile["vector"][0]))
     lengths = np.linalg.norm(matrix, axis=1)
     lower, upper = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
-    linked = matrix[lower] @ matrix[upper].T / np.outer(lengths[lower], lengths[upper]) >= min_cosine
-    if blocks[0] == partners[0]:
-        linked = np.triu(linked, 1)
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    lower, upper, linked = lower[rows], upper[columns], linked[rows][:, columns]
-
-    # A pair that shares several cells counts in the first of them.
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
-    shared = np.intersect1d(cells[lower], cells[upper])
-    for earlier in shared[shared < tile["cell"][0].as_py()]:
-        inside = (cells == earlier).any(axis=1)
-        linked[inside[lower]] &= ~inside[upper]
-    rows, columns = np.nonzero(linked)
-    left, right = lower[rows], upper[columns]
-
-    n_links = np.bincount(left, sizes[right], len(tile)) + np.bincount(right, sizes[left], len(tile))
-    roots = linking.least_reachable(len(tile), left, right)
+    others, n_links, roots = matrix[upper].T, np.zeros(len(tile)), np.arange(len(tile))
+    for step in _steps(lower, len(upper)):
+        linked = matrix[step] @ others / np.outer(lengths[step], lengths[upper]) >= min_cosine
+        if blocks[0] == partners[0]:
+            linked &= step[:, None] < upper
+        rows, columns = np.divmod(np.flatnonzero(linked), len(upper))
+        left, right = step[rows], upper[columns]
+        n_links += np.bincount(left, sizes[right], len(tile)) + np.bincount(right, sizes[left], len(tile))
+        apart = roots[left] != roots[right]
+        roots = linking.least_reachable(len(tile), roots[left[apart]], roots[right[apart]])[roots]
+
     found = {"id": ids, "n_links": n_links.astype(np.int64), "node": nodes, "component": nodes[roots]}
     return {name: values[n_links > 0] for name, values in found.items()}

@@ -58,6 +58,36 @@ def test_finds_nearly_all_pairs_just_over_the_threshold_and_none_under_it(spark)
     assert np.mean([row.n_links for row in rows[1::2]]) >= 0.99
 
 
+def test_no_link_is_lost_at_a_border_in_or_around_a_loose_group(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 200)
+    chance = np.random.default_rng(3)
+    first = chance.normal(size=(3_000, 64))
+    first[::3] = 8 * unit(first[:1]) + chance.uniform(0.3, 1.2, (1_000, 1)) * chance.normal(size=(1_000, 64))
+    first, noise = unit(first), chance.normal(size=first.shape)
+    across = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
+    matrix = np.vstack([first, 0.9001 * first + np.sqrt(1 - 0.9001**2) * across])
+    # As in a large table, most vectors are not in the sample.
+    assert list(map(tuple, find(spark, matrix, sample_values=80_000))) == brute_force(matrix)
+
+
+def test_every_linked_pair_meets_among_thousands_of_cells_yet_far_cells_are_spared():
+    chance = np.random.default_rng(4)
+    points, centres = unit(chance.normal(size=(1_500, 6))), unit(chance.normal(size=(6_000, 6)))
+    cells = embeddings._cells(points, centres, 0.9).to_pylist()
+    pairs = np.argwhere(np.triu(points @ points.T >= 0.9, 1))
+    assert len(pairs) > 1_000
+    assert all(cells[one][0] in cells[other] or cells[other][0] in cells[one] for one, other in pairs)
+    assert np.mean(list(map(len, cells))) < len(centres) / 10
+
+
+def test_vectors_longer_than_most_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 100)
+    chance = np.random.default_rng(5)
+    usual, longer = chance.normal(size=(600, 4)), np.repeat([1.0, -1.0], 4) + 0.05 * chance.normal(size=(50, 8))
+    table = frame(spark, SCHEMA, enumerate(usual.tolist() + longer.tolist()))
+    assert [row.n_links for row in in_order(embeddings.find_near_duplicates(table))[600:]] == [49] * 50
+
+
 def test_odd_vectors_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [INF, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1e300, 1e299]), (2, [1e-300, 0.0]), (3, [1.0, 0.0, 0.0])]
