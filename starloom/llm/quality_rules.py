@@ -214,14 +214,14 @@ def _with_character_shares(df: DataFrame) -> DataFrame:
 
 
 def _with_word_shares(df: DataFrame, rules: Rules) -> DataFrame:
+    """Count every common word, in any case and beside any punctuation: each run of letters is looked up."""
     lists = _constant(rules.common_words, "map<string, array<string>>")
-    listed = {word for words in rules.common_words.values() for word in words}
-    forms = sorted({case(word) + end for word in listed for case in (str, str.title) for end in ("", ".", ",")})
-    written = F.array_join(F.filter("words", lambda word: word.isin(forms)), " ")
-    df = _computed_once(df, common=F.replace(F.replace(F.lower(written), F.lit(".")), F.lit(",")))
+    listed = sorted({word for words in rules.common_words.values() for word in words})
+    spellings = F.split(F.lower("text"), r"\P{L}")
+    df = _computed_once(df, common=F.filter(spellings, lambda word: word.isin(listed)))
     # With its own two spaces around each word, deleting a substring counts it.
-    padded = F.expr("' ' || replace(common, ' ', '  ') || ' '")
-    df = _computed_once(df, used=F.array_distinct(F.split("common", " ")), padded=padded)
+    padded = F.expr("' ' || array_join(common, '  ') || ' '")
+    df = _computed_once(df, used=F.array_distinct("common"), padded=padded)
 
     def evidence(entry: Column, place: Column) -> Column:
         lead = F.when(F.col("lang") == entry["key"], rules.declared_language_lead + 0.5).otherwise(0.0)
@@ -235,7 +235,8 @@ def _with_word_shares(df: DataFrame, rules: Rules) -> DataFrame:
     def share(word: Column) -> Column:
         alone = F.concat(F.lit(" "), word, F.lit(" "))
         uses = (F.octet_length("padded") - F.octet_length(F.replace("padded", alone))) / F.octet_length(alone)
-        return uses / F.greatest("n_words", F.lit(1))
+        # A word such as "of-the" holds several common words, so they can outnumber the words.
+        return uses / F.greatest("n_words", F.size("common"), F.lit(1))
 
     df = _computed_once(df, shares=F.transform(F.try_element_at(lists, "reference_lang"), share))
     return _computed_once(df, word_shares=F.array_append("shares", F.abs(1 - _total(F.col("shares")))))

@@ -55,6 +55,21 @@ def test_junk_goes_and_prose_stays_even_if_most_rows_are_copies_of_junk(spark):
     assert [row.kept for row in rows] == [True] * len(CLEAN) + [False] * (len(JUNK) + 100)
 
 
+def test_common_words_count_in_any_case_and_beside_any_punctuation(spark):
+    # Deliberately respelt prose, made up for the test.
+    plain = re.findall(r"[^\W\d_]+", prose(5, 200).lower())
+    spellings = [str, str.upper, *(form.format for form in ("{}?", "{}:", '"{}"', "({}),", "«{}»", "{}..."))]
+    texts = [" ".join(map(spelling, plain)) for spelling in spellings]
+    rows = in_order(apply_rules(documents(spark, texts), fit_references(documents(spark, CLEAN))))
+    assert [row.word_distance for row in rows] == [pytest.approx(rows[0].word_distance)] * len(texts)
+
+
+def test_shares_add_up_to_one_when_common_words_are_joined(spark):
+    rules = quality_rules.Rules(min_reference_texts=1)
+    shares = fit_references(documents(spark, ["of-the " * 60]), rules)["en"].words
+    assert (shares[:2], sum(shares)) == ([0.5, 0.5], 1)
+
+
 def test_null_wrong_and_unlisted_languages_and_the_length_guard(spark):
     german = [prose(seed, 200, "de") for seed in range(20)]
     references = fit_references(documents(spark, CLEAN + german, lang=None))
