@@ -32,6 +32,7 @@ COMMON_WORDS = {
 # Small and caseless letters, capitals, digits, the punctuation of plain prose, and emphasis. Two more classes
 # complete the histogram: all other characters, and the gaps between words.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{M}", r"\p{L}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""", "!?¡¿")
+DIGITS = CHARACTER_CLASSES.index(r"\p{N}")
 OTHER_WHITE_SPACE = r"\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
@@ -45,7 +46,11 @@ class Rules:
     """The limits that a text has to meet.
 
     A short text strays further from its reference by chance, so the limit on a distance is
-    ``sqrt(max_distance ** 2 + chance_allowance / n_words)``.
+    ``sqrt(max_distance ** 2 + allowance / n_words)``. The allowance is ``chance_allowance`` for words, and the smaller
+    ``character_allowance`` for characters, of which a text has more, in fewer classes.
+
+    A few card numbers or keys do not make a text junk, so up to ``spare_digits`` digits beyond its language's usual
+    share do not add to its character distance. All further ones do.
     """
 
     min_words: int = 50
@@ -56,6 +61,8 @@ class Rules:
     min_reference_texts: int = 10
     declared_language_lead: int = 3
     common_words: Mapping[str, Sequence[str]] = field(default_factory=COMMON_WORDS.copy)
+    character_allowance: float = 0.5
+    spare_digits: int = 48
 
 
 class Reference(NamedTuple):
@@ -141,18 +148,31 @@ def _with_verdicts(measured: DataFrame, references: Mapping[str, Reference], rul
     reference = F.when(n_words >= rules.min_words, F.try_element_at(by_language, "reference_lang"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     compared = _computed_once(
-        measured,
+        _with_digits_spared(measured, reference["characters"][DIGITS], rules.spare_digits),
         base_failed=(n_words < rules.min_words) | repetitive,
-        character_distance=jensen_shannon_distance(F.col("character_shares"), reference["characters"]),
+        character_distance=jensen_shannon_distance(F.col("judged_shares"), reference["characters"]),
         word_distance=jensen_shannon_distance(F.col("word_shares"), reference["words"]),
     )
 
-    def within(distance: str, limit: float) -> Column:
-        widened = F.sqrt(limit**2 + rules.chance_allowance / F.greatest(n_words, F.lit(1)))
+    def within(distance: str, limit: float, allowance: float) -> Column:
+        widened = F.sqrt(limit**2 + allowance / F.greatest(n_words, F.lit(1)))
         return F.coalesce(F.col(distance) <= widened, F.lit(True))
 
-    near = within("character_distance", rules.max_character_distance) & within("word_distance", rules.max_word_distance)
-    return compared.withColumn("kept", ~F.col("base_failed") & near)
+    usual_characters = within("character_distance", rules.max_character_distance, rules.character_allowance)
+    usual_words = within("word_distance", rules.max_word_distance, rules.chance_allowance)
+    return compared.withColumn("kept", ~F.col("base_failed") & usual_characters & usual_words)
+
+
+def _with_digits_spared(measured: DataFrame, usual: Column, spare_digits: int) -> DataFrame:
+    """Add ``judged_shares``: the character shares without up to ``spare_digits`` of the digits beyond the ``usual``."""
+    length = F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
+    excess = F.greatest(F.col("character_shares")[DIGITS] - usual, F.lit(0.0))
+    measured = _computed_once(measured, spared=F.least(excess, spare_digits / length))
+
+    def judged(share: Column, place: Column) -> Column:
+        return F.when(place == DIGITS, share - F.col("spared")).otherwise(share) / (1 - F.col("spared"))
+
+    return _computed_once(measured, judged_shares=F.transform("character_shares", judged))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:

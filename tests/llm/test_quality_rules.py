@@ -70,6 +70,15 @@ def test_shares_add_up_to_one_when_common_words_are_joined(spark):
     assert (shares[:2], sum(shares)) == ([0.5, 0.5], 1)
 
 
+def test_a_short_menu_goes_and_short_prose_stays_with_a_few_long_numbers_but_not_with_many(spark):
+    # A menu and card numbers, made up for the test.
+    words = prose(6, 60).split()
+    menu = " | ".join(" ".join(words[start : start + 2]) for start in range(0, 60, 2))
+    numbered = [" ".join(words + [str(4000_0000_0000_0000 + n) for n in range(count)]) for count in (4, 12)]
+    rows = in_order(apply_rules(documents(spark, [menu, *numbered]), fit_references(documents(spark, CLEAN))))
+    assert [(row.base_failed, row.kept) for row in rows] == [(False, False), (False, True), (False, False)]
+
+
 def test_null_wrong_and_unlisted_languages_and_the_length_guard(spark):
     german = [prose(seed, 200, "de") for seed in range(20)]
     references = fit_references(documents(spark, CLEAN + german, lang=None))
