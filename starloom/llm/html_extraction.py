@@ -28,6 +28,8 @@ TAG_PRIORS = {"article": 0.999, "column": 0.95, "margin": 0.3, "outside": 0.01,
 # In the main column, links are doubtful, and a division may well be where the article ends.
 COLUMN_PRIORS = {(False, "link"): 0.1, (True, "link"): 0.8, (True, "division"): 0.3}
 PRIOR_STRENGTH = 100
+# What each kind of hint in a class or id takes from the score of its element. A word of an article adds about 1.
+HINT_COSTS = {"anchor": 0.0, "part": 20.0, "whole": 150.0}
 
 Feature = tuple[bool, str, str]
 """A token's ``is_tag``, ``setting`` and ``zone``."""
@@ -84,7 +86,7 @@ def extract(pages: DataFrame, weights: Mapping[Feature, float], html: str = "htm
 
 def main_text(page: str, weights: Mapping[Feature, float]) -> str:
     """The blocks that the best region touches, less any furniture inside it, such as an advert between paragraphs."""
-    tokens = _without_insets(read_page(page))
+    tokens = _without_insets(_with_hints_weighed(read_page(page), weights))
     first, end = best_subsequence(weights[token[:3]] * token.size for token in tokens)
     blocks = {token.block for token in tokens[first:end]}
     kept = (token for token in tokens if token.block in blocks and token.zone not in ("furniture", "outside"))
@@ -104,6 +106,34 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _with_hints_weighed(tokens: Sequence[Token], weights: Mapping[Feature, float]) -> list[Token]:
+    """Turn into furniture each hinted element whose best run does not outweigh its hint, and all that lies in it.
+
+    Tokens score as in an unmarked column, so links do not pass for prose merely by standing in an article. What an
+    inner element scores beyond its own hint counts for the element around it.
+    """
+    scores = {}
+    for token in tokens:
+        hint, unseen = token.hint, []
+        while hint and hint not in scores:
+            unseen.append(hint)
+            hint = hint.parent
+        for hint in reversed(unseen):
+            scores[hint] = []
+        if token.hint:
+            scores[token.hint].append(weights[token.is_tag, token.setting, "column"] * token.size)
+
+    gains = Counter()
+    for hint, run in reversed(scores.items()):
+        gains[hint] += sum(run[slice(*best_subsequence(run))]) - HINT_COSTS[hint.kind]
+        gains[hint.parent] += max(gains[hint], 0)
+    outweighed = {None}
+    for hint in scores:
+        if gains[hint] > 0 and hint.parent in outweighed:
+            outweighed.add(hint)
+    return [token if token.hint in outweighed else token._replace(zone="furniture") for token in tokens]
+
+
 def _without_insets(tokens: Sequence[Token]) -> list[Token]:
     """Keep a box in mid-article from cutting it in two: furniture costs one tag, and nothing in a marked article."""
     return [
@@ -114,9 +144,9 @@ def _without_insets(tokens: Sequence[Token]) -> list[Token]:
 
 
 def _count_features(pages: Iterable[str]) -> list[tuple]:
-    inside, seen = Counter(), Counter()
+    inside, seen, priors = Counter(), Counter(), weights_from_counts({})
     for page in pages:
-        tokens = _without_insets(read_page(page))
+        tokens = _without_insets(_with_hints_weighed(read_page(page), priors))
         marked = [place for place, token in enumerate(tokens) if token.zone == "article"]
         if not any(tokens[place].text.strip() for place in marked):
             continue

@@ -28,7 +28,7 @@ SETTINGS = {
 BOXES = frozenset(("body", "center", "div", "section", "td"))
 CLOSED_BY_NEXT = frozenset(("p", "li", "dt", "dd", "td", "th", "a"))
 
-# Words in a class, id or role that mark an element as furniture, or as the article.
+# Words in a class, id or role that hint at furniture, or mark the article.
 FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:ads?|advert(?:s|isements?|ising)?|alert|banner"
     r"|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|dialog|disqus|foot(?:er)?|gdpr"
@@ -38,6 +38,7 @@ FURNITURE_WORDS = re.compile(
 ARTICLE_WORDS = re.compile(r"(?<![\w-])(?:(?:article|entry|main|post|story)[-_]?(?:body|content|text)|main)(?![\w-])")
 MIN_MARKED_SHARE = 0.25
 HEADLINE_FACTOR = 3
+HINTED_FACTOR = 0.1
 
 # Every branch may also end with the page, so an unclosed construct costs one scan and not one for each "<".
 _MARKUP = re.compile(
@@ -47,18 +48,32 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""\s(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\saria-hidden=["']?true|display:\s*none|\shidden(?:=|\s*$|\s+[\w-]+=)""", re.IGNORECASE)
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False)
+class Hint:
+    """An element whose class or id suggests furniture, within the ``parent`` that does so too.
+
+    Its ``kind`` is "whole" for a name of furniture words alone, such as ``cookie-notice``, "part" for one that merely
+    holds such a word, such as ``related-work``, and "anchor" for a heading's id, which mostly spells the heading.
+    """
+
+    parent: Hint | None
+    kind: str
+
+
 class Token(NamedTuple):
     """A tag, or the text between two tags.
 
     ``position`` goes by layout alone: "column" in the box that holds the most text and in boxes like it, "margin"
     elsewhere. ``zone`` also heeds what the page says of itself: "furniture" in a menu, advert and the like, and
     "article" or "outside" if it marks its article. On a page that does not, the zone is the position.
+
+    A token of the article or the column that only a class or id speaks against keeps its zone, and has that ``hint``.
     """
 
     is_tag: bool
@@ -68,6 +83,7 @@ class Token(NamedTuple):
     block: int
     text: str
     size: int
+    hint: Hint | None = None
 
 
 @dataclass(eq=False)
@@ -76,7 +92,7 @@ class _Box:
 
     parent: _Box | None = None
     style: tuple = ()
-    words: int = 0
+    words: float = 0
     has_headline: bool = False
 
 
@@ -89,6 +105,7 @@ class _Element(NamedTuple):
     marking: int = 0
     """2 inside an ``article`` element, 1 inside any other marker of the main content."""
     marker: _Box | None = None
+    hint: Hint | None = None
 
 
 class _Entry(NamedTuple):
@@ -104,37 +121,48 @@ def read_page(page: str) -> list[Token]:
     for trust_markers in (False, True):
         # The second try is for an article that an unclosed menu, or a form around the whole page, has swallowed.
         entries = _walk(page, trust_markers)
-        if runs := [entry for entry in entries if entry.words and not entry.element.is_furniture]:
+        runs = [entry for entry in entries if entry.words and not entry.element.is_furniture]
+        if plain := [run for run in runs if not run.element.hint]:
             break
-    markers, column = _article_markers(runs), _main_column(runs, entries)
+    column = _main_column(runs, entries)
+    markers = _article_markers(plain) or _article_markers(
+        [run for run in runs if not run.element.hint or run.element.box in column]
+    )
     headless = not any(run.element.is_headline and run.element.marker in markers for run in runs)
 
     tokens = []
     for tag, element, block, text, words in entries:
         zone = position = "column" if element.box in column or element.is_headline else "margin"
-        if element.is_furniture:
-            zone = "furniture"
-        elif markers:
+        if markers:
             zone = "article" if element.marker in markers or (headless and element.is_headline) else "outside"
-        tokens.append(Token(bool(tag), tag or element.setting, zone, position, block, text, 1 if tag else words))
+        hint = element.hint
+        if element.is_furniture or (hint and zone in ("margin", "outside")):
+            zone, hint = "furniture", None
+        tokens.append(Token(bool(tag), tag or element.setting, zone, position, block, text, 1 if tag else words, hint))
     return tokens
 
 
+def _worth(run: _Entry) -> float:
+    """How much a run's words count towards the place of the article."""
+    return run.words * (HINTED_FACTOR if run.element.hint else 1)
+
+
 def _article_markers(runs: list[_Entry]) -> set[_Box]:
     """The marked elements that hold the headline. Failing that, all of them, unless they are mere teasers."""
     for marking in (2, 1):
         marked = [run for run in runs if run.element.marking == marking]
         if headed := {run.element.marker for run in marked if run.element.is_headline}:
             return headed
-        if marked and sum(run.words for run in marked) >= MIN_MARKED_SHARE * sum(run.words for run in runs):
+        if marked and sum(map(_worth, marked)) >= MIN_MARKED_SHARE * sum(map(_worth, runs)):
             return {run.element.marker for run in marked}
     return set()
 
 
 def _main_column(runs: list[_Entry], entries: list[_Entry]) -> set[_Box]:
-    for _, element, _, _, words in runs:
-        element.box.words += words * (element.setting != "link")
-        element.box.has_headline |= element.is_headline
+    for run in runs:
+        element = run.element
+        element.box.words += _worth(run) * (element.setting != "link")
+        element.box.has_headline |= element.is_headline and not element.hint
     boxes = dict.fromkeys(entry.element.box for entry in entries)
     fullest = max(boxes, key=lambda box: box.words * (HEADLINE_FACTOR if box.has_headline else 1), default=None)
     column = set()
@@ -171,20 +199,42 @@ def _walk(page: str, trust_markers: bool) -> list[_Entry]:
 
 
 def _child(parent: _Element, depth: int, name: str, attributes: str, trust_markers: bool) -> _Element:
-    naming = attributes and _CAMEL_HUMP.sub("-", " ".join(_NAMING.findall(attributes))).lower()
+    names = [(key.lower(), _CAMEL_HUMP.sub("-", value).lower()) for key, value in _NAMING.findall(attributes)]
+    naming = " ".join([value for _, value in names])
     marking = 2 if name == "article" else int(name == "main" or bool(ARTICLE_WORDS.search(naming)))
-    hints = set(FURNITURE_WORDS.findall(naming)) | ({name} & FURNITURE)
-    if parent.marking == 2:
+    is_furniture, hint = (False, None) if trust_markers and marking else (parent.is_furniture, parent.hint)
+    if name not in ("html", "body", "main"):
         # An article's own header holds its headline, and an article within it is a comment or a teaser.
-        hints = (hints - {"header"}) | ({name} & {"article"})
-    is_furniture = name not in ("html", "body", "main") and bool(hints or _HIDDEN.search(attributes))
+        in_article = parent.marking == 2
+        is_furniture |= name == "article" if in_article and name in ("article", "header") else name in FURNITURE
+        is_furniture |= bool(_HIDDEN.search(attributes))
+        if kinds := FURNITURE_WORDS.search(naming) and _hint_kinds(name, names, in_article):
+            is_furniture |= "role" in kinds
+            hint = Hint(hint, "whole" if "whole" in kinds else "part" if "part" in kinds else "anchor")
     box = _Box(parent.box, (name, naming, depth)) if marking or name in BOXES else parent.box
     return _Element(
         name,
         box,
         SETTINGS.get(name, parent.setting),
-        is_furniture or (parent.is_furniture and not (trust_markers and marking)),
+        is_furniture,
         name == "h1" or (parent.is_headline and name in INLINE),
         max(marking, parent.marking),
         box if marking > parent.marking else parent.marker,
+        hint,
     )
+
+
+def _hint_kinds(element: str, names: list[tuple[str, str]], in_article: bool) -> set[str]:
+    """The kinds of ``Hint`` in an element's names, and "role" if it declares itself furniture."""
+    kinds = set()
+    for key, value in names:
+        for name in value.strip("\"'").split():
+            if all(in_article and word == "header" for word in FURNITURE_WORDS.findall(name)):
+                continue
+            if key == "role":
+                kinds.add("role")
+            elif key == "id" and SETTINGS.get(element) == "heading":
+                kinds.add("anchor")
+            else:
+                kinds.add("part" if any(map(str.isalpha, FURNITURE_WORDS.sub("", name))) else "whole")
+    return kinds

@@ -36,6 +36,29 @@ PAGES = {
     "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=x>Imprint</a></table>", TEXT),
     "advert inside": (f'<div><h1>Title</h1><p>{ONE}<div class="ad"><p>Buy{LINKS}</div><p>{TWO}</div>', TEXT),
     "article header": (f"<article><header><h1>Title</h1></header><p>{ONE}<form>Mail</form><p>{TWO}</article>x", TEXT),
+    "hinted section": (
+        f"<article>{BODY}<section id=related-work><p>{NOISE}</p><div class=ad>Buy</div></section></article>",
+        f"{TEXT} {NOISE}",
+    ),
+    "hinted section, unmarked": (
+        f"<div>{BODY}<section id=related-work><p>{NOISE}</p></section></div>",
+        f"{TEXT} {NOISE}",
+    ),
+    "hinted heading": (
+        f"<article>{BODY}<h2 id=social-impact>Social impact</h2><p>{NOISE}</article>",
+        f"{TEXT} Social impact {NOISE}",
+    ),
+    "hinted article": (f'<div>Site</div><article class="social-policy">{BODY}</article><div>x</div>', TEXT),
+    "hinted wrapper": (f'<div>Site</div><div class="content-sidebar-wrap"><div>{BODY}</div>{LINKS}</div>', TEXT),
+    "long text under a plain hint": (
+        f"<article>{BODY}<section id=cookies><p>{NOISE}<p>{NOISE}</section></article>",
+        f"{TEXT} {NOISE} {NOISE}",
+    ),
+    "hinted furniture in an article": (
+        f"<article>{BODY}<div class=related-posts><h3 id=related>More</h3>{LINKS * 9}</div><p class=share-it>Share</p>"
+        f"<div role=complementary>{NOISE * 3}</div><div id=comments>{f'<p class=comment>{ONE}</p>' * 9}</div>",
+        TEXT,
+    ),
     "unclosed menu": (f"<nav>{LINKS}<ARTICLE>{BODY}</ARTICLE><footer>x", TEXT),
     "hidden text": (f"<article><!-- <p>x --><script>'</p>x'</script>{BODY}<p hidden>x</p><style>x", TEXT),
     "references": ("<article>a&amp;b &lt;i&gt; &#233;&#xE9;&nbsp;&amp;amp; 1 < 2</article>", "a&b <i> éé &amp; 1 < 2"),
