@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starloom import storage
 from starloom.errors import SchemaError
-from starloom.execution import concurrently, local_table, scratch_path, union_all
+from starloom.execution import concurrently, local_table, union_all
 from starloom.functions.columns import named
 from starloom.functions.csv_text import CsvStyle
 from starloom.sources.csv_tables import read_csv
@@ -38,8 +38,8 @@ def table_name(file_name: str) -> str:
 class CsvFolder:
     """The ``.csv`` files directly in a folder, by table name. Nothing is read until a table is asked for.
 
-    An export that was written in parallel may be a folder of part files under the same name. Spark cannot read a
-    file whose name starts with a dot or an underscore, so such a one is first copied to ``spark.checkpoint.dir``,
+    An export that was written in parallel may be a folder of part files under the same name. Spark passes over a
+    file whose name starts with a dot or an underscore, so such a one is read where it lies but under another name,
     unless ``skip_hidden`` says to pass over it.
     """
 
@@ -61,11 +61,7 @@ class CsvFolder:
         """One table; see ``read_csv``."""
         if name not in self.files:
             raise SchemaError(f"{self.folder} has no file for the table {name}")
-        entry = self.files[name]
-        path = entry.path
-        if entry.is_hidden:
-            path = f"{scratch_path(self.spark, 'export')}/copy-of-{entry.name}"
-            storage.copy(self.spark, entry.path, path)
+        path = storage.visible_path(self.spark, self.files[name])
         return read_csv(self.spark, path, schema, infer_types=infer_types, style=self.style)
 
     def read_all(

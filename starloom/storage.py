@@ -70,11 +70,19 @@ def holds_part_files(spark: SparkSession, folder: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file or folder to ``target``, which must not exist yet. The bytes are streamed through this process."""
-    utility, settings = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil"), spark._jsc.hadoopConfiguration()
-    if not utility.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, settings):
-        raise StorageError(f"cannot copy {source} to {target}")
+def visible_path(spark: SparkSession, entry: Entry) -> str:
+    """A path by which Spark's readers take ``entry`` even if it is hidden. Nothing is copied or renamed.
+
+    A hidden entry is mounted under a visible name in a Hadoop view file system. The mount is only a setting, which
+    reaches the executors with each scan.
+    """
+    if not entry.is_hidden:
+        return entry.path
+    file_system, location = _resolve(spark, entry.path)
+    target = file_system.resolvePath(location).toUri().toString()
+    table, name = f"view-{uuid.uuid5(uuid.NAMESPACE_URL, target).hex}", f"view-of-{entry.name}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./{name}", target)
+    return f"viewfs://{table}/{name}"
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -12,6 +12,7 @@ from starloom.functions.csv_text import MISSING_TOKENS, CsvStyle
 from starloom.session import changed_settings
 from starloom.sources.csv_folder import CsvFolder, table_name
 from starloom.sources.csv_tables import column_names, read_csv, sift_csv
+from starloom.storage import list_folder, visible_path
 from tests.helpers import INF, bag, physical_plan, values
 
 
@@ -186,6 +187,27 @@ def test_a_folder_offers_only_its_own_csv_files(spark, tmp_path):
     assert (values(tables["a"], "n"), values(tables["parts"], "n")) == (["1", "2"], [1, 2])
 
 
+@pytest.mark.parametrize("name", ["_a.csv", ".odd {name} 100%.csv", "_a.csv/part-0", ".a.csv/part-0"])
+def test_a_hidden_export_is_read_where_it_lies_and_by_several_tasks(spark, tmp_path, name):
+    folder, text = tmp_path / "export [1]", "n,note\n" + "".join(f"{n},old note\n" for n in range(200))
+    (folder / name).parent.mkdir(parents=True)
+    (folder / name).write_text(text)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    (table,) = CsvFolder(session, str(folder)).read_all(infer_types=False).values()
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 1
+    # A copy would not show this change.
+    (folder / name).write_text(text.replace("old", "new"))
+    assert bag(table.select("n", "note")) == bag((str(n), "new note") for n in range(200))
+
+
+def test_a_hidden_export_in_a_mounted_folder_is_read(spark, tmp_path):
+    (tmp_path / "_exports").mkdir()
+    (tmp_path / "_exports" / "_a.csv").write_text("n\n1\n2\n")
+    mounted = visible_path(spark, *list_folder(spark, str(tmp_path)))
+    assert values(CsvFolder(spark, mounted).read("_a"), "n") == [1, 2]
+
+
 def test_two_files_for_one_table_are_refused(spark, tmp_path):
     for name in ("x_orders_dataset.csv", "y_orders_dataset.csv"):
         (tmp_path / name).write_text("a\n")
