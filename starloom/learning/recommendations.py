@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.execution import concurrently, materialize
+from starloom.functions.packed_keys import pack_keys, unpack_keys
 from starloom.operators.baskets import repeated_pairs
 from starloom.operators.joins import equi_join, lookup
+from starloom.operators.keys import value_dictionary
 from starloom.operators.ordering import with_dense_id, with_sum_before
 from starloom.plans.customers import PERSON, with_buyer
 from starloom.plans.dimensions import categorised
@@ -17,6 +21,9 @@ from starloom.sources.shop import POSITION, Shop
 PRIOR_ORDERS = 10
 # The entries on the first page of a ranked list. Each further page holds twice as many as the one before.
 FIRST_PAGE = 16
+# A person's offers are spread over one more task for every so many products that they bought.
+PURCHASES_PER_PART = 256
+OFFERS_PER_TASK = 1_000_000
 
 
 def recommend_products(shop: Shop, places: int = 10) -> DataFrame:
@@ -28,63 +35,113 @@ def recommend_products(shop: Shop, places: int = 10) -> DataFrame:
     The result is that of scoring every product for every person. Each product's followers and the best sellers
     are ranked once. Someone who bought n products can strike at most n entries from such a list, so only its
     first ``places`` + n can reach their top, and only the pages that hold those are read.
+
+    Orders and products are numbered first, so that pairs and offers, which far outnumber them, carry no text.
     """
-    on_offer = categorised(shop.products).select("product_id", F.col(POSITION).alias("product_no"))
+    spark, keys, packed = shop.orders.sparkSession, shop.text_keys, shop.packed()
+    sold = shop.order_items.select(POSITION, "order_id", "product_id").dropna(subset=["order_id", "product_id"])
+    items = pack_keys(sold, keys)
+    names, baskets, buyers = concurrently(
+        spark,
+        [
+            # Numbered in the order of their ids, products break ties by number as they would by id.
+            lambda: with_dense_id(sold.select("product_id").distinct(), "item", ["product_id"]),
+            lambda: value_dictionary(items, "order_id", "basket", POSITION),
+            lambda: _buyers(packed),
+        ],
+    )
+    lines = lookup(items, pack_keys(names, keys), "product_id", "inner", broadcast_hot=True)
+    lines = lookup(lines, baskets.join(buyers, "order_id", "left"), "order_id", "inner", origin=items)
+    listed = categorised(shop.products).select("product_id", F.col(POSITION).alias("product_no"))
+    lines = lines.select("order_id", "basket", "item", PERSON).distinct().drop("order_id")
+    tables = (lines, names.join(listed, "product_id"))
+    lines, on_offer = concurrently(spark, [partial(materialize, table) for table in tables])
+
     purchases, entries = concurrently(
-        shop.orders.sparkSession, [lambda: _purchases(shop), lambda: _scored_entries(shop.order_items, on_offer)]
+        spark, [lambda: _purchases(lines, buyers, places), lambda: _scored_entries(lines, on_offer, names)]
     )
-    offers = equi_join(_page_requests(purchases, places), _pages(entries), "page", "inner").where("rank < depth")
+    requests = _page_requests(purchases)
+    offers = equi_join(requests, _pages(entries), "page", "inner").where("rank < depth")
     # A purchase takes part as entry 0, which beats every offer of the same product and is then dropped.
-    bought = lookup(purchases, on_offer, "product_id", "inner").selectExpr(PERSON, "product_no", "0 AS entry_no")
-    best = offers.select(*bought.columns).union(bought).groupBy(PERSON, "product_no")
-    top = materialize(
-        best.agg(F.min("entry_no").alias("entry_no"))
-        .where("entry_no > 0")
-        .select(PERSON, "entry_no", F.row_number().over(Window.partitionBy(PERSON).orderBy("entry_no")).alias("place"))
-        .where(F.col("place") <= places)
-    )
-    return lookup(top, entries, "entry_no").select(PERSON, "place", "product_id", "score", "because_of")
+    bought = lookup(purchases, on_offer.select("item", "product_no"), "item", "inner")
+    bought = bought.selectExpr(PERSON, "depth", "array(struct(0L AS entry_no, product_no)) AS entries")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), requests.count() * FIRST_PAGE // OFFERS_PER_TASK)
+    top = materialize(_best_entries(offers.select(*bought.columns).union(bought), places, tasks))
+    top = lookup(top, entries.select("entry_no", "product_id", "score", "because_of"), "entry_no", broadcast_hot=True)
+    return unpack_keys(top, {PERSON} & {*keys}).select(PERSON, "place", "product_id", "score", "because_of")
+
 
+def _buyers(shop: Shop) -> DataFrame:
+    return materialize(with_buyer(shop.orders.select("order_id", "customer_id"), shop).select("order_id", PERSON))
 
-def _purchases(shop: Shop) -> DataFrame:
-    """The distinct products of each buyer, plus a null one so that buyers of nothing known are present too."""
-    buyers = with_buyer(shop.orders.select("order_id", "customer_id"), shop).select("order_id", PERSON)
-    bought = lookup(shop.order_items.select(POSITION, "order_id", "product_id"), buyers, "order_id", "inner")
-    return materialize(bought.unionByName(buyers, allowMissingColumns=True).select(PERSON, "product_id").distinct())
 
+def _purchases(lines: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
+    """The distinct products of each buyer, plus a null one so that buyers of nothing known are present too.
+
+    No more than ``depth`` entries of a list are needed: ``places``, and one for each product of each of their orders.
+    """
+    bought = lines.where(F.isnotnull(PERSON)).unionByName(buyers, allowMissingColumns=True)
+    depths = materialize(bought.groupBy(PERSON).agg((F.count("item") + places).alias("depth")))
+    purchases = lookup(lines.select(PERSON, "item").dropna(), depths, PERSON, "inner").distinct()
+    return materialize(purchases.unionByName(depths, allowMissingColumns=True))
 
-def _scored_entries(items: DataFrame, on_offer: DataFrame) -> DataFrame:
-    """Each product's followers and the best sellers, with an ``entry_no`` that counts from the best score."""
-    contents = items.select("order_id", "product_id").dropna().distinct()
-    followers = repeated_pairs(contents, "order_id", "product_id").selectExpr(
-        "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a) AS (because_of, orders, product_id)", "together"
+
+def _scored_entries(contents: DataFrame, on_offer: DataFrame, names: DataFrame) -> DataFrame:
+    """Each ``leader``'s followers and the best sellers, with an ``entry_no`` that counts from the best score."""
+    followers = repeated_pairs(contents, "basket", "item").selectExpr(
+        "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a) AS (leader, orders, item)", "together"
     )
-    all_orders = contents.agg(F.count_distinct("order_id")).scalar()
-    best_sellers = contents.groupBy("product_id").agg(F.count("*").alias("together")).withColumn("orders", all_orders)
+    all_orders = contents.agg(F.count_distinct("basket")).scalar()
+    best_sellers = contents.groupBy("item").agg(F.count("*").alias("together")).withColumn("orders", all_orders)
     scored = followers.unionByName(best_sellers, allowMissingColumns=True).selectExpr(
-        "because_of", "product_id", f"together / (orders + {PRIOR_ORDERS}) AS score"
+        "leader", "item", f"together / (orders + {PRIOR_ORDERS}) AS score"
     )
-    offered = lookup(materialize(scored), on_offer, "product_id", "inner")
-    return with_dense_id(offered, "entry_no", [F.desc("score"), "product_id", "because_of"])
+    scored = materialize(scored)
+    reasons = lookup(scored, names.selectExpr("item AS leader", "product_id AS because_of"), "leader")
+    offered = lookup(reasons, on_offer, "item", "inner", origin=scored)
+    return with_dense_id(offered, "entry_no", [F.desc("score"), "item", "leader"])
 
 
 def _page_of(rank: str) -> str:
     return f"length(bin({rank} div {FIRST_PAGE} + 1))"
 
 
+def _page_key(leader: str, page_no: str) -> str:
+    """One number for a list and a page in it. No list has 64 pages, and the best sellers are list 0."""
+    return f"coalesce({leader}, 0) * 64 + {page_no} AS page"
+
+
 def _pages(entries: DataFrame) -> DataFrame:
-    """Each entry with its ``rank`` from 0 in its list, and the ``page`` that it is on."""
-    lists = entries.select("because_of", "product_no", "entry_no")
-    ranked = with_sum_before(lists, "rank", F.lit(1), ["entry_no"], "because_of")
-    page = f"concat_ws(':', {_page_of('rank')}, because_of) AS page"
-    return materialize(ranked.selectExpr(page, "rank", "product_no", "entry_no"))
+    """The lists in runs of ``FIRST_PAGE`` ``entries``, each with its ``page`` and the ``rank`` from 0 of its first."""
+    lists = entries.select("leader", "product_no", "entry_no")
+    ranked = with_sum_before(lists, "rank", F.lit(1), ["entry_no"], "leader")
+    runs = ranked.groupBy("leader", F.expr(f"rank - rank % {FIRST_PAGE} AS start"))
+    runs = runs.agg(F.collect_list(F.struct("entry_no", "product_no")).alias("entries"))
+    return materialize(runs.selectExpr(_page_key("leader", _page_of("start")), "start AS rank", "entries"))
 
 
-def _page_requests(purchases: DataFrame, places: int) -> DataFrame:
+def _page_requests(purchases: DataFrame) -> DataFrame:
     """The pages that each person needs. Their null purchase asks for the best sellers."""
-    depths = purchases.groupBy(PERSON).agg((F.count("product_id") + places).alias("depth"))
-    return materialize(
-        lookup(purchases, depths, PERSON, "inner")
-        .withColumn("page_no", F.expr(f"explode(sequence(1, {_page_of('(depth - 1)')}))"))
-        .selectExpr(PERSON, "depth", "concat_ws(':', page_no, product_id) AS page")
+    pages = purchases.withColumn("page_no", F.expr(f"explode(sequence(1, {_page_of('(depth - 1)')}))"))
+    return pages.selectExpr(PERSON, "depth", _page_key("item", "page_no"))
+
+
+def _best_entries(offers: DataFrame, places: int, tasks: int) -> DataFrame:
+    """The first ``places`` products among the ``entries`` offered to each person, each by its best entry.
+
+    Runs of entries are shuffled whole and unpacked afterwards. Only those of a large buyer are parted, by product.
+    The runs compress so well that adaptive execution would merge too many, so the number of ``tasks`` is fixed.
+    """
+    parts = f"(depth div {PURCHASES_PER_PART} + 1)"
+    whole = "array(struct(0L AS part, entries))"
+    parted = f"transform(entries, e -> struct(pmod(xxhash64(e.product_no), {parts}) AS part, array(e) AS entries))"
+    return (
+        offers.selectExpr(PERSON, f"inline(if({parts} = 1, {whole}, {parted}))")
+        .repartition(tasks, PERSON, "part")
+        .selectExpr(PERSON, "part", "inline(entries)")
+        .groupBy(PERSON, "part", "product_no")
+        .agg(F.min("entry_no").alias("entry_no"))
+        .where("entry_no > 0")
+        .select(PERSON, "entry_no", F.row_number().over(Window.partitionBy(PERSON).orderBy("entry_no")).alias("place"))
+        .where(F.col("place") <= places)
     )
