@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.execution import local_table
 from starloom.plans import dimensions, schema
-from starloom.plans.sales import number_sources, sales_lineage, sales_tables
+from starloom.plans.sales import build_dimensions, sales_lineage, sales_tables
 from starloom.plans.star import build_star, declared_columns, id_summary
 from starloom.queries.shared_sql import STAR_TABLES_SQL, union_sql
 from starloom.sources.shop import read_shop, read_table
@@ -73,8 +73,8 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sales_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    shop = read_shop(spark, folder)
-    return sales_tables(shop, *number_sources(shop))
+    shop = read_shop(spark, folder).packed()
+    return sales_tables(shop, build_dimensions(shop))
 
 
 def fct_sales(spark: SparkSession, folder: str) -> DataFrame:
