@@ -11,12 +11,13 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from starloom.errors import DataError
 from starloom.execution import concurrently, materialize, scratch_scope, union_all
+from starloom.functions.packed_keys import pack_keys, unpack_keys
 from starloom.operators.calendars import split_timestamp, whole_year_calendar, with_date_parts
 from starloom.operators.constraints import TableSpec
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_dense_id
 from starloom.plans import dimensions, schema
-from starloom.plans.sales import Dimensions, id_ranges, sales_tables
+from starloom.plans.sales import Dimensions, sales_tables
 from starloom.plans.star import declared_columns
 from starloom.sources.shop import POSITION, Shop
 from starloom.warehouse.tables import StoredTable
@@ -65,9 +66,10 @@ class GrowingStar:
             return
         if number > finished + 1:
             raise DataError(f"delivery {finished + 1} has to come before delivery {number}")
-        stored = {name: table.read(range(1, number)) for name, table in self._tables.items()}
+        keys = delivery.text_keys
+        stored = {name: pack_keys(table.read(range(1, number)), keys) for name, table in self._tables.items()}
         with scratch_scope():
-            additions = _additions(delivery, stored)
+            additions = {name: unpack_keys(rows, keys) for name, rows in _additions(delivery.packed(), stored).items()}
             pending = {name: table for name, table in self._tables.items() if not table.has_load(number)}
             stagings = [partial(table.stage, additions[name], number) for name, table in pending.items()]
             for staged in concurrently(self.spark, stagings):
@@ -111,7 +113,7 @@ def _additions(delivery: Shop, stored: dict[str, DataFrame]) -> dict[str, DataFr
     all_types = stored[schema.DIM_ORDER_PAYMENTS.name].unionByName(payment_types)
     shop = replace(delivery, customers=known["customer_records"])
     keyed = Dimensions(known["person_keys"], dates, orders, known["product_keys"], all_types)
-    sales = sales_tables(shop, keyed, id_ranges(shop, keyed.products))
+    sales = sales_tables(shop, keyed)
 
     tables = dict(zip(schema.DIMENSIONS, (persons, dates, orders, products, payment_types)))
     tables |= {spec: continued(sales[spec.name], *SALES_TABLES) for spec in SALES_TABLES}
