@@ -22,7 +22,8 @@ from starloom.functions.csv_text import (
     type_rank,
 )
 from starloom.operators.cleaning import Split
-from starloom.operators.ordering import with_dense_id
+from starloom.operators.joins import lookup
+from starloom.operators.ordering import with_sum_before
 from starloom.sources.csv_records import CsvRecords, scan_records
 from starloom.sources.shop import POSITION
 
@@ -60,8 +61,20 @@ def read_numbered_csv(
 
 
 def number_records(rows: DataFrame) -> DataFrame:
-    """Replace ``src_ord`` by ``record_no``. The rows are stored first, so that sorting does not parse them twice."""
-    return with_dense_id(materialize(rows), "record_no", [POSITION]).drop(POSITION)
+    """Replace ``src_ord`` by ``record_no``, without sorting the rows. They are stored first, to be parsed only once.
+
+    Every 64 lines are reduced to a mask of those on which a record starts. A record's number is the count of the bits
+    in earlier masks, and in its own up to its line. The rows are shuffled only if the masks do not fit a broadcast.
+    """
+    if "record_no" in rows.columns:
+        raise SchemaError("the table already has a column record_no")
+    row = F.struct(*(named(name) for name in rows.columns if name != POSITION))
+    lines = materialize(rows).select(F.shiftright(POSITION, 6).alias("block"), POSITION, row.alias("row"))
+    bit = f"int({POSITION} & 63)"
+    masks = lines.groupBy("block").agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS starts"))
+    masks = materialize(with_sum_before(masks, "earlier", F.bit_count("starts"), ["block"]))
+    number = f"earlier + bit_count(shiftleft(starts, 63 - {bit})) AS record_no"
+    return lookup(lines, masks, "block").selectExpr(number, "row.*")
 
 
 def sift_csv(
