@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.execution import materialize, union_all
+from starloom.execution import fits_broadcast, materialize, union_all
 from starloom.functions.missing import present_value
+from starloom.functions.packed_keys import pack_keys, text_keys, unpack_keys
 from starloom.operators.cleaning import CLEAN, missing_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audits import product_problem
@@ -73,7 +74,9 @@ class SalesAssembly(StatefulJob):
         schema = ", ".join(["order_id string", *(f"{name} bigint" for name in SOURCE_ROWS), "target_table string"])
         self.arrivals = StoredTable.create(spark, f"{folder}/arrivals", ARRIVAL)
         self.sales = KeyedTable.create(spark, f"{folder}/sales", schema, ["order_id", *SOURCE_ROWS])
-        self._usable_products, self._customers = categorised(products).select("product_id"), customers
+        self._usable_products = categorised(products).select("product_id")
+        self._keys = text_keys(("order_id", "customer_id"), customers.select("customer_id"))
+        self._customers = pack_keys(customers, self._keys)
 
     def plan(self, orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
         tagged = [
@@ -94,8 +97,9 @@ class SalesAssembly(StatefulJob):
         self.arrivals.append(batch.where("side <> 'item'").unionByName(usable).select(self.arrivals.schema.names), now)
 
         stamps = [stamp for (stamp,) in touched.select(F.explode("stamps")).distinct().collect()]
-        logged = self.arrivals.read(stamps, with_load=True)
-        history = materialize(lookup(logged, touched.select("order_id"), "order_id", "left_semi"))
+        history = pack_keys(self.arrivals.read(stamps, with_load=True), self._keys)
+        if len(stamps) > 1:
+            history = _narrowed(history, pack_keys(touched.select("order_id"), self._keys))
         added = self._combinations(history).where(F.array_contains("stamps", now))
         self.sales.merge(added.drop("stamps"), load, self._outdated_rows(history, now) if len(stamps) > 1 else None)
 
@@ -104,7 +108,7 @@ class SalesAssembly(StatefulJob):
         stamped = history.withColumn(POSITION, F.struct(POSITION, LOAD))
         orders, items, payments, reviews = (stamped.where(F.col("side") == side) for side in SIDES)
         return (
-            trace_combinations(orders, self._customers, payments, reviews, items)
+            unpack_keys(trace_combinations(orders, self._customers, payments, reviews, items), self._keys)
             .withColumn("stamps", F.array(*(f"{side}_src_ord.{LOAD}" for side in SIDES)))
             .withColumns({f"{side}_src_ord": F.col(f"{side}_src_ord.{POSITION}") for side in DETAILS})
             .select(*self.sales.columns, "stamps")
@@ -112,10 +116,21 @@ class SalesAssembly(StatefulJob):
 
     def _outdated_rows(self, history: DataFrame, now: int) -> DataFrame:
         """All earlier rows of the orders that have just got their first payment, item or review."""
-        sides = history.where(F.col("side").isin(*DETAILS)).groupBy("order_id", "side")
-        firsts = sides.agg(F.every(F.col(LOAD) == now).alias("is_first")).where("is_first").select("order_id")
-        earlier = lookup(history.where(F.col(LOAD) != now), firsts.distinct(), "order_id", "left_semi")
-        return self._combinations(materialize(earlier)).drop("stamps")
+        all_new = {side: F.every(F.when(F.col("side") == side, F.col(LOAD) == now)) for side in SIDES}
+        outdated = ~all_new["order"] & F.greatest(*(all_new[side] for side in DETAILS))
+        firsts = history.groupBy("order_id").agg(outdated.alias("outdated")).where("outdated").select("order_id")
+        return self._combinations(_narrowed(history.where(F.col(LOAD) != now), materialize(firsts))).drop("stamps")
 
     def read(self) -> DataFrame:
         return self.sales.read()
+
+
+def _narrowed(arrivals: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Arrivals that make just the sales rows of the ``wanted`` orders.
+
+    If dropping the details of other orders would take a shuffle, they stay: the join to the orders drops them anyway.
+    """
+    if fits_broadcast(wanted):
+        return materialize(lookup(arrivals, wanted, "order_id", "left_semi"))
+    orders = materialize(lookup(arrivals.where("side = 'order'"), wanted, "order_id", "left_semi"))
+    return orders.where("side = 'order'").unionByName(arrivals.where("side <> 'order'"))
