@@ -158,7 +158,8 @@ def sales_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     """Count fact rows, orders and customers by the ``ROLLUP_LEVELS``, with a subtotal at every ``depth``.
 
     ``star`` holds the fact and the dimensions by name, freshly built or read from a warehouse. The fact is
-    first reduced to its distinct combinations of ids and category, which undoes most of its fan-out.
+    first reduced to its distinct combinations of ids and category, which undoes most of its fan-out. An order or
+    customer is counted in the first of its rows in each group, so only counts are repeated for every depth.
     """
     fact = star["fct_sales"]
 
@@ -173,16 +174,26 @@ def sales_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     rows = attach(rows, "dim_orders", "id_order", "order_status")
     rows = materialize(attach(rows, "dim_customers", "id_customer", "customer_state"))
 
-    def distinct_per_group(key: str) -> DataFrame:
-        sets = [[key, *ROLLUP_LEVELS[:depth]] for depth in range(len(ROLLUP_LEVELS) + 1)]
-        depth = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
-        return rows.groupingSets(sets, key, *ROLLUP_LEVELS).agg(depth, F.sum("fact_rows").alias("fact_rows"))
-
-    members = distinct_per_group("id_order").unionByName(
-        distinct_per_group("id_customer").drop("fact_rows"), allowMissingColumns=True
-    )
-    return members.groupBy("depth", *ROLLUP_LEVELS).agg(
-        F.sum("fact_rows").alias("fact_rows"),
-        F.count("id_order").alias("order_count"),
-        F.count("id_customer").alias("customer_count"),
+    def members(key: str, rows: DataFrame) -> DataFrame:
+        """The finest groups of each value of ``key``. From depth ``new_from`` on, a group differs from those before."""
+        groups = rows.groupBy(key, *ROLLUP_LEVELS).agg(F.sum("fact_rows").alias("fact_rows"))
+        in_order = Window.partitionBy(key).orderBy(*ROLLUP_LEVELS)
+        changes = [~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in (key, *ROLLUP_LEVELS)]
+        return groups.withColumn("new_from", F.coalesce(*(F.when(new, depth) for depth, new in enumerate(changes))))
+
+    customers = members("id_customer", rows.where("id_customer IS NOT NULL")).drop("fact_rows")
+    counts = (
+        members("id_order", rows)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("new_from", *ROLLUP_LEVELS)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.count("id_order").alias("order_count"),
+            F.count("id_customer").alias("customer_count"),
+        )
+        .withColumn("depth", F.explode(F.lit(list(range(len(ROLLUP_LEVELS) + 1)))))
     )
+    shown = {name: F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(ROLLUP_LEVELS)}
+    once = (F.expr(f"sum(if(new_from <= depth, {name}, 0)) AS {name}") for name in ("order_count", "customer_count"))
+    subtotals = counts.withColumns(shown).groupBy("depth", *ROLLUP_LEVELS)
+    return subtotals.agg(F.sum("fact_rows").alias("fact_rows"), *once)
