@@ -35,6 +35,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that all shuffles wrote when ``df`` was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a copy of each table in ``folder``.
 
